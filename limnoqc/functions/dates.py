@@ -15,8 +15,10 @@ _SECONDS_PER_DAY = 86_400
 def sample_date(sample_id: str) -> Column:
     """The date yyyymmdd that a sample id begins with, or null if it begins with no real date."""
     year, month, day = (F.substring(sample_id, at, size) for at, size in ((1, 4), (5, 2), (7, 2)))
-    has_digits = F.col(sample_id).rlike("^(?!0000)[0-9]{8}")
-    return F.when(has_digits, F.concat_ws("-", year, month, day).try_cast("date"))
+    # The cast would also accept year 0 and a one-digit day. Nearly every row of a job passes
+    # through here, and these two tests cost far less than a regular expression.
+    is_complete = (F.col(sample_id) >= "0001") & F.substring(sample_id, 8, 1).between("0", "9")
+    return F.when(is_complete, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def sample_year(sample_id: str) -> Column:
@@ -24,10 +26,10 @@ def sample_year(sample_id: str) -> Column:
     return F.year(sample_date(sample_id))
 
 
-def sample_month_label(sample_id: str) -> Column:
-    """The month of a sample id as yyyymm, or 'undated': a partition name that is never null."""
-    is_dated = sample_date(sample_id).isNotNull()
-    return F.when(is_dated, F.substring(sample_id, 1, 6)).otherwise(UNDATED)
+def sample_quarter(sample_id: str) -> Column:
+    """The quarter of a sample id, like '2024Q3', or 'undated': a partition name, never null."""
+    day = sample_date(sample_id)
+    return F.coalesce(F.concat(F.year(day), F.lit("Q"), F.quarter(day)), F.lit(UNDATED))
 
 
 def leading_date(text: Column) -> Column:

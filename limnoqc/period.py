@@ -55,15 +55,18 @@ class Period:
         """The texts from which, and below which, the sample ids of the period sort."""
         return f"{_as_number(self.start):08d}", f"{_as_number(self.end) + 1:08d}"
 
+    def spans(self, sample_id: str) -> Column:
+        """Whether the ids in a column sort within the period, be they real dates or not."""
+        first, past_last = self.id_range
+        return (F.col(sample_id) >= first) & (F.col(sample_id) < past_last)
+
     def holds(self, sample_id: str) -> Column:
         """Whether the ids in a column are dated within the period; never null.
 
         Dated ids sort like their dates, so the range is stated on the id itself. Parquet, ORC
         and databases can skip data by such a filter, but not by one on a parsed date.
         """
-        first, past_last = self.id_range
-        ids = F.col(sample_id)
-        return (ids >= first) & (ids < past_last) & sample_date(sample_id).isNotNull()
+        return self.spans(sample_id) & sample_date(sample_id).isNotNull()
 
 
 def _as_number(day: date) -> int:

@@ -58,7 +58,7 @@ def balance_nitrogen(field_results: DataFrame, analytes: DataFrame, period: Peri
 def find_outliers(field_results: DataFrame, period: Period) -> DataFrame:
     """The results far from their series' exact median, measured in median absolute deviations."""
     placed = field_results.dropna(subset=["loc_id", "storet_num"])
-    hot = find_hot_groups(placed.where(period.holds("sample_num")), SERIES_KEY)
+    hot = find_hot_groups(placed.where(period.spans("sample_num")), SERIES_KEY)
     rows = deduplicate(placed, period).select(*RESULT_KEY, "units", "value").dropna()
 
     deviation = F.col("value") - F.col("series_median")

@@ -31,7 +31,7 @@ def find_lapses(calibrations: DataFrame) -> DataFrame:
 
     The oxygen probe is calibrated anew for every trip, so its gaps are no lapses.
     """
-    lapse_days = F.col("wait") - translate_code("instrument", VALID_DAYS)
+    lapse_days = F.col("wait") - translate_code("instrument", VALID_DAYS) - 1
     return (
         _waits(calibrations.where(F.col("instrument") != OXYGEN_PROBE))
         .where(lapse_days > 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from limnoqc.operators.dedup import collapse_agreeing
+from limnoqc.operators.skew import find_hot_groups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.sources.tables import read_table
 
@@ -21,8 +22,10 @@ def deduplicate(field_results: DataFrame, period: Period) -> DataFrame:
 
     Entries whose texts differ are a discrepancy that someone has to settle, so they all stay.
     """
-    in_period = field_results.where(period.holds("sample_num"))
-    return collapse_agreeing(in_period, RESULT_KEY, ["text_value"], ENTRY_ORDER).drop("loaded_at")
+    hot = find_hot_groups(field_results.where(period.spans("sample_num")), RESULT_KEY)
+    entries = field_results.where(period.holds("sample_num"))
+    kept = collapse_agreeing(entries, RESULT_KEY, ["text_value"], ENTRY_ORDER, hot)
+    return kept.drop("loaded_at")
 
 
 def results_dedup(

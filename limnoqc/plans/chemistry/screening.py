@@ -149,16 +149,16 @@ class Chemistry:
         a single plan, with no further checks and nothing stored between them.
         """
         qc_samples, analytes = self.tables["qc_samples"], self.tables["analytes"]
-        field = self.tables["field_results"].where(self.period.holds("sample_num"))
-        field = field.withColumnsRenamed(FIELD_NAMES)
-        some_qc = thin_sample(self.qc_results)
+        field = self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
+        some_qc = thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
         find_hot = partial(
             hot_groups_in_samples,
             (some_qc, QC_SAMPLE_KEY),
             (thin_sample(qc_samples), QC_SAMPLE_KEY),
             (link_samples(some_qc, qc_samples, NO_HOT_GROUPS), PAIR_KEY),
-            (thin_sample(field), PAIR_KEY),
+            (thin_sample(field.where(self.period.spans("assoc_samp"))), PAIR_KEY),
         )
+        field = field.where(self.period.holds("assoc_samp"))
         thin_out = partial(without_most_unmatched, field, qc_samples, ["loc_id", "assoc_samp"])
         hot, field = run_together(field.sparkSession, [find_hot, thin_out])
         _, hot_links, hot_linked, hot_field = hot

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from limnoqc.functions.dates import sample_month_label, utc_date
+from limnoqc.functions.dates import sample_quarter, utc_date
 from limnoqc.plans.chemistry.field_results import RESULT_KEY
 from limnoqc.plans.incremental.deliveries import deliveries_between
 from limnoqc.sources.datasets import write_dataset
@@ -26,7 +26,7 @@ _STORED = StructType([*SCHEMAS["field_results"], StructField("first_loaded_at",
 
 
 class CurrentResults:
-    """One stored row per station, sample and analyte, split by sample month.
+    """One stored row per station, sample and analyte, split by sample quarter.
 
     A merge takes a maximum and a minimum per key, so neither the order of the deliveries nor
     repeating one changes the outcome.
@@ -35,13 +35,13 @@ class CurrentResults:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._table = VersionedTable(
-            spark, f"{folder}/current", _STORED, sample_month_label("sample_num")
+            spark, f"{folder}/current", _STORED, sample_quarter("sample_num")
         )
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Insert and update a delivery's results; rows with an incomplete key go to quarantine.
 
-        Only the sample months that occur in the delivery are rewritten.
+        Only the sample quarters that occur in the delivery are rewritten.
         """
         if self._table.has_applied(name):
             return

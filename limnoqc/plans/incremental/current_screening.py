@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from limnoqc.functions.criteria import ESTABLISHED_RULES, VERDICT, ScreeningRules
-from limnoqc.functions.dates import sample_month_label
+from limnoqc.functions.dates import sample_quarter
 from limnoqc.operators.joins import join_on, union_all
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import FIELD_NAMES, PAIR_KEY, QC_NAMES, Pairing, link_samples
@@ -51,7 +51,7 @@ class CurrentScreening:
 
     A new result can change only the pairs of its own station, field sample and analyte, and
     through them the nitrogen verdict of their QC samples. A delivery rescreens exactly those, and
-    reads and rewrites only their months.
+    reads and rewrites only their quarters.
 
     Args:
         fixed_field_results: The field results, if they are complete from the start. They are
@@ -73,7 +73,7 @@ class CurrentScreening:
         self._period = period
         self._fixed_field_results = fixed_field_results
         self._rules = rules
-        by_field_sample = sample_month_label("assoc_samp")
+        by_field_sample = sample_quarter("assoc_samp")
         self._linked = VersionedTable(
             spark, f"{folder}/qc_results", schema_of(**_LINKED_TYPES), by_field_sample
         )
@@ -81,15 +81,15 @@ class CurrentScreening:
             spark, f"{folder}/field_results", schema_of(**_FIELD_TYPES), by_field_sample
         )
         self._screened = VersionedTable(
-            spark, f"{folder}/screened", _SCREENED, sample_month_label("qc_sample")
+            spark, f"{folder}/screened", _SCREENED, sample_quarter("qc_sample")
         )
 
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The stored verdicts, of all QC samples or of those from some months (yyyymm)."""
-        return self._screened.read(months).drop(_OWN_VERDICT)
+    def read(self, quarters: Sequence[str] | None = None) -> DataFrame:
+        """The stored verdicts, of all QC samples or of those from some quarters."""
+        return self._screened.read(quarters).drop(_OWN_VERDICT)
 
-    def months_changed_by(self, name: str) -> list[str]:
-        """The months of the QC samples that an applied delivery rescreened."""
+    def quarters_changed_by(self, name: str) -> list[str]:
+        """The quarters of the QC samples that an applied delivery rescreened."""
         return self._screened.partitions_changed_by(name)
 
     def apply(
@@ -108,10 +108,12 @@ class CurrentScreening:
         appends = [partial(table.append, rows, name) for table, rows in delivered.items()]
         run_together(self._spark, appends)
 
-        months = {month for table in delivered for month in table.partitions_changed_by(name)}
-        new_rows = union_all(table.rows_written_by(name).select(*PAIR_KEY) for table in delivered)
-        linked = join_on(self._linked.read(months), new_rows.distinct(), PAIR_KEY, "left_semi")
-        field = self._field.read(months)
+        quarters = {quarter for table in delivered for quarter in table.partitions_changed_by(name)}
+        new_rows = {table: table.rows_written_by(name) for table in delivered}
+        keys = union_all(rows.select(*PAIR_KEY) for rows in new_rows.values()).distinct()
+        affected = join_on(self._linked.read(quarters, before=name), keys, PAIR_KEY, "left_semi")
+        linked = affected.union(new_rows[self._linked])
+        field = self._field.read(quarters)
         if self._fixed_field_results is not None:
             field = field.unionByName(self._as_partners(self._fixed_field_results))
         self._rescreen(materialize(linked), field, name)
@@ -126,8 +128,8 @@ class CurrentScreening:
         field = materialize(join_on(field, keys, PAIR_KEY, "left_semi"))
         scored = apply_criteria(Pairing(linked, field, self._analytes).merged, self._rules)
 
-        months = self._screened.partitions_of(linked)
-        stored = self._screened.read(months)
+        quarters = self._screened.partitions_of(linked)
+        stored = self._screened.read(quarters)
         of_same_samples = join_on(stored, samples, QC_SAMPLE_KEY, "left_semi")
         unchanged_pairs = join_on(of_same_samples, keys, PAIR_KEY, "left_anti")
         whole_samples = unchanged_pairs.withColumn(VERDICT, F.col(_OWN_VERDICT)).unionByName(
@@ -135,7 +137,7 @@ class CurrentScreening:
         )
         rescreened = apply_nitrogen_rule(materialize(whole_samples))
         untouched = join_on(stored, samples, QC_SAMPLE_KEY, "left_anti")
-        self._screened.replace(untouched.unionByName(rescreened), months, name)
+        self._screened.replace(untouched.unionByName(rescreened), quarters, name)
 
 
 def screened_refresh(

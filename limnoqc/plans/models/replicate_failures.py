@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ _TERMS = (
 )
 _TRAITS = tuple(dict.fromkeys(trait for term in _TERMS for trait in term))
 
-_HASHED_WEIGHTS = 2**14
+# The size of the model. Rarer terms than these, like unseen ones, have a weight of zero.
+_MAX_WEIGHTS = 2**16
 _PRIOR_PRECISION = 4.0
 _MAX_ITERATIONS = 30
 _PROBABILITY_DIGITS = 6
@@ -41,7 +43,8 @@ _PROBABILITY_DIGITS = 6
 
 def _half_octaves(ratio: Column, widest: int) -> Column:
     """A ratio's class on a scale of half doublings, with the far ends pooled."""
-    return F.when(ratio > 0, F.greatest(F.lit(-widest), F.least(F.floor(2 * F.log2(ratio)), F.lit(widest))))
+    steps = F.floor(2 * F.log2(ratio))
+    return F.when(ratio > 0, F.greatest(F.lit(-widest), F.least(steps, F.lit(widest))))
 
 
 def replicate_cases(scored: DataFrame) -> DataFrame:
@@ -73,47 +76,62 @@ def replicate_cases(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(cases: DataFrame) -> DataFrame:
-    terms = [F.concat(F.lit("*".join(term)), F.struct(*term).cast("string")) for term in _TERMS]
-    return cases.withColumn("terms", F.array(*terms))
-
-
-def train(cases: DataFrame) -> PipelineModel | None:
-    """Fit a regularised logistic regression; None if there is nothing to learn from.
-
-    Cases that are alike become one weighted row. Terms are hashed, so nulls and labs or codes
-    that were never seen need no special care.
-    """
-    kinds = cases.groupBy(*_TRAITS, F.col("failed").cast("double").alias("label")).count()
-    kinds = materialize(kinds.sortWithinPartitions(*kinds.columns))
-    case_count = kinds.agg(F.sum("count")).first()[0]
-    if not case_count:
-        return None
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_WEIGHTS)
-    regression = LogisticRegression(
-        family="binomial",
-        weightCol="count",
-        regParam=_PRIOR_PRECISION / case_count,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    )
-    return Pipeline(stages=[hashing, regression]).fit(_with_terms(kinds))
-
-
-def predict(model: PipelineModel | None, cases: DataFrame) -> DataFrame:
-    """Each case with its `fail_probability`, which is one half without a model."""
-    probability = F.lit(0.5)
-    if model is not None:
-        cases = model.transform(_with_terms(cases))
-        probability = F.round(vector_to_array("probability")[1], _PROBABILITY_DIGITS)
-    return cases.select(*CASE_KEY, "failed", probability.alias("fail_probability"))
+def _terms() -> Column:
+    """A case's terms as texts such as 'level*qc_type{3, SPL}'; null is a value like any other."""
+    terms = (F.concat(F.lit("*".join(term)), F.struct(*term).cast("string")) for term in _TERMS)
+    return F.array(*terms)
+
+
+@dataclass(frozen=True)
+class FailureModel:
+    """A logistic model: the log odds of failing are the intercept plus a weight for each term."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    @classmethod
+    def train(cls, cases: DataFrame) -> FailureModel:
+        """Fit a regularised regression, in which cases that are alike are one weighted row."""
+        kinds = cases.groupBy(*_TRAITS, F.col("failed").cast("double").alias("label")).count()
+        kinds = kinds.select(_terms().alias("terms"), "label", "count")
+        kinds = materialize(kinds.sortWithinPartitions("terms", "label"))
+        case_count = kinds.agg(F.sum("count")).first()[0]
+        if not case_count:
+            return cls(0.0, {})
+        uses = kinds.select(F.explode("terms").alias("term")).groupBy("term").count()
+        commonest = uses.orderBy(F.desc("count"), "term").limit(_MAX_WEIGHTS)
+        terms = [row.term for row in commonest.collect()]
+        encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+        fitted = LogisticRegression(
+            family="binomial",
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / case_count,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(encoder.transform(kinds))
+        return cls(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """Each case with its `fail_probability`."""
+        table = {
+            "term": pa.array(self.weights.keys(), pa.string()),
+            "weight": pa.array(self.weights.values(), pa.float64()),
+        }
+        weights = F.broadcast(cases.sparkSession.createDataFrame(pa.table(table)))
+        log_odds = self.intercept + F.coalesce(F.sum("weight"), F.lit(0.0))
+        return (
+            cases.select(*CASE_KEY, "failed", F.explode(_terms()).alias("term"))
+            .join(weights, "term", "left")
+            .groupBy(*CASE_KEY, "failed")
+            .agg(F.round(1 / (1 + F.exp(-log_odds)), _PROBABILITY_DIGITS).alias("fail_probability"))
+        )
 
 
 def forecast_year(scored: DataFrame, year: int) -> DataFrame:
     """Learn from the replicates before a year, and predict those of that year."""
     cases = materialize(replicate_cases(scored))
     case_year = sample_year("qc_sample")
-    return predict(train(cases.where(case_year < year)), cases.where(case_year == year))
+    return FailureModel.train(cases.where(case_year < year)).predict(cases.where(case_year == year))
 
 
 def replicate_failure_model(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -27,13 +28,12 @@ _CSV = {
 # A file with line breaks in its values is read by a single task, so files are kept small.
 _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": "1000000"}}
 
-# Spark takes "" for null unless null has a spelling of its own. A lone surrogate can't be
-# encoded in UTF-8, so no value is mistaken for it.
+# Spark reads "" as null unless null is given a spelling of its own, here one that no file holds.
 _READ_OPTIONS = {
     "csv": {
         **_CSV,
         "multiLine": "true",
-        "nullValue": "\ud800",
+        "nullValue": uuid.uuid4().hex,
         "enforceSchema": "false",
         "mode": "FAILFAST",
     }

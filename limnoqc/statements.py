@@ -28,6 +28,11 @@ def _with_inputs(name: str) -> list[str]:
     return list(dict.fromkeys([*names, name]))
 
 
+def statement_names() -> set[str]:
+    """The names of all definitions, those of intermediate steps included."""
+    return set(_definitions())
+
+
 def statement(name: str) -> str:
     """One self-contained statement over the source tables that returns the named rows."""
     parts = [f"{part} AS (\n{_definitions()[part]})" for part in _with_inputs(name)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from limnoqc.functions.dates import sample_month_label
+from limnoqc.functions.dates import sample_quarter
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.biology.merging import Biology
 from limnoqc.plans.biology.screening import SAMPLE_PAIR_KEY, SUMS, density_sums, judge_sums
@@ -33,8 +33,8 @@ class PlanktonVerdicts(StreamJob):
         super().__init__(spark, folder)
         self._tables = tables
         self._period = period
-        month = sample_month_label("og_sample")
-        self._sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, month)
+        quarter = sample_quarter("og_sample")
+        self._sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         return [self._for_each_batch(streams["qc_bioresults"], self._add)]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType
 
 from limnoqc.functions.criteria import is_blank, is_contaminated_blank
-from limnoqc.functions.dates import sample_month_label, utc_date
+from limnoqc.functions.dates import sample_quarter, utc_date
 from limnoqc.functions.text import trim_white_space
 from limnoqc.operators.joins import join_on
 from limnoqc.sources.schemas import NUMBER, TEXT, schema_of
@@ -53,7 +53,7 @@ class BlankAlerts(StreamJob):
             F.min(trim_white_space("anl_short")).alias("parameter")
         )
         self._alerts = VersionedTable(
-            spark, f"{folder}/alerts", _ALERT, sample_month_label("qc_sample")
+            spark, f"{folder}/alerts", _ALERT, sample_quarter("qc_sample")
         )
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:

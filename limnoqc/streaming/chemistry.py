@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, LongType
 
 from limnoqc.codes import TOTAL_NITROGEN
 from limnoqc.functions.criteria import is_replicate, stated_verdict, verdict_counts
-from limnoqc.functions.dates import sample_month_label
+from limnoqc.functions.dates import sample_quarter
 from limnoqc.functions.measures import relative_percent_difference
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import (
@@ -55,9 +55,9 @@ class ReplicatePairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, qc_samples: DataFrame) -> None:
         super().__init__(spark, folder)
         self._links = qc_samples.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
-        month = sample_month_label("assoc_samp")
-        self._ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, month)
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, month)
+        quarter = sample_quarter("assoc_samp")
+        self._ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, quarter)
+        self._pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         replicates = streams["qc_results"].join(self._links, list(LINK_KEY))
@@ -75,7 +75,8 @@ class ReplicatePairs(StreamJob):
 
     def _pair_up(self, batch: DataFrame, name: str) -> None:
         self._ledger.append(batch, name)
-        new, earlier = self._ledger.rows_written_by(name), self._ledger.rows_met_by(name)
+        new = self._ledger.rows_written_by(name)
+        earlier = self._ledger.read(self._ledger.partitions_changed_by(name), before=name)
         pairs = _paired(new, earlier.union(new)).union(_paired(earlier, new))
         rpd = relative_percent_difference("qc_value", "field_value")
         self._pairs.append(make_comparable(pairs).withColumn("rpd", rpd), name)
@@ -111,16 +112,16 @@ class SampleVerdicts(StreamJob):
         self._screening = CurrentScreening(
             folder, tables["qc_samples"], tables["analytes"], period, tables["field_results"]
         )
-        month = sample_month_label("qc_sample")
-        self._tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, month)
+        quarter = sample_quarter("qc_sample")
+        self._tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         return [self._for_each_batch(streams["qc_results"], self._update)]
 
     def _update(self, batch: DataFrame, name: str) -> None:
         self._screening.apply(name, batch)
-        months = self._screening.months_changed_by(name)
-        self._tallies.replace(tally_samples(self._screening.read(months)), months, name)
+        quarters = self._screening.quarters_changed_by(name)
+        self._tallies.replace(tally_samples(self._screening.read(quarters)), quarters, name)
 
     def result(self) -> DataFrame:
         """The current tally of every QC sample."""
