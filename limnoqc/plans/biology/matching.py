@@ -8,6 +8,8 @@ density can be off. Only originals that meet both conditions are compared in ful
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +39,20 @@ def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFra
         .groupBy(*_VISIT, "taxa", "total")
         .agg(F.min("sample_num").alias("sample_num"), F.count("*").alias("copies"))
     )
-    replicates, originals = run_together(
-        links.sparkSession,
-        [
-            lambda: materialize(as_side(replicates, "qc")),
-            lambda: materialize(as_side(originals, "og")),
-        ],
-    )
+    sides = (as_side(replicates, "qc"), as_side(originals, "og"))
+    jobs = [partial(materialize, side) for side in sides]
+    qc_profiles, originals = run_together(links.sparkSession, jobs)
     visits = originals.groupBy(*_VISIT).agg(
         F.sum("copies").alias("candidate_count"),
         F.min("sample_num").alias("first_sample"),
         F.min("total_og").alias("least_total"),
         F.max("total_og").alias("greatest_total"),
     )
-    replicates = join_on(replicates, visits, _VISIT, "inner")
+    replicates = join_on(qc_profiles, visits, _VISIT, "inner")
     labels = _counted(links, "qc_sample").select(*_QC_SAMPLE, "assoc_samp").toDF(*_PAIR).distinct()
 
     def closest(pairs: DataFrame) -> DataFrame:
-        pairs = join_on(pairs, replicates.select(*_QC_SAMPLE, "taxa_qc", "total_qc"), _QC_SAMPLE, "inner")
+        pairs = join_on(pairs, qc_profiles, _QC_SAMPLE, "inner")
         pairs = join_on(pairs, originals, _ORIGINAL, "inner")
         match = F.struct(dissimilarity("og", "qc").alias("best_index"), "sample_num")
         best = pairs.groupBy(*_QC_SAMPLE).agg(F.min(match).alias("best"))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import COUNTED_PHYTOPLANKTON
@@ -30,16 +30,17 @@ def hellinger_vectors(densities: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="taxacode", outputCol="place", stringOrderType="alphabetAsc")
     taxa = indexer.fit(densities)
     entries = F.sort_array(F.collect_list(F.struct(F.col("place").cast("int"), "density")))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(taxa.labelsArray[0]) - 1)),
-        lambda place: F.sqrt(F.coalesce(F.try_element_at("by_place", place), F.lit(0)) / F.col("total")),
-    )
+
+    def root_of_share(place: Column) -> Column:
+        return F.sqrt(F.coalesce(F.try_element_at("by_place", place), F.lit(0)) / F.col("total"))
+
+    roots = F.transform(F.sequence(F.lit(0), F.lit(len(taxa.labelsArray[0]) - 1)), root_of_share)
     return (
         taxa.transform(densities)
         .groupBy(*_SAMPLE)
         .agg(F.count("*").alias("taxon_count"), F.map_from_entries(entries).alias("by_place"))
         .withColumn("total", array_sum(F.map_values("by_place")))
-        .select(*_SAMPLE, "taxon_count", "total", array_to_vector(shares).alias("features"))
+        .select(*_SAMPLE, "taxon_count", array_to_vector(roots).alias("features"))
     )
 
 

@@ -3,7 +3,7 @@
 Readings are put on a logarithm-like scale and explained in three steps: by the calendar month,
 by the station, and by what the other probes found unusual in the same sample. An algal bloom
 moves several probes together and is explained by the last step; a faulty probe moves alone. Every
-step learns from values clipped to their usual range, so the faults themselves teach it little.
+step learns from medians or clipped values, so the faults themselves teach it little.
 """
 
 from __future__ import annotations
@@ -34,10 +34,13 @@ _CODES = tuple(INSTRUMENT_OF_CODE)
 _SAMPLE = ("loc_id", "sample_num")
 _VISIT = ("loc_id", "sample_date", "storet_num")
 
+# A station with fewer readings of a code has no level of its own yet. Its readings are held
+# against the wider spread of all such stations.
+MIN_STATION_READINGS = 5
+
 _CLIP = 3.0
 _NORMAL_DECILE_RANGE = 2.563
 _MIN_SPREAD = 1e-3
-_PRIOR_READINGS = 1
 _PRIOR_SAMPLES = 20
 _MIN_EIGENVALUE = 0.02
 
@@ -45,42 +48,59 @@ _MIN_EIGENVALUE = 0.02
 def score_readings(readings: DataFrame) -> DataFrame:
     """Add each reading's `expected_value`, and its `score` in robust standard deviations."""
     rows = readings.select(*_SAMPLE, "storet_num", "instrument", "sample_date", "value").dropna()
-    rows = rows.withColumns({"residual": F.asinh("value"), "month": F.month("sample_date")})
-    rows = _standardized(rows)
-    rows = _standardized(_without_effect(rows, "month"))
-    rows = _standardized(_without_effect(rows, "loc_id"))
-    rows = _standardized(_without_other_probes(rows))
-    expected = F.sinh(F.asinh("value") - F.col("residual"))
-    return rows.withColumn("expected_value", expected).drop("residual", "spread", "month")
+    start = {"residual": F.asinh("value"), "has_history": F.lit(False)}
+    rows = _without_season(materialize(rows.withColumns(start)))
+    # The season is estimated again, now that it no longer matters which stations were visited when.
+    rows = _without_season(materialize(_without_station(rows)))
+    rows = _scored(materialize(_without_other_probes(_scored(rows))))
+    return rows.withColumn("expected_value", F.sinh(F.asinh("value") - F.col("residual")))
 
 
-def _clipped_score() -> Column:
-    return F.greatest(F.lit(-_CLIP), F.least("score", F.lit(_CLIP)))
+def _with_summary(rows: DataFrame, keys: list[str], **summaries: Column) -> DataFrame:
+    """Add aggregates by code and by month or history. Nine codes keep this table tiny."""
+    summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in summaries.items()))
+    return rows.join(F.broadcast(materialize(summary)), keys)
 
 
-def _standardized(rows: DataFrame) -> DataFrame:
+def _scored(rows: DataFrame) -> DataFrame:
     """Centre each code's `residual` on its median, and score it by its robust `spread`."""
-    rows = materialize(rows)
     deciles = F.percentile_approx("residual", [0.1, 0.5, 0.9])
-    found = dict(rows.groupBy("storet_num").agg(deciles).collect())
-    centres, spreads = {}, {}
-    for code in _CODES:
-        low, centres[code], high = found.get(code, (0.0, 0.0, 0.0))
-        spreads[code] = max((high - low) / _NORMAL_DECILE_RANGE, _MIN_SPREAD)
-    residual = F.col("residual") - translate_code("storet_num", centres)
-    spread = translate_code("storet_num", spreads)
-    return rows.withColumns({"residual": residual, "spread": spread, "score": residual / spread})
-
-
-def _without_effect(rows: DataFrame, factor: str) -> DataFrame:
-    """Subtract what is usual for each code and level of a factor; less where readings are few."""
-    level = ["storet_num", factor]
-    trust = F.count("*") / (F.count("*") + _PRIOR_READINGS)
-    effects = rows.groupBy(*level).agg(
-        (trust * F.avg(_clipped_score() * F.col("spread"))).alias("effect")
+    low, middle, high = (F.col("deciles")[place] for place in range(3))
+    residual = F.col("residual") - middle
+    spread = F.greatest((high - low) / _NORMAL_DECILE_RANGE, F.lit(_MIN_SPREAD))
+    return (
+        _with_summary(rows, ["storet_num", "has_history"], deciles=deciles)
+        .withColumns({"residual": residual, "spread": spread, "score": residual / spread})
+        .drop("deciles")
+    )
+
+
+def _clipped_score() -> Column:
+    return F.greatest(F.lit(-_CLIP), F.least("score", F.lit(_CLIP)))
+
+
+def _without_season(rows: DataFrame) -> DataFrame:
+    monthly = _scored(rows).withColumn("month", F.month("sample_date"))
+    usual = F.avg(_clipped_score() * F.col("spread"))
+    return (
+        _with_summary(monthly, ["storet_num", "month"], usual=usual)
+        .withColumn("residual", F.col("residual") - F.col("usual"))
+        .select(*rows.columns)
+    )
+
+
+def _without_station(rows: DataFrame) -> DataFrame:
+    series = ["loc_id", "storet_num"]
+    levels = rows.groupBy(*series).agg(
+        F.percentile_approx("residual", 0.5).alias("usual"),
+        (F.count("*") >= MIN_STATION_READINGS).alias("has_history"),
+    )
+    usual = F.when(F.col("has_history"), F.col("usual")).otherwise(0.0)
+    return (
+        join_on(rows.drop("has_history"), levels, series, "inner")
+        .withColumn("residual", F.col("residual") - usual)
+        .select(*rows.columns)
     )
-    explained = join_on(rows, effects, level, "inner")
-    return explained.withColumn("residual", F.col("residual") - F.col("effect")).drop("effect")
 
 
 def _without_other_probes(rows: DataFrame) -> DataFrame:

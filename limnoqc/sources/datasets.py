@@ -29,11 +29,13 @@ _CSV = {
 _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": "1000000"}}
 
 # Spark reads "" as null unless null is given a spelling of its own, here one that no file holds.
+# And it drops NUL characters from quoted text unless told what escapes the escape character.
 _READ_OPTIONS = {
     "csv": {
         **_CSV,
         "multiLine": "true",
         "nullValue": uuid.uuid4().hex,
+        "charToEscapeQuoteEscaping": '"',
         "enforceSchema": "false",
         "mode": "FAILFAST",
     }

@@ -11,6 +11,7 @@ class Folder:
     """A folder reached through Hadoop's file system layer: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

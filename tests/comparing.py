@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -55,7 +56,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -65,3 +67,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, tolerance: flo
     types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types))
     assert_same_rows(rows_of(frame), expected.fetchall(), tolerance)
+
+
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    """The rows by what `key` gives for each."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's formatted physical plan."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
