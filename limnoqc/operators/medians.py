@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoqc.operators.joins import join_on
-from limnoqc.operators.skew import HotGroups, find_hot_groups, hot_group_rows
+from limnoqc.operators.skew import HotGroups, find_hot_groups, small_group_rows
 
 # A pass cuts the current range into this many slices of equal rank and keeps at most four: those
 # of the middle values and one on each side, ten times what the sketch can be off by.
@@ -38,7 +38,7 @@ def with_middle_values(
     if not hot:
         return rows.withColumn(name, F.col(value))
     values = hot.split(rows.select(*keys, value), keys)[1]
-    excess = max(hot.sizes.values()) / hot_group_rows(rows.sparkSession)
+    excess = max(hot.sizes.values()) / small_group_rows(rows.sparkSession)
     passes = math.ceil(math.log(excess, _SLICES / _SLICES_KEPT))
     unbounded = values.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     ranges = _narrowed(unbounded, keys, value)

@@ -18,8 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.session import shuffle_partitions
+
+# A group is hot above a quarter of a shuffle partition's fair share of the rows, within these
+# bounds. The setting replaces that rule by a fixed number of rows.
 HOT_GROUP_ROWS_SETTING = "spark.limnoqc.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 25_000
+_NEVER_HOT_ROWS = 25_000
+_ALWAYS_HOT_ROWS = 1_000_000
+_HOT_SHARE_OF_PARTITION = 0.25
 
 # Only the largest groups count as hot, which bounds everything that is collected or broadcast
 # about them. Any further group holds less than a 10,000th of the rows and is treated as ordinary.
@@ -32,13 +38,18 @@ _SAMPLE_SEED = 17
 Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is hot in this session."""
-    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+def small_group_rows(spark: SparkSession) -> int:
+    """The number of rows up to which no group is hot in this session."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_NEVER_HOT_ROWS)))
+
+
+def _hot_above(spark: SparkSession, all_rows: float) -> float:
+    highest = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_ALWAYS_HOT_ROWS)))
+    return min(highest, _HOT_SHARE_OF_PARTITION * all_rows / shuffle_partitions(spark))
 
 
 def _sampling_rate(spark: SparkSession) -> float:
-    return min(1.0, _HITS_PER_HOT_GROUP / hot_group_rows(spark))
+    return min(1.0, _HITS_PER_HOT_GROUP / small_group_rows(spark))
 
 
 def _key(keys: Sequence[str]) -> Column:
@@ -79,8 +90,7 @@ class HotGroups:
 
     def _look_up(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         spark = rows.sparkSession
-        piece_rows = hot_group_rows(spark)
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        piece_rows, tasks = small_group_rows(spark), shuffle_partitions(spark)
         pieces = [min(tasks, math.ceil(size / piece_rows)) for size in self.sizes.values()]
         table = pa.table(
             {
@@ -109,17 +119,19 @@ def hot_groups_in_samples(*groupings: tuple[DataFrame, Sequence[str]]) -> list[H
     ]
     largest = (
         reduce(DataFrame.union, sampled_keys)
-        .groupBy("grouping", "key")
+        .groupingSets([["grouping", "key"], ["grouping"]], "grouping", "key")
         .agg((F.count("*") / _sampling_rate(spark)).alias("size"))
-        .where(F.col("size") > hot_group_rows(spark))
-        .orderBy(F.desc("size"))
-        .limit(MAX_HOT_GROUPS)
+        .where(F.col("size") > small_group_rows(spark))
+        .orderBy(F.desc("size"), F.asc_nulls_first("key"))
+        .limit(MAX_HOT_GROUPS + len(groupings))
     )
-    found = dict(largest.groupBy("grouping").agg(F.collect_list(F.struct("key", "size"))).collect())
-    return [
-        HotGroups({tuple(key): size for key, size in found.get(number, [])})
-        for number in range(len(groupings))
-    ]
+    found = [NO_HOT_GROUPS] * len(groupings)
+    by_key = F.sort_array(F.collect_list(F.struct("key", "size")))
+    # The total of a grouping has a null key, so it comes first.
+    for number, (total, *groups) in largest.groupBy("grouping").agg(by_key).collect():
+        limit = _hot_above(spark, total.size)
+        found[number] = HotGroups({tuple(key): size for key, size in groups if size > limit})
+    return found
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:

@@ -19,14 +19,15 @@ _QUALIFIERS = "<> J"
 def find_discrepancies(field_results: DataFrame) -> DataFrame:
     """One row per result whose entries differ in their text, with what the entries say.
 
-    A narrow count finds the results entered more than once. Only for those are texts gathered,
-    and only the distinct ones, which the output has to list.
+    Counting key hashes rules out the many results that were entered once. Only for the rest are
+    texts gathered, and only the distinct ones, which the output has to list.
     """
     entries = field_results.where(F.isnotnull("sample_num"))
-    repeated = entries.groupBy(*RESULT_KEY).count().where(F.col("count") > 1).drop("count")
+    entries = entries.withColumn("key_hash", F.xxhash64(*RESULT_KEY))
+    repeated = entries.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     has_null_text = F.bool_or(F.isnull("text_value")).cast("bigint")
     return (
-        join_on(entries, repeated, RESULT_KEY, "left_semi")
+        join_on(entries, repeated, ["key_hash"], "left_semi")
         .groupBy(*RESULT_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limnoqc.functions.criteria import is_replicate
 from limnoqc.functions.dates import sample_date
-from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
+from limnoqc.operators.joins import join_on
 from limnoqc.operators.paths import nearest_roots
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import LINK_KEY, PAIR_KEY
@@ -18,27 +18,27 @@ from limnoqc.sources.tables import Tables, read_tables
 def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
     """Count all QC results by lab, type and the first thing they lack, or as 'linked'.
 
-    Copies are counted before the joins, so that no repeated result is joined more than once.
+    Everything that results are joined with is first reduced to one row per key, so no result is
+    ever multiplied.
     """
-    result = [*LINK_KEY, "storet_num", "lab_id"]
-    results = tables["qc_results"].groupBy(*result).agg(F.count("*").alias("copies"))
-    links = (
-        tables["qc_samples"]
-        .groupBy(*LINK_KEY, "assoc_samp")
-        .agg(F.bool_or(F.isnotnull("sample_type")).alias("has_type"))
-    )
-    field = tables["field_results"].where(period.holds("sample_num"))
-    field = field.withColumnRenamed("sample_num", "assoc_samp")
-    field = without_most_unmatched(field, tables["qc_samples"], ["loc_id", "assoc_samp"])
-    field_keys = field.select(*PAIR_KEY, F.lit(True).alias("has_field_result")).distinct()
+    links, present = tables["qc_samples"], F.lit(True)
+    samples = links.groupBy(*LINK_KEY).agg(F.bool_or(F.isnotnull("sample_type")).alias("has_type"))
     named = tables["analytes"].where(F.isnotnull("anl_short"))
-    named_codes = named.select("storet_num", F.lit(True).alias("has_name")).distinct()
+    named_codes = named.select("storet_num", present.alias("has_name")).distinct()
 
-    followed = (
-        join_on(salted_left_join(results, links, LINK_KEY), field_keys, PAIR_KEY, "left")
-        .groupBy(*result, "copies")
-        .agg(*(F.bool_or(name).alias(name) for name in ("has_type", "has_field_result")))
+    result_key = [*LINK_KEY, "storet_num"]
+    field = tables["field_results"].where(period.holds("sample_num"))
+    field = field.withColumnRenamed("sample_num", "assoc_samp").select(*PAIR_KEY)
+    replicate_links = links.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
+    comparable = (
+        join_on(field, replicate_links, ["loc_id", "assoc_samp"], "inner")
+        .select(*result_key, present.alias("has_field_result"))
+        .distinct()
     )
+
+    results = join_on(tables["qc_results"], samples, LINK_KEY, "left")
+    results = join_on(results, named_codes, ["storet_num"], "left")
+    results = join_on(results, comparable, result_key, "left")
     outcome = (
         F.when(sample_date("qc_sample").isNull(), "undated")
         .when(~period.holds("qc_sample"), "out_of_range")
@@ -48,11 +48,8 @@ def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
         .when(is_replicate() & F.isnull("has_field_result"), "no_field_result")
         .otherwise("linked")
     )
-    return (
-        join_on(followed, named_codes, ["storet_num"], "left")
-        .groupBy("lab_id", "qc_type", outcome.alias("outcome"))
-        .agg(F.sum("copies").alias("row_count"))
-    )
+    by_outcome = results.groupBy("lab_id", "qc_type", outcome.alias("outcome"))
+    return by_outcome.agg(F.count("*").alias("row_count"))
 
 
 def trace_chains(qc_samples: DataFrame, field_results: DataFrame) -> DataFrame:

@@ -34,32 +34,31 @@ class CurrentResults:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._table = VersionedTable(
-            spark, f"{folder}/current", _STORED, sample_quarter("sample_num")
+        self.table = VersionedTable(
+            spark, f"{folder}/current", _STORED, RESULT_KEY, sample_quarter("sample_num")
         )
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Insert and update a delivery's results; rows with an incomplete key go to quarantine.
 
-        Only the sample quarters that occur in the delivery are rewritten.
+        Only the delivery's own keys are written, and only their quarters are read.
         """
-        if self._table.has_applied(name):
+        if self.table.has_applied(name):
             return
         has_key = F.isnotnull(F.concat(*RESULT_KEY))
         write_dataset(delivery.where(~has_key), f"{self._folder}/quarantine/delivery={name}")
         accepted = delivery.where(has_key).withColumn("first_loaded_at", F.col("loaded_at"))
-        self._table.merge(accepted, _latest_per_key, name)
+        self.table.merge(accepted, _latest_per_key, name)
 
     def read(self) -> DataFrame:
         """The current results, with the UTC dates of their first and last entry."""
         dates = {"first_loaded": utc_date("first_loaded_at"), "last_loaded": utc_date("loaded_at")}
-        return self._table.read().withColumns(dates).drop("first_loaded_at", "loaded_at")
+        return self.table.read().withColumns(dates).drop("first_loaded_at", "loaded_at")
 
 
-def _latest_per_key(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _latest_per_key(entries: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(delivered)
-        .groupBy(*RESULT_KEY)
+        entries.groupBy(*RESULT_KEY)
         .agg(
             F.max(F.struct(*_PRECEDENCE)).alias("latest"),
             F.min("first_loaded_at").alias("first_loaded_at"),

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType
 
 from limnoqc.functions.criteria import ESTABLISHED_RULES, VERDICT, ScreeningRules
 from limnoqc.functions.dates import sample_quarter
@@ -34,15 +34,17 @@ QUARTERLY_CUTS = (date(2026, 1, 1), date(2026, 4, 1))
 _OWN_VERDICT = "own_verdict"
 
 
-def _types_of(table: str, names: dict[str, str]) -> dict:
+def _types_of(table: str, names: dict[str, str]) -> dict[str, DataType]:
     return {names.get(field.name, field.name): field.dataType for field in SCHEMAS[table]}
 
 
-_LINKED_TYPES = {**_types_of("qc_results", QC_NAMES), **_types_of("qc_samples", {})}
+_LINKED_TYPES = _types_of("qc_results", QC_NAMES) | _types_of("qc_samples", {})
 _FIELD_TYPES = _types_of("field_results", FIELD_NAMES)
-_PAIR_TYPES = {**_LINKED_TYPES, **_FIELD_TYPES, "rpd": NUMBER}
-_SCREENED = StructType(
-    [StructField(name, _PAIR_TYPES.get(name, TEXT)) for name in (*SCREENED_COLUMNS, _OWN_VERDICT)]
+_PAIR_TYPES = _LINKED_TYPES | _FIELD_TYPES | {"rpd": NUMBER}
+_LINKED = schema_of(**_LINKED_TYPES)
+_FIELD = schema_of(**_FIELD_TYPES)
+_SCREENED = schema_of(
+    **{name: _PAIR_TYPES.get(name, TEXT) for name in (*SCREENED_COLUMNS, _OWN_VERDICT)}
 )
 
 
@@ -50,8 +52,8 @@ class CurrentScreening:
     """The screened chemistry of a period, kept in a folder beside the results delivered so far.
 
     A new result can change only the pairs of its own station, field sample and analyte, and
-    through them the nitrogen verdict of their QC samples. A delivery rescreens exactly those, and
-    reads and rewrites only their quarters.
+    through them the nitrogen verdict of their QC samples. A delivery rescreens and writes exactly
+    those, and reads only their quarters.
 
     Args:
         fixed_field_results: The field results, if they are complete from the start. They are
@@ -73,24 +75,16 @@ class CurrentScreening:
         self._period = period
         self._fixed_field_results = fixed_field_results
         self._rules = rules
-        by_field_sample = sample_quarter("assoc_samp")
-        self._linked = VersionedTable(
-            spark, f"{folder}/qc_results", schema_of(**_LINKED_TYPES), by_field_sample
+        quarter = sample_quarter("assoc_samp")
+        self.linked = VersionedTable(spark, f"{folder}/qc_results", _LINKED, PAIR_KEY, quarter)
+        self.field = VersionedTable(spark, f"{folder}/field_results", _FIELD, PAIR_KEY, quarter)
+        self.screened = VersionedTable(
+            spark, f"{folder}/screened", _SCREENED, QC_SAMPLE_KEY, sample_quarter("qc_sample")
         )
-        self._field = VersionedTable(
-            spark, f"{folder}/field_results", schema_of(**_FIELD_TYPES), by_field_sample
-        )
-        self._screened = VersionedTable(
-            spark, f"{folder}/screened", _SCREENED, sample_quarter("qc_sample")
-        )
-
-    def read(self, quarters: Sequence[str] | None = None) -> DataFrame:
-        """The stored verdicts, of all QC samples or of those from some quarters."""
-        return self._screened.read(quarters).drop(_OWN_VERDICT)
 
-    def quarters_changed_by(self, name: str) -> list[str]:
-        """The quarters of the QC samples that an applied delivery rescreened."""
-        return self._screened.partitions_changed_by(name)
+    def read(self) -> DataFrame:
+        """The screening of all results delivered so far."""
+        return self.screened.read().drop(_OWN_VERDICT)
 
     def apply(
         self, name: str, qc_results: DataFrame, field_results: DataFrame | None = None
@@ -99,21 +93,21 @@ class CurrentScreening:
 
         Verdicts are committed last, so after a stop the same call finishes what is left.
         """
-        if self._screened.has_applied(name):
+        if self.screened.has_applied(name):
             return
         in_period = qc_results.where(self._period.holds("qc_sample"))
-        delivered = {self._linked: link_samples(in_period, self._qc_samples)}
+        delivered = {self.linked: link_samples(in_period, self._qc_samples)}
         if field_results is not None:
-            delivered[self._field] = self._as_partners(field_results)
+            delivered[self.field] = self._as_partners(field_results)
         appends = [partial(table.append, rows, name) for table, rows in delivered.items()]
         run_together(self._spark, appends)
 
         quarters = {quarter for table in delivered for quarter in table.partitions_changed_by(name)}
         new_rows = {table: table.rows_written_by(name) for table in delivered}
         keys = union_all(rows.select(*PAIR_KEY) for rows in new_rows.values()).distinct()
-        affected = join_on(self._linked.read(quarters, before=name), keys, PAIR_KEY, "left_semi")
-        linked = affected.union(new_rows[self._linked])
-        field = self._field.read(quarters)
+        affected = join_on(self.linked.read(quarters, before=name), keys, PAIR_KEY, "left_semi")
+        linked = affected.union(new_rows[self.linked])
+        field = self.field.read(quarters)
         if self._fixed_field_results is not None:
             field = field.unionByName(self._as_partners(self._fixed_field_results))
         self._rescreen(materialize(linked), field, name)
@@ -124,20 +118,17 @@ class CurrentScreening:
     def _rescreen(self, linked: DataFrame, field: DataFrame, name: str) -> None:
         """Replace the stored pairs of these QC results, which are all those of their keys."""
         keys = linked.select(*PAIR_KEY).distinct()
-        samples = linked.select(*QC_SAMPLE_KEY).distinct()
-        field = materialize(join_on(field, keys, PAIR_KEY, "left_semi"))
-        scored = apply_criteria(Pairing(linked, field, self._analytes).merged, self._rules)
+        find_partners = partial(materialize, join_on(field, keys, PAIR_KEY, "left_semi"))
+        find_stored = partial(self.screened.rows_with_keys_of, linked)
+        field, of_same_samples = run_together(self._spark, [find_partners, find_stored])
 
-        quarters = self._screened.partitions_of(linked)
-        stored = self._screened.read(quarters)
-        of_same_samples = join_on(stored, samples, QC_SAMPLE_KEY, "left_semi")
+        scored = apply_criteria(Pairing(linked, field, self._analytes).merged, self._rules)
         unchanged_pairs = join_on(of_same_samples, keys, PAIR_KEY, "left_anti")
         whole_samples = unchanged_pairs.withColumn(VERDICT, F.col(_OWN_VERDICT)).unionByName(
             scored.select(*SCREENED_COLUMNS, F.col(VERDICT).alias(_OWN_VERDICT))
         )
         rescreened = apply_nitrogen_rule(materialize(whole_samples))
-        untouched = join_on(stored, samples, QC_SAMPLE_KEY, "left_anti")
-        self._screened.replace(untouched.unionByName(rescreened), quarters, name)
+        self.screened.append(rescreened, name, replacing=of_same_samples)
 
 
 def screened_refresh(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from limnoqc.codes import COUNTED_PHYTOPLANKTON
 from limnoqc.plans.biology.profiles import array_sum, taxon_densities
-from limnoqc.session import run_together
+from limnoqc.session import run_together, shuffle_partitions
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
 
@@ -57,8 +57,7 @@ def cluster_communities(bioresults: DataFrame, types: int = 4, seed: int = 1) ->
 
     # Seeded starts repeat only if every sample has the same place in the same partition.
     spark = bioresults.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vectors = hellinger_vectors(densities.repartition(partitions, *_SAMPLE))
+    vectors = hellinger_vectors(densities.repartition(shuffle_partitions(spark), *_SAMPLE))
     vectors = materialize(vectors.sortWithinPartitions(*_SAMPLE))
 
     def fit(start: int) -> KMeansModel:

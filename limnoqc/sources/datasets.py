@@ -65,15 +65,13 @@ def write_dataset(
     """Write rows in place of everything written there before, and return the stored rows.
 
     Args:
-        split_by: A column whose values get a subfolder each. Large values are written by
-            several tasks, and small ones don't scatter over many files.
+        split_by: A column with few values, which get a subfolder each. Every task writes its own
+            share of them, so there is no shuffle and a large value is no burden.
         order_by: The order of the rows within each subfolder.
     """
     splits = [split_by] if split_by else []
     if order_by:
         rows = rows.orderBy(*splits, *order_by)
-    elif split_by:
-        rows = rows.hint("rebalance", split_by)
     options = {**_WRITE_OPTIONS.get(file_format, {}), "partitionOverwriteMode": "static"}
     rows.write.save(path, file_format, mode="overwrite", partitionBy=splits, **options)
     return read_dataset(rows.sparkSession, path, rows.schema, file_format)
@@ -96,7 +94,7 @@ def replace_years(rows: DataFrame, path: str, year: Column, years: Sequence[int]
 
     Other years stay as they are. A listed year for which there are no rows ends up empty.
     """
-    dated = rows.withColumn("sample_year", year).hint("rebalance", "sample_year")
+    dated = rows.withColumn("sample_year", year)
     written = Observation()
     dated.observe(written, F.collect_set("sample_year").alias("years")).write.save(
         path, "parquet", "overwrite", partitionBy="sample_year", partitionOverwriteMode="dynamic"

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limnoqc.session import run_together
@@ -27,23 +28,25 @@ class SourceError(ValueError):
     """A source table is missing, or its columns are not the declared ones."""
 
 
-def conform(frame: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
+def conform(frame: DataFrame, name: str) -> DataFrame:
     """A frame with exactly the declared columns of a source table, or a `SourceError`.
 
     Column names match in any case, and further columns are ignored.
     """
-    schema = schema or SCHEMAS[name]
+    schema = SCHEMAS[name]
     stored = {field.name.lower(): field.dataType.simpleString() for field in frame.schema}
-    problems = []
+    problems, widened = [], {}
     for field in schema:
         found, declared = stored.get(field.name), field.dataType.simpleString()
         if found is None:
             problems.append(f"column {field.name} is missing")
-        elif found != declared and found not in _NARROWER_TYPES.get(declared, ()):
+        elif found in _NARROWER_TYPES.get(declared, ()):
+            widened[field.name] = F.col(field.name).cast(declared)
+        elif found != declared:
             problems.append(f"column {field.name} has type {found}, not {declared}")
     if problems:
         raise SourceError(f"source table {name}: {'; '.join(problems)}")
-    return frame.to(schema)
+    return frame.select(*schema.names).withColumns(widened)
 
 
 def read_table(

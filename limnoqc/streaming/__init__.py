@@ -2,5 +2,6 @@
 
 Results arrive up to a year and a half late and still count, so no job has a watermark. State that
 stays small lives in Spark's state store. State as large as the results themselves lives in Parquet
-tables split by quarter, which each micro-batch updates with the same operators as the batch jobs.
+tables split by quarter. A micro-batch looks up the keys it touches, runs them through the same
+operators as the batch jobs, and writes only their rows.
 """

@@ -34,7 +34,7 @@ class PlanktonVerdicts(StreamJob):
         self._tables = tables
         self._period = period
         quarter = sample_quarter("og_sample")
-        self._sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, quarter)
+        self.sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, SAMPLE_PAIR_KEY, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         return [self._for_each_batch(streams["qc_bioresults"], self._add)]
@@ -42,16 +42,15 @@ class PlanktonVerdicts(StreamJob):
     def _add(self, batch: DataFrame, name: str) -> None:
         merged = Biology({**self._tables, "qc_bioresults": batch}, self._period).merged
         sums = materialize(density_sums(merged).select(*_PAIR_SUMS.names))
-        self._sums.merge(sums, _added_up, name)
+        self.sums.merge(sums, _added_up, name)
 
     def result(self) -> DataFrame:
         """The current sums, index and verdict of every pair."""
-        return judge_sums(self._sums.read())
+        return judge_sums(self.sums.read())
 
 
-def _added_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in SUMS]
-    return stored.unionByName(new).groupBy(*SAMPLE_PAIR_KEY).agg(*totals)
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*SAMPLE_PAIR_KEY).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def stream_bray_curtis(

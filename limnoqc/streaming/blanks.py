@@ -52,8 +52,8 @@ class BlankAlerts(StreamJob):
         self._names = analytes.groupBy("storet_num").agg(
             F.min(trim_white_space("anl_short")).alias("parameter")
         )
-        self._alerts = VersionedTable(
-            spark, f"{folder}/alerts", _ALERT, sample_quarter("qc_sample")
+        self.alerts = VersionedTable(
+            spark, f"{folder}/alerts", _ALERT, _FINDING, sample_quarter("qc_sample")
         )
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
@@ -62,13 +62,12 @@ class BlankAlerts(StreamJob):
 
     def _raise_new(self, batch: DataFrame, name: str) -> None:
         findings = materialize(batch.distinct())
-        raised = self._alerts.read(self._alerts.partitions_of(findings))
-        new = join_on(findings, raised, _FINDING, "left_anti")
-        self._alerts.append(new.join(self._names, "storet_num", "left"), name)
+        new = join_on(findings, self.alerts.rows_with_keys_of(findings), _FINDING, "left_anti")
+        self.alerts.append(new.join(self._names, "storet_num", "left"), name)
 
     def result(self) -> DataFrame:
         """All alerts raised so far."""
-        return self._alerts.read()
+        return self.alerts.read()
 
 
 class LabBlankRates(StreamJob):
@@ -78,7 +77,8 @@ class LabBlankRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._rates = VersionedTable(spark, f"{folder}/rates", _RATE, F.year("period_start"))
+        year = F.year("period_start")
+        self.rates = VersionedTable(spark, f"{folder}/rates", _RATE, _LAB_PERIOD, year)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         counts = (
@@ -95,16 +95,14 @@ class LabBlankRates(StreamJob):
         return [self._for_each_batch(counts, self._update).outputMode("update")]
 
     def _update(self, changed: DataFrame, name: str) -> None:
-        def updated(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return join_on(stored, changes, _LAB_PERIOD, "left_anti").unionByName(changes)
-
         # A replayed batch has to be computed too, or its state would not be saved.
-        self._rates.merge(materialize(changed), updated, name)
+        changed = materialize(changed)
+        self.rates.append(changed, name, replacing=changed)
 
     def result(self) -> DataFrame:
         """The blanks, failures and their ratio per lab and period."""
         ratio = F.col("fail_count") / F.col("blank_count")
-        return self._rates.read().withColumn("fail_ratio", ratio)
+        return self.rates.read().withColumn("fail_ratio", ratio)
 
 
 def stream_blank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

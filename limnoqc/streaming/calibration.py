@@ -43,11 +43,13 @@ class CalibrationWatch(StreamJob):
         super().__init__(spark, folder)
         self._field_results = field_results
         self._period = period
-        self._open = VersionedTable(spark, f"{folder}/open", _ENTRY, F.year("sample_date"))
+        self.open_days = VersionedTable(
+            spark, f"{folder}/open", _ENTRY, tracking.INSTRUMENT_DAY, F.year("sample_date")
+        )
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
-        if not self._open.has_applied(_OPENING):
-            self._open.append(self._collected_days(), _OPENING)
+        if not self.open_days.has_applied(_OPENING):
+            self.open_days.append(self._collected_days(), _OPENING)
         return [self._for_each_batch(calibration_dates(streams["cal_log_rows"]), self._clear)]
 
     def _collected_days(self) -> DataFrame:
@@ -60,18 +62,18 @@ class CalibrationWatch(StreamJob):
         )
 
     def _clear(self, calibrations: DataFrame, name: str) -> None:
-        entries = self._open.read().withColumnRenamed("last_cal_date", "known_date")
+        entries = self.open_days.read().withColumnRenamed("last_cal_date", "known_date")
         still_open = (
             tracking.with_calibrations(entries, calibrations)
             .withColumn("last_cal_date", F.greatest("last_cal_date", "known_date"))
             .withColumn("status", tracking.status_of_calibration())
             .where(F.col("status") != tracking.VALID)
         )
-        self._open.replace(still_open, [str(year) for year in self._period.years], name)
+        self.open_days.overwrite(still_open, name)
 
     def result(self) -> DataFrame:
         """The instrument-days that are still open."""
-        return self._open.read()
+        return self.open_days.read()
 
 
 def stream_calibration_watch(

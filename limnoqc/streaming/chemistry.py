@@ -56,8 +56,8 @@ class ReplicatePairs(StreamJob):
         super().__init__(spark, folder)
         self._links = qc_samples.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
         quarter = sample_quarter("assoc_samp")
-        self._ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, quarter)
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, quarter)
+        self.ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, PAIR_KEY, quarter)
+        self.pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, PAIR_KEY, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         replicates = streams["qc_results"].join(self._links, list(LINK_KEY))
@@ -74,16 +74,16 @@ class ReplicatePairs(StreamJob):
         return [self._for_each_batch(pairable, self._pair_up)]
 
     def _pair_up(self, batch: DataFrame, name: str) -> None:
-        self._ledger.append(batch, name)
-        new = self._ledger.rows_written_by(name)
-        earlier = self._ledger.read(self._ledger.partitions_changed_by(name), before=name)
+        self.ledger.append(batch, name)
+        new = self.ledger.rows_written_by(name)
+        earlier = self.ledger.read(self.ledger.partitions_changed_by(name), before=name)
         pairs = _paired(new, earlier.union(new)).union(_paired(earlier, new))
         rpd = relative_percent_difference("qc_value", "field_value")
-        self._pairs.append(make_comparable(pairs).withColumn("rpd", rpd), name)
+        self.pairs.append(make_comparable(pairs).withColumn("rpd", rpd), name)
 
     def result(self) -> DataFrame:
         """All pairs completed so far."""
-        return self._pairs.read()
+        return self.pairs.read()
 
 
 def _paired(qc_sides: DataFrame, field_sides: DataFrame) -> DataFrame:
@@ -109,23 +109,24 @@ class SampleVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, period: Period) -> None:
         super().__init__(spark, folder)
-        self._screening = CurrentScreening(
+        self.screening = CurrentScreening(
             folder, tables["qc_samples"], tables["analytes"], period, tables["field_results"]
         )
         quarter = sample_quarter("qc_sample")
-        self._tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, quarter)
+        self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, QC_SAMPLE_KEY, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
         return [self._for_each_batch(streams["qc_results"], self._update)]
 
     def _update(self, batch: DataFrame, name: str) -> None:
-        self._screening.apply(name, batch)
-        quarters = self._screening.quarters_changed_by(name)
-        self._tallies.replace(tally_samples(self._screening.read(quarters)), quarters, name)
+        self.screening.apply(name, batch)
+        screened = self.screening.screened
+        tallies = tally_samples(screened.rows_written_by(name))
+        self.tallies.append(tallies, name, replacing=screened.keys_retired_by(name))
 
     def result(self) -> DataFrame:
         """The current tally of every QC sample."""
-        return self._tallies.read()
+        return self.tallies.read()
 
 
 def stream_replicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

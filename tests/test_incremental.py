@@ -60,7 +60,7 @@ def test_the_latest_entry_wins_whatever_the_order_of_deliveries(spark, tmp_path)
     assert rows_of(rejected, "loc_id") == [(None,)]
 
 
-def test_late_results_revise_stored_verdicts_and_only_their_quarters(spark, tmp_path):
+def test_late_results_revise_stored_verdicts_and_spare_other_stations(spark, tmp_path):
     names = {"K": "Kjeldahl, Tot", "N": "NO2+NO3, Tot", "T": "Nitrogen, Tot"}
     analytes = [{"storet_num": code, "anl_short": name} for code, name in names.items()]
     blank = {"qc_type": "RNS", "storet_num": "K", "value": 0.0, "pquant": 0.1}
@@ -96,7 +96,7 @@ def test_late_results_revise_stored_verdicts_and_only_their_quarters(spark, tmp_
     apply(*late)
     after = [("20230615Q", "N", "Fail"), ("20230615Q", "T", "Fail"), ("20220101", "K", "Pass")]
     assert_same_rows(verdicts(), unchanged + after)
-    assert len(list(tmp_path.glob("screened/data/*/part=2025Q4"))) == 1
+    assert set(rows_of(reopened().screened.rows_written_by("late"), "loc_id")) == {("L1",)}
     files = files_in(tmp_path)
     apply(*late)
     assert files_in(tmp_path) == files

@@ -59,40 +59,47 @@ def test_csv_keeps_every_text_and_digit(spark, tmp_path):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    schema = schema_of(year=INTEGER, text=TEXT)
-    return lambda: VersionedTable(spark, str(tmp_path), schema, F.col("year"))
+    schema = schema_of(key=INTEGER, text=TEXT)
+    partition = F.when(F.col("key") > 2, "high").otherwise("low")
+    return lambda: VersionedTable(spark, str(tmp_path), schema, ["key"], partition)
 
 
 def entries(spark, *rows):
-    return frame(spark, "year int, text string", rows)
+    return frame(spark, "key int, text string", rows)
 
 
-def test_versioned_table_changes_only_named_partitions_and_ignores_replays(
-    spark, open_table, tmp_path
-):
+def test_versioned_table_replaces_by_key_and_ignores_replays(spark, open_table, tmp_path):
     stored = open_table()
     assert rows_of(stored.read()) == []
-    stored.append(entries(spark, (1, "kept"), (2, "old"), (3, "emptied")), "first")
-    stored.replace(entries(spark, (2, "new")), ["2", "3"], "second")
+    stored.append(entries(spark, (1, "kept"), (None, "old"), (None, "old"), (3, "gone")), "first")
+    retired = entries(spark, (None, ""), (3, ""))
+    stored.append(entries(spark, (None, "new")), "second", replacing=retired)
+    stored.append(entries(spark, (3, "back")), "third")
     files = files_in(tmp_path)
     open_table().append(entries(spark, (1, "replayed")), "first")
 
+    current = [(1, "kept"), (None, "new"), (3, "back")]
     assert files_in(tmp_path) == files
-    assert_same_rows(rows_of(open_table().read()), [(1, "kept"), (2, "new")])
-    assert rows_of(stored.read(["2"], before="second")) == [(2, "old")]
-    assert rows_of(stored.rows_written_by("second")) == [(2, "new")]
-    assert stored.partitions_changed_by("second") == ["2", "3"]
-    assert [folder[-6:] for folder in stored.unused_folders()] == ["part=2", "part=3"]
+    assert_same_rows(rows_of(open_table().read()), current)
+    assert rows_of(stored.read(["high"], before="second")) == [(3, "gone")]
+    assert rows_of(stored.rows_written_by("second")) == [(None, "new")]
+    assert_same_rows(rows_of(stored.keys_retired_by("second")), [(None,), (3,)])
+    assert stored.partitions_changed_by("third") == {"high"}
+
+    assert stored.unused_folders() == []
+    stored.compact()
+    assert len(stored.unused_folders()) == 3
+    assert_same_rows(rows_of(stored.read()), current)
 
 
 def test_a_change_that_fails_halfway_leaves_the_previous_table(spark, open_table):
     open_table().append(entries(spark, (1, "old")), "first")
-    failing = spark.range(1).select(F.lit(1).alias("year"), F.raise_error("power cut").cast("string").alias("text"))
+    failing = spark.range(1).select(F.lit(1), F.raise_error("power cut").cast("string"))
     with pytest.raises(Exception, match="power cut"):
-        open_table().replace(failing, ["1"], "second")
+        open_table().overwrite(failing.toDF("key", "text"), "second")
     assert rows_of(open_table().read()) == [(1, "old")]
-    open_table().replace(entries(spark, (1, "new")), ["1"], "second")
-    assert rows_of(open_table().read()) == [(1, "new")]
+    open_table().overwrite(entries(spark, (4, "new")), "second")
+    assert rows_of(open_table().read()) == [(4, "new")]
 
 
 @pytest.mark.parametrize("name", DATABASE_TABLES)
