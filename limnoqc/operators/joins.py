@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from limnoqc.operators.skew import HotGroups, find_hot_groups
 
 # Up to this many 8-byte key hashes are broadcast to thin out a table ahead of a shuffle.
-MAX_BROADCAST_HASHES = 4_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

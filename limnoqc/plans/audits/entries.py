@@ -70,5 +70,5 @@ def result_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field results whose number is not what was written. Repeats go by text, verdicts by number."""
+    """Results whose number contradicts their text. Repeats go by text, verdicts by number."""
     return check_texts(read_table(spark, data_dir, "field_results"))

@@ -18,8 +18,7 @@ from limnoqc.sources.tables import Tables, read_tables
 def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
     """Count all QC results by lab, type and the first thing they lack, or as 'linked'.
 
-    Everything that results are joined with is first reduced to one row per key, so no result is
-    ever multiplied.
+    Copies are counted before any join, and everything they are joined with has one row per key.
     """
     links, present = tables["qc_samples"], F.lit(True)
     samples = links.groupBy(*LINK_KEY).agg(F.bool_or(F.isnotnull("sample_type")).alias("has_type"))
@@ -28,7 +27,7 @@ def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
 
     result_key = [*LINK_KEY, "storet_num"]
     field = tables["field_results"].where(period.holds("sample_num"))
-    field = field.withColumnRenamed("sample_num", "assoc_samp").select(*PAIR_KEY)
+    field = field.withColumnRenamed("sample_num", "assoc_samp").select(*PAIR_KEY).distinct()
     replicate_links = links.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
     comparable = (
         join_on(field, replicate_links, ["loc_id", "assoc_samp"], "inner")
@@ -36,7 +35,8 @@ def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
         .distinct()
     )
 
-    results = join_on(tables["qc_results"], samples, LINK_KEY, "left")
+    results = tables["qc_results"].groupBy(*result_key, "lab_id").count()
+    results = join_on(results, samples, LINK_KEY, "left")
     results = join_on(results, named_codes, ["storet_num"], "left")
     results = join_on(results, comparable, result_key, "left")
     outcome = (
@@ -49,7 +49,7 @@ def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
         .otherwise("linked")
     )
     by_outcome = results.groupBy("lab_id", "qc_type", outcome.alias("outcome"))
-    return by_outcome.agg(F.count("*").alias("row_count"))
+    return by_outcome.agg(F.sum("count").alias("row_count"))
 
 
 def trace_chains(qc_samples: DataFrame, field_results: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from limnoqc import codes
 from limnoqc.functions.criteria import is_contaminated_blank
-from limnoqc.functions.dates import sample_date
 from limnoqc.functions.measures import filled_in, in_unit
 from limnoqc.functions.text import trim_white_space
 from limnoqc.operators.group_values import with_group_values
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.joins import join_on, without_most_unmatched
 from limnoqc.operators.medians import with_middle_values
 from limnoqc.operators.skew import HotGroups, find_hot_groups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
@@ -87,10 +86,11 @@ def find_blank_affected(
 
     The blanks of a day are summarised first, so they never multiply a result.
     """
-    day = ["loc_id", "storet_num", "sample_date"]
-    blanks = (
+    day = ["loc_id", "storet_num", "day"]
+    blanks = materialize(
         qc_results.where(is_contaminated_blank() & period.holds("qc_sample"))
-        .withColumn("sample_date", sample_date("qc_sample"))
+        .withColumn("day", F.substring("qc_sample", 1, 8))
+        .select(*day, "qc_sample", "value", "units")
         .dropna(subset=day)
     )
     counts = blanks.groupBy(*day).agg(F.count_distinct("qc_sample").alias("blank_count"))
@@ -101,8 +101,9 @@ def find_blank_affected(
         .agg(F.max(in_unit(*map(F.col, ("value", "units", "result_units")))).alias("blank_value"))
         .withColumnRenamed("result_units", "units")
     )
-    dated = field_results.withColumn("sample_date", sample_date("sample_num"))
-    affected = deduplicate(join_on(dated, counts, day, "inner"), period)
+    dated = field_results.withColumn("day", F.substring("sample_num", 1, 8))
+    results = deduplicate(without_most_unmatched(dated, blanks, day), period)
+    affected = join_on(results, counts, day, "inner")
     return join_on(affected, highest, [*day, "units"], "left").select(
         *RESULT_KEY, "lab_id", "value", "units", "blank_count", "blank_value"
     )

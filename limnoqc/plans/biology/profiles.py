@@ -29,11 +29,11 @@ def density_profiles(counts: DataFrame, sample_key: Sequence[str]) -> DataFrame:
         taxon_densities(counts, sample_key)
         .groupBy(*sample_key)
         .agg(F.sort_array(F.collect_list(F.struct("taxacode", "density"))).alias("taxa"))
-        .withColumn("total", array_sum(F.col("taxa.density")))
+        .withColumn("total", _array_sum(F.col("taxa.density")))
     )
 
 
-def array_sum(values: Column) -> Column:
+def _array_sum(values: Column) -> Column:
     """The sum of an array of doubles, added from left to right."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -45,7 +45,7 @@ def shared_density(taxa_a: Column, taxa_b: Column) -> Column:
         F.map_from_entries(taxa_b),
         lambda _, a, b: F.when(a.isNull() | b.isNull(), 0.0).otherwise(F.least(a, b)),
     )
-    return array_sum(F.map_values(lesser))
+    return _array_sum(F.map_values(lesser))
 
 
 def as_side(profiles: DataFrame, side: str, *columns: str) -> DataFrame:

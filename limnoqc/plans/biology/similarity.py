@@ -58,11 +58,11 @@ def _buckets(taxa: Column, bands: int, width: int, seed: int) -> Column:
         def draws(taxon_id: int) -> np.ndarray:
             random = np.random.default_rng([seed, taxon_id % 2**64])
             step, scale = random.gamma(2.0, size=(2, hashes))
-            return np.stack([step, np.log(scale), random.random(hashes)])
+            return np.stack([step, np.log(scale), random.random(hashes)], dtype=np.float32)
 
         def buckets(ids: np.ndarray, density: np.ndarray) -> np.ndarray:
             step, log_scale, offset = np.stack([draws(each) for each in ids.tolist()], axis=1)
-            level = np.floor(np.log(density)[:, None] / step + offset)
+            level = np.floor(np.log(density).astype(np.float32)[:, None] / step + offset)
             winner = np.argmin(log_scale - step * (level - offset + 1), axis=0)
             winning_level = level[winner, np.arange(hashes)].astype(np.int64)
             mixed = ids[winner] * mixers[0] + winning_level * mixers[1]

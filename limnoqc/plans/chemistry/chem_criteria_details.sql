@@ -2,7 +2,8 @@
 -- uses: chem_merged_details
 WITH measured AS (
     SELECT * REPLACE (
-               regexp_replace(parameter, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS parameter),
+               regexp_replace(parameter, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+                   AS parameter),
            CASE WHEN qc_value = 0 AND field_value = 0 THEN 0
                 ELSE abs(abs(qc_value) - abs(field_value))
                      / ((abs(qc_value) + abs(field_value)) / 2) * 100 END AS rpd

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,13 @@ def _best_evidence(component: str) -> Column:
     return F.max(F.when(passed, _PASSED).when(~passed, _NOT_PASSED).otherwise(_UNKNOWN))
 
 
+class _Skew(NamedTuple):
+    qc_samples: HotGroups
+    links: HotGroups
+    linked_results: HotGroups
+    field_results: HotGroups
+
+
 class Chemistry:
     """The chemistry tables of one period, each planned when it is first used."""
 
@@ -113,10 +121,18 @@ class Chemistry:
         """The field results of the period, without repeated entries."""
         return deduplicate(self.tables["field_results"], self.period)
 
-    @property
+    @cached_property
     def pairing(self) -> Pairing:
         """The pairs with the details of how they were made, for audits."""
-        return self._plan[0]
+        qc_samples, analytes = self.tables["qc_samples"], self.tables["analytes"]
+        field = self._field_entries.where(self.period.holds("assoc_samp"))
+        thin_out = partial(without_most_unmatched, field, qc_samples, ["loc_id", "assoc_samp"])
+        hot, field = run_together(field.sparkSession, [lambda: self._skew, thin_out])
+        if hot.links:
+            # Hot links multiply results in a way that a sample of the results doesn't show.
+            return Pairing(materialize(link_samples(self.qc_results, qc_samples)), field, analytes)
+        linked = link_samples(self.qc_results, qc_samples, NO_HOT_GROUPS)
+        return Pairing(linked, field, analytes, hot.linked_results | hot.field_results)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -136,38 +152,30 @@ class Chemistry:
     @cached_property
     def screened(self) -> DataFrame:
         """The merged pairs with their final verdicts."""
-        _, is_skewed = self._plan
-        if is_skewed:
+        if any(self._skew):
             return apply_nitrogen_rule(materialize(self.scored))
         return apply_nitrogen_rule(self.scored, NO_HOT_GROUPS)
 
     @cached_property
-    def _plan(self) -> tuple[Pairing, bool]:
-        """The pairing, and whether any grouping on the way to a verdict has a hot group.
+    def _field_entries(self) -> DataFrame:
+        return self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
 
-        One job samples the keys of all steps at once. Where it finds nothing, the steps run as
-        a single plan, with no further checks and nothing stored between them.
+    @cached_property
+    def _skew(self) -> _Skew:
+        """The hot groups of all steps, from one job over a sample of the keys.
+
+        Where there are none, screening is a single plan with nothing stored between its steps.
         """
-        qc_samples, analytes = self.tables["qc_samples"], self.tables["analytes"]
-        field = self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
+        qc_samples = self.tables["qc_samples"]
         some_qc = thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
-        find_hot = partial(
-            hot_groups_in_samples,
+        some_field = thin_sample(self._field_entries.where(self.period.spans("assoc_samp")))
+        found = hot_groups_in_samples(
             (some_qc, QC_SAMPLE_KEY),
             (thin_sample(qc_samples), QC_SAMPLE_KEY),
             (link_samples(some_qc, qc_samples, NO_HOT_GROUPS), PAIR_KEY),
-            (thin_sample(field.where(self.period.spans("assoc_samp"))), PAIR_KEY),
+            (some_field, PAIR_KEY),
         )
-        field = field.where(self.period.holds("assoc_samp"))
-        thin_out = partial(without_most_unmatched, field, qc_samples, ["loc_id", "assoc_samp"])
-        hot, field = run_together(field.sparkSession, [find_hot, thin_out])
-        _, hot_links, hot_linked, hot_field = hot
-        if hot_links:
-            # Hot links multiply results in a way that a sample of the results doesn't show.
-            linked = materialize(link_samples(self.qc_results, qc_samples))
-            return Pairing(linked, field, analytes), True
-        linked = link_samples(self.qc_results, qc_samples, NO_HOT_GROUPS)
-        return Pairing(linked, field, analytes, hot_linked | hot_field), any(hot)
+        return _Skew(*found)
 
 
 def chem_pairs(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,8 @@ from limnoqc.functions.criteria import has_verdict
 from limnoqc.functions.text import translate_code
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.screening import Chemistry
-from limnoqc.session import run_together
 from limnoqc.sources.datasets import write_dataset
-from limnoqc.workspace import materialize, new_folder
+from limnoqc.workspace import new_folder
 
 # The report's chemistry sheets.
 SEDIMENT_SHEET = "Sediment QC Results"
@@ -40,6 +37,10 @@ def _by_kind_of_duplicate(probe: str, lab: str, otherwise: Column) -> Column:
     return kind.otherwise(otherwise)
 
 
+def _qc_group() -> Column:
+    return _by_kind_of_duplicate("Phys_DUP", "Chem_DUP", F.col("qc_type"))
+
+
 def _sheet() -> Column:
     is_sediment = F.col("sample_type") == SEDIMENT
     by_type = translate_code("qc_type", SHEET_OF_QC_TYPE)
@@ -54,8 +55,7 @@ def sediment_rows(screened: DataFrame) -> DataFrame:
 
 def water_rows(screened: DataFrame) -> DataFrame:
     """The screened rows of every other known medium, with the `qc_group` they are reviewed in."""
-    qc_group = _by_kind_of_duplicate("Phys_DUP", "Chem_DUP", F.col("qc_type"))
-    return screened.where(F.col("sample_type") != SEDIMENT).withColumn("qc_group", qc_group)
+    return screened.where(F.col("sample_type") != SEDIMENT).withColumn("qc_group", _qc_group())
 
 
 def route_to_sheets(screened: DataFrame) -> DataFrame:
@@ -78,19 +78,21 @@ def sheet_rows(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return route_to_sheets(Chemistry.read(spark, data_dir, period).screened)
 
 
-def write_sheets(screened: DataFrame, output_dir: str, file_format: str = "parquet") -> DataFrame:
-    """Write `sheets`, split by sheet, and `water_results`, split by QC group; return the former.
+def write_sheets(screened: DataFrame, output_dir: str) -> DataFrame:
+    """Write the sheets and the rows they are drawn from, in place of an earlier run's.
 
-    Both replace what an earlier run wrote. Reading `water_results` as one dataset gives all
-    rows of a known medium other than sediment, including those that have no sheet.
+    `sheets` has a subfolder per sheet, and its rows are returned. `screened` has the subfolders
+    `medium=sediment` and `medium=water`. The latter holds all `water_rows`, also those without a
+    sheet, and can be read whole or by its own subfolder for each QC group.
     """
-    screened = materialize(screened)
-    write = partial(write_dataset, file_format=file_format)
-    jobs = [
-        partial(write, route_to_sheets(screened), f"{output_dir}/sheets", split_by="sheet"),
-        partial(write, water_rows(screened), f"{output_dir}/water_results", split_by="qc_group"),
-    ]
-    return run_together(screened.sparkSession, jobs)[0]
+    is_sediment = F.col("sample_type") == SEDIMENT
+    splits = {
+        "medium": F.when(is_sediment, "sediment").otherwise("water"),
+        "qc_group": F.when(~is_sediment, _qc_group()),
+    }
+    typed = screened.where(F.isnotnull("sample_type")).withColumns(splits)
+    stored = write_dataset(typed, f"{output_dir}/screened", split_by=list(splits)).drop(*splits)
+    return write_dataset(route_to_sheets(stored), f"{output_dir}/sheets", split_by=["sheet"])
 
 
 def chem_qc_sheets(

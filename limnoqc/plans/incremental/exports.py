@@ -18,9 +18,11 @@ from limnoqc.workspace import materialize, new_folder
 EXPORT_SCHEMA = StructType([field for field in SCHEMAS["qc_results"] if field.name != "loaded_at"])
 
 
-def export_qc_results(qc_results: DataFrame, export_dir: str) -> None:
-    """Write QC results as UTF-8 CSV files with a header line."""
+def export_qc_results(qc_results: DataFrame, output_dir: str) -> str:
+    """Write QC results as UTF-8 CSV files with a header line, and return their folder."""
+    export_dir = f"{output_dir}/export"
     write_dataset(qc_results.select(*EXPORT_SCHEMA.names), export_dir, file_format="csv")
+    return export_dir
 
 
 def load_qc_export(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def load_qc_export(spark: SparkSession, export_dir: str, output_dir: str) -> Dat
     accepted, set_aside = run_together(
         spark,
         [
-            partial(write_dataset, dated, f"{output_dir}/qc_results", split_by="sample_year"),
+            partial(write_dataset, dated, f"{output_dir}/qc_results", split_by=["sample_year"]),
             partial(write_dataset, records.where(~is_dated), f"{output_dir}/quarantine"),
         ],
     )
@@ -50,5 +52,5 @@ def load_qc_export(spark: SparkSession, export_dir: str, output_dir: str) -> Dat
 def qc_export_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all QC results as CSV and load the files into a table stored by year."""
     output_dir = output_dir or new_folder(spark, "qc_export")
-    export_qc_results(read_table(spark, data_dir, "qc_results"), f"{output_dir}/export")
-    return load_qc_export(spark, f"{output_dir}/export", output_dir)
+    export_dir = export_qc_results(read_table(spark, data_dir, "qc_results"), output_dir)
+    return load_qc_export(spark, export_dir, output_dir)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import Normalizer, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import COUNTED_PHYTOPLANKTON
-from limnoqc.plans.biology.profiles import array_sum, taxon_densities
+from limnoqc.plans.biology.profiles import taxon_densities
 from limnoqc.session import run_together, shuffle_partitions
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
@@ -25,23 +26,38 @@ def hellinger_vectors(densities: DataFrame) -> DataFrame:
     """Per sample, `features` that hold the square root of each taxon's share of the total.
 
     Euclidean distance between them is the Hellinger distance, which a single bloom doesn't
-    dominate. Their length is the number of taxa, whatever the number of samples.
+    dominate. The vectors are sparse, so a sample costs only what its own taxa do.
     """
     indexer = StringIndexer(inputCol="taxacode", outputCol="place", stringOrderType="alphabetAsc")
-    taxa = indexer.fit(densities)
-    entries = F.sort_array(F.collect_list(F.struct(F.col("place").cast("int"), "density")))
-
-    def root_of_share(place: Column) -> Column:
-        return F.sqrt(F.coalesce(F.try_element_at("by_place", place), F.lit(0)) / F.col("total"))
-
-    roots = F.transform(F.sequence(F.lit(0), F.lit(len(taxa.labelsArray[0]) - 1)), root_of_share)
-    return (
-        taxa.transform(densities)
+    indexed = indexer.fit(densities)
+    entry = F.struct(F.col("place").cast("int").alias("place"), F.sqrt("density").alias("root"))
+    samples = (
+        indexed.transform(densities)
         .groupBy(*_SAMPLE)
-        .agg(F.count("*").alias("taxon_count"), F.map_from_entries(entries).alias("by_place"))
-        .withColumn("total", array_sum(F.map_values("by_place")))
-        .select(*_SAMPLE, "taxon_count", array_to_vector(roots).alias("features"))
+        .agg(F.count("*").alias("taxon_count"), F.sort_array(F.collect_list(entry)).alias("taxa"))
     )
+    size = len(indexed.labelsArray[0])
+    roots = array_to_vector(_spread_out(F.col("taxa"), size))
+    steps = [
+        VectorSizeHint(inputCol="roots", size=size),
+        VectorAssembler(inputCols=["roots"], outputCol="sparse"),
+        Normalizer(p=2.0, inputCol="sparse", outputCol="features"),
+    ]
+    vectors = PipelineModel(steps).transform(samples.withColumn("roots", roots))
+    return vectors.select(*_SAMPLE, "taxon_count", "features")
+
+
+def _spread_out(taxa: Column, size: int) -> Column:
+    """An array with each taxon's `root` at its `place`, and zeros in between."""
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
+    def up_to(taxon: Column, next_place: Column) -> Column:
+        return F.array_prepend(zeros(next_place - taxon.place - 1), taxon.root)
+
+    next_places = F.array_append(F.slice(taxa.place, 2, size), size)
+    return F.concat(zeros(taxa[0].place), F.flatten(F.zip_with(taxa, next_places, up_to)))
 
 
 def cluster_communities(bioresults: DataFrame, types: int = 4, seed: int = 1) -> DataFrame:

@@ -18,6 +18,8 @@ _LAB_PAIR = ("field_lab_id", "qc_lab_id", "storet_num")
 # The limits of agreement (Bland and Altman) hold 95% of a normal distribution.
 _AGREEMENT_DEVIATIONS = 1.96
 
+_SOLVER_TOLERANCE = 1e-15
+
 
 def split_ratios(merged: DataFrame) -> DataFrame:
     """The `ratio` of QC to field value of each split that two known labs measured in one unit."""
@@ -48,22 +50,29 @@ def fit_bias_factors(merged: DataFrame, ridge: float = 1.0) -> DataFrame:
     """One factor per analyte and lab, such that their quotients best explain the split ratios.
 
     This is a ridge regression on log ratios. Spark reduces the splits to a count and a sum per
-    pair of labs, which is all the normal equations need. What a task then solves for an analyte
-    has one unknown per lab and doesn't grow with the number of samples.
+    pair of labs, which is all the normal equations need. A task then solves an analyte's equations
+    by conjugate gradients, in memory that follows the pairs of labs, not the number of samples.
     """
 
     def solve(lab_pairs: pd.DataFrame) -> pd.DataFrame:
         sides = pd.concat([lab_pairs["qc_lab_id"], lab_pairs["field_lab_id"]])
         places, labs = pd.factorize(sides, sort=True)
         qc_lab, field_lab = places.reshape(2, -1)
-        splits, log_ratios = np.zeros((2, len(labs), len(labs)))
-        splits[qc_lab, field_lab] = lab_pairs["splits"]
-        log_ratios[qc_lab, field_lab] = lab_pairs["log_ratios"]
-        shared = splits + splits.T
-        pair_counts = shared.sum(axis=1)
-        effects = np.linalg.solve(
-            np.diag(pair_counts + ridge) - shared, (log_ratios - log_ratios.T).sum(axis=1)
-        )
+        splits = lab_pairs["splits"].to_numpy()
+
+        def net_per_lab(per_pair: np.ndarray) -> np.ndarray:
+            return np.bincount(places, np.concatenate([per_pair, -per_pair]))
+
+        effects = np.zeros(len(labs))
+        direction = residual = net_per_lab(lab_pairs["log_ratios"].to_numpy())
+        negligible = _SOLVER_TOLERANCE**2 * (residual @ residual)
+        while (error := residual @ residual) > negligible:
+            gaps = direction[qc_lab] - direction[field_lab]
+            response = net_per_lab(splits * gaps) + ridge * direction
+            step = error / (direction @ response)
+            effects, residual = effects + step * direction, residual - step * response
+            direction = residual + (residual @ residual) / error * direction
+        pair_counts = np.bincount(places, np.tile(splits, 2))
         return pd.DataFrame(
             {
                 "storet_num": lab_pairs["storet_num"].iloc[0],
@@ -94,5 +103,5 @@ def lab_split_agreement(
 def lab_bias_factors(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
-    """How high or low each lab reads an analyte, also against labs it never shared a sample with."""
+    """How high or low each lab reads an analyte, also against labs it shared no sample with."""
     return fit_bias_factors(chem_merged(spark, data_dir, period))

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoqc.functions.text import translate_code
 from limnoqc.instruments import INSTRUMENT_OF_CODE
 from limnoqc.operators.joins import join_on
 from limnoqc.period import ASSESSMENT_CYCLE, Period

@@ -38,6 +38,9 @@ _TRAITS = tuple(dict.fromkeys(trait for term in _TERMS for trait in term))
 _MAX_WEIGHTS = 2**16
 _PRIOR_PRECISION = 4.0
 _MAX_ITERATIONS = 30
+
+# Executors' partial sums arrive in any order. Keeping few digits hides that noise from reruns.
+_WEIGHT_DIGITS = 3
 _PROBABILITY_DIGITS = 6
 
 
@@ -109,7 +112,8 @@ class FailureModel:
             standardization=False,
             maxIter=_MAX_ITERATIONS,
         ).fit(encoder.transform(kinds))
-        return cls(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+        return cls(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(terms, weights)))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Each case with its `fail_probability`."""
@@ -137,5 +141,5 @@ def forecast_year(scored: DataFrame, year: int) -> DataFrame:
 def replicate_failure_model(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
-    """The chance that each replicate of the period's last year fails, learned from earlier years."""
+    """The chance that each replicate of the period's last year fails, from the years before."""
     return forecast_year(chem_criteria(spark, data_dir, period), period.end.year)

@@ -64,7 +64,7 @@ class AnnualReports:
 
     def _write(self, tables: Tables, year: int) -> None:
         sheets = route_to_sheets(Chemistry(tables, Period.calendar_year(year)).screened)
-        stored = write_dataset(sheets, f"{self._path(year)}/chem_qc_sheets", split_by="sheet")
+        stored = write_dataset(sheets, f"{self._path(year)}/chem_qc_sheets", split_by=["sheet"])
         self._folder(year).publish_text(FINISHED_MARKER, stored.schema.json())
 
     def _path(self, year: int) -> str:

@@ -18,9 +18,9 @@ from limnoqc.plans.biology.screening import screen_pairs, summarize
 from limnoqc.plans.calibration import logs, tracking
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.plans.chemistry.sheets import route_to_sheets, sediment_rows, water_rows
-from limnoqc.plans.report import statistics
 from limnoqc.plans.report.notes import criteria_notes
 from limnoqc.plans.report.preparation import prepared_tables
+from limnoqc.plans.report.statistics import SheetSummary, sheet_summaries
 from limnoqc.plans.stations.locations import sampled_stations
 from limnoqc.session import run_together
 from limnoqc.sources.datasets import write_dataset
@@ -113,24 +113,13 @@ class _Sections:
 
     def chemistry(self) -> dict[str, DataFrame]:
         sheets = route_to_sheets(self.analysis.chemistry.screened)
-        sheets = self._write("chem_qc_sheets", sheets, split_by="sheet")
-        by = partial(statistics.pass_fail_by, sheets)
-        summaries = {
-            "sheet_stats_by_location": (partial(by, "loc_id"), statistics.worst_first("loc_id")),
-            "sheet_stats_by_parameter": (
-                partial(by, "parameter"),
-                statistics.worst_first("parameter"),
-            ),
-            "sheet_stats_by_year": (partial(by, "year"), ["year"]),
-            "sheet_stats_overall": (partial(statistics.verdict_shares, sheets), []),
-            "sheet_rpd_stats": (partial(statistics.rpd_statistics, sheets), []),
-        }
+        sheets = self._write("chem_qc_sheets", sheets, split_by=["sheet"])
 
-        def write_summary(name: str) -> DataFrame:
-            summarize_sheets, order = summaries[name]
-            return self._write(name, summarize_sheets(), split_by="sheet", order_by=order)
+        def write_summary(name: str, summary: SheetSummary) -> DataFrame:
+            return self._write(name, summary.of(sheets), split_by=["sheet"], order_by=summary.order)
 
-        jobs = [partial(write_summary, name) for name in summaries]
+        summaries = sheet_summaries()
+        jobs = [partial(write_summary, *named) for named in summaries.items()]
         stored = run_together(sheets.sparkSession, jobs)
         return {"chem_qc_sheets": sheets, **dict(zip(summaries, stored))}
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +65,28 @@ def rpd_statistics(sheets: DataFrame) -> DataFrame:
     )
 
 
+class SheetSummary(NamedTuple):
+    """How a summary table is made from the sheets, and how each sheet's part of it is ordered."""
+
+    of: Callable[[DataFrame], DataFrame]
+    order: Sequence[Column | str] = ()
+
+
+def sheet_summaries() -> dict[str, SheetSummary]:
+    """The summary tables that the report has for every sheet, by dataset name."""
+
+    def ranking(dimension: str) -> SheetSummary:
+        return SheetSummary(partial(pass_fail_by, dimension=dimension), worst_first(dimension))
+
+    return {
+        "sheet_stats_by_location": ranking("loc_id"),
+        "sheet_stats_by_parameter": ranking("parameter"),
+        "sheet_stats_by_year": SheetSummary(partial(pass_fail_by, dimension="year"), ["year"]),
+        "sheet_stats_overall": SheetSummary(verdict_shares),
+        "sheet_rpd_stats": SheetSummary(rpd_statistics),
+    }
+
+
 def subtotals(sheets: DataFrame) -> DataFrame:
     """Fail rates by every subset of sheet, lab, parameter and year.
 

@@ -58,22 +58,21 @@ def write_dataset(
     rows: DataFrame,
     path: str,
     *,
-    split_by: str | None = None,
+    split_by: Sequence[str] = (),
     order_by: Sequence[Column | str] = (),
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write rows in place of everything written there before, and return the stored rows.
 
     Args:
-        split_by: A column with few values, which get a subfolder each. Every task writes its own
+        split_by: Columns with few values, which get a subfolder each. Every task writes its own
             share of them, so there is no shuffle and a large value is no burden.
         order_by: The order of the rows within each subfolder.
     """
-    splits = [split_by] if split_by else []
     if order_by:
-        rows = rows.orderBy(*splits, *order_by)
+        rows = rows.orderBy(*split_by, *order_by)
     options = {**_WRITE_OPTIONS.get(file_format, {}), "partitionOverwriteMode": "static"}
-    rows.write.save(path, file_format, mode="overwrite", partitionBy=splits, **options)
+    rows.write.save(path, file_format, mode="overwrite", partitionBy=list(split_by), **options)
     return read_dataset(rows.sparkSession, path, rows.schema, file_format)
 
 

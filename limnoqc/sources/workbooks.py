@@ -24,6 +24,7 @@ _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relations
 
 # Dates and times are stored as days since an epoch, and known only by their number format.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _EPOCH_1900, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 
@@ -50,6 +51,8 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Workbook:
+    """The cells of one file as text, with dates and times written the way the logs expect."""
+
     def __init__(self, content: bytes) -> None:
         self._files = zipfile.ZipFile(io.BytesIO(content))
         self._book = ElementTree.fromstring(self._files.read("xl/workbook.xml"))
@@ -57,7 +60,7 @@ class _Workbook:
         date_formats = _BUILT_IN_DATE_FORMATS | {
             int(each.get("numFmtId"))
             for each in self._elements("styles.xml", "{*}numFmts/{*}numFmt")
-            if re.search("[dyhs]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", each.get("formatCode")), re.I)
+            if re.search("[dyhs]", _FORMAT_LITERALS.sub("", each.get("formatCode")).lower())
         }
         styles = self._elements("styles.xml", "{*}cellXfs/{*}xf")
         self._date_styles = {

@@ -11,6 +11,7 @@ from limnoqc.codes import TOTAL_NITROGEN
 from limnoqc.functions.criteria import is_replicate, stated_verdict, verdict_counts
 from limnoqc.functions.dates import sample_quarter
 from limnoqc.functions.measures import relative_percent_difference
+from limnoqc.operators.joins import join_on
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import (
     FIELD_NAMES,
@@ -54,19 +55,18 @@ class ReplicatePairs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, qc_samples: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._links = qc_samples.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
+        links = qc_samples.where(is_replicate()).select(*LINK_KEY, "assoc_samp")
+        self._links = links.dropna().distinct()
         quarter = sample_quarter("assoc_samp")
         self.ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, PAIR_KEY, quarter)
         self.pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, PAIR_KEY, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
-        replicates = streams["qc_results"].join(self._links, list(LINK_KEY))
+        replicates = streams["qc_results"].where(is_replicate())
+        replicates = join_on(replicates, self._links, LINK_KEY, "inner")
         sample = ["loc_id", "assoc_samp"]
-        originals = (
-            streams["field_results"]
-            .withColumnRenamed("sample_num", "assoc_samp")
-            .join(self._links.select(*sample).distinct(), sample, "left_semi")
-        )
+        originals = streams["field_results"].withColumnRenamed("sample_num", "assoc_samp")
+        originals = join_on(originals, self._links.select(*sample).distinct(), sample, "left_semi")
         sides = replicates.withColumn("is_qc", F.lit(True)).unionByName(
             originals.withColumn("is_qc", F.lit(False)), allowMissingColumns=True
         )

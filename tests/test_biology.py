@@ -84,14 +84,13 @@ def test_best_match_is_exact_on_a_crowded_day(spark):
 
     elsewhere = counts({"unseen": 1.0}, loc_id="L2") + counts({"unseen": 1.0}, sample_type="ZQN")
     unusable = counts({None: 5.0, "unseen": 0.0}, sample_num="20230615-empty")
+    qc_rows = [row for name, each in replicates.items() for row in counts(each, qc_sample=name)]
+    og_rows = [row for name, each in originals.items() for row in counts(each, sample_num=name)]
+    labels = [{"qc_sample": name, "assoc_samp": source} for name, source in links.items()]
     found = best_matches(
-        table(spark, "qc_bioresults", sum((counts(p, qc_sample=n) for n, p in replicates.items()), [])),
-        table(
-            spark,
-            "bioresults",
-            sum((counts(p, sample_num=n) for n, p in originals.items()), elsewhere + unusable),
-        ),
-        table(spark, "qc_biosamples", [{"qc_sample": n, "assoc_samp": s} for n, s in links.items()]),
+        table(spark, "qc_bioresults", qc_rows),
+        table(spark, "bioresults", og_rows + elsewhere + unusable),
+        table(spark, "qc_biosamples", labels),
     )
     assert_same_rows(rows_of(found), expected)
 

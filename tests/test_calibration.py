@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 
+from limnoqc.instruments import INSTRUMENT_NAMES
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration import tracking
 from limnoqc.plans.calibration.intervals import find_lapses
@@ -22,7 +23,8 @@ def test_a_calibration_holds_through_its_last_allowed_day(spark):
     ages |= {"Phycocyanin": -1, "Turbidity": 0}
     calibrations = [("crew", name, DAY - timedelta(age)) for name, age in ages.items()]
     codes = ["00094", "00400", "00301", "00090", "32244", "32242"]
-    results = [{"storet_num": code, "lab_id": "FIELD"} for code in codes] + [{"storet_num": "00076"}]
+    results = [{"storet_num": code, "lab_id": "FIELD"} for code in codes]
+    results.append({"storet_num": "00076", "lab_id": "LAB"})
     readings = tracking.probe_readings(table(spark, "field_results", results), ASSESSMENT_CYCLE)
     status = tracking.instrument_status(readings, frame(spark, CALIBRATION, calibrations * 2))
     assert_same_rows(
@@ -92,5 +94,5 @@ def test_logs_are_typed_despite_unreadable_cells_and_missing_sheets_are_reported
         }
     ]
     lacking = pq.read_table(tmp_path / "missing_sheets")["instrument"].to_pylist()
-    assert sorted(lacking) == ["Chlorophyll", "DO", "Phycocyanin", "Specific Conductance", "Turbidity"]
+    assert sorted([*lacking, "ORP", "pH"]) == sorted(INSTRUMENT_NAMES)
     assert "lack instrument sheets" in caplog.text

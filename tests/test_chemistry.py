@@ -85,9 +85,9 @@ def test_units_are_aligned_after_non_detects_are_filled_in(spark):
         "was_qc string, was_field string, units_qc string, units_field string,"
         " qc_value double, qc_loq double, field_value double, field_loq double"
     )
-    pairs = frame(spark, columns, [(*units, *units, None, 4000.0, 3000.0, 1.0) for units in expected])
+    pairs = [(*units, *units, None, 4000.0, 3000.0, 1.0) for units in expected]
     found = rows_of(
-        make_comparable(pairs),
+        make_comparable(frame(spark, columns, pairs)),
         *("was_qc", "was_field", "qc_value", "units_qc", "field_value", "units_field", "qc_loq"),
     )
     assert {row[:2]: row[2:6] for row in found} == expected
@@ -113,7 +113,8 @@ def test_total_nitrogen_follows_its_components(either_spark):
         for parameter, own in others:
             rows.append((None, name, parameter, "x", "y", own))
             expected.append(rows[-1] if parameter else (None, name, None, None, None, None))
-    columns = ", ".join(f"{name} string" for name in ("loc_id", "qc_sample", "parameter", *VERDICTS))
+    names = ("loc_id", "qc_sample", "parameter", *VERDICTS)
+    columns = ", ".join(f"{name} string" for name in names)
     assert_same_rows(rows_of(apply_nitrogen_rule(frame(either_spark, columns, rows))), expected)
 
 
@@ -172,7 +173,7 @@ def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
         rows_of(stored),
         [(sheet, *row, None, None, row[3] == "Fail") for row, sheet in routes.items() if sheet],
     )
-    water = spark.read.parquet(str(tmp_path / "water_results"))
+    water = spark.read.parquet(str(tmp_path / "screened/medium=water"))
     groups = ["Phys_DUP", "Chem_DUP", "TBLK", "DUP", "SPL ", None]
     assert_same_rows(rows_of(water, "qc_group"), zip(groups))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from limnoqc.plans.chemistry.sheets import SEDIMENT_SHEET
 from limnoqc.plans.models.intervals import bootstrap_fail_ratios
 from limnoqc.plans.trends.estimates import programme_activity, rpd_quantiles, usual_ranges
 from tests.building import frame, table
-from tests.comparing import grouped, rows_of
+from tests.comparing import rows_of
 
 
 def assert_quantiles(values, count, estimates, shares, margin):
@@ -64,8 +65,10 @@ def test_activity_estimates_are_within_five_percent_at_every_level(spark):
         {"storet_num": code, "loc_id": station, "sample_num": f"{year}0601{number}"}
         for code, year, station, number in results
     ] + [{"loc_id": None}, {"storet_num": None}, {"sample_num": "20230229"}]
-    levels = [lambda r: r[:2], lambda r: (r[0], None), lambda r: (None, r[1]), lambda r: (None, None)]
-    groups = {key: members for level in levels for key, members in grouped(results, level).items()}
+    groups = defaultdict(list)
+    for result in results:
+        for key in itertools.product([result[0], None], [result[1], None]):
+            groups[key].append(result)
     found = rows_of(programme_activity(table(spark, "field_results", rows)))
     assert Counter(row[:2] for row in found) == Counter(list(groups))
     for code, year, count, samples, stations in found:

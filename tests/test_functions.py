@@ -110,7 +110,8 @@ measurements = st.none() | st.just(0.0) | st.floats(1e-9, 1e9) | st.floats(-1e9,
 @given(st.lists(st.tuples(measurements, measurements), min_size=40, max_size=80))
 def test_rpd_is_symmetric_bounded_and_blind_to_signs(spark, pairs):
     both_ways = relative_percent_difference("a", "b"), relative_percent_difference("b", "a")
-    for a, b, rpd, reverse in rows_of(frame(spark, "a double, b double", pairs).select("*", *both_ways)):
+    measured = frame(spark, "a double, b double", pairs).select("*", *both_ways)
+    for a, b, rpd, reverse in rows_of(measured):
         assert rpd == reverse
         if a is None or b is None:
             assert rpd is None

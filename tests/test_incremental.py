@@ -10,7 +10,7 @@ from limnoqc.period import ASSESSMENT_CYCLE
 from limnoqc.plans.incremental.current_results import CurrentResults
 from limnoqc.plans.incremental.current_screening import CurrentScreening
 from limnoqc.plans.incremental.exports import EXPORT_SCHEMA, export_qc_results, load_qc_export
-from tests.building import table, utc
+from tests.building import table, tables, utc
 from tests.comparing import assert_same_rows, files_in, rows_of
 from tests.stopping import PowerCut, power_cut_before_commit_of
 
@@ -20,7 +20,7 @@ def test_a_second_export_load_replaces_the_first_unless_it_is_malformed(spark, t
 
     def load(*sample_ids):
         rows = [{"qc_sample": sample_id} for sample_id in sample_ids]
-        export_qc_results(table(spark, "qc_results", rows), str(export))
+        export_qc_results(table(spark, "qc_results", rows), str(tmp_path))
         return rows_of(load_qc_export(spark, str(export), str(store)), "qc_sample", "accepted")
 
     assert_same_rows(load("20220101", "20230229"), [("20220101", True), ("20230229", False)])
@@ -73,9 +73,8 @@ def test_late_results_revise_stored_verdicts_and_spare_other_stations(spark, tmp
         )
 
     def apply(name, qc_results, field_results):
-        reopened().apply(
-            name, table(spark, "qc_results", qc_results), table(spark, "field_results", field_results)
-        )
+        delivery = tables(spark, qc_results=qc_results, field_results=field_results)
+        reopened().apply(name, delivery["qc_results"], delivery["field_results"])
 
     def verdicts():
         return rows_of(reopened().read(), "qc_sample", "storet_num", "qc_failed_overall")

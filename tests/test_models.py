@@ -40,7 +40,8 @@ def test_control_limits_match_discarding_step_by_step(either_spark):
         while max(kept) > (limit := statistics.mean(kept) + 3 * statistics.stdev(kept)) + 1e-9:
             kept, steps = [value for value in kept if value <= limit + 1e-9], steps + 1
         if len(values) >= 20:
-            expected.append(("A", code, len(values), len(kept), steps, statistics.mean(kept), limit))
+            mean = statistics.mean(kept)
+            expected.append(("A", code, len(values), len(kept), steps, mean, limit))
     rows = [("DUP", "A", code, rpd) for code, values in groups.items() for rpd in values]
     rows += [("RNS", "A", "too few", 1.0), ("DUP", "A", "too few", None)]
     rows += [("DUP", None, "no lab", 1.0)] * 30
@@ -91,7 +92,8 @@ def test_the_censored_fit_finds_the_maximum_of_the_likelihood(either_spark):
 def test_bias_factors_solve_the_ridge_regression_over_all_splits(spark):
     rng = random.Random(3)
     labs = ["A", "B", "C", "D", "a"]
-    splits = [(*rng.choice(["AB", "BA", "BC", "Da"]), rng.lognormvariate(0.2, 0.3)) for _ in range(60)]
+    lab_pairs = ["AB", "BA", "BC", "Da"]
+    splits = [(*rng.choice(lab_pairs), rng.lognormvariate(0.2, 0.3)) for _ in range(60)]
     design = np.array([[(lab == qc) - (lab == field) for lab in labs] for qc, field, _ in splits])
     targets = [math.log(ratio) for *_, ratio in splits] + [0] * len(labs)
     effects = np.linalg.lstsq(np.vstack([design, np.eye(len(labs))]), targets)[0]
@@ -128,8 +130,9 @@ def test_the_failure_model_beats_the_base_rate_without_seeing_the_outcomes(spark
         {name: F.when(is_forecast, value).otherwise(F.col(name)) for name, value in outcome.items()}
     )
     unseen = {"storet_num": F.lit("new"), "qc_lab_id": F.lit("new"), "qc_loq": F.lit(None)}
-    stranger = scored.where(is_forecast & (F.col("qc_type") == "DUP")).dropna(subset=["rpd", "loc_id"])
-    again = rows_of(forecast_year(altered.union(stranger.limit(1).withColumns(unseen)), 2025))
+    duplicates = scored.where(is_forecast & (F.col("qc_type") == "DUP"))
+    stranger = duplicates.dropna(subset=["rpd", "loc_id"]).limit(1).withColumns(unseen)
+    again = rows_of(forecast_year(altered.union(stranger), 2025))
     assert [0 < row[5] < 1 for row in again if row[2] == "new"] == [True]
     assert_same_rows(
         [row[:4] + row[5:] for row in again if row[2] != "new"],
@@ -144,7 +147,8 @@ def test_community_types_are_tight_and_repeatable(spark, medium_dir):
         " AND loc_id || sample_num || taxacode IS NOT NULL GROUP BY ALL"
     ).fetchall()
     taxa = sorted({row[2] for row in densities})
-    profiles = {key: dict(r[2:] for r in rows) for key, rows in grouped(densities, lambda r: r[:2]).items()}
+    by_sample = grouped(densities, lambda row: row[:2])
+    profiles = {sample: dict(row[2:] for row in rows) for sample, rows in by_sample.items()}
     found = sorted(rows_of(community_clusters(spark, medium_dir)))
     assert [row[:3] for row in found] == sorted((*key, len(p)) for key, p in profiles.items())
 

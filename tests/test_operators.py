@@ -48,7 +48,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_by_sampling(spark):
     assert 70_000 < hot.sizes[None,] < 130_000
 
 
-def test_groups_beyond_the_most_that_count_as_hot_still_get_their_values(crowded_spark, monkeypatch):
+def test_large_groups_beyond_the_hottest_still_get_their_values(crowded_spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 2)
     rows = [(key,) for key in range(5, 10) for _ in range(key)]
     data = frame(crowded_spark, "key int", rows)
@@ -160,7 +160,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 260)]
     edges += [(300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]
     labels = rows_of(connected_components(frame(spark, "a int, b int", edges)))
-    found = {frozenset(node for node, _ in rows) for rows in grouped(labels, lambda r: r[1]).values()}
+    by_label = grouped(labels, lambda row: row[1])
+    found = {frozenset(node for node, _ in rows) for rows in by_label.values()}
     assert found == components_of(set(itertools.chain(*edges)), edges) - {frozenset([400])}
 
 
@@ -170,11 +171,10 @@ def test_links_connect_exactly_the_points_that_chains_of_short_steps_connect(spa
     # Pairs of tight crowds whose nearest members are just within or just beyond reach.
     for place, gap in enumerate([1.05, 1.15, 1.2, 1.25, 1.3, 1.4]):
         for centre in (-0.1, gap - 0.1):
-            points += [
-                (centre + rng.uniform(-0.1, 0.1), 10.0 * place + rng.uniform(-0.1, 0.1), rng.random() / 5)
-                for _ in range(40)
-            ]
-    points += [(rng.uniform(-9, 9), rng.uniform(-30, -12), 0.0) for _ in range(200)] + points[:1] * 30
+            middle = (centre, 10.0 * place, 0.1)
+            points += [tuple(at + rng.uniform(-0.1, 0.1) for at in middle) for _ in range(40)]
+    points += [(rng.uniform(-9, 9), rng.uniform(-30, -12), 0.0) for _ in range(200)]
+    points += points[:1] * 30
     close = [
         (a, b)
         for a, b in itertools.combinations(range(len(points)), 2)

@@ -25,7 +25,8 @@ CYCLE = ["--start", "2022-01-01", "--end", "2025-12-31"]
 def test_a_csv_report_is_ordered_and_a_rerun_without_chemistry_replaces_it(
     spark, small_dir, tmp_path, capsys
 ):
-    main(["report", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--format", "csv", *CYCLE])
+    folders = ["--data-dir", small_dir, "--output-dir", str(tmp_path)]
+    main(["report", *folders, *CYCLE, "--format", "csv"])
     folder = tmp_path / "QC_Report_2022-01-01_to_2025-12-31"
     assert "DUP Chem QC Results" in capsys.readouterr().out
     assert "relative percent difference of 20" in (folder / "CRITERIA.txt").read_text()

@@ -129,7 +129,8 @@ def save_workbook(path, sheet_rows):
         '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
         '<xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="20"/><xf numFmtId="165"/>'
         "</cellXfs></styleSheet>",
-        "worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
+        "worksheets/sheet1.xml": f"<worksheet {main}>"
+        f"<sheetData>{sheet_rows}</sheetData></worksheet>",
     }
     path.parent.mkdir()
     with zipfile.ZipFile(path, "w") as workbook:
