@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.skew import HotGroups, find_hot_groups
+from limnoqc.workspace import materialize
 
 
 def collapse_agreeing(
@@ -27,21 +28,30 @@ def collapse_agreeing(
             remaining columns break ties, so the order of the input never matters.
         hot: The hot groups of `rows`, if already known.
     """
-    settled = {*keys, *compared}
-    order = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in settled]
     hot = find_hot_groups(rows, keys) if hot is None else hot
     return hot.route(
         rows,
         keys,
-        ordinary=lambda part: _collapse_in_window(part, keys, compared, order),
-        hot=lambda part: _collapse_by_aggregate(part, keys, compared, order),
+        ordinary=lambda part: collapse_ordinary_groups(part, keys, compared, order),
+        hot=lambda part: collapse_hot_groups(part, keys, compared, order),
     )
 
 
-def _collapse_in_window(
+def _total_order(
+    rows: DataFrame, keys: Sequence[str], compared: Sequence[str], order: Sequence[str]
+) -> list[str]:
+    settled = {*keys, *compared}
+    return [name for name in dict.fromkeys([*order, *rows.columns]) if name not in settled]
+
+
+def collapse_ordinary_groups(
     rows: DataFrame, keys: Sequence[str], compared: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Sorted by the compared columns, a group agrees exactly if its two ends do."""
+    """`collapse_agreeing` for rows known to have no hot group: one window.
+
+    Sorted by the compared columns, a group agrees exactly if its two ends do.
+    """
+    order = _total_order(rows, keys, compared, order)
     in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, [*compared, *order]))
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stays = F.row_number().over(in_order) == 1
@@ -50,15 +60,21 @@ def _collapse_in_window(
     return rows.withColumn("_stays", stays).where("_stays").drop("_stays")
 
 
-def _collapse_by_aggregate(
+def collapse_hot_groups(
     rows: DataFrame, keys: Sequence[str], compared: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Only one summary per task and hot group is shuffled; the rows stay where they are."""
+    """`collapse_agreeing` for the rows of hot groups only, which are few enough to broadcast.
+
+    One summary per task and group is shuffled; the rows stay where they are.
+    """
+    order = _total_order(rows, keys, compared, order)
     texts = F.struct(*compared)
     nulls_last = F.struct(texts, *(part for name in order for part in (F.isnull(name), name)))
-    groups = rows.groupBy(*keys).agg(
-        (F.min(texts) == F.max(texts)).alias("_agrees"),
-        F.min_by(F.struct(*compared, *order), nulls_last).alias("_first"),
+    groups = materialize(
+        rows.groupBy(*keys).agg(
+            (F.min(texts) == F.max(texts)).alias("_agrees"),
+            F.min_by(F.struct(*compared, *order), nulls_last).alias("_first"),
+        )
     )
     disputed = F.broadcast(groups.where(~F.col("_agrees")).select(*keys))
     firsts = groups.where("_agrees").select(*keys, "_first.*")

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.skew import HotGroups, find_hot_groups
+from limnoqc.operators.skew import HotGroups, find_hot_groups, key_array
+from limnoqc.session import shuffle_partitions
 
 # Up to this many 8-byte key hashes are broadcast to thin out a table ahead of a shuffle.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -33,8 +34,10 @@ def salted_left_join(
 ) -> DataFrame:
     """A null-safe left join that also spreads keys which are hot on the right.
 
-    Adaptive execution can't split the right side of a left join. Here the right rows of a hot
-    key are dealt out to several pieces, and its left rows visit every piece.
+    Adaptive execution can't split the right side of a left join. If a key is hot there, each
+    side deals the rows of its own hot keys out to pieces, and the other side visits every piece.
+    The number of tasks is then fixed, since copies compress so well that their pieces would be
+    merged again for their small size.
 
     Args:
         hot: The hot groups of `right`, if already known.
@@ -42,18 +45,28 @@ def salted_left_join(
     hot = find_hot_groups(right, keys) if hot is None else hot
     if not hot:
         return join_on(left, right, keys, "left")
-    # The partition id separates exact copies; unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *right.columns)
-    dealt = hot.with_pieces(right, keys, "_pieces").select(
-        *right.columns, F.pmod(salt, "_pieces").alias("_piece"), F.lit(True).alias("_matched")
-    )
-    visiting = hot.with_pieces(left, keys, "_pieces").withColumn(
-        "_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    )
-    joined = join_on(visiting, dealt.hint("merge"), [*keys, "_piece"], "left")
+    hot_by_side = {"_left_pieces": find_hot_groups(left, keys), "_right_pieces": hot}
+
+    def salted(rows: DataFrame, own_pieces: str, other_pieces: str) -> DataFrame:
+        # The partition id separates exact copies; unlike a random salt, it is the same on a retry.
+        own = F.pmod(F.xxhash64(*rows.columns), own_pieces) + F.spark_partition_id()
+        for name, groups in hot_by_side.items():
+            rows = groups.with_pieces(rows, keys, name)
+        return (
+            rows.withColumn("_visits", F.col(other_pieces))
+            .withColumn(own_pieces, own % F.col(own_pieces))
+            .withColumn(other_pieces, F.explode(F.sequence(F.lit(0), F.col("_visits") - 1)))
+            .withColumn("_piece", key_array([*keys, *hot_by_side]))
+            .repartition(shuffle_partitions(rows.sparkSession), "_piece")
+            .drop(*hot_by_side)
+        )
+
+    matches = salted(right, "_right_pieces", "_left_pieces").drop(*keys, "_visits")
+    matches = matches.withColumn("_matched", F.lit(True)).hint("merge")
+    joined = salted(left, "_left_pieces", "_right_pieces").join(matches, "_piece", "left")
     # A hot key has matches in some piece, so a visit to an empty piece is no unmatched row.
-    is_result = F.col("_matched") | (F.col("_pieces") == 1)
-    return joined.where(is_result).drop("_pieces", "_piece", "_matched")
+    is_result = F.col("_matched") | (F.col("_visits") == 1)
+    return joined.where(is_result).drop("_piece", "_visits", "_matched")
 
 
 def without_most_unmatched(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -52,7 +52,7 @@ def _sampling_rate(spark: SparkSession) -> float:
     return min(1.0, _HITS_PER_HOT_GROUP / small_group_rows(spark))
 
 
-def _key(keys: Sequence[str]) -> Column:
+def key_array(keys: Sequence[str]) -> Column:
     """The key columns as one array of texts, in which null equals null."""
     return F.array(*(F.col(key).cast("string") for key in keys)).cast("array<string>")
 
@@ -82,6 +82,8 @@ class HotGroups:
 
     def with_pieces(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add the number of task-sized pieces that each row's group needs; 1 if it is ordinary."""
+        if not self:
+            return rows.withColumn(name, F.lit(1).cast("bigint"))
         return (
             self._look_up(rows, keys, "left")
             .withColumn(name, F.coalesce("_hot_pieces", F.lit(1)))
@@ -99,7 +101,7 @@ class HotGroups:
             }
         )
         hot = F.broadcast(spark.createDataFrame(table))
-        return rows.join(hot, _key(keys) == F.col("_hot_key"), how)
+        return rows.join(hot, key_array(keys) == F.col("_hot_key"), how)
 
 
 NO_HOT_GROUPS = HotGroups({})
@@ -114,7 +116,7 @@ def hot_groups_in_samples(*groupings: tuple[DataFrame, Sequence[str]]) -> list[H
     """The hot groups of several (thin sample, keys) groupings, found in a single job."""
     spark = groupings[0][0].sparkSession
     sampled_keys = [
-        sample.select(F.lit(number).alias("grouping"), _key(keys).alias("key"))
+        sample.select(F.lit(number).alias("grouping"), key_array(keys).alias("key"))
         for number, (sample, keys) in enumerate(groupings)
     ]
     largest = (

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoqc.functions.measures import aligned_with_partner, filled_in, needs_conversion
-from limnoqc.operators.dedup import collapse_agreeing
+from limnoqc.operators.dedup import collapse_agreeing, collapse_hot_groups, collapse_ordinary_groups
 from limnoqc.operators.joins import join_on, salted_left_join
-from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, hot_groups_in_samples, thin_sample
+from limnoqc.operators.skew import HotGroups, find_hot_groups, hot_groups_in_samples, thin_sample
 from limnoqc.plans.chemistry.field_results import ENTRY_ORDER
+from limnoqc.sources.schemas import TEXT, schema_of
 from limnoqc.workspace import materialize
 
 # How a QC result finds its QC sample, and through it the field result that it checks.
@@ -139,25 +141,24 @@ class Pairing:
         """
         packed = self._packed_pairs.drop(*_PAIRING_DETAILS)
         keys = [*_PACKED_KEY, "qc_type"]
-        merged = _unpack_key(
-            collapse_agreeing(packed, keys, _PAIR_TEXTS, _PAIR_ORDER, NO_HOT_GROUPS)
-        )
+        merged = _unpack_key(collapse_ordinary_groups(packed, keys, _PAIR_TEXTS, _PAIR_ORDER))
         if self._hot_pairs is not None:
-            stored = materialize(self._hot_pairs.drop(*_PAIRING_DETAILS))
-            keys = [*PAIR_KEY, "qc_type"]
-            merged = merged.unionByName(collapse_agreeing(stored, keys, _PAIR_TEXTS, _PAIR_ORDER))
+            pairs, keys = self._hot_pairs.drop(*_PAIRING_DETAILS), [*PAIR_KEY, "qc_type"]
+            merged = merged.unionByName(collapse_agreeing(pairs, keys, _PAIR_TEXTS, _PAIR_ORDER))
         return merged.select(*PAIR_COLUMNS, "qc_converted")
 
+    def crowds(self, keys: Sequence[str]) -> bool:
+        """Whether the pairs of the hot keys also form a hot group by other keys."""
+        return self._hot_pairs is not None and bool(find_hot_groups(self._hot_pairs, keys))
+
     def _pair_ordinary(self, linked: DataFrame, field: DataFrame) -> DataFrame:
-        field = collapse_agreeing(
-            _pack_key(field), _PACKED_KEY, _FIELD_TEXTS, _FIELD_ORDER, NO_HOT_GROUPS
-        )
+        field = collapse_ordinary_groups(_pack_key(field), _PACKED_KEY, _FIELD_TEXTS, _FIELD_ORDER)
         named = _pack_key(self._named(linked))
         return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
 
     def _pair_hot(self, linked: DataFrame, field: DataFrame) -> DataFrame:
-        field = materialize(collapse_agreeing(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER))
-        return _completed(salted_left_join(self._named(linked), field, PAIR_KEY))
+        field = collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER)
+        return materialize(_completed(salted_left_join(self._named(linked), field, PAIR_KEY)))
 
     def _named(self, linked: DataFrame) -> DataFrame:
         return join_on(linked, self._parameters, ["storet_num"], "left")
@@ -167,10 +168,11 @@ def _pack_key(rows: DataFrame) -> DataFrame:
     """Replace the key columns by one struct, led by its hash to make sorting cheap.
 
     Equal structs may hold nulls, so a plain equality join on the struct is null-safe. Unlike a
-    join with `<=>`, it partitions its inputs in the same way as a window over the key does.
+    join with `<=>`, it partitions its inputs in the same way as a window over the key does,
+    provided that both sides declare the fields equally nullable.
     """
-    packed = dict(zip(_PACKED_KEY, (F.xxhash64(*PAIR_KEY), F.struct(*PAIR_KEY))))
-    return rows.withColumns(packed).drop(*PAIR_KEY)
+    key = F.struct(*PAIR_KEY).cast(schema_of(**dict.fromkeys(PAIR_KEY, TEXT)))
+    return rows.withColumns({"_key_hash": F.xxhash64(*PAIR_KEY), "_key": key}).drop(*PAIR_KEY)
 
 
 def _unpack_key(rows: DataFrame) -> DataFrame:

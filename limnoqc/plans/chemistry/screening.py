@@ -152,7 +152,7 @@ class Chemistry:
     @cached_property
     def screened(self) -> DataFrame:
         """The merged pairs with their final verdicts."""
-        if any(self._skew):
+        if self.pairing.crowds(QC_SAMPLE_KEY) or self._skew.qc_samples or self._skew.links:
             return apply_nitrogen_rule(materialize(self.scored))
         return apply_nitrogen_rule(self.scored, NO_HOT_GROUPS)
 

@@ -28,6 +28,9 @@ SHEET_OF_QC_TYPE = {
 # The sheets that the report gives RPD statistics for.
 RPD_SHEETS = (SEDIMENT_SHEET, PROBE_DUPLICATE_SHEET, LAB_DUPLICATE_SHEET, SHEET_OF_QC_TYPE[SPLIT])
 
+# QC types are free text. Those that are missing or make no safe folder name share a folder.
+_FOLDER_NAME = r"^[A-Za-z0-9_ -]{1,40}\z"
+
 
 def _by_kind_of_duplicate(probe: str, lab: str, otherwise: Column) -> Column:
     """Tell field duplicates of probe readings from those of lab analyses."""
@@ -86,9 +89,10 @@ def write_sheets(screened: DataFrame, output_dir: str) -> DataFrame:
     sheet, and can be read whole or by its own subfolder for each QC group.
     """
     is_sediment = F.col("sample_type") == SEDIMENT
+    folder_name = F.when(_qc_group().rlike(_FOLDER_NAME), _qc_group()).otherwise("other")
     splits = {
         "medium": F.when(is_sediment, "sediment").otherwise("water"),
-        "qc_group": F.when(~is_sediment, _qc_group()),
+        "qc_group": F.when(~is_sediment, folder_name),
     }
     typed = screened.where(F.isnotnull("sample_type")).withColumns(splits)
     stored = write_dataset(typed, f"{output_dir}/screened", split_by=list(splits)).drop(*splits)

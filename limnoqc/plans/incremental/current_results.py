@@ -73,7 +73,11 @@ def results_upsert(
     output_dir: str | None = None,
     cuts: Sequence[date] = YEARLY_CUTS,
 ) -> DataFrame:
-    """Merge the field results, delivery by delivery, into a table of current values."""
+    """Merge the field results, delivery by delivery, into a table of current values.
+
+    This catches up on history, and a rerun skips the deliveries it finds merged. From then on,
+    give each new delivery to `CurrentResults.merge` under a name of its own.
+    """
     field_results = read_table(spark, data_dir, "field_results")
     current = CurrentResults(spark, output_dir or new_folder(spark, "current_results"))
     for name, is_delivered in deliveries_between(cuts).items():

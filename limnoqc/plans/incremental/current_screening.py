@@ -58,6 +58,11 @@ class CurrentScreening:
     Args:
         fixed_field_results: The field results, if they are complete from the start. They are
             then read where they are instead of being delivered.
+
+    Attributes:
+        linked: The QC results delivered so far, each with the sample it checks.
+        field: The field results delivered so far.
+        screened: The verdicts.
     """
 
     def __init__(
@@ -138,7 +143,11 @@ def screened_refresh(
     output_dir: str | None = None,
     cuts: Sequence[date] = QUARTERLY_CUTS,
 ) -> DataFrame:
-    """Store a first screening, refresh it with each later delivery, and return the final table."""
+    """Store a first screening, refresh it with each later delivery, and return the final table.
+
+    This catches up on history, and a rerun skips the deliveries it finds applied. From then on,
+    give each new delivery to `CurrentScreening.apply` under a name of its own.
+    """
     tables = read_tables(spark, data_dir, CHEMISTRY_TABLES)
     folder = output_dir or new_folder(spark, "current_screening")
     screening = CurrentScreening(folder, tables["qc_samples"], tables["analytes"], period)

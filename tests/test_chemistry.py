@@ -166,6 +166,7 @@ def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
         ("W", "DUP", None, "Pass"): None,
         ("W", "SPL ", "LAB", "Pass"): None,
         ("W", None, "LAB", "Pass"): None,
+        ("W", "../é" * 100, "LAB", "Pass"): None,
         (None, "SPL", "LAB", "Pass"): None,
     }
     stored = write_sheets(frame(spark, columns, routes), str(tmp_path))
@@ -174,7 +175,7 @@ def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
         [(sheet, *row, None, None, row[3] == "Fail") for row, sheet in routes.items() if sheet],
     )
     water = spark.read.parquet(str(tmp_path / "screened/medium=water"))
-    groups = ["Phys_DUP", "Chem_DUP", "TBLK", "DUP", "SPL ", None]
+    groups = ["Phys_DUP", "Chem_DUP", "TBLK", "DUP", "SPL ", "other", "other"]
     assert_same_rows(rows_of(water, "qc_group"), zip(groups))
 
     write_sheets(frame(spark, columns, [("W", "RNS", None, "Pass")]), str(tmp_path))

@@ -95,14 +95,15 @@ def test_salted_join_is_a_null_safe_left_join(either_spark):
     assert_same_rows(rows_of(joined), expected)
 
 
-def test_salted_join_spreads_exact_copies_over_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    copies = session.range(400_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
-    joined = salted_left_join(session.range(2).toDF("key"), copies, ["key"])
-    per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
-    assert sum(per_task.values()) == 400_001
-    assert max(per_task.values()) <= 200_001
+def test_salted_join_spreads_exact_copies_on_either_side_over_tasks(spark):
+    def copies(key, others):
+        many = spark.range(400_000, numPartitions=16).select((F.col("id") * 0 + key).alias("key"))
+        return many.union(frame(spark, "key bigint", zip(others)))
+
+    joined = salted_left_join(copies(1, [2, 3]), copies(2, [1]), ["key"])
+    per_task = rows_of(joined.groupBy("key", F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 800_001
+    assert max(per_task) <= (200_000,)
 
 
 def test_thinning_out_is_skipped_when_the_partners_are_too_many_to_broadcast(spark, monkeypatch):
