@@ -17,7 +17,8 @@ def nearest_roots(links: DataFrame, roots: DataFrame, keys: Sequence[str]) -> Da
 
     Each step passes the best known path back along every open link. A link into a node that has
     a single way on also skips that node, so a plain chain of n links takes about log n steps.
-    Cycles need no special care: the search ends when no path got better.
+    A link into a node with no way on is closed, by losing its target. Cycles need no special
+    care: the search ends when no path got better.
 
     Args:
         links: The columns `keys`, `source` and `target`. A link stays within its keys.
@@ -36,21 +37,22 @@ def nearest_roots(links: DataFrame, roots: DataFrame, keys: Sequence[str]) -> Da
     )
 
     def nodes(edges: DataFrame) -> DataFrame:
-        way_on = F.min(F.when(F.isnotnull("target"), F.struct("target", "length")))
-        only_way_on = F.when(F.count("target") == 1, way_on)
-        summary = edges.groupBy(*source).agg(F.min("best"), only_way_on)
-        return summary.toDF(*target, "onward", "only_way_on")
+        """Each source, named as the target of the links into it, with where it leads."""
+        way_on = F.when(F.isnotnull("target"), F.struct("target", "length"))
+        summary = edges.groupBy(*source).agg(F.min("best"), F.count("target"), F.min(way_on))
+        return summary.toDF(*target, "onward", "ways_on", "way_on")
 
-    # A direct link can't be beaten, so the many nodes that have one stay out of the loop.
-    direct = nodes(links.where(F.isnotnull("best")))
-    unsettled = join_on(links, direct.select(*target).toDF(*source), source, "left_anti")
-    ahead = direct
+    # A direct link can't be beaten, so the many nodes that have one stay out of the loop, unless
+    # another node's path may lead through them.
+    direct = links.where(F.isnotnull("best"))
+    indirect = join_on(links, direct.select(*source).distinct(), source, "left_anti")
+    passed_through = indirect.select(*target).toDF(*source).distinct()
+    active = indirect.union(join_on(direct, passed_through, source, "left_semi"))
     for step in itertools.count(1):
-        unsettled = materialize_step(_advanced(join_on(unsettled, ahead, target, "left")), step)
-        if unsettled.where("improved").isEmpty():
+        active = materialize_step(_advanced(join_on(active, nodes(active), target, "left")), step)
+        if active.where("improved").isEmpty():
             break
-        ahead = nodes(unsettled)
-    found = direct.union(nodes(unsettled)).where(F.isnotnull("onward"))
+    found = nodes(direct.unionByName(active.drop("improved"))).where(F.isnotnull("onward"))
     return found.select(*keys, F.col("target").alias("source"), "onward.root", "onward.hops")
 
 
@@ -63,12 +65,13 @@ def _advanced(links: DataFrame) -> DataFrame:
     length = F.col("length")
     best = F.least("best", _path(length + F.col("onward.hops"), F.col("onward.root")))
     # Lengths double forever on a closed circle; such a link stops moving before it overflows.
-    skips = F.col("only_way_on.length") < 2**61 - length
+    skips = (F.col("ways_on") == 1) & (F.col("way_on.length") < 2**61 - length)
+    target = F.when(skips, F.col("way_on.target")).when(F.col("ways_on") > 0, F.col("target"))
     return links.withColumns(
         {
             "improved": ~best.eqNullSafe(F.col("best")),
             "best": best,
-            "target": F.when(skips, F.col("only_way_on.target")).otherwise(F.col("target")),
-            "length": F.when(skips, length + F.col("only_way_on.length")).otherwise(length),
+            "target": target,
+            "length": F.when(skips, length + F.col("way_on.length")).otherwise(length),
         }
-    ).drop("onward", "only_way_on")
+    ).drop("onward", "ways_on", "way_on")

@@ -2,8 +2,8 @@
 
 A Bray-Curtis index u is a weighted Jaccard similarity of (1 - u) / (1 + u), so weighted MinHash
 (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010) puts similar
-samples into a common bucket. Only samples of different stations that share a bucket are compared,
-and that comparison is exact.
+samples into a common bucket. Samples with identical counts are searched as one. Only samples of
+different stations that share a bucket are compared, and that comparison is exact.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
 
 _SAMPLE = ("sample_type", "loc_id", "sample_num")
-_SAMPLE_A = ("sample_type", "loc_id_a", "sample_num_a")
-_SAMPLE_B = ("sample_type", "loc_id_b", "sample_num_b")
-_PAIR = (*_SAMPLE_A, "loc_id_b", "sample_num_b")
 
 # Three hashes per band suit 500 samples. Each further one cuts chance meetings about fourfold.
 _BASE_WIDTH = 3
@@ -84,27 +81,58 @@ def find_similar_samples(
     if not (0 < limit < 1 and 0 < recall < 1):
         raise ValueError("limit and recall must lie strictly between 0 and 1")
     counted = bioresults.where(F.col("sample_type").isin(*COUNTED_PLANKTON_TYPES))
-    profiles = materialize(density_profiles(counted.dropna(subset=list(_SAMPLE)), _SAMPLE))
+    digest = F.unhex(F.sha1(F.to_json(F.struct("sample_type", "taxa"))))
+    samples = density_profiles(counted.dropna(subset=list(_SAMPLE)), _SAMPLE)
+    samples = materialize(samples.withColumn("profile", digest))
+    similar = _similar_profiles(samples, limit, recall, seed)
+
+    sides = ("profile", "loc_id", "sample_num")
+    samples_a = as_side(samples.select("sample_type", *sides), "a", *sides)
+    samples_b = as_side(samples.select(*sides), "b", *sides)
+    pairs = join_on(similar, samples_a, ["profile_a"], "inner")
+    return _with_later_stations(pairs, samples_b, ["profile_b"]).select(
+        "sample_type", "loc_id_a", "sample_num_a", "loc_id_b", "sample_num_b", "bray_curtis_index"
+    )
+
+
+def _similar_profiles(samples: DataFrame, limit: float, recall: float, seed: int) -> DataFrame:
+    """The similar pairs of distinct profiles that could span two stations, in both directions.
+
+    A profile found at several stations has no `loc_id`, so it also pairs with itself.
+    """
+    only_station = F.when(F.min("loc_id") == F.max("loc_id"), F.min("loc_id"))
+    by_profile = samples.groupBy("profile", "sample_type", "taxa", "total")
+    profiles = materialize(by_profile.agg(only_station.alias("loc_id")))
     bands, width = band_layout(profiles.count(), limit, recall)
-    members = materialize(
-        profiles.select(
-            *_SAMPLE, F.explode(_buckets(F.col("taxa"), bands, width, seed)).alias("bucket")
-        )
+    bucket = F.explode(_buckets(F.col("taxa"), bands, width, seed)).alias("bucket")
+    members = materialize(profiles.select("profile", "loc_id", "sample_type", bucket))
+
+    members_a, members_b = (as_side(members, side, "profile", "loc_id") for side in "ab")
+    met = _with_later_stations(members_a, members_b, ["sample_type", "bucket"])
+    pair = ("profile_a", "profile_b")
+    pairs = met.select(F.least(*pair), F.greatest(*pair)).toDF(*pair).distinct()
+    for side in "ab":
+        contents = as_side(profiles.select("profile", "taxa", "total"), side, "profile")
+        pairs = join_on(pairs, contents, [f"profile_{side}"], "inner")
+
+    directions = F.array_distinct(F.array(F.array(*pair), F.array(*reversed(pair))))
+    return (
+        pairs.withColumn("bray_curtis_index", dissimilarity("a", "b"))
+        .where(F.col("bray_curtis_index") <= limit)
+        .withColumn("ends", F.explode(directions))
+        .select(F.get("ends", 0), F.get("ends", 1), "bray_curtis_index")
+        .toDF(*pair, "bray_curtis_index")
     )
 
-    # Going through a bucket's stations keeps the samples of one station from meeting each other.
-    bucket = ["sample_type", "bucket"]
-    members_a, members_b = (as_side(members, side, "loc_id", "sample_num") for side in "ab")
-    other_stations = join_on(
-        members_a, members_b.select(*bucket, "loc_id_b").distinct(), bucket, "inner"
-    ).where(F.col("loc_id_a") < F.col("loc_id_b"))
-    pairs = join_on(other_stations, members_b, [*bucket, "loc_id_b"], "inner")
-
-    pairs = pairs.select(*_PAIR).distinct()
-    pairs = join_on(pairs, as_side(profiles, "a", "loc_id", "sample_num"), _SAMPLE_A, "inner")
-    pairs = join_on(pairs, as_side(profiles, "b", "loc_id", "sample_num"), _SAMPLE_B, "inner")
-    scored = pairs.select(*_PAIR, dissimilarity("a", "b").alias("bray_curtis_index"))
-    return scored.where(F.col("bray_curtis_index") <= limit)
+
+def _with_later_stations(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the rows of `a` to those of `b` at a later station; a null station precedes all.
+
+    Going through the distinct stations keeps the rows of one station from meeting each other.
+    """
+    stations = join_on(a, b.select(*keys, "loc_id_b").distinct(), keys, "inner")
+    later = stations.where(F.isnull("loc_id_a") | (F.col("loc_id_a") < F.col("loc_id_b")))
+    return join_on(later, b, [*keys, "loc_id_b"], "inner")
 
 
 def similar_bio_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from limnoqc.period import ASSESSMENT_CYCLE
 from limnoqc.plans.biology.matching import best_matches
@@ -115,6 +116,14 @@ def test_similarity_search_finds_nine_in_ten_pairs_and_no_false_one(spark):
     assert all(row[5] == pytest.approx(similar[row[:5]]) for row in found)
 
 
+def test_a_crowd_of_copies_at_one_station_pairs_only_with_the_copy_elsewhere(spark):
+    one_sample = table(spark, "bioresults", counts({"A": 5.0, "B": 1.0}))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<string>"))
+    crowd = one_sample.withColumn("sample_num", numbers)
+    found = find_similar_samples(crowd.union(one_sample.withColumn("loc_id", F.lit("L2"))))
+    assert rows_of(found.groupBy("loc_id_a", "loc_id_b").count()) == [("L1", "L2", 50_000)]
+
+
 @pytest.mark.parametrize("samples", [0, 10**3, 10**6, 10**9])
 def test_bands_keep_the_recall_at_any_archive_size(samples):
     bands, width = band_layout(samples, limit=0.25, recall=0.99)

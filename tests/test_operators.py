@@ -190,10 +190,11 @@ def test_links_connect_exactly_the_points_that_chains_of_short_steps_connect(spa
 
 def test_nearest_roots_match_a_breadth_first_search(spark):
     rng = random.Random(6)
-    links = [("tangle", rng.randrange(60), rng.randrange(60)) for _ in range(80)]
-    links += [("chain", n + 1, n) for n in range(300)]
+    tangles = [f"tangle {number}" for number in range(30)]
+    links = [(name, rng.randrange(60), rng.randrange(60)) for name in tangles for _ in range(80)]
+    links += [("chain", n + 1, to) for n in range(300) for to in (n, -1)]
     links += [("circle", n, (n + 1) % 7) for n in range(7)] + [("circle", 9, 9)]
-    roots = {("tangle", 3), ("tangle", 4), ("tangle", 50), ("chain", 0), ("circle", 9)}
+    roots = {("chain", 0), ("circle", 9), *itertools.product(tangles, (3, 4, 50))}
     targets = defaultdict(set)
     for key, source, target in links:
         targets[key, source].add(target)
