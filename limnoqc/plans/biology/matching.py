@@ -1,16 +1,18 @@
 """Find the original that each plankton QC sample resembles most, to expose swapped labels.
 
-The search is exact, yet a QC sample is not compared with every original of its station and day.
-A first guess, normally the original named on its label, bounds the best index. The bound says
-how much of the sample's dominant taxa a better original must have, and how far its total
-density can be off. Only originals that meet both conditions are compared in full.
+A visit, the samples of one station, type and day, normally has a handful of originals, and a QC
+sample is joined with them. A crowded visit is never expanded into pairs. It is cut into tiles of
+bounded size, and each tile returns only the best original for each of its QC samples. Both ways
+are exact.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import COUNTED_PLANKTON_TYPES
@@ -21,13 +23,17 @@ from limnoqc.session import run_together
 from limnoqc.sources.tables import read_tables
 from limnoqc.workspace import materialize
 
+# A visit with more distinct originals is crowded; a tile has about so many samples of each side.
+MAX_JOINED_ORIGINALS = 16
+TILE_SAMPLES = 1000
+
 _VISIT = ("loc_id", "sample_type", "sample_date")
 _QC_SAMPLE = (*_VISIT, "qc_sample")
-_ORIGINAL = (*_VISIT, "sample_num")
-_PAIR = (*_VISIT, "qc_sample", "sample_num")
-
-# Keeps ties inside the bound in spite of floating-point error.
-_SLACK = 1e-9
+_PAIR = (*_QC_SAMPLE, "sample_num")
+_MATCH_SCHEMA = (
+    "loc_id string, sample_type string, sample_date date, qc_sample string, sample_num string,"
+    " candidate_count bigint, best_index double"
+)
 
 
 def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFrame) -> DataFrame:
@@ -35,34 +41,27 @@ def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFra
     replicates = density_profiles(_counted(qc_bioresults, "qc_sample"), _QC_SAMPLE)
     # Of originals with identical counts only the least id can win.
     originals = (
-        density_profiles(_counted(bioresults, "sample_num"), _ORIGINAL)
+        density_profiles(_counted(bioresults, "sample_num"), [*_VISIT, "sample_num"])
         .groupBy(*_VISIT, "taxa", "total")
         .agg(F.min("sample_num").alias("sample_num"), F.count("*").alias("copies"))
     )
-    sides = (as_side(replicates, "qc"), as_side(originals, "og"))
-    jobs = [partial(materialize, side) for side in sides]
-    qc_profiles, originals = run_together(links.sparkSession, jobs)
+    jobs = [partial(materialize, side) for side in (replicates, originals)]
+    replicates, originals = run_together(links.sparkSession, jobs)
     visits = originals.groupBy(*_VISIT).agg(
-        F.sum("copies").alias("candidate_count"),
-        F.min("sample_num").alias("first_sample"),
-        F.min("total_og").alias("least_total"),
-        F.max("total_og").alias("greatest_total"),
+        F.sum("copies").alias("candidate_count"), F.count("*").alias("distinct_originals")
+    )
+    replicates = join_on(replicates, visits, _VISIT, "inner")
+
+    is_crowded = F.col("distinct_originals") > MAX_JOINED_ORIGINALS
+    best = (
+        _compare_by_join(replicates.where(~is_crowded), originals)
+        .unionByName(_compare_in_tiles(replicates.where(is_crowded), originals))
+        .groupBy(*_QC_SAMPLE, "candidate_count")
+        .agg(F.min(F.struct("best_index", "sample_num")).alias("best"))
+        .select("*", "best.*")
     )
-    replicates = join_on(qc_profiles, visits, _VISIT, "inner")
     labels = _counted(links, "qc_sample").select(*_QC_SAMPLE, "assoc_samp").toDF(*_PAIR).distinct()
-
-    def closest(pairs: DataFrame) -> DataFrame:
-        pairs = join_on(pairs, qc_profiles, _QC_SAMPLE, "inner")
-        pairs = join_on(pairs, originals, _ORIGINAL, "inner")
-        match = F.struct(dissimilarity("og", "qc").alias("best_index"), "sample_num")
-        best = pairs.groupBy(*_QC_SAMPLE).agg(F.min(match).alias("best"))
-        return join_on(replicates, best.select(*_QC_SAMPLE, "best.*"), _QC_SAMPLE, "inner")
-
-    # The least id is always a guess, since it wins if no original shares a taxon.
-    guessed = materialize(closest(labels.union(replicates.select(*_QC_SAMPLE, "first_sample"))))
-    best = closest(_rivals(guessed, originals).union(guessed.select(*_PAIR)).distinct())
-    checked = join_on(best, labels.withColumn("is_linked", F.lit(True)), _PAIR, "left")
-    return checked.select(
+    return join_on(best, labels.withColumn("is_linked", F.lit(True)), _PAIR, "left").select(
         "loc_id",
         "qc_sample",
         "sample_type",
@@ -78,51 +77,50 @@ def _counted(rows: DataFrame, sample_id: str) -> DataFrame:
     return dated.where(F.col("sample_type").isin(*COUNTED_PLANKTON_TYPES))
 
 
-def _size_class(total: str) -> Column:
-    return F.floor(F.log2(total))
-
+def _compare_by_join(replicates: DataFrame, originals: DataFrame) -> DataFrame:
+    pairs = join_on(as_side(replicates, "qc"), as_side(originals, "og"), _VISIT, "inner")
+    return pairs.select(*_PAIR, "candidate_count", dissimilarity("og", "qc").alias("best_index"))
 
-def _rivals(guessed: DataFrame, originals: DataFrame) -> DataFrame:
-    """The pairs that could be at least as similar as each QC sample's guess.
 
-    With an index of at most u, the totals are within a factor j = (1 - u) / (1 + u), and the
-    original lacks at most 1 - j of the QC sample's density. If the QC sample's densest taxa hold
-    more than may be lacking, the original has a matching share of at least one of them.
-    """
-    overlap = F.greatest((1 - F.col("best_index")) / (1 + F.col("best_index")) - _SLACK, F.lit(0))
-    total = F.col("total_qc")
-    may_lack = total * (1 - overlap)
-    dominant = F.aggregate(
-        F.sort_array("taxa_qc.density", asc=False),
-        F.struct(F.lit(0.0).alias("held"), F.lit(0.0).alias("least")),
-        lambda so_far, density: F.when(so_far.held >= 2 * may_lack, so_far).otherwise(
-            F.struct((so_far.held + density).alias("held"), density.alias("least"))
-        ),
+def _compare_in_tiles(replicates: DataFrame, originals: DataFrame) -> DataFrame:
+    grid = replicates.groupBy(*_VISIT, "candidate_count").agg(
+        F.ceil(F.count("*") / TILE_SAMPLES).alias("qc_tile"),
+        F.ceil(F.max("distinct_originals") / TILE_SAMPLES).alias("og_tile"),
     )
-    wanted = (
-        guessed.select(
-            *_QC_SAMPLE,
-            "taxa_qc",
-            may_lack.alias("may_lack"),
-            dominant.alias("dominant"),
-            F.greatest(total * overlap, "least_total").alias("low"),
-            F.least(F.try_divide(total, overlap), "greatest_total").alias("high"),
+
+    def dealt_out(profiles: DataFrame, sample_id: str, own_tile: str, other_tile: str) -> DataFrame:
+        """Each sample goes to one row or column of the grid, and to every tile in it."""
+        samples = profiles.select(*_VISIT, sample_id, "taxa.taxacode", "taxa.density", "total")
+        return (
+            join_on(samples, grid, _VISIT, "inner")
+            .withColumn(own_tile, F.pmod(F.xxhash64(sample_id), own_tile))
+            .withColumn(other_tile, F.explode(F.sequence(F.lit(0), F.col(other_tile) - 1)))
         )
-        .select(*_QC_SAMPLE, "may_lack", "dominant", "low", "high", F.inline("taxa_qc"))
-        .where(F.col("density") >= F.col("dominant.least"))
-        .withColumn("needed", F.col("density") * (1 - F.col("may_lack") / F.col("dominant.held")))
-        .withColumn("size_class", F.explode(F.sequence(_size_class("low"), _size_class("high"))))
-        .drop("density")
-    )
-    offered = originals.select(
-        *_ORIGINAL, "total_og", _size_class("total_og").alias("size_class"), F.inline("taxa_og")
-    )
-    return (
-        join_on(wanted, offered, [*_VISIT, "taxacode", "size_class"], "inner")
-        .where(F.col("density") >= F.col("needed"))
-        .where(F.col("total_og").between(F.col("low"), F.col("high")))
-        .select(*_PAIR)
-    )
+
+    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        qc = tile.dropna(subset="qc_sample")
+        og = tile.dropna(subset="sample_num").sort_values("sample_num")
+        if qc.empty or og.empty:
+            return pd.DataFrame()
+        taxa = pd.Index(np.concatenate(tile["taxacode"].tolist())).unique()
+        densities = np.zeros((len(taxa), len(og)))
+        for column, original in enumerate(og.itertuples()):
+            densities[taxa.get_indexer(original.taxacode), column] = original.density
+        names, totals = og["sample_num"].to_numpy(), og["total"].to_numpy()
+        best_samples, best_indexes = [], []
+        for sample in qc.itertuples():
+            of_same_taxa = densities[taxa.get_indexer(sample.taxacode)]
+            shared = np.minimum(of_same_taxa, sample.density[:, None]).sum(axis=0)
+            indexes = 1 - 2 * shared / (totals + sample.total)
+            best_samples.append(names[indexes.argmin()])
+            best_indexes.append(indexes.min())
+        matches = qc[[*_QC_SAMPLE, "candidate_count"]]
+        return matches.assign(sample_num=best_samples, best_index=best_indexes)
+
+    rows = dealt_out(replicates, "qc_sample", "qc_tile", "og_tile")
+    columns = dealt_out(originals, "sample_num", "og_tile", "qc_tile")
+    tiles = rows.unionByName(columns, allowMissingColumns=True)
+    return tiles.groupBy(*_VISIT, "qc_tile", "og_tile").applyInPandas(best_in_tile, _MATCH_SCHEMA)
 
 
 def bio_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,25 @@ _VISIT = ("loc_id", "sample_date", "storet_num")
 # against the wider spread of all such stations.
 MIN_STATION_READINGS = 5
 
+# Spread is measured out to the 2.5% points, 1.96 deviations, and for each side apart. A state that
+# is rare but natural, such as bottom water without oxygen, then counts as usual.
+_SPREAD_QUANTILES = (0.025, 0.5, 0.975)
+_DEVIATIONS_TO_QUANTILE = 1.96
+
+# Scores teach the model up to this size. Differences below the resolution, 0.1%, mean nothing.
 _CLIP = 3.0
-_NORMAL_DECILE_RANGE = 2.563
-_MIN_SPREAD = 1e-3
+_RESOLUTION = 1e-3
+
+# A correlation counts half when it rests on this many samples.
 _PRIOR_SAMPLES = 20
 _MIN_EIGENVALUE = 0.02
 
 
 def score_readings(readings: DataFrame) -> DataFrame:
-    """Add each reading's `expected_value`, and its `score` in robust standard deviations."""
+    """Each distinct reading with its `expected_value` and its `score` in robust deviations."""
     rows = readings.select(*_SAMPLE, "storet_num", "instrument", "sample_date", "value").dropna()
     start = {"residual": F.asinh("value"), "has_history": F.lit(False)}
-    rows = _without_season(materialize(rows.withColumns(start)))
+    rows = _without_season(materialize(rows.distinct().withColumns(start)))
     # The season is estimated again, now that it no longer matters which stations were visited when.
     rows = _without_season(materialize(_without_station(rows)))
     rows = _scored(materialize(_without_other_probes(_scored(rows))))
@@ -58,20 +65,26 @@ def score_readings(readings: DataFrame) -> DataFrame:
 def _with_summary(rows: DataFrame, keys: list[str], **summaries: Column) -> DataFrame:
     """Add aggregates by code and by month or history. Nine codes keep this table tiny."""
     summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in summaries.items()))
-    return rows.join(F.broadcast(materialize(summary)), keys)
+    return rows.drop(*summaries).join(F.broadcast(materialize(summary)), keys)
 
 
 def _scored(rows: DataFrame) -> DataFrame:
-    """Centre each code's `residual` on its median, and score it by its robust `spread`."""
-    deciles = F.percentile_approx("residual", [0.1, 0.5, 0.9])
-    low, middle, high = (F.col("deciles")[place] for place in range(3))
-    residual = F.col("residual") - middle
-    spread = F.greatest((high - low) / _NORMAL_DECILE_RANGE, F.lit(_MIN_SPREAD))
-    return (
-        _with_summary(rows, ["storet_num", "has_history"], deciles=deciles)
-        .withColumns({"residual": residual, "spread": spread, "score": residual / spread})
-        .drop("deciles")
-    )
+    """Centre each code's `residual` on its median, and add its `score` and the code's `usual`."""
+    usual = F.percentile(_coarse_residual(), list(_SPREAD_QUANTILES))
+    residual = F.col("residual") - F.col("usual")[1]
+    scores = {"residual": residual, "score": residual / _spread(towards=residual)}
+    return _with_summary(rows, ["storet_num", "has_history"], usual=usual).withColumns(scores)
+
+
+def _spread(towards: Column) -> Column:
+    low, middle, high = (F.col("usual")[place] for place in range(3))
+    reach = F.when(towards < 0, middle - low).otherwise(high - middle)
+    return F.greatest(reach / _DEVIATIONS_TO_QUANTILE, F.lit(_RESOLUTION))
+
+
+def _coarse_residual() -> Column:
+    """On a fixed grid a group has few distinct values, so exact quantiles take little memory."""
+    return F.rint(F.col("residual") / _RESOLUTION) * _RESOLUTION
 
 
 def _clipped_score() -> Column:
@@ -80,10 +93,10 @@ def _clipped_score() -> Column:
 
 def _without_season(rows: DataFrame) -> DataFrame:
     monthly = _scored(rows).withColumn("month", F.month("sample_date"))
-    usual = F.avg(_clipped_score() * F.col("spread"))
+    season = F.avg(_clipped_score() * _spread(towards=F.col("score")))
     return (
-        _with_summary(monthly, ["storet_num", "month"], usual=usual)
-        .withColumn("residual", F.col("residual") - F.col("usual"))
+        _with_summary(monthly, ["storet_num", "month"], season=season)
+        .withColumn("residual", F.col("residual") - F.col("season"))
         .select(*rows.columns)
     )
 
@@ -91,7 +104,7 @@ def _without_season(rows: DataFrame) -> DataFrame:
 def _without_station(rows: DataFrame) -> DataFrame:
     series = ["loc_id", "storet_num"]
     levels = rows.groupBy(*series).agg(
-        F.percentile_approx("residual", 0.5).alias("usual"),
+        F.median(_coarse_residual()).alias("usual"),
         (F.count("*") >= MIN_STATION_READINGS).alias("has_history"),
     )
     usual = F.when(F.col("has_history"), F.col("usual")).otherwise(0.0)
@@ -109,11 +122,12 @@ def _without_other_probes(rows: DataFrame) -> DataFrame:
     weights = rows.sparkSession.createDataFrame(_regression_weights(_correlations(samples)))
     samples = samples.withColumn("present", F.transform("scores", lambda s: s.isNotNull()))
     terms = F.zip_with("scores", "weights", lambda s, weight: F.coalesce(s * weight, F.lit(0.0)))
-    predicted = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    predicted = F.col("predicted")
     return (
         join_on(rows, samples, _SAMPLE, "inner")
         .join(F.broadcast(weights), ["storet_num", "present"])
-        .withColumn("residual", F.col("residual") - predicted * F.col("spread"))
+        .withColumn("predicted", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .withColumn("residual", F.col("residual") - predicted * _spread(towards=predicted))
         .select(*rows.columns)
     )
 

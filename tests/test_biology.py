@@ -63,7 +63,9 @@ def test_taxon_lists_are_compared_whatever_their_densities(one_pair):
     assert rows_of(pairs, *pairs.columns[5:]) == [(2, 3, 1, 0.4, 100 * 6 / 18, 75.0)]
 
 
-def test_best_match_is_exact_on_a_crowded_day(spark):
+@pytest.mark.parametrize("tile_samples", [20, 1000])
+def test_best_match_is_exact_on_a_crowded_day(spark, monkeypatch, tile_samples):
+    monkeypatch.setattr("limnoqc.plans.biology.matching.TILE_SAMPLES", tile_samples)
     rng = random.Random(8)
     originals = {f"20230615-{number:03d}": random_profile(rng) for number in range(150)}
     originals |= {"20230615-twin": originals["20230615-007"], "20230615-solo": {"T0": 4.0}}
