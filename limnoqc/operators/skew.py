@@ -23,7 +23,7 @@ from limnoqc.session import shuffle_partitions
 # A group is hot above a quarter of a shuffle partition's fair share of the rows, within these
 # bounds. The setting replaces that rule by a fixed number of rows.
 HOT_GROUP_ROWS_SETTING = "spark.limnoqc.hotGroupRows"
-_NEVER_HOT_ROWS = 25_000
+_NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 1_000_000
 _HOT_SHARE_OF_PARTITION = 0.25
 

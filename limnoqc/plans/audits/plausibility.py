@@ -45,7 +45,7 @@ def balance_nitrogen(field_results: DataFrame, analytes: DataFrame, period: Peri
     ]
     parts = F.col("kjeldahl") + F.col("nitrate")
     return (
-        deduplicate(nitrogen, period)
+        deduplicate(nitrogen, period, together=["loc_id", "sample_num"])
         .join(names, "storet_num")
         .groupBy("loc_id", "sample_num")
         .agg(*means)
@@ -58,7 +58,8 @@ def find_outliers(field_results: DataFrame, period: Period) -> DataFrame:
     """The results far from their series' exact median, measured in median absolute deviations."""
     placed = field_results.dropna(subset=["loc_id", "storet_num"])
     hot = find_hot_groups(placed.where(period.spans("sample_num")), SERIES_KEY)
-    rows = deduplicate(placed, period).select(*RESULT_KEY, "units", "value").dropna()
+    rows = deduplicate(placed, period, together=["loc_id", "storet_num"])
+    rows = rows.select(*RESULT_KEY, "units", "value").dropna()
 
     deviation = F.col("value") - F.col("series_median")
     rows = _with_median(rows, F.col("value"), "series_median", hot)

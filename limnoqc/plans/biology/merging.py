@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
-from limnoqc.operators.skew import hot_groups_in_samples, thin_sample
+from limnoqc.operators.skew import HotGroups, hot_groups_in_samples, thin_sample
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.session import run_together
 from limnoqc.sources.schemas import BIOLOGY_TABLES
 from limnoqc.sources.tables import Tables, read_tables
+from limnoqc.workspace import materialize
 
 # How a QC count finds its QC sample, and through it the original count of the same taxon.
 LINK_KEY = ("loc_id", "qc_sample", "qc_type", "sample_type")
@@ -60,6 +61,11 @@ def _as_side(counts: DataFrame, side: str, **names: str) -> DataFrame:
     return counts.withColumnsRenamed({**sided, "anal_method": "analysis_method", **names})
 
 
+def as_single_copies(merged: DataFrame) -> DataFrame:
+    """Taxon-by-taxon rows in the form of `Biology.densities`."""
+    return merged.withColumn("copies", F.lit(1.0))
+
+
 class Biology:
     """The plankton tables of one period, each planned when it is first used."""
 
@@ -97,18 +103,10 @@ class Biology:
 
         Taxa that only the original sample has give no row.
         """
-        links, originals = self._links, self._originals
-        find_hot = partial(
-            hot_groups_in_samples,
-            (thin_sample(links), LINK_KEY),
-            (thin_sample(originals), COUNT_KEY),
-        )
-        thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
-        (hot_links, hot_counts), originals = run_together(links.sparkSession, [find_hot, thin_out])
-
+        hot_links, hot_counts, originals = self._preview
         originals = originals.drop("sample_type").withColumnRenamed("analysis_method", "method_og")
         taxa = self.tables["taxa"].withColumnRenamed("com_name", "common_name")
-        rows = salted_left_join(self.qc_results, links, LINK_KEY, hot_links)
+        rows = salted_left_join(self.qc_results, self._links, LINK_KEY, hot_links)
         rows = salted_left_join(rows, originals, COUNT_KEY, hot_counts)
         rows = join_on(rows, taxa, ["taxacode"], "left")
         rows = join_on(rows, self.tables["sample_type_codes"], ["sample_type"], "left")
@@ -118,6 +116,43 @@ class Biology:
             .fillna(0, [f"{measure}_{side}" for measure in _MEASURES for side in ("og", "qc")])
         )
 
+    @cached_property
+    def densities(self) -> DataFrame:
+        """The keys and two densities of `merged`, a row standing for as many as it has `copies`.
+
+        If links or original counts have a hot key, equal rows are counted before every join.
+        Copies on two sides then multiply their counts instead of their rows.
+        """
+        hot_links, hot_counts, originals = self._preview
+        if not hot_links and not hot_counts:
+            return as_single_copies(self.merged)
+        partners = {
+            LINK_KEY: self._links,
+            COUNT_KEY: originals.select(*COUNT_KEY, "density_og"),
+            ("taxacode",): self.tables["taxa"].select("taxacode"),
+            ("sample_type",): self.tables["sample_type_codes"].select("sample_type"),
+        }
+        counts = self.qc_results.groupBy(*LINK_KEY, "taxacode", "density_qc")
+        rows = materialize(counts.agg(F.count("*").cast("double").alias("copies")))
+        for keys, partner in partners.items():
+            rows = salted_left_join(rows, partner.groupBy(*partner.columns).count(), keys)
+            copies = F.col("copies") * F.coalesce("count", F.lit(1))
+            rows = rows.withColumn("copies", copies).drop("count")
+        return rows.fillna(0, ["density_og", "density_qc"])
+
+    @cached_property
+    def _preview(self) -> tuple[HotGroups, HotGroups, DataFrame]:
+        """The hot keys of the links and of the original counts, and those counts thinned out."""
+        links, originals = self._links, self._originals
+        find_hot = partial(
+            hot_groups_in_samples,
+            (thin_sample(links), LINK_KEY),
+            (thin_sample(originals), COUNT_KEY),
+        )
+        thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
+        hot, originals = run_together(links.sparkSession, [find_hot, thin_out])
+        return *hot, originals
+
     @cached_property
     def _links(self) -> DataFrame:
         return self.qc_samples.withColumnRenamed("assoc_samp", "og_sample")

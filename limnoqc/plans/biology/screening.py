@@ -20,17 +20,14 @@ SAMPLE_PAIR_KEY = ("loc_id", "og_sample", "qc_type", "sample_type")
 SUMS = ("sum_a", "sum_b", "sum_c")
 
 
-def density_sums(merged: DataFrame, *finer_keys: str) -> DataFrame:
-    """Per sample pair, the original (`sum_a`), QC (`sum_b`) and shared (`sum_c`) density."""
+def density_sums(densities: DataFrame, *finer_keys: str) -> DataFrame:
+    """Add up `Biology.densities` per sample pair: original, QC, shared and differing density."""
+    og, qc = F.col("density_og"), F.col("density_qc")
+    amounts = {"sum_a": og, "sum_b": qc, "sum_c": F.least(og, qc), "density_gap": F.abs(og - qc)}
     return (
-        merged.where(F.isnotnull("loc_id") & F.isnotnull("og_sample"))
+        densities.where(F.isnotnull("loc_id") & F.isnotnull("og_sample"))
         .groupBy(*SAMPLE_PAIR_KEY, *finer_keys)
-        .agg(
-            F.sum("density_og").alias("sum_a"),
-            F.sum("density_qc").alias("sum_b"),
-            F.sum(F.least("density_og", "density_qc")).alias("sum_c"),
-            F.sum(F.abs(F.col("density_og") - F.col("density_qc"))).alias("density_gap"),
-        )
+        .agg(*(F.sum(amount * F.col("copies")).alias(name) for name, amount in amounts.items()))
     )
 
 
@@ -43,9 +40,9 @@ def judge_sums(sums: DataFrame, limit: float = BRAY_CURTIS_LIMIT) -> DataFrame:
     )
 
 
-def screen_pairs(merged: DataFrame, limit: float = BRAY_CURTIS_LIMIT) -> DataFrame:
+def screen_pairs(densities: DataFrame, limit: float = BRAY_CURTIS_LIMIT) -> DataFrame:
     """One row per pair of original and QC sample, with its index and verdict."""
-    return judge_sums(density_sums(merged).select(*SAMPLE_PAIR_KEY, *SUMS), limit)
+    return judge_sums(density_sums(densities).select(*SAMPLE_PAIR_KEY, *SUMS), limit)
 
 
 def summarize(pairs: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def summarize(pairs: DataFrame) -> DataFrame:
 
 
 def most_divergent_taxa(
-    merged: DataFrame, places: int = 3, limit: float = BRAY_CURTIS_LIMIT
+    densities: DataFrame, places: int = 3, limit: float = BRAY_CURTIS_LIMIT
 ) -> DataFrame:
     """For each failed pair, the taxa whose densities differ most, and their part in the index.
 
@@ -78,7 +75,7 @@ def most_divergent_taxa(
     pair = Window.partitionBy(*SAMPLE_PAIR_KEY)
     by_gap = pair.orderBy(F.desc("density_gap"), F.asc_nulls_last("taxacode"))
     pair_sums = {name: F.sum(name).over(pair) for name in SUMS}
-    taxa = density_sums(merged, "taxacode").withColumns(
+    taxa = density_sums(densities, "taxacode").withColumns(
         {**pair_sums, "place": F.row_number().over(by_gap)}
     )
     contribution = F.try_divide("density_gap", F.col("sum_a") + F.col("sum_b"))
@@ -128,7 +125,7 @@ def compare_whole_samples(
 
 def bray_curtis(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:
     """The dissimilarity and verdict of each pair of original and plankton QC sample."""
-    return screen_pairs(Biology.read(spark, data_dir, period).merged)
+    return screen_pairs(Biology.read(spark, data_dir, period).densities)
 
 
 def bio_summary(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:
@@ -140,7 +137,7 @@ def taxa_to_recount(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
     """The three taxa that contribute most to each failed plankton comparison."""
-    return most_divergent_taxa(Biology.read(spark, data_dir, period).merged)
+    return most_divergent_taxa(Biology.read(spark, data_dir, period).densities)
 
 
 def bray_curtis_all_taxa(

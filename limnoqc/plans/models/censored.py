@@ -16,7 +16,8 @@ from limnoqc.operators.group_values import with_group_values
 from limnoqc.operators.joins import join_on, union_all
 from limnoqc.operators.skew import HotGroups, find_hot_groups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.plans.chemistry.field_results import SERIES_KEY, results_dedup
+from limnoqc.plans.chemistry.field_results import SERIES_KEY, deduplicate
+from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize, materialize_step
 
 MIN_DISTINCT_DETECTS = 5
@@ -138,4 +139,5 @@ def nondetect_lognormal_fit(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
     """Each station's typical concentration, with non-detects as unknowns below their limit."""
-    return fit_lognormal(results_dedup(spark, data_dir, period))
+    field_results = read_table(spark, data_dir, "field_results")
+    return fit_lognormal(deduplicate(field_results, period, together=["loc_id", "storet_num"]))

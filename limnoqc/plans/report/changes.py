@@ -11,6 +11,7 @@ from limnoqc.functions.criteria import VERDICT, stated_verdict
 from limnoqc.functions.dates import loaded_between
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.screening import Chemistry
+from limnoqc.session import run_together
 from limnoqc.sources.schemas import CHEMISTRY_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 
@@ -57,5 +58,5 @@ def report_changes(
 ) -> DataFrame:
     """The QC verdicts that have changed since an earlier report because of late entries."""
     tables = read_tables(spark, data_dir, CHEMISTRY_TABLES)
-    earlier = Chemistry(as_loaded_before(tables, since), period)
-    return changed_verdicts(earlier.screened, Chemistry(tables, period).screened)
+    old, new = Chemistry(as_loaded_before(tables, since), period), Chemistry(tables, period)
+    return changed_verdicts(*run_together(spark, [lambda: old.screened, lambda: new.screened]))

@@ -13,7 +13,7 @@ from limnoqc.functions.criteria import ESTABLISHED_RULES, ScreeningRules
 from limnoqc.instruments import INSTRUMENTS
 from limnoqc.operators.joins import union_all
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.plans.biology.merging import Biology
+from limnoqc.plans.biology.merging import Biology, as_single_copies
 from limnoqc.plans.biology.screening import screen_pairs, summarize
 from limnoqc.plans.calibration import logs, tracking
 from limnoqc.plans.chemistry.screening import Chemistry
@@ -57,7 +57,7 @@ class Analysis:
             "chem_water": water_rows(screened),
             "chem_sediment": sediment_rows(screened),
             "chem_qc_sheets": route_to_sheets(screened),
-            "bray_curtis": screen_pairs(self.biology.merged),
+            "bray_curtis": screen_pairs(self.biology.densities),
         }
 
     @cached_property
@@ -125,7 +125,7 @@ class _Sections:
 
     def biology(self) -> dict[str, DataFrame]:
         merged = self._write("bio_merged", self.analysis.biology.merged)
-        pairs = self._write("bray_curtis", screen_pairs(merged))
+        pairs = self._write("bray_curtis", screen_pairs(as_single_copies(merged)))
         summary = self._write("bio_summary", summarize(pairs))
         return {"bio_merged": merged, "bray_curtis": pairs, "bio_summary": summary}
 

@@ -13,6 +13,7 @@ from limnoqc.plans.biology.screening import screen_pairs
 from limnoqc.plans.calibration.logs import calibration_dates
 from limnoqc.plans.calibration.tracking import probe_readings, procedure_deviations
 from limnoqc.plans.chemistry.screening import Chemistry
+from limnoqc.session import run_together
 from limnoqc.sources.schemas import BIOLOGY_TABLES, CHEMISTRY_TABLES
 from limnoqc.sources.tables import read_tables
 
@@ -59,10 +60,17 @@ def location_scorecard(
 ) -> DataFrame:
     """One quality scorecard per station sampled in the period."""
     tables = read_tables(spark, data_dir, [*CHEMISTRY_TABLES, *BIOLOGY_TABLES, "cal_log_rows"])
-    readings = probe_readings(tables["field_results"], period)
+    screened, densities, readings = run_together(
+        spark,
+        [
+            lambda: Chemistry(tables, period).screened,
+            lambda: Biology(tables, period).densities,
+            lambda: probe_readings(tables["field_results"], period),
+        ],
+    )
     return score_stations(
         tables["field_results"].where(period.holds("sample_num")),
-        Chemistry(tables, period).screened,
-        screen_pairs(Biology(tables, period).merged),
+        screened,
+        screen_pairs(densities),
         procedure_deviations(readings, calibration_dates(tables["cal_log_rows"]), period),
     )

@@ -40,8 +40,8 @@ class PlanktonVerdicts(StreamJob):
         return [self._for_each_batch(streams["qc_bioresults"], self._add)]
 
     def _add(self, batch: DataFrame, name: str) -> None:
-        merged = Biology({**self._tables, "qc_bioresults": batch}, self._period).merged
-        sums = materialize(density_sums(merged).select(*_PAIR_SUMS.names))
+        densities = Biology({**self._tables, "qc_bioresults": batch}, self._period).densities
+        sums = materialize(density_sums(densities).select(*_PAIR_SUMS.names))
         self.sums.merge(sums, _added_up, name)
 
     def result(self) -> DataFrame:

@@ -47,10 +47,21 @@ def one_pair(spark):
 
 
 def test_screening_ignores_taxa_only_in_the_original_and_passes_at_the_limit(one_pair):
-    pairs = screen_pairs(Biology(one_pair, ASSESSMENT_CYCLE).merged)
+    pairs = screen_pairs(Biology(one_pair, ASSESSMENT_CYCLE).densities)
     assert rows_of(pairs, *pairs.columns[4:]) == [(3.0, 5.0, 3.0, 0.25, "Pass", False)]
 
 
+def test_copies_on_every_side_are_multiplied_as_numbers_not_as_rows(one_pair):
+    copies = 60_000
+    crowded = dict(one_pair)
+    for name in ("qc_biosamples", "qc_bioresults", "bioresults"):
+        repeats = F.explode(F.array_repeat(F.lit(0), copies))
+        crowded[name] = one_pair[name].withColumn("repeat", repeats).drop("repeat")
+    pairs = screen_pairs(Biology(crowded, ASSESSMENT_CYCLE).densities)
+    shared, only_in_qc = 3.0 * copies**3, 2.0 * copies**2
+    assert rows_of(pairs, "sum_a", "sum_b", "sum_c") == [(shared, shared + only_in_qc, shared)]
+
+
 def test_the_whole_sample_comparison_counts_them(one_pair):
     names = ("qc_biosamples", "qc_bioresults", "bioresults")
     pairs = compare_whole_samples(*(one_pair[name] for name in names))

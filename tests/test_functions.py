@@ -106,7 +106,7 @@ def test_only_plain_numerals_are_numbers(spark):
 measurements = st.none() | st.just(0.0) | st.floats(1e-9, 1e9) | st.floats(-1e9, -1e-9)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(measurements, measurements), min_size=40, max_size=80))
 def test_rpd_is_symmetric_bounded_and_blind_to_signs(spark, pairs):
     both_ways = relative_percent_difference("a", "b"), relative_percent_difference("b", "a")
