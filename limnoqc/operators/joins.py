@@ -30,40 +30,45 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotGroups | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_right: HotGroups | None = None,
+    hot_left: HotGroups | None = None,
 ) -> DataFrame:
     """A null-safe left join that also spreads keys which are hot on the right.
 
-    Adaptive execution can't split the right side of a left join. If a key is hot there, each
-    side deals the rows of its own hot keys out to pieces, and the other side visits every piece.
-    The number of tasks is then fixed, since copies compress so well that their pieces would be
-    merged again for their small size.
+    Adaptive execution can't split the right side of a left join. If a key is hot there, or known
+    to be hot on the left, each side deals the rows of its own hot keys out to pieces, and the other
+    side visits every piece. The number of tasks is then fixed, since copies compress so well that
+    their pieces would be merged again for their small size.
 
     Args:
-        hot: The hot groups of `right`, if already known.
+        hot_right: The hot groups of `right`, if already known.
+        hot_left: The hot groups of `left`, if already known.
     """
-    hot = find_hot_groups(right, keys) if hot is None else hot
-    if not hot:
+    hot_right = find_hot_groups(right, keys) if hot_right is None else hot_right
+    if not hot_right and not hot_left:
         return join_on(left, right, keys, "left")
-    hot_by_side = {"_left_pieces": find_hot_groups(left, keys), "_right_pieces": hot}
+    hot_left = find_hot_groups(left, keys) if hot_left is None else hot_left
+    hot_by_salt = {"_left_salt": hot_left, "_right_salt": hot_right}
 
-    def salted(rows: DataFrame, own_pieces: str, other_pieces: str) -> DataFrame:
+    def salted(rows: DataFrame, own_salt: str, other_salt: str) -> DataFrame:
         # The partition id separates exact copies; unlike a random salt, it is the same on a retry.
-        own = F.pmod(F.xxhash64(*rows.columns), own_pieces) + F.spark_partition_id()
-        for name, groups in hot_by_side.items():
-            rows = groups.with_pieces(rows, keys, name)
+        ticket = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        rows = hot_by_salt[own_salt].with_pieces(rows, keys, "_pieces")
+        rows = hot_by_salt[other_salt].with_pieces(rows, keys, "_visits")
         return (
-            rows.withColumn("_visits", F.col(other_pieces))
-            .withColumn(own_pieces, own % F.col(own_pieces))
-            .withColumn(other_pieces, F.explode(F.sequence(F.lit(0), F.col("_visits") - 1)))
-            .withColumn("_piece", key_array([*keys, *hot_by_side]))
+            rows.withColumn(own_salt, F.pmod(ticket, "_pieces"))
+            .withColumn(other_salt, F.explode(F.sequence(F.lit(0), F.col("_visits") - 1)))
+            .withColumn("_piece", key_array([*keys, *hot_by_salt]))
             .repartition(shuffle_partitions(rows.sparkSession), "_piece")
-            .drop(*hot_by_side)
+            .drop("_pieces", *hot_by_salt)
         )
 
-    matches = salted(right, "_right_pieces", "_left_pieces").drop(*keys, "_visits")
+    matches = salted(right, "_right_salt", "_left_salt").drop(*keys, "_visits")
     matches = matches.withColumn("_matched", F.lit(True)).hint("merge")
-    joined = salted(left, "_left_pieces", "_right_pieces").join(matches, "_piece", "left")
+    joined = salted(left, "_left_salt", "_right_salt").join(matches, "_piece", "left")
     # A hot key has matches in some piece, so a visit to an empty piece is no unmatched row.
     is_result = F.col("_matched") | (F.col("_visits") == 1)
     return joined.where(is_result).drop("_piece", "_visits", "_matched")

@@ -35,6 +35,12 @@ MAX_HOT_GROUPS = 10_000
 _HITS_PER_HOT_GROUP = 100
 _SAMPLE_SEED = 17
 
+# Pieces are hashed to tasks, so there have to be several per task for the load to even out.
+_PIECES_PER_TASK = 8
+
+# A longer list of values would cost more to plan than it saves.
+_MAX_FILTER_VALUES = 1000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -71,7 +77,8 @@ class HotGroups:
 
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and the rows of hot groups, without a shuffle."""
-        return self._look_up(rows, keys, "left_anti"), self._look_up(rows, keys, "left_semi")
+        hot_rows = self._look_up(self._candidates(rows, keys), keys, "left_semi")
+        return self._look_up(rows, keys, "left_anti"), hot_rows
 
     def route(self, rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
         """Send ordinary and hot groups through a step each, and unite the results."""
@@ -81,7 +88,7 @@ class HotGroups:
         return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
     def with_pieces(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """Add the number of task-sized pieces that each row's group needs; 1 if it is ordinary."""
+        """Add the number of pieces that each row's group is cut into; 1 if it is ordinary."""
         if not self:
             return rows.withColumn(name, F.lit(1).cast("bigint"))
         return (
@@ -90,10 +97,18 @@ class HotGroups:
             .drop("_hot_key", "_hot_pieces")
         )
 
+    def _candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Filter each key column alone, which Spark can do ahead of joins and inside the scan."""
+        for key, values in zip(keys, map(set, zip(*self.sizes))):
+            if len(values) <= _MAX_FILTER_VALUES:
+                is_listed = F.col(key).cast("string").isin(*sorted(values - {None}))
+                rows = rows.where(is_listed | F.isnull(key) if None in values else is_listed)
+        return rows
+
     def _look_up(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         spark = rows.sparkSession
-        piece_rows, tasks = small_group_rows(spark), shuffle_partitions(spark)
-        pieces = [min(tasks, math.ceil(size / piece_rows)) for size in self.sizes.values()]
+        piece_rows, most = small_group_rows(spark), _PIECES_PER_TASK * shuffle_partitions(spark)
+        pieces = [min(most, math.ceil(size / piece_rows)) for size in self.sizes.values()]
         table = pa.table(
             {
                 "_hot_key": pa.array(list(self.sizes), pa.list_(pa.string())),

@@ -106,24 +106,26 @@ class Pairing:
     Args:
         linked: QC results as `link_samples` gives them.
         field: Field results under their `FIELD_NAMES`, repeats included.
-        hot: The values of `PAIR_KEY` that are hot in either input, if already known.
+        hot: The values of `PAIR_KEY` that are hot in `linked` and in `field`, if already known.
     """
 
     def __init__(
-        self, linked: DataFrame, field: DataFrame, analytes: DataFrame, hot: HotGroups | None = None
+        self,
+        linked: DataFrame,
+        field: DataFrame,
+        analytes: DataFrame,
+        hot: tuple[HotGroups, HotGroups] | None = None,
     ) -> None:
-        if hot is None:
-            hot_linked, hot_field = hot_groups_in_samples(
-                (thin_sample(linked), PAIR_KEY), (thin_sample(field), PAIR_KEY)
-            )
-            hot = hot_linked | hot_field
+        hot_in_linked, hot_in_field = hot or hot_groups_in_samples(
+            (thin_sample(linked), PAIR_KEY), (thin_sample(field), PAIR_KEY)
+        )
         self._parameters = analytes.withColumnRenamed("anl_short", "parameter")
         self._hot_pairs = None
         field = field.withColumn("has_field_result", F.lit(True))
-        if hot:
-            linked, hot_linked_rows = hot.split(linked, PAIR_KEY)
-            field, hot_field_rows = hot.split(field, PAIR_KEY)
-            self._hot_pairs = self._pair_hot(hot_linked_rows, hot_field_rows)
+        if hot_keys := hot_in_linked | hot_in_field:
+            linked, hot_linked = hot_keys.split(linked, PAIR_KEY)
+            field, hot_field = hot_keys.split(field, PAIR_KEY)
+            self._hot_pairs = self._pair_hot(hot_linked, hot_field, hot_in_linked)
         self._packed_pairs = self._pair_ordinary(linked, field)
 
     @cached_property
@@ -156,9 +158,10 @@ class Pairing:
         named = _pack_key(self._named(linked))
         return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
 
-    def _pair_hot(self, linked: DataFrame, field: DataFrame) -> DataFrame:
-        field = collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER)
-        return materialize(_completed(salted_left_join(self._named(linked), field, PAIR_KEY)))
+    def _pair_hot(self, linked: DataFrame, field: DataFrame, hot_in_linked: HotGroups) -> DataFrame:
+        field = materialize(collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER))
+        joined = salted_left_join(self._named(linked), field, PAIR_KEY, hot_left=hot_in_linked)
+        return materialize(_completed(joined))
 
     def _named(self, linked: DataFrame) -> DataFrame:
         return join_on(linked, self._parameters, ["storet_num"], "left")

@@ -132,7 +132,7 @@ class Chemistry:
             # Hot links multiply results in a way that a sample of the results doesn't show.
             return Pairing(materialize(link_samples(self.qc_results, qc_samples)), field, analytes)
         linked = link_samples(self.qc_results, qc_samples, NO_HOT_GROUPS)
-        return Pairing(linked, field, analytes, hot.linked_results | hot.field_results)
+        return Pairing(linked, field, analytes, (hot.linked_results, hot.field_results))
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from limnoqc.codes import NO_LIMIT
 from limnoqc.functions.criteria import ScreeningRules
@@ -14,6 +15,7 @@ from limnoqc.plans.chemistry.pairing import make_comparable
 from limnoqc.plans.chemistry.qualified import results_qualified
 from limnoqc.plans.chemistry.screening import Chemistry, apply_criteria, apply_nitrogen_rule
 from limnoqc.plans.chemistry.sheets import write_sheets
+from limnoqc.workspace import materialize
 from tests.building import frame, save_tables, table, tables, utc
 from tests.comparing import assert_same_rows, files_in, rows_of
 
@@ -156,6 +158,17 @@ def test_nulls_match_in_pairing_and_unlinked_blanks_collapse_across_dates(spark)
     )
 
 
+def test_the_pairs_of_a_crowd_of_copies_are_spread_over_tasks(spark):
+    sources = tables(spark, qc_results=[{}], qc_samples=[{}], field_results=[{"value": 1.0}])
+    original, columns = sources["qc_results"].first(), sources["qc_results"].dtypes
+    copy = [F.lit(original[name]).cast(kind).alias(name) for name, kind in columns]
+    sources["qc_results"] = materialize(spark.range(160_000, numPartitions=16).select(*copy))
+    pairs = Chemistry(sources, ASSESSMENT_CYCLE).pairs
+    per_task = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.sum("field_value")))
+    assert sum(count for _, count in per_task) == 160_000
+    assert max(count for _, count in per_task) <= 60_000
+
+
 def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
     columns = "sample_type string, qc_type string, field_lab_id string, qc_failed_overall string"
     routes = {

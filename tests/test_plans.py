@@ -9,6 +9,9 @@ from types import SimpleNamespace
 import pytest
 
 from limnoqc.catalog import named_queries
+from limnoqc.operators.skew import HotGroups
+from limnoqc.plans.chemistry.pairing import PAIR_KEY, link_samples
+from limnoqc.sources.tables import read_tables
 from limnoqc.workspace import materialize, shared_folder
 from tests.comparing import plan_of
 
@@ -22,6 +25,13 @@ def test_screening_shuffles_each_input_once_and_pushes_the_period_to_the_files(s
         assert f"GreaterThanOrEqual({sample_id},20220101), LessThan({sample_id},20251232)" in plan
 
 
+def test_hot_rows_are_picked_out_in_the_scan_ahead_of_a_join(spark, small_dir):
+    tables = read_tables(spark, small_dir, ["qc_results", "qc_samples"])
+    linked = link_samples(tables["qc_results"], tables["qc_samples"])
+    _, hot_rows = HotGroups({("L1", None, "00600"): 1e9}).split(linked, PAIR_KEY)
+    assert "EqualTo(loc_id,L1), EqualTo(storet_num,00600)" in plan_of(hot_rows)
+
+
 def test_sampled_stations_read_two_columns_of_the_results(spark, small_dir):
     plan = plan_of(QUERIES["locations_sampled"](spark, small_dir))
     assert "ReadSchema: struct<loc_id:string,sample_num:string>" in plan
