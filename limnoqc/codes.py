@@ -1,10 +1,12 @@
 """The monitoring programme's codes and wording, as they stand in its tables and reports."""
 
-# Verdicts, and the text shown when the second criterion has no quantitation limit to work with.
+# Verdicts. Summaries say Unknown for rows without a verdict, and Absent where there are no rows.
 PASS = "Pass"
 FAIL = "Fail"
 UNKNOWN = "Unknown"
 ABSENT = "Absent"
+
+# What the second criterion says when it has no quantitation limit to work with.
 NO_LIMIT = "Can Not Be Calculated due to NA LOQ"
 
 # QC types. Trip blanks (TBLK) are reported, but not held against the quantitation limit.

@@ -1,4 +1,4 @@
-"""Joins in which null matches null and no key can overload a task.
+"""Joins in which null matches null, with ways to spread hot keys.
 
 Lookup tables get no broadcast hint anywhere in the library: Spark broadcasts a side while it is
 below `spark.sql.autoBroadcastJoinThreshold` and shuffles it beyond that.

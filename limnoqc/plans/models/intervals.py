@@ -23,7 +23,7 @@ def bootstrap_fail_ratios(
 
     Samples with equally many rows and failures are interchangeable. A group is therefore reduced
     to a count per kind of sample, and a resample is one multinomial draw over the kinds. That is
-    the ordinary bootstrap, at a cost that doesn't depend on the number of samples.
+    the ordinary bootstrap, but a task sees only the few kinds, however many samples there are.
     """
 
     @F.pandas_udf("lower_ratio double, upper_ratio double")
