@@ -1,8 +1,9 @@
 """Connected components of an undirected graph.
 
-The graph is contracted step by step: every node joins the neighbour that comes first in a fresh
-pseudo-random order (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020). It shrinks by a constant factor each time, so even a long chain takes few steps.
+The graph is contracted step by step: every node joins the neighbour that comes first. Two steps in
+the order of the nodes themselves dissolve stars and cliques. After them each step takes a fresh
+pseudo-random order (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020),
+in which the graph shrinks by a constant factor, so even a long chain takes few steps.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
 from limnoqc.workspace import materialize_step
 
+_STEPS_IN_NODE_ORDER = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (`a`, `b`), each `node` that has a neighbour, with a label for its `component`.
@@ -24,15 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         step = len(contractions) + 1
         moves = materialize_step(_first_neighbours(edges, step), step)
-        contractions.append(moves)
-        edges = join_on(edges, moves.toDF("a", "new_a"), ["a"], "inner")
-        edges = join_on(edges, moves.toDF("b", "new_b"), ["b"], "inner")
+        contractions.append(moves.drop(SALTS))
+        edges = salted_lookup(edges, moves.toDF("a", "new_a", SALTS), ["a"], "b", "inner")
+        edges = salted_lookup(edges, moves.toDF("b", "new_b", SALTS), ["b"], "a", "inner")
         edges = materialize_step(_simplified(edges.select("new_a", "new_b").toDF("a", "b")), step)
 
-    labels = edges.limit(0).toDF("node", "component")
-    for moves in reversed(contractions):
-        moved = join_on(moves, labels.withColumnRenamed("node", "target"), ["target"], "left")
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
+    for step, moves in enumerate(reversed(contractions), 1):
+        moved = salted_lookup(moves, labels.toDF("target", "component"), ["target"], "node")
         labels = moved.select("node", F.coalesce("component", "target").alias("component"))
+        labels = materialize_step(labels, step)
     return labels
 
 
@@ -45,8 +49,12 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `target` that comes first among itself and its neighbours."""
 
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("target"))
+        rank = F.xxhash64(node, F.lit(step)) if step > _STEPS_IN_NODE_ORDER else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("target"))
+
+    def end(node: str, neighbour: str) -> Column:
+        return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
-    first_end = F.least(ranked("a"), ranked("b")).alias("first_end")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end)
-    return ends.groupBy("node").agg(F.min("first_end").target.alias("target"))
+    ends = edges.select(F.inline(F.array(end("a", "b"), end("b", "a"))))
+    first = F.min(F.least(ranked("node"), ranked("neighbour"))).target
+    return ends.groupBy("node").agg(first.alias("target"), salts_used("neighbour"))

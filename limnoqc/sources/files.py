@@ -40,9 +40,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file, or replace it."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file, or replace it."""
         stream = self._files.create(self._path_class(self._path, name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
