@@ -13,15 +13,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.llm.sampling import uniform
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import over_texts, struct_of
 from limnoqc.llm.words import WHITE_SPACE, byte_counts, word_counts
-from limnoqc.operators.joins import join_on
 from limnoqc.operators.lookups import look_up
+from limnoqc.operators.running import with_total_before
 from limnoqc.workspace import materialize
 
 MIN_QUALITY = 0.01
@@ -36,35 +36,13 @@ def _measure(texts: pa.Array) -> pa.Array:
     return struct_of(size=word_counts(texts), prose_share=prose_share)
 
 
-def _with_total_before(
-    rows: DataFrame, groups: Sequence[str], order: str, amount: Column
-) -> DataFrame:
-    """Add `before`, the sum of `amount` over a group's earlier rows; `order` must have no ties.
-
-    A group is summed range by range in many tasks; only the totals of its ranges meet.
-    """
-
-    def earlier(total: Column, within: Sequence[str], by: str) -> Column:
-        window = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(total).over(window) - total
-
-    part = [*groups, "range"]
-    ranged = rows.repartitionByRange(*groups, order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    totals = ranged.groupBy(*part).agg(F.sum(amount).alias("total"))
-    carried = totals.select(*part, earlier(F.col("total"), groups, "range").alias("carried"))
-    before = F.col("carried") + earlier(amount, part, order)
-    placed = join_on(ranged, carried, part, "inner")
-    return placed.withColumn("before", before).drop("range", "carried")
-
-
 def repeating_weights(documents: DataFrame, pattern: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Give each `source`, by code point and null last, the next `weight` of a repeating pattern."""
     sources = documents.select("source").distinct()
     sources = sources.withColumn("order", F.struct(F.isnull("source"), "source"))
     place = (F.col("before") % len(pattern)).cast("int")
     weight = F.get(F.lit([float(each) for each in pattern]), place).alias("weight")
-    return _with_total_before(sources, [], "order", F.lit(1)).select("source", weight)
+    return with_total_before(sources, [], "order", F.lit(1)).select("source", weight)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -130,7 +108,7 @@ def mix_sources(
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = _with_targets(sources, budget_share, max_epochs).withColumn("epochs", epochs)
 
-    queue = _with_total_before(draws, ["source"], "key", F.col("size"))
+    queue = with_total_before(draws, ["source"], "key", F.col("size"))
     remainder = F.col("target") - F.col("epochs") * F.col("source_size")
     comes_nearer = F.col("before") + F.col("size") / 2 < remainder
     cutoffs = (
