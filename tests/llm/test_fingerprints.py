@@ -39,7 +39,8 @@ def test_likeness_follows_the_weighted_words_that_two_texts_share(spark):
             Counter({word: 1 + math.log(n) for word, n in Counter(words_of(each)).items()})
             for each in (text, other)
         )
-        assert estimate == pytest.approx((ours & theirs).total() / (ours | theirs).total(), abs=0.13)
+        overlap = (ours & theirs).total() / (ours | theirs).total()
+        assert estimate == pytest.approx(overlap, abs=0.13)
 
 
 def test_exactly_the_texts_with_the_same_words_have_the_same_fingerprint(spark):

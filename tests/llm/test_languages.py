@@ -56,7 +56,8 @@ def test_unseen_texts_are_judged_by_all_their_bytes(spark, identifier):
     rng = random.Random(5)
     rows = [(n, prose(rng, 6, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
     rows.append((99, prose(rng, 1000, "aa") + prose(rng, 2000, "cc"), "cc"))
-    found = rows_of(identify_languages(corpus(spark, rows), identifier), "lang", "lang_pred", "score")
+    identified = identify_languages(corpus(spark, rows), identifier)
+    found = rows_of(identified, "lang", "lang_pred", "score")
     assert identifier.languages == ("aa", "bb", "cc")
     assert all(lang == predicted for lang, predicted, _ in found)
     assert 0.6 < found[-1][2] < 0.8

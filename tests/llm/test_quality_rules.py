@@ -29,7 +29,8 @@ def _statistics(text: str | None) -> tuple:
     repeats = {at + n for at, each in enumerate(windows) if counts[each] > 1 for n in range(5)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeats), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeats), failed
 
 
 def test_statistics_equal_a_count_word_by_word(spark):

@@ -52,8 +52,8 @@ def test_the_model_recognises_unseen_hosts_and_paths_without_python_or_a_shuffle
     unusable = [(None, True), ("https://a.example/", None)]
     model = train_url_model(frame(spark, _LABELLED, examples[:600] + unusable), max_examples=300)
     judged = filter_urls(frame(spark, _LABELLED, examples[600:]).coalesce(1), model)
-    for is_blocked, verdict, chance in rows_of(judged, "is_blocked", "verdict", "block_probability"):
-        assert (verdict == BLOCK) == is_blocked and abs(chance - is_blocked) < 0.2
+    for label, verdict, chance in rows_of(judged, "is_blocked", "verdict", "block_probability"):
+        assert (verdict == BLOCK) == label and abs(chance - label) < 0.2
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(judged))
 
 
