@@ -12,7 +12,7 @@ from pathlib import Path
 from limnoqc.catalog import named_queries
 from limnoqc.functions.criteria import ESTABLISHED_RULES, ScreeningRules
 from limnoqc.period import Period
-from limnoqc.plans.report.run import REPORT_TABLES, write_report
+from limnoqc.plans.report.run import CLOSEOUT_TABLES, REPORT_TABLES, write_report
 from limnoqc.session import build_session
 from limnoqc.sources.database import Database, extract_sources
 from limnoqc.sources.datasets import FILE_FORMATS, write_dataset
@@ -24,13 +24,15 @@ _SHOWN_ROWS = 100
 
 def _report(options: argparse.Namespace) -> None:
     period = Period.of(options.start, options.end)
+    needed = CLOSEOUT_TABLES if options.closeout else REPORT_TABLES
     report = write_report(
-        read_tables(build_session(), options.data_dir, REPORT_TABLES),
+        read_tables(build_session(), options.data_dir, needed),
         options.output_dir,
         period.start,
         period.end,
         rules=ScreeningRules(options.rpd_limit, options.either_low, options.convert_limit),
         file_format=options.format,
+        closeout=options.closeout,
     )
     print(f"Report written to {report.folder}")
     report.contents().orderBy("dataset", "sheet").show(_SHOWN_ROWS, truncate=False)
@@ -93,6 +95,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--convert-limit", action="store_true", help="convert limits along with their values"
     )
+    report.add_argument(
+        "--closeout",
+        action="store_true",
+        help="add calibration verdicts, plan against collection, deviations and row counts",
+    )
     report.set_defaults(run=_report)
 
     query = commands.add_parser("query", parents=[job], help="run one named query")

@@ -9,12 +9,13 @@ ABSENT = "Absent"
 # What the second criterion says when it has no quantitation limit to work with.
 NO_LIMIT = "Can Not Be Calculated due to NA LOQ"
 
-# QC types. Trip blanks (TBLK) are reported, but not held against the quantitation limit.
+# QC types. Trip blanks are reported, but not held against the quantitation limit.
 LAB_DUPLICATE = "DDL"
 FIELD_DUPLICATE = "DUP"
 SPLIT = "SPL"
 REPLICATE_TYPES = (LAB_DUPLICATE, FIELD_DUPLICATE, SPLIT)
 BLANK_TYPES = ("FBLK", "RNS")
+TRIP_BLANK = "TBLK"
 
 # Sample types: sediment, then phyto- and zooplankton, counted (QN) or presence only (QL).
 SEDIMENT = "S"

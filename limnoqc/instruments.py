@@ -146,4 +146,5 @@ VALID_DAYS = {instrument.name: instrument.valid_days for instrument in INSTRUMEN
 
 # Every instrument sheet opens with this many heading rows; the standards sheets have one.
 HEADING_ROWS = 5
-STANDARDS_SHEETS = ("Standards", "Chlorophyll Standards Table")
+PIGMENT_STANDARDS_SHEET = "Chlorophyll Standards Table"
+STANDARDS_SHEETS = ("Standards", PIGMENT_STANDARDS_SHEET)

@@ -33,7 +33,7 @@ def collapse_agreeing(
         rows,
         keys,
         ordinary=lambda part: collapse_ordinary_groups(part, keys, compared, order),
-        hot=lambda part: collapse_hot_groups(part, keys, compared, order),
+        hot=lambda part: collapse_hot_groups(part, keys, compared, order, hot),
     )
 
 
@@ -61,11 +61,15 @@ def collapse_ordinary_groups(
 
 
 def collapse_hot_groups(
-    rows: DataFrame, keys: Sequence[str], compared: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    order: Sequence[str],
+    hot: HotGroups,
 ) -> DataFrame:
-    """`collapse_agreeing` for the rows of hot groups only, which are few enough to broadcast.
+    """`collapse_agreeing` for the rows of the `hot` groups only.
 
-    One summary per task and group is shuffled; the rows stay where they are.
+    One summary per task and group is shuffled. Unless the groups are many, the rows stay in place.
     """
     order = _total_order(rows, keys, compared, order)
     texts = F.struct(*compared)
@@ -76,6 +80,6 @@ def collapse_hot_groups(
             F.min_by(F.struct(*compared, *order), nulls_last).alias("_first"),
         )
     )
-    disputed = F.broadcast(groups.where(~F.col("_agrees")).select(*keys))
+    disputed = hot.broadcast_if_few(groups.where(~F.col("_agrees")).select(*keys))
     firsts = groups.where("_agrees").select(*keys, "_first.*")
     return join_on(rows, disputed, keys, "left_semi").unionByName(firsts)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.skew import HotGroups, find_hot_groups
@@ -19,8 +18,8 @@ def with_group_values(
 ) -> DataFrame:
     """Add one new column per aggregate, computed over the rows that share `keys`.
 
-    Ordinary groups take a window. Hot groups, whose number is bounded, are aggregated in place
-    and their results broadcast back.
+    Ordinary groups take a window. Hot groups are aggregated in place and their results
+    joined back.
 
     Args:
         hot: The hot groups of `rows`, if already known.
@@ -32,7 +31,7 @@ def with_group_values(
 
     def by_aggregate(part: DataFrame) -> DataFrame:
         groups = part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return join_on(part, F.broadcast(groups), keys, "inner")
+        return join_on(part, hot.broadcast_if_few(groups), keys, "inner")
 
     hot = find_hot_groups(rows, keys) if hot is None else hot
     return hot.route(rows, keys, ordinary=in_window, hot=by_aggregate)

@@ -12,11 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.skew import HotGroups, find_hot_groups, key_array
+from limnoqc.operators.skew import GroupSizes, hot_join_keys, key_array
 from limnoqc.session import shuffle_partitions
 
-# Up to this many 8-byte key hashes are broadcast to thin out a table ahead of a shuffle.
+# Up to this many 8-byte key hashes, or words of a Bloom filter, are broadcast to thin out a table
+# ahead of a shuffle.
 MAX_BROADCAST_HASHES = 2_000_000
+_BLOOM_BITS_PER_KEY = 3
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -33,37 +35,38 @@ def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_right: HotGroups | None = None,
-    hot_left: HotGroups | None = None,
+    estimates: Sequence[GroupSizes] | None = None,
 ) -> DataFrame:
-    """A null-safe left join that also spreads keys which are hot on the right.
+    """A null-safe left join that also spreads keys which are hot on the right, or multiply.
 
-    Adaptive execution can't split the right side of a left join. If a key is hot there, or known
-    to be hot on the left, each side deals the rows of its own hot keys out to pieces, and the other
-    side visits every piece. The number of tasks is then fixed, since copies compress so well that
-    their pieces would be merged again for their small size.
+    Adaptive execution can split neither. Each side deals the rows of its own hot keys out to
+    pieces, and the other side visits every piece. The number of tasks is then fixed, since copies
+    compress so well that their pieces would be merged again for their small size.
 
     Args:
-        hot_right: The hot groups of `right`, if already known.
-        hot_left: The hot groups of `left`, if already known.
+        estimates: The group sizes of `left` and `right`, if already known.
     """
-    hot_right = find_hot_groups(right, keys) if hot_right is None else hot_right
+    hot_left, hot_right = hot_join_keys(left, right, keys, estimates)
     if not hot_right and not hot_left:
         return join_on(left, right, keys, "left")
-    hot_left = find_hot_groups(left, keys) if hot_left is None else hot_left
     hot_by_salt = {"_left_salt": hot_left, "_right_salt": hot_right}
 
+    def in_turn(rows: DataFrame) -> DataFrame:
+        # Numbering separates exact copies; after a sort, it is the same when a task is retried.
+        number = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        return rows.sortWithinPartitions(*keys, *rows.columns).withColumn("_ticket", number)
+
     def salted(rows: DataFrame, own_salt: str, other_salt: str) -> DataFrame:
-        # The partition id separates exact copies; unlike a random salt, it is the same on a retry.
-        ticket = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-        rows = hot_by_salt[own_salt].with_pieces(rows, keys, "_pieces")
+        own = hot_by_salt[own_salt]
+        rows = own.route(rows, keys, lambda part: part.withColumn("_ticket", F.lit(0)), in_turn)
+        rows = own.with_pieces(rows, keys, "_pieces")
         rows = hot_by_salt[other_salt].with_pieces(rows, keys, "_visits")
         return (
-            rows.withColumn(own_salt, F.pmod(ticket, "_pieces"))
+            rows.withColumn(own_salt, F.pmod("_ticket", "_pieces"))
             .withColumn(other_salt, F.explode(F.sequence(F.lit(0), F.col("_visits") - 1)))
             .withColumn("_piece", key_array([*keys, *hot_by_salt]))
             .repartition(shuffle_partitions(rows.sparkSession), "_piece")
-            .drop("_pieces", *hot_by_salt)
+            .drop("_ticket", "_pieces", *hot_by_salt)
         )
 
     matches = salted(right, "_right_salt", "_left_salt").drop(*keys, "_visits")
@@ -77,12 +80,20 @@ def salted_left_join(
 def without_most_unmatched(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shed rows that a later join with `partners` would not match, if that needs no shuffle.
 
-    Every row with a partner stays. With too many partners to broadcast, all rows stay.
+    Every row with a partner stays. The partners' key hashes are broadcast as they are if they are
+    few, and otherwise folded into a Bloom filter of the same bounded size, one word per key.
     """
-    if partners.count() > MAX_BROADCAST_HASHES:
-        return rows
-    hashes = F.broadcast(partners.select(F.xxhash64(*keys).alias("_partner")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_partner"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    if partners.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(partners.select(key_hash.alias("_partner")))
+        return rows.join(hashes, key_hash == F.col("_partner"), "left_semi")
+    word = F.pmod(key_hash, F.lit(MAX_BROADCAST_HASHES))
+    places = (F.hash(key_hash, F.lit(number)) for number in range(_BLOOM_BITS_PER_KEY))
+    singly = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, another: some.bitwiseOR(another), singly)
+    words = F.broadcast(partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, may_match, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

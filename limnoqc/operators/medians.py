@@ -43,9 +43,10 @@ def with_middle_values(
     unbounded = values.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     ranges = _narrowed(unbounded, keys, value)
     for _ in range(passes - 1):
-        ranges = _narrowed(join_on(values, F.broadcast(ranges), keys, "inner"), keys, value)
+        bounded = join_on(values, hot.broadcast_if_few(ranges), keys, "inner")
+        ranges = _narrowed(bounded, keys, value)
     clamped = F.when(F.isnotnull(value), F.least(F.greatest(value, "_low"), "_high"))
-    bounded = join_on(rows, F.broadcast(ranges), keys, "left")
+    bounded = join_on(rows, hot.broadcast_if_few(ranges), keys, "left")
     return bounded.withColumn(name, clamped).drop("_low", "_high")
 
 

@@ -9,16 +9,17 @@ the work is spread, never the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.session import shuffle_partitions
+from limnoqc.workspace import materialize
 
 # A group is hot above a quarter of a shuffle partition's fair share of the rows, within these
 # bounds. The setting replaces that rule by a fixed number of rows.
@@ -27,12 +28,13 @@ _NEVER_HOT_ROWS = 10_000
 _ALWAYS_HOT_ROWS = 1_000_000
 _HOT_SHARE_OF_PARTITION = 0.25
 
-# Only the largest groups count as hot, which bounds everything that is collected or broadcast
-# about them. Any further group holds less than a 10,000th of the rows and is treated as ordinary.
-MAX_HOT_GROUPS = 10_000
+# Up to this many hot keys are collected and broadcast. More are kept in a table and joined.
+MAX_LISTED_GROUPS = 10_000
 
-# The sample is just thick enough to hit the smallest hot group this many times.
+# The sample hits the smallest hot group this many times. It can't be thinner on large data: two
+# sides of a thousand rows join to a million, and each has to be hit a few times to be suspected.
 _HITS_PER_HOT_GROUP = 100
+_HITS_PER_SUSPECT = 5
 _SAMPLE_SEED = 17
 
 # Pieces are hashed to tasks, so there have to be several per task for the load to even out.
@@ -49,9 +51,14 @@ def small_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_NEVER_HOT_ROWS)))
 
 
+def large_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which every group is hot in this session."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_ALWAYS_HOT_ROWS)))
+
+
 def _hot_above(spark: SparkSession, all_rows: float) -> float:
-    highest = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_ALWAYS_HOT_ROWS)))
-    return min(highest, _HOT_SHARE_OF_PARTITION * all_rows / shuffle_partitions(spark))
+    fair_share = _HOT_SHARE_OF_PARTITION * all_rows / shuffle_partitions(spark)
+    return max(small_group_rows(spark), min(large_group_rows(spark), fair_share))
 
 
 def _sampling_rate(spark: SparkSession) -> float:
@@ -65,15 +72,37 @@ def key_array(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of a frame's hot groups and their estimated sizes. False if there are none."""
+    """The keys of a frame's hot groups and their estimated sizes. False if there are none.
+
+    Attributes:
+        sizes: All the groups, or only the largest ones if there is a `table`.
+        table: The `key` and `size` of every group, where they are too many to list.
+    """
 
     sizes: Mapping[tuple[str | None, ...], float]
+    table: DataFrame | None = None
+
+    @classmethod
+    def of(cls, table: DataFrame) -> HotGroups:
+        """The groups in a stored table of `key` and `size`."""
+        largest = table.orderBy(F.desc("size"), "key").limit(MAX_LISTED_GROUPS).collect()
+        is_complete = len(largest) < MAX_LISTED_GROUPS
+        return cls({tuple(key): size for key, size in largest}, None if is_complete else table)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
     def __or__(self, other: HotGroups) -> HotGroups:
-        return HotGroups({**self.sizes, **other.sizes})
+        sizes = {**self.sizes, **other.sizes}
+        tables = [each.table for each in (self, other) if each.table is not None]
+        if not tables:
+            return HotGroups(sizes)
+        both = self._as_table(tables[0].sparkSession).union(other._as_table(tables[0].sparkSession))
+        return HotGroups(sizes, both.groupBy("key").agg(F.max("size").alias("size")))
+
+    def broadcast_if_few(self, row_per_group: DataFrame) -> DataFrame:
+        """Mark a frame with one row per hot group for broadcast, unless the groups are too many."""
+        return F.broadcast(row_per_group) if self.table is None else row_per_group
 
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and the rows of hot groups, without a shuffle."""
@@ -100,57 +129,126 @@ class HotGroups:
     def _candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Filter each key column alone, which Spark can do ahead of joins and inside the scan."""
         for key, values in zip(keys, map(set, zip(*self.sizes))):
-            if len(values) <= _MAX_FILTER_VALUES:
+            if self.table is None and len(values) <= _MAX_FILTER_VALUES:
                 is_listed = F.col(key).cast("string").isin(*sorted(values - {None}))
                 rows = rows.where(is_listed | F.isnull(key) if None in values else is_listed)
         return rows
 
+    def _as_table(self, spark: SparkSession) -> DataFrame:
+        if self.table is not None:
+            return self.table
+        keys = pa.array(list(self.sizes), pa.list_(pa.string()))
+        sizes = pa.array(self.sizes.values(), pa.float64())
+        return spark.createDataFrame(pa.table({"key": keys, "size": sizes}))
+
     def _look_up(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         spark = rows.sparkSession
-        piece_rows, most = small_group_rows(spark), _PIECES_PER_TASK * shuffle_partitions(spark)
-        pieces = [min(most, math.ceil(size / piece_rows)) for size in self.sizes.values()]
-        table = pa.table(
-            {
-                "_hot_key": pa.array(list(self.sizes), pa.list_(pa.string())),
-                "_hot_pieces": pa.array(pieces, pa.int64()),
-            }
-        )
-        hot = F.broadcast(spark.createDataFrame(table))
-        return rows.join(hot, key_array(keys) == F.col("_hot_key"), how)
+        most = F.lit(_PIECES_PER_TASK * shuffle_partitions(spark))
+        pieces = F.ceil(F.least(F.col("size") / small_group_rows(spark), most))
+        hot = self._as_table(spark).select("key", pieces).toDF("_hot_key", "_hot_pieces")
+        return rows.join(self.broadcast_if_few(hot), key_array(keys) == F.col("_hot_key"), how)
 
 
 NO_HOT_GROUPS = HotGroups({})
 
 
+class Grouping(NamedTuple):
+    """A `thin_sample` and the keys to group it by; for a join, also the rows that can match."""
+
+    sample: DataFrame
+    keys: Sequence[str]
+    can_match: Column | bool = True
+
+
+class GroupSizes(NamedTuple):
+    """The groups above `limit` rows; `suspects` adds those that a join may multiply as far."""
+
+    hot: HotGroups
+    suspects: HotGroups
+    limit: float
+
+
 def thin_sample(rows: DataFrame) -> DataFrame:
-    """The share of the rows that `hot_groups_in_samples` expects to be given."""
+    """The share of the rows that `estimate_group_sizes` expects to be given."""
     return rows.sample(_sampling_rate(rows.sparkSession), _SAMPLE_SEED)
 
 
-def hot_groups_in_samples(*groupings: tuple[DataFrame, Sequence[str]]) -> list[HotGroups]:
-    """The hot groups of several (thin sample, keys) groupings, found in a single job."""
-    spark = groupings[0][0].sparkSession
+def estimate_group_sizes(*groupings: Grouping) -> list[GroupSizes]:
+    """The large groups of several groupings; in a single job, unless they are too many to list."""
+    spark = groupings[0].sample.sparkSession
     sampled_keys = [
-        sample.select(F.lit(number).alias("grouping"), key_array(keys).alias("key"))
-        for number, (sample, keys) in enumerate(groupings)
+        sample.select(F.lit(number), key_array(keys), F.lit(can_match))
+        for number, (sample, keys, can_match) in enumerate(groupings)
     ]
-    largest = (
+    size, is_suspect = F.col("size"), F.col("is_suspect")
+    large = (
         reduce(DataFrame.union, sampled_keys)
+        .toDF("grouping", "key", "can_match")
         .groupingSets([["grouping", "key"], ["grouping"]], "grouping", "key")
-        .agg((F.count("*") / _sampling_rate(spark)).alias("size"))
-        .where(F.col("size") > small_group_rows(spark))
-        .orderBy(F.desc("size"), F.asc_nulls_first("key"))
-        .limit(MAX_HOT_GROUPS + len(groupings))
+        .agg(
+            (F.count("*") / _sampling_rate(spark)).alias("size"),
+            (F.count_if("can_match") >= _HITS_PER_SUSPECT).alias("is_suspect"),
+        )
+        .where(is_suspect | (size > small_group_rows(spark)))
     )
-    found = [NO_HOT_GROUPS] * len(groupings)
-    by_key = F.sort_array(F.collect_list(F.struct("key", "size")))
-    # The total of a grouping has a null key, so it comes first.
-    for number, (total, *groups) in largest.groupBy("grouping").agg(by_key).collect():
-        limit = _hot_above(spark, total.size)
-        found[number] = HotGroups({tuple(key): size for key, size in groups if size > limit})
-    return found
+    # The total of a grouping has a null key.
+    room = MAX_LISTED_GROUPS + len(groupings)
+    listed = large.orderBy(F.isnotnull("key")).limit(room).collect()
+    totals = {row.grouping: row.size for row in listed if row.key is None}
+    stored = materialize(large.where(F.isnotnull("key"))) if len(listed) == room else None
+
+    def above(number: int, limit: float, or_suspect: bool) -> HotGroups:
+        if stored is not None:
+            wanted = (F.col("grouping") == number) & ((size > limit) | (is_suspect & or_suspect))
+            return HotGroups.of(stored.where(wanted).select("key", "size"))
+        groups = (row for row in listed if row.grouping == number and row.key is not None)
+        wanted = (row for row in groups if row.size > limit or (row.is_suspect and or_suspect))
+        return HotGroups({tuple(row.key): row.size for row in wanted})
+
+    limits = [_hot_above(spark, totals.get(number, 0)) for number in range(len(groupings))]
+    return [
+        GroupSizes(above(number, limit, False), above(number, limit, True), limit)
+        for number, limit in enumerate(limits)
+    ]
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """The hot groups of a frame. This reads its key columns, so materialize a costly one first."""
-    return hot_groups_in_samples((thin_sample(rows), keys))[0]
+    return estimate_group_sizes(Grouping(thin_sample(rows), keys, can_match=False))[0].hot
+
+
+def hot_join_keys(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    estimates: Sequence[GroupSizes] | None = None,
+) -> tuple[HotGroups, HotGroups]:
+    """For each side of a join, the keys whose rows it has to deal out, and over how much work.
+
+    A key is hot if it is on one side, or if its rows multiply to as many. The suspects of either
+    side are counted exactly on both, and the side with more rows answers for their product.
+
+    Args:
+        estimates: The group sizes of the two sides, if already known.
+    """
+    ours, theirs = estimates or estimate_group_sizes(
+        Grouping(thin_sample(left), keys), Grouping(thin_sample(right), keys)
+    )
+    suspects = ours.suspects | theirs.suspects
+    if not suspects:
+        return NO_HOT_GROUPS, NO_HOT_GROUPS
+    sides = [
+        suspects.split(rows.select(*keys), keys)[1].select(key_array(keys), F.lit(side))
+        for side, rows in enumerate((left, right))
+    ]
+    by_key = sides[0].union(sides[1]).toDF("key", "side").groupBy("key")
+    counts = by_key.agg(*(F.count_if(F.col("side") == side).cast("double") for side in (0, 1)))
+    counts = materialize(counts.toDF("key", "on_left", "on_right"))
+    on_left, on_right = F.col("on_left"), F.col("on_right")
+    product = F.greatest(on_left * on_right, on_left, on_right)
+
+    def to_deal_out(own_rows: Column, is_larger: Column) -> HotGroups:
+        work = counts.select("key", F.when(is_larger, product).otherwise(own_rows).alias("size"))
+        return HotGroups.of(work.where(F.col("size") > max(ours.limit, theirs.limit)))
+
+    return to_deal_out(on_left, on_left >= on_right), to_deal_out(on_right, on_right > on_left)

@@ -40,6 +40,11 @@ class Period:
         """Every calendar year that the period touches."""
         return range(self.start.year, self.end.year + 1)
 
+    @property
+    def whole_years(self) -> Period:
+        """The period widened to the calendar years that it touches."""
+        return Period(date(self.start.year, 1, 1), date(self.end.year, 12, 31))
+
     @property
     def day_count(self) -> int:
         """The number of days in the period."""

@@ -35,7 +35,7 @@ def find_discrepancies(field_results: DataFrame) -> DataFrame:
             distinct_list("text_value", " | ").alias("texts"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.size(F.collect_set("lab_id")).cast("bigint").alias("lab_count"),
+            F.count_distinct("lab_id").alias("lab_count"),
         )
         .where(F.col("text_count") > 1)
     )

@@ -15,8 +15,8 @@ from limnoqc.sources.schemas import CHEMISTRY_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 
 
-def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
-    """Count all QC results by lab, type and the first thing they lack, or as 'linked'.
+def link_outcomes(tables: Tables, period: Period) -> DataFrame:
+    """The QC results with the `count` of their copies, and the first thing they lack as `outcome`.
 
     Copies are counted before any join, and everything they are joined with has one row per key.
     """
@@ -48,7 +48,12 @@ def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
         .when(is_replicate() & F.isnull("has_field_result"), "no_field_result")
         .otherwise("linked")
     )
-    by_outcome = results.groupBy("lab_id", "qc_type", outcome.alias("outcome"))
+    return results.withColumn("outcome", outcome)
+
+
+def account_for_qc_results(tables: Tables, period: Period) -> DataFrame:
+    """Count all QC results by lab, type and the first thing they lack, or as 'linked'."""
+    by_outcome = link_outcomes(tables, period).groupBy("lab_id", "qc_type", "outcome")
     return by_outcome.agg(F.sum("count").alias("row_count"))
 
 

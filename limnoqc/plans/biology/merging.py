@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
-from limnoqc.operators.skew import HotGroups, hot_groups_in_samples, thin_sample
+from limnoqc.operators.skew import Grouping, estimate_group_sizes, thin_sample
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.session import run_together
 from limnoqc.sources.schemas import BIOLOGY_TABLES
@@ -103,11 +103,12 @@ class Biology:
 
         Taxa that only the original sample has give no row.
         """
-        hot_links, hot_counts, originals = self._preview
+        is_even, originals = self._preview
+        left_join = partial(join_on, how="left") if is_even else salted_left_join
         originals = originals.drop("sample_type").withColumnRenamed("analysis_method", "method_og")
         taxa = self.tables["taxa"].withColumnRenamed("com_name", "common_name")
-        rows = salted_left_join(self.qc_results, self._links, LINK_KEY, hot_links)
-        rows = salted_left_join(rows, originals, COUNT_KEY, hot_counts)
+        rows = left_join(self.qc_results, self._links, LINK_KEY)
+        rows = left_join(rows if is_even else materialize(rows), originals, COUNT_KEY)
         rows = join_on(rows, taxa, ["taxacode"], "left")
         rows = join_on(rows, self.tables["sample_type_codes"], ["sample_type"], "left")
         return (
@@ -120,11 +121,11 @@ class Biology:
     def densities(self) -> DataFrame:
         """The keys and two densities of `merged`, a row standing for as many as it has `copies`.
 
-        If links or original counts have a hot key, equal rows are counted before every join.
-        Copies on two sides then multiply their counts instead of their rows.
+        If any key has some hundreds of rows, equal rows are counted before every join. Copies on
+        two sides then multiply their counts instead of their rows.
         """
-        hot_links, hot_counts, originals = self._preview
-        if not hot_links and not hot_counts:
+        is_even, originals = self._preview
+        if is_even:
             return as_single_copies(self.merged)
         partners = {
             LINK_KEY: self._links,
@@ -133,25 +134,29 @@ class Biology:
             ("sample_type",): self.tables["sample_type_codes"].select("sample_type"),
         }
         counts = self.qc_results.groupBy(*LINK_KEY, "taxacode", "density_qc")
-        rows = materialize(counts.agg(F.count("*").cast("double").alias("copies")))
+        rows = counts.agg(F.count("*").cast("double").alias("copies"))
         for keys, partner in partners.items():
-            rows = salted_left_join(rows, partner.groupBy(*partner.columns).count(), keys)
+            sides = materialize(rows), materialize(partner.groupBy(*partner.columns).count())
+            rows = salted_left_join(*sides, keys)
             copies = F.col("copies") * F.coalesce("count", F.lit(1))
             rows = rows.withColumn("copies", copies).drop("count")
         return rows.fillna(0, ["density_og", "density_qc"])
 
     @cached_property
-    def _preview(self) -> tuple[HotGroups, HotGroups, DataFrame]:
-        """The hot keys of the links and of the original counts, and those counts thinned out."""
+    def _preview(self) -> tuple[bool, DataFrame]:
+        """Whether no join key has enough rows to multiply much, and the originals thinned out."""
         links, originals = self._links, self._originals
-        find_hot = partial(
-            hot_groups_in_samples,
-            (thin_sample(links), LINK_KEY),
-            (thin_sample(originals), COUNT_KEY),
+        qc_counts = self.tables["qc_bioresults"].where(self.period.spans("qc_sample"))
+        estimate = partial(
+            estimate_group_sizes,
+            Grouping(thin_sample(qc_counts), LINK_KEY),
+            Grouping(thin_sample(links), LINK_KEY),
+            Grouping(thin_sample(links), ["loc_id", "og_sample"], F.isnotnull("og_sample")),
+            Grouping(thin_sample(originals), COUNT_KEY),
         )
         thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
-        hot, originals = run_together(links.sparkSession, [find_hot, thin_out])
-        return *hot, originals
+        estimates, originals = run_together(links.sparkSession, [estimate, thin_out])
+        return not any(sizes.suspects for sizes in estimates), originals
 
     @cached_property
     def _links(self) -> DataFrame:

@@ -46,8 +46,8 @@ def screen_pairs(densities: DataFrame, limit: float = BRAY_CURTIS_LIMIT) -> Data
 
 
 def summarize(pairs: DataFrame) -> DataFrame:
-    """The share of each verdict, beside the mean and exact median index of all pairs."""
-    indexes = materialize(pairs.select("bray_curtis_index", "is_fail", F.lit("all").alias("scope")))
+    """The share of each verdict, beside the mean and exact median index of all stored pairs."""
+    indexes = pairs.select("bray_curtis_index", "is_fail", F.lit("all").alias("scope"))
     totals = with_middle_values(indexes, ["scope"], "bray_curtis_index", "middle").agg(
         F.count_if(~F.col("is_fail")).alias(PASS),
         F.count_if("is_fail").alias(FAIL),
@@ -130,7 +130,8 @@ def bray_curtis(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_
 
 def bio_summary(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:
     """Pass and fail shares of the plankton pairs, with their mean and median index."""
-    return summarize(bray_curtis(spark, data_dir, period))
+    pairs = bray_curtis(spark, data_dir, period)
+    return summarize(materialize(pairs.select("bray_curtis_index", "is_fail")))
 
 
 def taxa_to_recount(

@@ -23,6 +23,7 @@ from limnoqc.instruments import (
 )
 from limnoqc.operators.as_of import with_nearest_dates
 from limnoqc.operators.joins import join_on, union_all
+from limnoqc.operators.skew import HotGroups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration.logs import calibration_dates
 from limnoqc.plans.chemistry.field_results import deduplicate
@@ -42,14 +43,19 @@ INSTRUMENT_DAY = ("sample_date", "instrument")
 _MAX_BROADCAST_DAYS = 36_525
 
 
-def probe_readings(field_results: DataFrame, period: Period) -> DataFrame:
+def probe_readings(
+    field_results: DataFrame, period: Period, hot: HotGroups | None = None
+) -> DataFrame:
     """The period's deduplicated readings of calibrated instruments, with date and instrument.
 
     The lab is tested only after deduplication, as it can differ between repeats of an entry.
+
+    Args:
+        hot: The hot results, if already known.
     """
     calibrated = field_results.where(F.col("storet_num").isin(*INSTRUMENT_OF_CODE))
     return (
-        deduplicate(calibrated, period)
+        deduplicate(calibrated, period, hot=hot)
         .where(F.col("lab_id") == PROBE_LAB)
         .withColumn("sample_date", sample_date("sample_num"))
         .withColumn("instrument", translate_code("storet_num", INSTRUMENT_OF_CODE))

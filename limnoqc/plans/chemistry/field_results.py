@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from limnoqc.operators.dedup import collapse_agreeing
-from limnoqc.operators.skew import NO_HOT_GROUPS, find_hot_groups
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.sources.tables import read_table
 
@@ -20,7 +20,10 @@ ENTRY_ORDER = ("loaded_at", "lab_snum", "lab_id", "units", "value", "pquant")
 
 
 def deduplicate(
-    field_results: DataFrame, period: Period, together: Sequence[str] = ()
+    field_results: DataFrame,
+    period: Period,
+    together: Sequence[str] = (),
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """The period's results, with one row where all entries of a result have the same text.
 
@@ -29,12 +32,13 @@ def deduplicate(
     Args:
         together: Some columns of `RESULT_KEY` that the caller groups by next. Unless they form a
             hot group, the rows are shuffled by them, and that grouping needs no second shuffle.
+        hot: The hot results, if already known.
     """
     entries = field_results.where(period.holds("sample_num"))
     spanned = field_results.where(period.spans("sample_num"))
     if together and not find_hot_groups(spanned, together):
         entries, hot = entries.repartition(*together), NO_HOT_GROUPS
-    else:
+    elif hot is None:
         hot = find_hot_groups(spanned, RESULT_KEY)
     kept = collapse_agreeing(entries, RESULT_KEY, ["text_value"], ENTRY_ORDER, hot)
     return kept.drop("loaded_at")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from limnoqc.functions.measures import aligned_with_partner, filled_in, needs_conversion
 from limnoqc.operators.dedup import collapse_agreeing, collapse_hot_groups, collapse_ordinary_groups
 from limnoqc.operators.joins import join_on, salted_left_join
-from limnoqc.operators.skew import HotGroups, find_hot_groups, hot_groups_in_samples, thin_sample
+from limnoqc.operators.skew import GroupSizes, HotGroups, find_hot_groups, hot_join_keys
 from limnoqc.plans.chemistry.field_results import ENTRY_ORDER
 from limnoqc.sources.schemas import TEXT, schema_of
 from limnoqc.workspace import materialize
@@ -72,15 +72,16 @@ _PAIRING_DETAILS = ("has_field_result", "source_units_qc", "source_units_field")
 _PACKED_KEY = ("_key_hash", "_key")
 
 
-def link_samples(
-    qc_results: DataFrame, qc_samples: DataFrame, hot: HotGroups | None = None
-) -> DataFrame:
+def link_samples(qc_results: DataFrame, qc_samples: DataFrame, is_even: bool = False) -> DataFrame:
     """QC results under their pair names, with the sample each checks and its medium.
 
     Args:
-        hot: The hot links of `qc_samples`, if already known.
+        is_even: Whether it is already known that no link is hot.
     """
-    return salted_left_join(qc_results.withColumnsRenamed(QC_NAMES), qc_samples, LINK_KEY, hot)
+    named = qc_results.withColumnsRenamed(QC_NAMES)
+    if is_even:
+        return join_on(named, qc_samples, LINK_KEY, "left")
+    return salted_left_join(named, qc_samples, LINK_KEY)
 
 
 def make_comparable(pairs: DataFrame) -> DataFrame:
@@ -101,12 +102,13 @@ class Pairing:
 
     Removing repeated field results, joining, and removing repeated pairs all group by station,
     field sample and analyte. For ordinary keys the three steps share one shuffle of each input.
-    Hot keys are set aside beforehand and take the same steps in a form that spreads them.
+    Keys that are hot on one side, or whose rows multiply, are set aside beforehand and take the
+    same steps in a form that spreads them.
 
     Args:
         linked: QC results as `link_samples` gives them.
         field: Field results under their `FIELD_NAMES`, repeats included.
-        hot: The values of `PAIR_KEY` that are hot in `linked` and in `field`, if already known.
+        estimates: The group sizes of `linked` and `field` by `PAIR_KEY`, if already known.
     """
 
     def __init__(
@@ -114,18 +116,16 @@ class Pairing:
         linked: DataFrame,
         field: DataFrame,
         analytes: DataFrame,
-        hot: tuple[HotGroups, HotGroups] | None = None,
+        estimates: Sequence[GroupSizes] | None = None,
     ) -> None:
-        hot_in_linked, hot_in_field = hot or hot_groups_in_samples(
-            (thin_sample(linked), PAIR_KEY), (thin_sample(field), PAIR_KEY)
-        )
+        hot_in_linked, hot_in_field = hot_join_keys(linked, field, PAIR_KEY, estimates)
         self._parameters = analytes.withColumnRenamed("anl_short", "parameter")
         self._hot_pairs = None
         field = field.withColumn("has_field_result", F.lit(True))
         if hot_keys := hot_in_linked | hot_in_field:
             linked, hot_linked = hot_keys.split(linked, PAIR_KEY)
             field, hot_field = hot_keys.split(field, PAIR_KEY)
-            self._hot_pairs = self._pair_hot(hot_linked, hot_field, hot_in_linked)
+            self._hot_pairs = self._pair_hot(hot_linked, hot_field, hot_keys)
         self._packed_pairs = self._pair_ordinary(linked, field)
 
     @cached_property
@@ -158,10 +158,10 @@ class Pairing:
         named = _pack_key(self._named(linked))
         return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
 
-    def _pair_hot(self, linked: DataFrame, field: DataFrame, hot_in_linked: HotGroups) -> DataFrame:
-        field = materialize(collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER))
-        joined = salted_left_join(self._named(linked), field, PAIR_KEY, hot_left=hot_in_linked)
-        return materialize(_completed(joined))
+    def _pair_hot(self, linked: DataFrame, field: DataFrame, hot: HotGroups) -> DataFrame:
+        field = materialize(collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER, hot))
+        named = materialize(self._named(linked))
+        return materialize(_completed(salted_left_join(named, field, PAIR_KEY)))
 
     def _named(self, linked: DataFrame) -> DataFrame:
         return join_on(linked, self._parameters, ["storet_num"], "left")

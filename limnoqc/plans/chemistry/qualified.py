@@ -41,9 +41,13 @@ def results_qualified(
 ) -> DataFrame:
     """Publish the period's field results with their QC verdicts, one folder per sample year.
 
-    A run replaces the years that its period touches and leaves all others as they are.
+    A run replaces the rows of its period. Other years' files stay as they are, and where the period
+    covers part of a year, the rows published for the rest of it are carried over.
     """
     chemistry = Chemistry.read(spark, data_dir, period)
     qualified = qualify(chemistry.field_results, chemistry.screened)
     path = output_dir or new_folder(spark, "results_qualified")
-    return replace_years(qualified, path, sample_year("sample_num"), period.years)
+    is_replaced = period.spans("sample_num")
+    kept = None if period == period.whole_years else ~is_replaced
+    stored = replace_years(qualified, path, sample_year("sample_num"), period.years, kept)
+    return stored.where(is_replaced)

@@ -21,7 +21,14 @@ from limnoqc.functions.measures import relative_percent_difference
 from limnoqc.functions.text import trim_white_space
 from limnoqc.operators.group_values import with_group_values
 from limnoqc.operators.joins import without_most_unmatched
-from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, hot_groups_in_samples, thin_sample
+from limnoqc.operators.skew import (
+    NO_HOT_GROUPS,
+    Grouping,
+    GroupSizes,
+    HotGroups,
+    estimate_group_sizes,
+    thin_sample,
+)
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.field_results import deduplicate
 from limnoqc.plans.chemistry.pairing import (
@@ -90,10 +97,14 @@ def _best_evidence(component: str) -> Column:
 
 
 class _Skew(NamedTuple):
-    qc_samples: HotGroups
-    links: HotGroups
-    linked_results: HotGroups
-    field_results: HotGroups
+    qc_samples: GroupSizes
+    links: GroupSizes
+    linked_results: GroupSizes
+    field_results: GroupSizes
+
+    @property
+    def has_even_links(self) -> bool:
+        return not self.qc_samples.suspects and not self.links.suspects
 
 
 class Chemistry:
@@ -124,15 +135,20 @@ class Chemistry:
     @cached_property
     def pairing(self) -> Pairing:
         """The pairs with the details of how they were made, for audits."""
-        qc_samples, analytes = self.tables["qc_samples"], self.tables["analytes"]
+        links, analytes = self._links, self.tables["analytes"]
         field = self._field_entries.where(self.period.holds("assoc_samp"))
-        thin_out = partial(without_most_unmatched, field, qc_samples, ["loc_id", "assoc_samp"])
-        hot, field = run_together(field.sparkSession, [lambda: self._skew, thin_out])
-        if hot.links:
-            # Hot links multiply results in a way that a sample of the results doesn't show.
-            return Pairing(materialize(link_samples(self.qc_results, qc_samples)), field, analytes)
-        linked = link_samples(self.qc_results, qc_samples, NO_HOT_GROUPS)
-        return Pairing(linked, field, analytes, (hot.linked_results, hot.field_results))
+        thin_out = partial(without_most_unmatched, field, links, ["loc_id", "assoc_samp"])
+        skew, field = run_together(field.sparkSession, [lambda: self._skew, thin_out])
+        linked = link_samples(self.qc_results, links, skew.has_even_links)
+        if not skew.has_even_links:
+            # Links can multiply results in a way that a sample of the results doesn't show.
+            return Pairing(materialize(linked), field, analytes)
+        return Pairing(linked, field, analytes, (skew.linked_results, skew.field_results))
+
+    @property
+    def hot_results(self) -> HotGroups:
+        """The period's field results with very many entries, for other jobs that deduplicate."""
+        return self._skew.field_results.hot
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -152,10 +168,14 @@ class Chemistry:
     @cached_property
     def screened(self) -> DataFrame:
         """The merged pairs with their final verdicts."""
-        if self.pairing.crowds(QC_SAMPLE_KEY) or self._skew.qc_samples or self._skew.links:
+        if self.pairing.crowds(QC_SAMPLE_KEY) or not self._skew.has_even_links:
             return apply_nitrogen_rule(materialize(self.scored))
         return apply_nitrogen_rule(self.scored, NO_HOT_GROUPS)
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        return self.tables["qc_samples"].where(self.period.spans("qc_sample"))
+
     @cached_property
     def _field_entries(self) -> DataFrame:
         return self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
@@ -166,14 +186,13 @@ class Chemistry:
 
         Where there are none, screening is a single plan with nothing stored between its steps.
         """
-        qc_samples = self.tables["qc_samples"]
+        has_partner = self.period.spans("assoc_samp")
         some_qc = thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
-        some_field = thin_sample(self._field_entries.where(self.period.spans("assoc_samp")))
-        found = hot_groups_in_samples(
-            (some_qc, QC_SAMPLE_KEY),
-            (thin_sample(qc_samples), QC_SAMPLE_KEY),
-            (link_samples(some_qc, qc_samples, NO_HOT_GROUPS), PAIR_KEY),
-            (some_field, PAIR_KEY),
+        found = estimate_group_sizes(
+            Grouping(some_qc, QC_SAMPLE_KEY),
+            Grouping(thin_sample(self._links), QC_SAMPLE_KEY),
+            Grouping(link_samples(some_qc, self._links, is_even=True), PAIR_KEY, has_partner),
+            Grouping(thin_sample(self._field_entries.where(has_partner)), PAIR_KEY),
         )
         return _Skew(*found)
 

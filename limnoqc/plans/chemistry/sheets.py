@@ -28,8 +28,10 @@ SHEET_OF_QC_TYPE = {
 # The sheets that the report gives RPD statistics for.
 RPD_SHEETS = (SEDIMENT_SHEET, PROBE_DUPLICATE_SHEET, LAB_DUPLICATE_SHEET, SHEET_OF_QC_TYPE[SPLIT])
 
-# QC types are free text. Those that are missing or make no safe folder name share a folder.
-_FOLDER_NAME = r"^[A-Za-z0-9_ -]{1,40}\z"
+# The QC groups that field duplicates are reviewed in.
+PROBE_DUPLICATES, LAB_DUPLICATES = "Phys_DUP", "Chem_DUP"
+
+_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_ -]{0,39}\z"
 
 
 def _by_kind_of_duplicate(probe: str, lab: str, otherwise: Column) -> Column:
@@ -41,7 +43,16 @@ def _by_kind_of_duplicate(probe: str, lab: str, otherwise: Column) -> Column:
 
 
 def _qc_group() -> Column:
-    return _by_kind_of_duplicate("Phys_DUP", "Chem_DUP", F.col("qc_type"))
+    return _by_kind_of_duplicate(PROBE_DUPLICATES, LAB_DUPLICATES, F.col("qc_type"))
+
+
+def _qc_group_folder() -> Column:
+    """QC types are free text. One that makes no plain folder name is told apart by its digest."""
+    qc_type = F.col("qc_type")
+    is_plain = qc_type.rlike(_PLAIN_NAME) & ~qc_type.isin(PROBE_DUPLICATES, LAB_DUPLICATES)
+    legible = F.substring(F.regexp_replace(qc_type, "[^A-Za-z0-9]+", "_"), 1, 24)
+    name = F.when(is_plain, qc_type).otherwise(F.concat(legible, F.lit("~"), F.sha1(qc_type)))
+    return _by_kind_of_duplicate(PROBE_DUPLICATES, LAB_DUPLICATES, name)
 
 
 def _sheet() -> Column:
@@ -66,6 +77,10 @@ def route_to_sheets(screened: DataFrame) -> DataFrame:
 
     Rows of an unknown medium or QC type, and duplicates without a field lab, have no sheet.
     """
+    return _for_review(screened).where(F.isnotnull("sheet"))
+
+
+def _for_review(screened: DataFrame) -> DataFrame:
     empty = F.lit(None).cast("string")
     return screened.select(
         _sheet().alias("sheet"),
@@ -73,7 +88,7 @@ def route_to_sheets(screened: DataFrame) -> DataFrame:
         empty.alias("notes"),
         empty.alias("dont_use"),
         has_verdict(FAIL).alias("is_fail"),
-    ).where(F.isnotnull("sheet"))
+    )
 
 
 def sheet_rows(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -82,21 +97,19 @@ def sheet_rows(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
 
 
 def write_sheets(screened: DataFrame, output_dir: str) -> DataFrame:
-    """Write the sheets and the rows they are drawn from, in place of an earlier run's.
+    """Write all rows of a known medium once, in place of an earlier run's; return the sheets' rows.
 
-    `sheets` has a subfolder per sheet, and its rows are returned. `screened` has the subfolders
-    `medium=sediment` and `medium=water`. The latter holds all `water_rows`, also those without a
-    sheet, and can be read whole or by its own subfolder for each QC group.
+    The subfolders of `sheets` are `medium=`, then `qc_group=`, then `sheet=`. So `medium=water`
+    holds all `water_rows`, each QC group has a folder below it, and each sheet is one of the last.
     """
     is_sediment = F.col("sample_type") == SEDIMENT
-    folder_name = F.when(_qc_group().rlike(_FOLDER_NAME), _qc_group()).otherwise("other")
     splits = {
         "medium": F.when(is_sediment, "sediment").otherwise("water"),
-        "qc_group": F.when(~is_sediment, folder_name),
+        "qc_group": F.when(~is_sediment, _qc_group_folder()),
     }
-    typed = screened.where(F.isnotnull("sample_type")).withColumns(splits)
-    stored = write_dataset(typed, f"{output_dir}/screened", split_by=list(splits)).drop(*splits)
-    return write_dataset(route_to_sheets(stored), f"{output_dir}/sheets", split_by=["sheet"])
+    typed = _for_review(screened.where(F.isnotnull("sample_type"))).withColumns(splits)
+    stored = write_dataset(typed, f"{output_dir}/sheets", split_by=[*splits, "sheet"])
+    return stored.where(F.isnotnull("sheet")).drop(*splits)
 
 
 def chem_qc_sheets(

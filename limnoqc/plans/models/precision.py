@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from limnoqc.codes import FIELD_DUPLICATE, LAB_DUPLICATE
 from limnoqc.functions.criteria import LOW_LEVEL_LIMITS, is_replicate
 from limnoqc.functions.statistics import least_squares_line
 from limnoqc.operators.joins import join_on, union_all
-from limnoqc.operators.skew import find_hot_groups
+from limnoqc.operators.skew import HotGroups, find_hot_groups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.screening import chem_criteria
 from limnoqc.workspace import materialize, materialize_step
@@ -64,7 +65,7 @@ def derive_control_limits(scored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     hot = find_hot_groups(values, _METHOD)
-    clipped = hot.route(values, _METHOD, ordinary=_clip_in_one_sweep, hot=_clip_pass_by_pass)
+    clipped = hot.route(values, _METHOD, _clip_in_one_sweep, partial(_clip_pass_by_pass, hot=hot))
     return clipped.where(F.col("pair_count") >= MIN_CONTROL_PAIRS).select(
         *_METHOD,
         "pair_count",
@@ -119,7 +120,7 @@ def _clip_in_one_sweep(values: DataFrame) -> DataFrame:
     )
 
 
-def _clip_pass_by_pass(values: DataFrame) -> DataFrame:
+def _clip_pass_by_pass(values: DataFrame, hot: HotGroups) -> DataFrame:
     values = materialize(values)
     groups = values.groupBy(*_METHOD).agg(
         F.sum("copies").alias("pair_count"),
@@ -130,7 +131,7 @@ def _clip_pass_by_pass(values: DataFrame) -> DataFrame:
     settled = []
     for step in itertools.count(1):
         groups = materialize_step(
-            join_on(values, F.broadcast(groups), _METHOD, "inner")
+            join_on(values, hot.broadcast_if_few(groups), _METHOD, "inner")
             .where(~_is_above(F.col("rpd"), kept))
             .groupBy(*_METHOD, "pair_count", "least")
             .agg(_kept(*_moments()).alias("kept"), F.lit(step - 1).alias("round_count")),

@@ -15,13 +15,15 @@ NORMAL_SAMPLE = "NORMAL"
 _PLAN_LINE = ("loc_id", "plan_year", "sample_kind")
 
 
-def collected_against_plan(tables: Tables, years: range) -> DataFrame:
+def collected_against_plan(tables: Tables, period: Period) -> DataFrame:
     """Projected and collected samples per station, year and kind, and the shortfall.
 
+    Every calendar year that the period touches is compared whole.
+
     Args:
         tables: `field_results`, `qc_samples` and `sampling_plan`.
     """
-    whole_years = Period(Period.calendar_year(years[0]).start, Period.calendar_year(years[-1]).end)
+    years, whole_years = period.years, period.whole_years
 
     def samples(rows: DataFrame, sample_id: str) -> DataFrame:
         return (
@@ -54,4 +56,4 @@ def samples_collected_vs_projected(
 ) -> DataFrame:
     """Normal and QC samples collected against the plan, for each calendar year of the period."""
     tables = read_tables(spark, data_dir, ["field_results", "qc_samples", "sampling_plan"])
-    return collected_against_plan(tables, period.years)
+    return collected_against_plan(tables, period)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -16,20 +17,31 @@ from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.biology.merging import Biology, as_single_copies
 from limnoqc.plans.biology.screening import screen_pairs, summarize
 from limnoqc.plans.calibration import logs, tracking
+from limnoqc.plans.chemistry.pairing import PAIR_COLUMNS
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.plans.chemistry.sheets import route_to_sheets, sediment_rows, water_rows
+from limnoqc.plans.report.completeness import collected_against_plan
+from limnoqc.plans.report.deviations import find_deviations
 from limnoqc.plans.report.notes import criteria_notes
 from limnoqc.plans.report.preparation import prepared_tables
+from limnoqc.plans.report.row_counts import count_stage_rows
 from limnoqc.plans.report.statistics import SheetSummary, sheet_summaries
+from limnoqc.plans.report.status import mark_finished, mark_unfinished
 from limnoqc.plans.stations.locations import sampled_stations
 from limnoqc.session import run_together
-from limnoqc.sources.datasets import write_dataset
+from limnoqc.sources.datasets import write_dataset, write_datasets
 from limnoqc.sources.files import Folder
-from limnoqc.sources.schemas import DATABASE_TABLES
+from limnoqc.sources.schemas import REPORT_TABLES
 from limnoqc.sources.tables import Tables, read_tables
-from limnoqc.workspace import new_folder
+from limnoqc.workspace import materialize, new_folder
 
-REPORT_TABLES = (*DATABASE_TABLES, "cal_log_rows")
+CLOSEOUT_TABLES = (*REPORT_TABLES, "sampling_plan", "sample_crews")
+CLOSEOUT_DATASETS = (
+    "calibration_status",
+    "samples_collected_vs_projected",
+    "sop_deviations",
+    "stage_row_counts",
+)
 
 
 class Analysis:
@@ -62,14 +74,16 @@ class Analysis:
 
     @cached_property
     def calibration(self) -> dict[str, DataFrame]:
-        """Calibration dates and standards, sampling days, and the two tracking sheets."""
+        """Calibration dates and standards, sampling days, the tracking sheets and verdicts."""
         analytes, log_rows = self.tables["analytes"], self.tables["cal_log_rows"]
-        readings = tracking.probe_readings(self.tables["field_results"], self.period)
+        hot = self.chemistry.hot_results
+        readings = tracking.probe_readings(self.tables["field_results"], self.period, hot)
         dates = logs.calibration_dates(log_rows)
         return {
             "cal_dates": dates,
             "cal_standards": logs.standards_cells(log_rows),
             "trip_days": tracking.sampling_days(readings, analytes),
+            "calibration_status": tracking.instrument_status(readings, dates),
             **tracking.split_off_lake_profiles(tracking.tracking_sheet(readings, analytes, dates)),
         }
 
@@ -79,6 +93,21 @@ class Analysis:
         log_rows = self.tables["cal_log_rows"]
         return {each.name: logs.instrument_log(log_rows, each) for each in INSTRUMENTS}
 
+    def closeout(self, stored: Tables | None = None) -> dict[str, DataFrame]:
+        """The `CLOSEOUT_DATASETS`, which need the `CLOSEOUT_TABLES`.
+
+        Args:
+            stored: Tables of this analysis that have been stored, by name, to read instead.
+        """
+        known = {**self.screened, **(stored or {})}
+        datasets = (
+            self.calibration["calibration_status"],
+            collected_against_plan(self.tables, self.period),
+            find_deviations(self.chemistry, known["chem_screened"], known["bray_curtis"]),
+            count_stage_rows(self.chemistry, self.biology, stored or {}),
+        )
+        return dict(zip(CLOSEOUT_DATASETS, datasets))
+
 
 @dataclass(frozen=True)
 class Report:
@@ -110,10 +139,23 @@ class _Sections:
     analysis: Analysis
     folder: str
     file_format: str
+    is_closeout: bool
+
+    def write_all(self) -> dict[str, DataFrame]:
+        stored = self._together(self.stations, self.field_work, self.biology)
+        if not self.is_closeout:
+            self._empty_closeout_datasets()
+            return stored
+        merged = self._screened.select(*PAIR_COLUMNS)
+        known = {**stored, "chem_screened": self._screened, "chem_merged": merged}
+        return stored | write_datasets(self.analysis.closeout(known), self.folder, self.file_format)
 
-    def chemistry(self) -> dict[str, DataFrame]:
-        sheets = route_to_sheets(self.analysis.chemistry.screened)
-        sheets = self._write("chem_qc_sheets", sheets, split_by=["sheet"])
+    def field_work(self) -> dict[str, DataFrame]:
+        """Chemistry is planned first, so that calibration can use its sample of the hot keys."""
+        return self._together(partial(self.chemistry, self._screened), self.calibration)
+
+    def chemistry(self, screened: DataFrame) -> dict[str, DataFrame]:
+        sheets = self._write("chem_qc_sheets", route_to_sheets(screened), split_by=["sheet"])
 
         def write_summary(name: str, summary: SheetSummary) -> DataFrame:
             return self._write(name, summary.of(sheets), split_by=["sheet"], order_by=summary.order)
@@ -138,6 +180,24 @@ class _Sections:
         sampled = sampled_stations(tables["locations"], tables["field_results"], period)
         return {"locations_sampled": self._write("locations_sampled", sampled)}
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.analysis.tables["field_results"].sparkSession
+
+    @cached_property
+    def _screened(self) -> DataFrame:
+        screened = self.analysis.chemistry.screened
+        return materialize(screened) if self.is_closeout else screened
+
+    def _empty_closeout_datasets(self) -> None:
+        """A report that replaces a complete one must not leave that one's further rows behind."""
+        for name in set(CLOSEOUT_DATASETS) & set(Folder(self._spark, self.folder).names()):
+            self._write(name, self._spark.range(0))
+
+    def _together(self, *sections: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+        parts = run_together(self._spark, sections)
+        return {name: rows for part in parts for name, rows in part.items()}
+
     def _write(self, name: str, rows: DataFrame, **layout: object) -> DataFrame:
         return write_dataset(rows, f"{self.folder}/{name}", file_format=self.file_format, **layout)
 
@@ -150,25 +210,26 @@ def write_report(
     *,
     rules: ScreeningRules = ESTABLISHED_RULES,
     file_format: str = "parquet",
+    closeout: bool = False,
 ) -> Report:
     """Write the report of a date range to `<output_dir>/QC_Report_<start>_to_<end>`.
 
     The range is the last 365 days unless given. An earlier report for the same dates is replaced.
     Chemistry, biology and calibration don't depend on each other; any of them may be empty.
+    Until the last dataset is written, `read_report` refuses the folder as unfinished.
 
     Args:
         tables: The `REPORT_TABLES`, for instance from `read_tables`.
+        closeout: Also write the `CLOSEOUT_DATASETS`, which need the `CLOSEOUT_TABLES`.
     """
-    spark = tables["field_results"].sparkSession
     period = Period.of(start, end)
     analysis = Analysis(tables, period, rules)
-    folder = f"{output_dir}/{period.report_name}"
-    sections = _Sections(analysis, folder, file_format)
-    parts = run_together(
-        spark, [sections.stations, sections.chemistry, sections.biology, sections.calibration]
-    )
-    Folder(spark, folder).write_text("CRITERIA.txt", criteria_notes(period, rules))
-    return Report(folder, {name: rows for part in parts for name, rows in part.items()}, analysis)
+    folder = Folder(tables["field_results"].sparkSession, f"{output_dir}/{period.report_name}")
+    mark_unfinished(folder)
+    datasets = _Sections(analysis, folder.path, file_format, closeout).write_all()
+    folder.write_text("CRITERIA.txt", criteria_notes(period, rules))
+    mark_finished(folder, datasets, file_format)
+    return Report(folder.path, datasets, analysis)
 
 
 def qc_report_run(

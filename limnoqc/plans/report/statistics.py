@@ -52,8 +52,8 @@ def verdict_shares(sheets: DataFrame) -> DataFrame:
 
 
 def rpd_statistics(sheets: DataFrame) -> DataFrame:
-    """The number, mean and exact median of the RPDs on the sediment, duplicate and split sheets."""
-    rpds = materialize(sheets.where(F.col("sheet").isin(*RPD_SHEETS)).select("sheet", "rpd"))
+    """The number, mean and exact median of the RPDs on stored sediment and replicate sheets."""
+    rpds = sheets.where(F.col("sheet").isin(*RPD_SHEETS)).select("sheet", "rpd")
     return (
         with_middle_values(rpds, ["sheet"], "rpd", "middle")
         .groupBy("sheet")
@@ -142,7 +142,7 @@ def sheet_rpd_stats(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
     """The mean and exact median RPD of the sediment, duplicate and split sheets."""
-    return rpd_statistics(sheet_rows(spark, data_dir, period))
+    return rpd_statistics(materialize(sheet_rows(spark, data_dir, period).select("sheet", "rpd")))
 
 
 def fail_rate_subtotals(

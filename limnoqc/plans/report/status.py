@@ -1,0 +1,49 @@
+"""Tell a finished report from one whose run, or rerun, was stopped.
+
+A run marks its folder as unfinished before it touches any dataset, and as finished after the last.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from limnoqc.sources.datasets import read_dataset
+from limnoqc.sources.files import Folder
+from limnoqc.sources.tables import Tables
+
+STATUS_FILE = "STATUS.json"
+
+
+class UnfinishedReport(ValueError):
+    """A folder holds no report, or datasets that may be from different runs."""
+
+
+def mark_unfinished(folder: Folder) -> None:
+    """Withdraw the report in a folder."""
+    folder.write_text(STATUS_FILE, json.dumps({"finished": False}))
+
+
+def mark_finished(folder: Folder, datasets: Tables, file_format: str) -> None:
+    """Record that a folder holds exactly these datasets, all from one run."""
+    schemas = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
+    status = {"finished": True, "file_format": file_format, "datasets": schemas}
+    folder.write_text(STATUS_FILE, json.dumps(status))
+
+
+def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The datasets of the finished report in a folder by name, or an `UnfinishedReport`."""
+    folder = Folder(spark, path)
+    try:
+        status = json.loads(folder.read_text(STATUS_FILE)) if folder.has(STATUS_FILE) else {}
+    except json.JSONDecodeError:
+        status = {}
+    if not status.get("finished"):
+        raise UnfinishedReport(f"there is no finished report in {path}; run it again")
+    file_format = status["file_format"]
+    return {
+        name: read_dataset(spark, f"{path}/{name}", StructType.fromJson(schema), file_format)
+        for name, schema in status["datasets"].items()
+    }

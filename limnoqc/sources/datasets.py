@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limnoqc.session import run_together
+from limnoqc.sources.files import Folder
+from limnoqc.workspace import materialize
 
 FILE_FORMATS = ("parquet", "orc", "csv")
 
@@ -88,17 +90,33 @@ def write_datasets(
     return dict(zip(datasets, run_together(spark, jobs)))
 
 
-def replace_years(rows: DataFrame, path: str, year: Column, years: Sequence[int]) -> DataFrame:
+def replace_years(
+    rows: DataFrame, path: str, year: Column, years: Sequence[int], kept: Column | None = None
+) -> DataFrame:
     """Replace some years of a Parquet table split by `sample_year`, and return their stored rows.
 
     Other years stay as they are. A listed year for which there are no rows ends up empty.
+
+    Args:
+        kept: Which of the rows stored for these years are carried over.
     """
     dated = rows.withColumn("sample_year", year)
+    if kept is not None and Folder(rows.sparkSession, path).names():
+        earlier = _stored_years(rows.sparkSession, path, dated.schema, years)
+        dated = dated.unionByName(materialize(earlier.where(kept)))
     written = Observation()
     dated.observe(written, F.collect_set("sample_year").alias("years")).write.save(
         path, "parquet", "overwrite", partitionBy="sample_year", partitionOverwriteMode="dynamic"
     )
     for empty_year in set(years) - set(written.get["years"]):
         rows.limit(0).write.parquet(f"{path}/sample_year={empty_year}", mode="overwrite")
-    stored = read_dataset(rows.sparkSession, path, dated.schema)
-    return stored.where(F.col("sample_year").isin(*years)).drop("sample_year")
+    return _stored_years(rows.sparkSession, path, dated.schema, years).drop("sample_year")
+
+
+def _stored_years(
+    spark: SparkSession, path: str, schema: StructType, years: Sequence[int]
+) -> DataFrame:
+    """The rows of some years. Whatever else lies in the folder is neither listed nor read."""
+    names = set(Folder(spark, path).names()) & {f"sample_year={year}" for year in years}
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in sorted(names)))

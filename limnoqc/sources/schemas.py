@@ -99,8 +99,10 @@ SCHEMAS = {
     ),
     "sampling_plan": schema_of(loc_id=TEXT, plan_year=INTEGER, sample_kind=TEXT, planned=INTEGER),
     "cal_log_rows": schema_of(workbook=TEXT, sheet=TEXT, row_no=INTEGER, cells=ArrayType(TEXT)),
+    "sample_crews": schema_of(loc_id=TEXT, sample_num=TEXT, workbook=TEXT),
 }
 
 CHEMISTRY_TABLES = ("qc_results", "qc_samples", "field_results", "analytes")
 BIOLOGY_TABLES = ("qc_biosamples", "qc_bioresults", "bioresults", "taxa", "sample_type_codes")
 DATABASE_TABLES = (*CHEMISTRY_TABLES, *BIOLOGY_TABLES, "locations")
+REPORT_TABLES = (*DATABASE_TABLES, "cal_log_rows")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +27,15 @@ _NARROWER_TYPES = {
     "double": {"tinyint", "smallint", "int", "float"},
 }
 
+_FOOTERS_PER_TASK = 200
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 class SourceError(ValueError):
     """A source table is missing, or its columns are not the declared ones."""
 
 
-def conform(frame: DataFrame, name: str) -> DataFrame:
+def conform(frame: DataFrame, name: str, file: str | None = None) -> DataFrame:
     """A frame with exactly the declared columns of a source table, or a `SourceError`.
 
     Column names match in any case, and further columns are ignored.
@@ -45,14 +52,18 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
         elif found != declared:
             problems.append(f"column {field.name} has type {found}, not {declared}")
     if problems:
-        raise SourceError(f"source table {name}: {'; '.join(problems)}")
+        place = f", in {file}" if file else ""
+        raise SourceError(f"source table {name}: {'; '.join(problems)}{place}")
     return frame.select(*schema.names).withColumns(widened)
 
 
 def read_table(
     spark: SparkSession, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the source table stored as the file or folder `<folder>/<name>.<file_format>`."""
+    """Read the source table stored as the file or folder `<folder>/<name>.<file_format>`.
+
+    Every Parquet file is checked, since Spark would read a column that one of them lacks as null.
+    """
     path = f"{folder}/{name}.{file_format}"
     try:
         frame = dataset_reader(spark, file_format).load(path)
@@ -60,7 +71,33 @@ def read_table(
         raise SourceError(f"source table {name} is missing or unreadable at {path}") from error
     if file_format == "csv":
         frame = dataset_reader(spark, file_format).schema(_typed(frame.schema, name)).load(path)
-    return conform(frame, name)
+    files = frame.inputFiles()
+    if file_format == "parquet" and len(files) > 1:
+        checks = [partial(_check_file, spark, each, name) for each in _unlike(spark, files)]
+        run_together(spark, checks)
+    return conform(frame, name, unquote(files[0]) if len(files) == 1 else path)
+
+
+def _check_file(spark: SparkSession, file: str, name: str) -> None:
+    path = unquote(file)
+    conform(spark.read.parquet(_GLOB_CHARACTERS.sub(r"\\\g<0>", path)), name, path)
+
+
+def _unlike(spark: SparkSession, files: list[str]) -> list[str]:
+    """One Parquet file for each schema among them. Tasks read the footers, and nothing else."""
+
+    @F.udf("string", useArrow=True)
+    def footer_schema(file):
+        try:
+            return pq.read_schema(file).to_string(show_schema_metadata=False)
+        except (OSError, pa.ArrowException):
+            # Only Spark can reach this file, or nobody can read it; either way Spark has to try.
+            return file
+
+    listed = spark.createDataFrame(pa.table({"file": files}))
+    listed = listed.coalesce(len(files) // _FOOTERS_PER_TASK + 1)
+    schemas = listed.withColumn("schema", footer_schema("file")).groupBy("schema")
+    return sorted(file for _, file in schemas.agg(F.min("file")).collect())
 
 
 def _typed(header: StructType, name: str) -> StructType:

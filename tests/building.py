@@ -165,4 +165,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "locations": draw("locations", 30, loc_id=["L1", "L2", *"abcdefghijklmnop"]),
         "sampling_plan": draw("sampling_plan", 40),
         "cal_log_rows": log_rows,
+        "sample_crews": draw("sample_crews", 60, workbook=["north", "south", "north "]),
     }

@@ -171,6 +171,7 @@ def test_the_pairs_of_a_crowd_of_copies_are_spread_over_tasks(spark):
 
 def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
     columns = "sample_type string, qc_type string, field_lab_id string, qc_failed_overall string"
+    odd_types = ["../é" * 100, "MS/MSD", "MS.MSD", "x" * 41, "other", "", "Phys_DUP"]
     routes = {
         ("S", "SPK", None, "Fail"): "Sediment QC Results",
         ("W", "DUP", "FIELD", "Pass"): "DUP Phys QC Results",
@@ -179,7 +180,7 @@ def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
         ("W", "DUP", None, "Pass"): None,
         ("W", "SPL ", "LAB", "Pass"): None,
         ("W", None, "LAB", "Pass"): None,
-        ("W", "../é" * 100, "LAB", "Pass"): None,
+        **{("W", name, "LAB", "Pass"): None for name in odd_types},
         (None, "SPL", "LAB", "Pass"): None,
     }
     stored = write_sheets(frame(spark, columns, routes), str(tmp_path))
@@ -187,12 +188,13 @@ def test_sheets_are_routed_and_a_rerun_replaces_them(spark, tmp_path):
         rows_of(stored),
         [(sheet, *row, None, None, row[3] == "Fail") for row, sheet in routes.items() if sheet],
     )
-    water = spark.read.parquet(str(tmp_path / "screened/medium=water"))
-    groups = ["Phys_DUP", "Chem_DUP", "TBLK", "DUP", "SPL ", "other", "other"]
-    assert_same_rows(rows_of(water, "qc_group"), zip(groups))
+    water = spark.read.parquet(str(tmp_path / "sheets/medium=water"))
+    groups = [group for (group,) in rows_of(water, "qc_group")]
+    assert len(groups) == len(set(groups)) == 6 + len(odd_types)
+    assert {"Phys_DUP", "Chem_DUP", "TBLK", "DUP", "SPL ", "other", None} < set(groups)
 
     write_sheets(frame(spark, columns, [("W", "RNS", None, "Pass")]), str(tmp_path))
-    assert [path.name for path in tmp_path.glob("sheets/sheet=*")] == ["sheet=RNS Chem QC Results"]
+    assert [path.name for path in tmp_path.rglob("sheet=*")] == ["sheet=RNS Chem QC Results"]
 
 
 def test_publishing_replaces_only_the_years_of_its_period(spark, tmp_path):
@@ -211,3 +213,27 @@ def test_publishing_replaces_only_the_years_of_its_period(spark, tmp_path):
     assert files_in(published / "sample_year=2022") == first_year
     stored = spark.read.parquet(str(published))
     assert_same_rows(rows_of(stored, "sample_year", "value"), [(2022, 1.0), (2023, 2.0)])
+
+
+def test_publishing_a_fiscal_year_keeps_the_rest_of_its_two_calendar_years(spark, tmp_path):
+    def publish(period, days, value):
+        rows = [{"sample_num": day, "value": value} for day in days]
+        data_dir = save_tables(tmp_path / f"with-{value}", {"field_results": rows})
+        return rows_of(results_qualified(spark, data_dir, period, published), "sample_num", "value")
+
+    published, fiscal_year = str(tmp_path / "out"), Period(date(2024, 10, 1), date(2025, 9, 30))
+    days = ["20240930", "20241001", "20250930", "20251001"]
+    assert publish(fiscal_year, days[:2], 0.0) == [("20241001", 0.0)]
+    publish(ASSESSMENT_CYCLE, days, 1.0)
+    assert publish(fiscal_year, days[:2], 2.0) == [("20241001", 2.0)]
+    stored = rows_of(spark.read.parquet(published), "sample_num", "value")
+    assert_same_rows(stored, [("20240930", 1.0), ("20241001", 2.0), ("20251001", 1.0)])
+
+
+def test_a_key_whose_rows_multiply_is_spread_over_tasks(spark):
+    disputed = [{"text_value": str(number)} for number in range(1500)]
+    sources = tables(spark, qc_samples=[{}], qc_results=[{}] * 1500, field_results=disputed)
+    merged = Chemistry(sources, ASSESSMENT_CYCLE).merged
+    per_task = rows_of(merged.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 1500**2 and max(per_task) < (1500**2 / 3,)
+    assert set(rows_of(merged.groupBy("text_field_value").count(), "count")) == {(1500,)}

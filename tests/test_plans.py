@@ -25,6 +25,19 @@ def test_screening_shuffles_each_input_once_and_pushes_the_period_to_the_files(s
         assert f"GreaterThanOrEqual({sample_id},20220101), LessThan({sample_id},20251232)" in plan
 
 
+def test_at_scale_the_period_reaches_the_links_and_field_results_are_still_thinned(
+    spark, small_dir, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("limnoqc.operators.joins.MAX_BROADCAST_HASHES", 10)
+    plan = plan_of(QUERIES["chem_screened"](session, small_dir))
+    scans = [step for step in plan.split("\n\n") if "qc_samples.parquet" in step]
+    assert scans and all("LessThan(qc_sample,20251232)" in scan for scan in scans)
+    assert len(re.findall(r"^\(\d+\) BroadcastExchange", plan, re.MULTILINE)) == 1
+    assert "BroadcastHashJoin LeftSemi" in plan and "bit_or" in plan
+
+
 def test_hot_rows_are_picked_out_in_the_scan_ahead_of_a_join(spark, small_dir):
     tables = read_tables(spark, small_dir, ["qc_results", "qc_samples"])
     linked = link_samples(tables["qc_results"], tables["qc_samples"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -13,20 +14,22 @@ from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.report.backfill import AnnualReports, annual_report_backfill
 from limnoqc.plans.report.changes import report_changes
 from limnoqc.plans.report.run import REPORT_TABLES, write_report
+from limnoqc.plans.report.status import UnfinishedReport, read_report
 from limnoqc.sources.schemas import CHEMISTRY_TABLES
 from limnoqc.sources.tables import read_tables
 from limnoqc.statements import statement
 from tests.building import awkward_tables, save_tables, utc
 from tests.comparing import assert_same_rows, connect, files_in, grouped, rows_of
+from tests.stopping import PowerCut
 
 CYCLE = ["--start", "2022-01-01", "--end", "2025-12-31"]
 
 
-def test_a_csv_report_is_ordered_and_a_rerun_without_chemistry_replaces_it(
+def test_a_csv_report_is_ordered_a_rerun_replaces_it_and_a_stopped_one_withdraws_it(
     spark, small_dir, tmp_path, capsys
 ):
     folders = ["--data-dir", small_dir, "--output-dir", str(tmp_path)]
-    main(["report", *folders, *CYCLE, "--format", "csv"])
+    main(["report", *folders, *CYCLE, "--format", "csv", "--closeout"])
     folder = tmp_path / "QC_Report_2022-01-01_to_2025-12-31"
     assert "DUP Chem QC Results" in capsys.readouterr().out
     assert "relative percent difference of 20" in (folder / "CRITERIA.txt").read_text()
@@ -37,18 +40,28 @@ def test_a_csv_report_is_ordered_and_a_rerun_without_chemistry_replaces_it(
         for row in csv.DictReader(file.read_text(encoding="utf-8").splitlines())
     ]
     assert len(set(ratios)) > 3 and ratios == sorted(ratios, reverse=True)
+    complete = read_report(spark, str(folder))
+    deviations = connect(small_dir).sql(statement("sop_deviations")).fetchall()
+    assert len(complete) == 15 and len(deviations) > 10
+    assert_same_rows(rows_of(complete["sop_deviations"]), deviations)
 
     tables = read_tables(spark, small_dir, REPORT_TABLES)
     tables["qc_results"] = tables["qc_results"].limit(0)
     report = write_report(tables, str(tmp_path), ASSESSMENT_CYCLE.start, ASSESSMENT_CYCLE.end)
     expected = connect(small_dir).sql(statement("qc_report_run")).fetchall()
     assert_same_rows(rows_of(report.contents()), [row for row in expected if row[1] is None])
-    assert not list(folder.rglob("*.csv"))
+    assert not list(folder.rglob("*.csv")) and len(read_report(spark, str(folder))) == 11
     analysis = report.analysis
     assert len(analysis.prepared) == 12 and len(analysis.calibration_logs) == 7
     assert analysis.screened["chem_sediment"].isEmpty()
     assert not analysis.calibration["lake_profiles"].isEmpty()
 
+    stop = mock.patch("limnoqc.plans.report.run._Sections.field_work", side_effect=PowerCut)
+    with stop, pytest.raises(PowerCut):
+        write_report(tables, str(tmp_path), ASSESSMENT_CYCLE.start, ASSESSMENT_CYCLE.end)
+    with pytest.raises(UnfinishedReport):
+        read_report(spark, str(folder))
+
 
 def test_a_report_of_no_data_covers_the_last_year_and_lists_its_empty_datasets(
     spark, empty_dir, tmp_path

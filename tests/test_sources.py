@@ -6,6 +6,7 @@ import itertools
 import zipfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from limnoqc.sources.schemas import DATABASE_TABLES, INTEGER, TEXT, schema_of
 from limnoqc.sources.tables import SourceError, conform, read_table, read_tables
 from limnoqc.sources.versioned import VersionedTable
 from limnoqc.sources.workbooks import read_workbooks
-from tests.building import frame, table
+from tests.building import frame, save_table, table
 from tests.comparing import assert_same_rows, connect, files_in, rows_of
 
 
@@ -30,6 +31,16 @@ def test_missing_and_mistyped_columns_are_named(spark):
         conform(frame(spark, "storet_num int", []), "analytes")
 
 
+def test_one_part_file_without_a_column_is_named(spark, tmp_path):
+    parts = [tmp_path / "field_results.parquet" / f"part [{n}].parquet" for n in range(3)]
+    for part in parts:
+        save_table(part, "field_results", [{"value": 1.0}])
+    assert rows_of(read_table(spark, str(tmp_path), "field_results"), "value") == [(1.0,)] * 3
+    pq.write_table(pq.read_table(parts[1]).drop_columns("value"), parts[1])
+    with pytest.raises(SourceError, match=r"column value is missing, in .*part \[1\].parquet"):
+        read_table(spark, str(tmp_path), "field_results")
+
+
 def test_columns_match_in_any_case_and_order_and_may_be_narrower(spark):
     columns = "ITIS_TSN int, extra int, Com_Name string, sci_name string, taxacode string"
     taxa = conform(frame(spark, columns, [(5, 0, None, "x", "007")]), "taxa")
