@@ -11,12 +11,13 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from limnoqc.functions.dates import sample_quarter, utc_date
 from limnoqc.plans.chemistry.field_results import RESULT_KEY
-from limnoqc.plans.incremental.deliveries import deliveries_between
-from limnoqc.sources.datasets import write_dataset
+from limnoqc.plans.incremental.deliveries import DeliveryLog
+from limnoqc.sources.datasets import read_dataset, write_dataset
+from limnoqc.sources.files import Folder
 from limnoqc.sources.schemas import SCHEMAS
 from limnoqc.sources.tables import read_table
 from limnoqc.sources.versioned import VersionedTable
-from limnoqc.workspace import new_folder
+from limnoqc.workspace import materialize, new_folder
 
 YEARLY_CUTS = (date(2024, 1, 1), date(2025, 1, 1), date(2026, 1, 1))
 
@@ -33,22 +34,30 @@ class CurrentResults:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self._quarantine = Folder(spark, f"{folder}/quarantine")
         self.table = VersionedTable(
             spark, f"{folder}/current", _STORED, RESULT_KEY, sample_quarter("sample_num")
         )
 
-    def merge(self, delivery: DataFrame, name: str) -> None:
+    def merge(self, delivery: DataFrame, name: str, overlaps: bool = False) -> None:
         """Insert and update a delivery's results; rows with an incomplete key go to quarantine.
 
         Only the delivery's own keys are written, and only their quarters are read.
+
+        Args:
+            overlaps: Whether the delivery may repeat rows, which are then not quarantined again.
         """
         if self.table.has_applied(name):
             return
         has_key = F.isnotnull(F.concat(*RESULT_KEY))
-        write_dataset(delivery.where(~has_key), f"{self._folder}/quarantine/delivery={name}")
+        rejected = delivery.where(~has_key)
+        if overlaps and self._quarantine.names():
+            earlier = read_dataset(delivery.sparkSession, self._quarantine.path, delivery.schema)
+            rejected = materialize(rejected.exceptAll(earlier))
+        write_dataset(rejected, f"{self._quarantine.path}/delivery={name}")
         accepted = delivery.where(has_key).withColumn("first_loaded_at", F.col("loaded_at"))
         self.table.merge(accepted, _latest_per_key, name)
+        self.table.compact_fragmented()
 
     def read(self) -> DataFrame:
         """The current results, with the UTC dates of their first and last entry."""
@@ -75,11 +84,11 @@ def results_upsert(
 ) -> DataFrame:
     """Merge the field results, delivery by delivery, into a table of current values.
 
-    This catches up on history, and a rerun skips the deliveries it finds merged. From then on,
-    give each new delivery to `CurrentResults.merge` under a name of its own.
+    The first run catches up on history. A rerun on the same folder merges what was added since.
     """
     field_results = read_table(spark, data_dir, "field_results")
-    current = CurrentResults(spark, output_dir or new_folder(spark, "current_results"))
-    for name, is_delivered in deliveries_between(cuts).items():
-        current.merge(field_results.where(is_delivered), name)
+    folder = output_dir or new_folder(spark, "current_results")
+    current = CurrentResults(spark, folder)
+    for delivery in DeliveryLog(spark, folder).due([field_results], cuts):
+        current.merge(field_results.where(delivery.holds), delivery.name, delivery.overlaps)
     return current.read()

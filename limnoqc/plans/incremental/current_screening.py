@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from limnoqc.functions.criteria import ESTABLISHED_RULES, VERDICT, ScreeningRules
 from limnoqc.functions.dates import sample_quarter
-from limnoqc.operators.joins import join_on, union_all
+from limnoqc.operators.joins import join_on, union_all, without_most_unmatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import FIELD_NAMES, PAIR_KEY, QC_NAMES, Pairing, link_samples
 from limnoqc.plans.chemistry.screening import (
@@ -21,7 +21,7 @@ from limnoqc.plans.chemistry.screening import (
     apply_criteria,
     apply_nitrogen_rule,
 )
-from limnoqc.plans.incremental.deliveries import deliveries_between
+from limnoqc.plans.incremental.deliveries import Delivery, DeliveryLog
 from limnoqc.session import run_together
 from limnoqc.sources.schemas import CHEMISTRY_TABLES, NUMBER, SCHEMAS, TEXT, schema_of
 from limnoqc.sources.tables import read_tables
@@ -32,6 +32,7 @@ QUARTERLY_CUTS = (date(2026, 1, 1), date(2026, 4, 1))
 
 # The verdict that a row had before the nitrogen rule, kept so that the rule can be applied again.
 _OWN_VERDICT = "own_verdict"
+_OPENING = "opening"
 
 
 def _types_of(table: str, names: dict[str, str]) -> dict[str, DataType]:
@@ -55,10 +56,6 @@ class CurrentScreening:
     through them the nitrogen verdict of their QC samples. A delivery rescreens and writes exactly
     those, and reads only their quarters.
 
-    Args:
-        fixed_field_results: The field results, if they are complete from the start. They are
-            then read where they are instead of being delivered.
-
     Attributes:
         linked: The QC results delivered so far, each with the sample it checks.
         field: The field results delivered so far.
@@ -71,14 +68,12 @@ class CurrentScreening:
         qc_samples: DataFrame,
         analytes: DataFrame,
         period: Period,
-        fixed_field_results: DataFrame | None = None,
         rules: ScreeningRules = ESTABLISHED_RULES,
     ) -> None:
         self._spark = spark = qc_samples.sparkSession
-        self._qc_samples = qc_samples
+        self._qc_samples = qc_samples.where(period.spans("qc_sample"))
         self._analytes = analytes
         self._period = period
-        self._fixed_field_results = fixed_field_results
         self._rules = rules
         quarter = sample_quarter("assoc_samp")
         self.linked = VersionedTable(spark, f"{folder}/qc_results", _LINKED, PAIR_KEY, quarter)
@@ -86,11 +81,21 @@ class CurrentScreening:
         self.screened = VersionedTable(
             spark, f"{folder}/screened", _SCREENED, QC_SAMPLE_KEY, sample_quarter("qc_sample")
         )
+        self.tables = (self.linked, self.field, self.screened)
 
     def read(self) -> DataFrame:
         """The screening of all results delivered so far."""
         return self.screened.read().drop(_OWN_VERDICT)
 
+    def start_from(self, field_results: DataFrame) -> None:
+        """Before any delivery, store field results that are complete from the start.
+
+        This reads them once. Deliveries then find those that QC samples refer to by quarter.
+        """
+        if not self.field.has_applied(_OPENING):
+            partners, sample = self._as_partners(field_results), ["loc_id", "assoc_samp"]
+            self.field.append(without_most_unmatched(partners, self._qc_samples, sample), _OPENING)
+
     def apply(
         self, name: str, qc_results: DataFrame, field_results: DataFrame | None = None
     ) -> None:
@@ -98,24 +103,41 @@ class CurrentScreening:
 
         Verdicts are committed last, so after a stop the same call finishes what is left.
         """
-        if self.screened.has_applied(name):
-            return
+        if not self.screened.has_applied(name):
+            self._take_in(name, self._entries(qc_results, field_results))
+
+    def catch_up(self, delivery: Delivery, qc_results: DataFrame, field_results: DataFrame) -> None:
+        """`apply` the rows of two whole tables that a delivery holds and no earlier one brought."""
+        held = (rows.where(delivery.holds) for rows in (qc_results, field_results))
+        entries = self._entries(*held)
+        if delivery.overlaps:
+            for table, names in ((self.linked, QC_NAMES), (self.field, FIELD_NAMES)):
+                stored = table.read().withColumn("loaded_at", F.col(names["loaded_at"]))
+                stored = stored.where(delivery.holds).select(*entries[table].columns)
+                entries[table] = entries[table].exceptAll(stored)
+        self._take_in(delivery.name, entries)
+        for table in self.tables:
+            table.compact_fragmented()
+
+    def _entries(
+        self, qc_results: DataFrame, field_results: DataFrame | None
+    ) -> dict[VersionedTable, DataFrame]:
         in_period = qc_results.where(self._period.holds("qc_sample"))
-        delivered = {self.linked: link_samples(in_period, self._qc_samples)}
+        entries = {self.linked: link_samples(in_period, self._qc_samples)}
         if field_results is not None:
-            delivered[self.field] = self._as_partners(field_results)
-        appends = [partial(table.append, rows, name) for table, rows in delivered.items()]
+            entries[self.field] = self._as_partners(field_results)
+        return entries
+
+    def _take_in(self, name: str, entries: dict[VersionedTable, DataFrame]) -> None:
+        appends = [partial(table.append, rows, name) for table, rows in entries.items()]
         run_together(self._spark, appends)
 
-        quarters = {quarter for table in delivered for quarter in table.partitions_changed_by(name)}
-        new_rows = {table: table.rows_written_by(name) for table in delivered}
+        quarters = {quarter for table in entries for quarter in table.partitions_changed_by(name)}
+        new_rows = {table: table.rows_written_by(name) for table in entries}
         keys = union_all(rows.select(*PAIR_KEY) for rows in new_rows.values()).distinct()
         affected = join_on(self.linked.read(quarters, before=name), keys, PAIR_KEY, "left_semi")
         linked = affected.union(new_rows[self.linked])
-        field = self.field.read(quarters)
-        if self._fixed_field_results is not None:
-            field = field.unionByName(self._as_partners(self._fixed_field_results))
-        self._rescreen(materialize(linked), field, name)
+        self._rescreen(materialize(linked), self.field.read(quarters), name)
 
     def _as_partners(self, field_results: DataFrame) -> DataFrame:
         return field_results.where(self._period.holds("sample_num")).withColumnsRenamed(FIELD_NAMES)
@@ -145,13 +167,15 @@ def screened_refresh(
 ) -> DataFrame:
     """Store a first screening, refresh it with each later delivery, and return the final table.
 
-    This catches up on history, and a rerun skips the deliveries it finds applied. From then on,
-    give each new delivery to `CurrentScreening.apply` under a name of its own.
+    The first run catches up on history. A rerun on the same folder takes in what was added since.
     """
     tables = read_tables(spark, data_dir, CHEMISTRY_TABLES)
     folder = output_dir or new_folder(spark, "current_screening")
     screening = CurrentScreening(folder, tables["qc_samples"], tables["analytes"], period)
-    for name, is_delivered in deliveries_between(cuts).items():
-        delivery = (tables[table].where(is_delivered) for table in ("qc_results", "field_results"))
-        screening.apply(name, *delivery)
+    log, results = DeliveryLog(spark, folder), [tables["qc_results"], tables["field_results"]]
+    for name in log.interrupted():
+        # Whatever it stored is screened now. The rest of its rows are still due.
+        screening.apply(name, *(rows.limit(0) for rows in results))
+    for delivery in log.due(results, cuts):
+        screening.catch_up(delivery, *results)
     return screening.read()

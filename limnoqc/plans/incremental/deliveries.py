@@ -1,19 +1,70 @@
-"""Cut a table's history back into the deliveries in which it was entered."""
+"""Find the rows of growing source tables that a stored table has yet to take in."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+import json
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, timedelta
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from limnoqc.functions.dates import loaded_between
+from limnoqc.functions.dates import loaded_between, utc_date
+from limnoqc.operators.joins import union_all
+from limnoqc.sources.files import Folder
 
+_BEGUN, _DONE = ".begun", ".done"
 
-def deliveries_between(cuts: Sequence[date]) -> dict[str, Column]:
-    """Named conditions on `loaded_at`, in order. Every row meets exactly one of them."""
-    return {
-        f"{first or 'start'}_to_{past_last or 'now'}": loaded_between(first, past_last)
-        for first, past_last in pairwise([None, *sorted(cuts), None])
-    }
+
+class Delivery(NamedTuple):
+    """A name that is never reused, the rows it `holds`, and whether some may be stored already."""
+
+    name: str
+    holds: Column
+    overlaps: bool
+
+
+class DeliveryLog:
+    """Remembers how many rows each load day had when it was delivered.
+
+    A day is due whenever its count differs. So a rerun finds later rows, and also rows that turn
+    up with a load time in the past, at the cost of reading one column.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = Folder(spark, f"{folder}/deliveries")
+
+    def interrupted(self) -> list[str]:
+        """The names of the deliveries that were begun but not seen through, in order."""
+        done = set(self._names(_DONE))
+        return [name for name in self._names(_BEGUN) if name not in done]
+
+    def due(self, tables: Iterable[DataFrame], cuts: Sequence[date]) -> Iterator[Delivery]:
+        """One delivery for each stretch between `cuts` that has days due, in order.
+
+        A delivery counts as done once the caller asks for the next, so one that fails stays due.
+        """
+        begun = {
+            name: json.loads(self._folder.read_text(name + _BEGUN)) for name in self._names(_BEGUN)
+        }
+        touched = {date.fromisoformat(day) for days in begun.values() for day in days}
+        delivered = {day: rows for name in self._names(_DONE) for day, rows in begun[name].items()}
+        loads = union_all(rows.select(utc_date("loaded_at").alias("day")) for rows in tables)
+        counts = dict(loads.groupBy("day").count().collect())
+        changed = sorted(day for day, rows in counts.items() if rows != delivered.get(str(day)))
+
+        stretches = groupby(changed, lambda day: bisect_right(sorted(cuts), day))
+        for number, (_, stretch) in enumerate(stretches, len(begun) + 1):
+            days = list(stretch)
+            first, last = days[0], days[-1]
+            name = f"{number:06d}_{first}_to_{last}"
+            sizes = {str(day): counts[day] for day in days}
+            self._folder.publish_text(name + _BEGUN, json.dumps(sizes))
+            holds = loaded_between(first, last + timedelta(days=1) if last < date.max else None)
+            yield Delivery(name, holds, any(first <= day <= last for day in touched))
+            self._folder.publish_text(name + _DONE, "")
+
+    def _names(self, ending: str) -> list[str]:
+        return [name.removesuffix(ending) for name in self._folder.names() if name.endswith(ending)]

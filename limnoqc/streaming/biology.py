@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from limnoqc.functions.dates import sample_quarter
+from limnoqc.operators.joins import without_most_unmatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.biology.merging import Biology
 from limnoqc.plans.biology.screening import SAMPLE_PAIR_KEY, SUMS, density_sums, judge_sums
-from limnoqc.sources.schemas import BIOLOGY_TABLES, NUMBER, TEXT, schema_of
+from limnoqc.sources.schemas import BIOLOGY_TABLES, NUMBER, SCHEMAS, TEXT, schema_of
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.sources.versioned import VersionedTable
 from limnoqc.streaming.job import StreamJob
@@ -18,11 +19,16 @@ from limnoqc.streaming.replay import replay
 from limnoqc.workspace import materialize, new_folder
 
 _PAIR_SUMS = schema_of(**dict.fromkeys(SAMPLE_PAIR_KEY, TEXT), **dict.fromkeys(SUMS, NUMBER))
+_ORIGINAL = ("loc_id", "sample_num")
+_OPENING = "opening"
 
 
 class PlanktonVerdicts(StreamJob):
     """Keeps each pair's Bray-Curtis index current by adding every batch to its three sums.
 
+    The original counts that QC samples refer to are stored once, by quarter, and a batch reads only
+    the quarters of its own originals.
+
     Args:
         tables: The fixed `qc_biosamples`, `bioresults`, `taxa` and `sample_type_codes`.
     """
@@ -33,14 +39,24 @@ class PlanktonVerdicts(StreamJob):
         super().__init__(spark, folder)
         self._tables = tables
         self._period = period
+        links = Biology(tables, period).qc_samples
+        self._links = links.withColumnRenamed("assoc_samp", "sample_num")
         quarter = sample_quarter("og_sample")
         self.sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, SAMPLE_PAIR_KEY, quarter)
+        counts, quarter = SCHEMAS["bioresults"], sample_quarter("sample_num")
+        self.originals = VersionedTable(spark, f"{folder}/originals", counts, _ORIGINAL, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
+        if not self.originals.has_applied(_OPENING):
+            referred_to = without_most_unmatched(self._tables["bioresults"], self._links, _ORIGINAL)
+            self.originals.append(referred_to, _OPENING)
         return [self._for_each_batch(streams["qc_bioresults"], self._add)]
 
     def _add(self, batch: DataFrame, name: str) -> None:
-        densities = Biology({**self._tables, "qc_bioresults": batch}, self._period).densities
+        links = self._links.join(batch.select("qc_sample").distinct(), "qc_sample", "left_semi")
+        originals = self.originals.read(self.originals.partitions_of(links))
+        counts = {"qc_bioresults": batch, "bioresults": originals}
+        densities = Biology({**self._tables, **counts}, self._period).densities
         sums = materialize(density_sums(densities).select(*_PAIR_SUMS.names))
         self.sums.merge(sums, _added_up, name)
 

@@ -109,13 +109,17 @@ class SampleVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, period: Period) -> None:
         super().__init__(spark, folder)
-        self.screening = CurrentScreening(
-            folder, tables["qc_samples"], tables["analytes"], period, tables["field_results"]
-        )
+        self._field_results = tables["field_results"]
+        self.screening = CurrentScreening(folder, tables["qc_samples"], tables["analytes"], period)
         quarter = sample_quarter("qc_sample")
         self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, QC_SAMPLE_KEY, quarter)
 
+    @property
+    def tables(self) -> list[VersionedTable]:
+        return [*self.screening.tables, self.tallies]
+
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
+        self.screening.start_from(self._field_results)
         return [self._for_each_batch(streams["qc_results"], self._update)]
 
     def _update(self, batch: DataFrame, name: str) -> None:

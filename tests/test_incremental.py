@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 
 from limnoqc.period import ASSESSMENT_CYCLE
-from limnoqc.plans.incremental.current_results import CurrentResults
-from limnoqc.plans.incremental.current_screening import CurrentScreening
+from limnoqc.plans.chemistry.screening import chem_screened
+from limnoqc.plans.incremental.current_results import CurrentResults, results_upsert
+from limnoqc.plans.incremental.current_screening import CurrentScreening, screened_refresh
 from limnoqc.plans.incremental.exports import EXPORT_SCHEMA, export_qc_results, load_qc_export
-from tests.building import table, tables, utc
+from tests.building import save_tables, table, tables, utc
 from tests.comparing import assert_same_rows, files_in, rows_of
 from tests.stopping import PowerCut, power_cut_before_commit_of
 
@@ -99,3 +100,42 @@ def test_late_results_revise_stored_verdicts_and_spare_other_stations(spark, tmp
     files = files_in(tmp_path)
     apply(*late)
     assert files_in(tmp_path) == files
+
+
+def test_an_upsert_rerun_merges_later_and_backdated_rows_and_then_nothing(spark, tmp_path):
+    def run(rows):
+        data_dir = save_tables(tmp_path / f"{len(rows)}-rows", {"field_results": rows})
+        return rows_of(results_upsert(spark, data_dir, str(stored)), "storet_num", "value")
+
+    stored, noon = tmp_path / "stored", utc("2026-02-01T12:00")
+    first = [{"value": 1.0, "loaded_at": noon}, {"loc_id": None, "loaded_at": noon}]
+    added = [{"value": 2.0, "loaded_at": noon.replace(hour=13)}, {"storet_num": "B", "value": 3.0}]
+    assert run(first) == [("00001", 1.0)]
+    assert_same_rows(run(first + added), [("00001", 2.0), ("B", 3.0)])
+    assert spark.read.parquet(str(stored / "quarantine")).count() == 1
+    files = files_in(stored)
+    run(first + added)
+    assert files_in(stored) == files
+
+
+def test_a_refresh_rerun_equals_a_full_screening_even_after_a_stop(spark, tmp_path):
+    def sources(replicates, field_results):
+        rows = {
+            "qc_results": [{"value": 1.0, "text_value": text, **late} for text in replicates],
+            "field_results": [{"value": 9.0, **each} for each in field_results],
+            "qc_samples": [{}],
+            "analytes": [{"anl_short": "Zinc"}],
+        }
+        return save_tables(tmp_path / replicates, rows)
+
+    def refresh(data_dir):
+        return screened_refresh(spark, data_dir, output_dir=str(tmp_path / "stored"))
+
+    late = {"loaded_at": utc("2026-05-01")}
+    assert rows_of(refresh(sources("a", [])), "qc_failed_overall") == [("Pass",)]
+    with power_cut_before_commit_of("screened"), pytest.raises(PowerCut):
+        refresh(sources("ab", [late]))
+    final = sources("abb", [late])
+    refreshed = refresh(final)
+    assert rows_of(refreshed, "qc_failed_overall") == [("Fail",)] * 3
+    assert_same_rows(rows_of(refreshed), rows_of(chem_screened(spark, final)))
