@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.joins import join_on, union_all
+from limnoqc.operators.lookups import salted_lookup, salts_used
+from limnoqc.operators.skew import large_group_rows
 from limnoqc.workspace import materialize, materialize_step
 
 
 def nearest_roots(links: DataFrame, roots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per `source` that leads to a root: the nearest `root`, least on ties, and its `hops`.
 
-    Each step passes the best known path back along every open link. A link into a node that has
-    a single way on also skips that node, so a plain chain of n links takes about log n steps.
-    A link into a node with no way on is closed, by losing its target. Cycles need no special
-    care: the search ends when no path got better.
+    Direct links are settled by a join. What remains of one key's graph is searched breadth first
+    in a single pass, whatever its depth and branching, unless it is too large for one task.
 
     Args:
         links: The columns `keys`, `source` and `target`. A link stays within its keys.
@@ -36,24 +38,70 @@ def nearest_roots(links: DataFrame, roots: DataFrame, keys: Sequence[str]) -> Da
         )
     )
 
-    def nodes(edges: DataFrame) -> DataFrame:
-        """Each source, named as the target of the links into it, with where it leads."""
-        way_on = F.when(F.isnotnull("target"), F.struct("target", "length"))
-        summary = edges.groupBy(*source).agg(F.min("best"), F.count("target"), F.min(way_on))
-        return summary.toDF(*target, "onward", "ways_on", "way_on")
-
-    # A direct link can't be beaten, so the many nodes that have one stay out of the loop, unless
+    # A direct link can't be beaten, so the many nodes that have one stay out of the search, unless
     # another node's path may lead through them.
     direct = links.where(F.isnotnull("best"))
     indirect = join_on(links, direct.select(*source).distinct(), source, "left_anti")
     passed_through = indirect.select(*target).toDF(*source).distinct()
-    active = indirect.union(join_on(direct, passed_through, source, "left_semi"))
+    active = materialize(indirect.union(join_on(direct, passed_through, source, "left_semi")))
+    is_large = (F.count("*") > large_group_rows(links.sparkSession)).alias("is_large")
+    sizes = active.groupBy(*keys).agg(is_large, salts_used("source"))
+    active = materialize(salted_lookup(active, sizes, keys, "source", "inner"))
+
+    paths = [direct, _breadth_first(active.where(~F.col("is_large")), keys)]
+    if not active.where("is_large").isEmpty():
+        paths += _by_doubling(active.where("is_large").drop("is_large"), keys)
+    found = union_all(each.select(*source, "best").where(F.isnotnull("best")) for each in paths)
+    nearest = found.groupBy(*source).agg(F.min("best").alias("best"))
+    return nearest.select(*source, "best.root", "best.hops")
+
+
+def _breadth_first(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `best` path of each source, searched backwards from the roots, one key per call."""
+
+    def search(graph: pa.Table) -> pa.Table:
+        sources_of, offers = defaultdict(list), []
+        for link in graph.select(["source", "target", "root"]).to_pylist():
+            sources_of[link["target"]].append(link["source"])
+            if link["root"] is not None:
+                offers.append((link["root"], link["source"]))
+        key, found, hops = graph.select(keys).slice(0, 1).to_pylist()[0], {}, 0
+        while offers:
+            hops, ranked, offers = hops + 1, sorted(offers), []
+            for root, node in ranked:
+                if node not in found:
+                    found[node] = {**key, "source": node, "hops": hops, "root": root}
+                    offers += [(root, earlier) for earlier in sources_of[node]]
+        return pa.Table.from_pylist(list(found.values()), graph.drop_columns("target").schema)
+
+    graphs = links.select(*keys, "source", "target", "best.*")
+    paths = graphs.groupBy(*keys).applyInArrow(search, graphs.drop("target").schema)
+    return paths.withColumn("best", _path(F.col("hops"), F.col("root")))
+
+
+def _by_doubling(active: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Links with the `best` path through them, for graphs of any size.
+
+    Each step passes the best known path back along every open link. A link into a node that has
+    a single way on also skips that node, so a plain chain of n links takes about log n steps, and
+    so does one whose branches meet again. A link into a node with no way on is closed, by losing
+    its target. Cycles or not, a key leaves the loop as soon as none of its paths improves.
+    """
+    source, target = [*keys, "source"], [*keys, "target"]
+    way_on = F.when(F.isnotnull("target"), F.struct("target", "length"))
+    summary = F.min("best"), F.count_distinct("target"), F.min(way_on)
+    settled = []
     for step in itertools.count(1):
-        active = materialize_step(_advanced(join_on(active, nodes(active), target, "left")), step)
-        if active.where("improved").isEmpty():
-            break
-    found = nodes(direct.unionByName(active.drop("improved"))).where(F.isnotnull("onward"))
-    return found.select(*keys, F.col("target").alias("source"), "onward.root", "onward.hops")
+        nodes = active.groupBy(*source).agg(*summary).toDF(*target, "onward", "ways_on", "way_on")
+        active = materialize_step(_advanced(join_on(active, nodes, target, "left")), step)
+        moving = materialize(active.groupBy(*keys).agg(F.bool_or("improved").alias("is_moving")))
+        states = {state for (state,) in moving.select("is_moving").distinct().collect()}
+        if True not in states:
+            return [*settled, active]
+        if False in states:
+            moving = moving.where("is_moving").select(*keys)
+            settled.append(join_on(active, moving, keys, "left_anti"))
+            active = join_on(active, moving, keys, "left_semi")
 
 
 def _path(hops: Column, root: Column) -> Column:

@@ -2,22 +2,26 @@
 
 A visit, the samples of one station, type and day, normally has a handful of originals, and a QC
 sample is joined with them. A crowded visit is never expanded into pairs. It is cut into tiles of
-bounded size, and each tile returns only the best original for each of its QC samples. Both ways
-are exact.
+bounded size, and each tile returns only the best original for each of its QC samples. Two totals A
+and B put the index at |A - B| / (A + B) at least, so a QC sample first meets the originals of about
+its own total, and then only those whose total still lets them win. Samples with identical counts
+are searched as one. All of this is exact.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import COUNTED_PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on
+from limnoqc.operators.lookups import salted_lookup
 from limnoqc.plans.biology.profiles import as_side, density_profiles, dissimilarity
 from limnoqc.session import run_together
 from limnoqc.sources.tables import read_tables
@@ -27,39 +31,51 @@ from limnoqc.workspace import materialize
 MAX_JOINED_ORIGINALS = 16
 TILE_SAMPLES = 1000
 
+# The totals of a band of originals lie within this ratio of each other.
+_BAND_RATIO = 1.25
+_ROUNDING = 1e-9
+
 _VISIT = ("loc_id", "sample_type", "sample_date")
 _QC_SAMPLE = (*_VISIT, "qc_sample")
 _PAIR = (*_QC_SAMPLE, "sample_num")
+_QC_PROFILE = (*_VISIT, "qc_profile")
+_BAND = (*_VISIT, "band")
 _MATCH_SCHEMA = (
-    "loc_id string, sample_type string, sample_date date, qc_sample string, sample_num string,"
+    "loc_id string, sample_type string, sample_date date, qc_profile string, sample_num string,"
     " candidate_count bigint, best_index double"
 )
 
 
 def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFrame) -> DataFrame:
     """Per counted QC sample, the most similar original of its station, type and day."""
-    replicates = density_profiles(_counted(qc_bioresults, "qc_sample"), _QC_SAMPLE)
+    qc_samples = density_profiles(_counted(qc_bioresults, "qc_sample"), _QC_SAMPLE)
+    qc_samples = qc_samples.withColumn("qc_profile", F.sha1(F.to_json("taxa")))
     # Of originals with identical counts only the least id can win.
     originals = (
         density_profiles(_counted(bioresults, "sample_num"), [*_VISIT, "sample_num"])
         .groupBy(*_VISIT, "taxa", "total")
         .agg(F.min("sample_num").alias("sample_num"), F.count("*").alias("copies"))
+        .withColumn("band", F.floor(F.log(_BAND_RATIO, "total")))
     )
-    jobs = [partial(materialize, side) for side in (replicates, originals)]
-    replicates, originals = run_together(links.sparkSession, jobs)
+    jobs = [partial(materialize, side) for side in (qc_samples, originals)]
+    qc_samples, originals = run_together(links.sparkSession, jobs)
     visits = originals.groupBy(*_VISIT).agg(
-        F.sum("copies").alias("candidate_count"), F.count("*").alias("distinct_originals")
+        F.sum("copies").alias("candidate_count"),
+        F.count("*").alias("distinct_originals"),
+        F.collect_set("band").alias("bands"),
     )
-    replicates = join_on(replicates, visits, _VISIT, "inner")
+    replicates = join_on(qc_samples.drop("qc_sample").distinct(), visits, _VISIT, "inner")
 
     is_crowded = F.col("distinct_originals") > MAX_JOINED_ORIGINALS
-    best = (
-        _compare_by_join(replicates.where(~is_crowded), originals)
-        .unionByName(_compare_in_tiles(replicates.where(is_crowded), originals))
-        .groupBy(*_QC_SAMPLE, "candidate_count")
-        .agg(F.min(F.struct("best_index", "sample_num")).alias("best"))
-        .select("*", "best.*")
+    matches = _compare_by_join(replicates.where(~is_crowded), originals)
+    if not visits.where(is_crowded).isEmpty():
+        crowded = materialize(replicates.where(is_crowded))
+        matches = matches.unionByName(_compare_band_by_band(crowded, originals))
+    best = matches.groupBy(*_QC_PROFILE, "candidate_count").agg(
+        F.min(F.struct("best_index", "sample_num")).alias("best")
     )
+    named = qc_samples.drop("taxa", "total")
+    best = salted_lookup(named, best, _QC_PROFILE, "qc_sample", "inner").select("*", "best.*")
     labels = _counted(links, "qc_sample").select(*_QC_SAMPLE, "assoc_samp").toDF(*_PAIR).distinct()
     return join_on(best, labels.withColumn("is_linked", F.lit(True)), _PAIR, "left").select(
         "loc_id",
@@ -79,33 +95,55 @@ def _counted(rows: DataFrame, sample_id: str) -> DataFrame:
 
 def _compare_by_join(replicates: DataFrame, originals: DataFrame) -> DataFrame:
     pairs = join_on(as_side(replicates, "qc"), as_side(originals, "og"), _VISIT, "inner")
-    return pairs.select(*_PAIR, "candidate_count", dissimilarity("og", "qc").alias("best_index"))
-
-
-def _compare_in_tiles(replicates: DataFrame, originals: DataFrame) -> DataFrame:
-    grid = replicates.groupBy(*_VISIT, "candidate_count").agg(
+    index = dissimilarity("og", "qc").alias("best_index")
+    return pairs.select(*_QC_PROFILE, "sample_num", "candidate_count", index)
+
+
+def _compare_band_by_band(replicates: DataFrame, originals: DataFrame) -> DataFrame:
+    def with_least_index(band: Column) -> Column:
+        level = F.log(_BAND_RATIO, "total")
+        gap = F.greatest(band - level, level - band - 1, F.lit(0.0))
+        least_index = F.tanh(gap * math.log(_BAND_RATIO) / 2)
+        return F.struct(least_index.alias("least_index"), band.alias("band"))
+
+    by_promise = F.sort_array(F.transform("bands", with_least_index))
+    first = materialize(_compare_in_tiles(replicates, F.slice(by_promise, 1, 1), originals))
+    so_far = first.groupBy(*_QC_PROFILE).agg((F.min("best_index") + _ROUNDING).alias("to_beat"))
+    others = F.filter(by_promise, lambda each, n: (n > 0) & (each.least_index <= F.col("to_beat")))
+    replicates = join_on(replicates, so_far, _QC_PROFILE, "inner")
+    return first.unionByName(_compare_in_tiles(replicates, others, originals))
+
+
+def _compare_in_tiles(replicates: DataFrame, bands: Column, originals: DataFrame) -> DataFrame:
+    replicates = replicates.withColumn("band", F.explode(bands.band))
+    sizes = originals.groupBy(*_BAND).agg(F.count("*").alias("in_band"))
+    grid = join_on(replicates, sizes, _BAND, "inner").groupBy(*_BAND, "candidate_count")
+    grid = grid.agg(
         F.ceil(F.count("*") / TILE_SAMPLES).alias("qc_tile"),
-        F.ceil(F.max("distinct_originals") / TILE_SAMPLES).alias("og_tile"),
+        F.ceil(F.max("in_band") / TILE_SAMPLES).alias("og_tile"),
     )
 
     def dealt_out(profiles: DataFrame, sample_id: str, own_tile: str, other_tile: str) -> DataFrame:
         """Each sample goes to one row or column of the grid, and to every tile in it."""
-        samples = profiles.select(*_VISIT, sample_id, "taxa.taxacode", "taxa.density", "total")
+        samples = profiles.select(*_BAND, sample_id, "taxa.taxacode", "taxa.density", "total")
         return (
-            join_on(samples, grid, _VISIT, "inner")
+            join_on(samples, grid, _BAND, "inner")
             .withColumn(own_tile, F.pmod(F.xxhash64(sample_id), own_tile))
             .withColumn(other_tile, F.explode(F.sequence(F.lit(0), F.col(other_tile) - 1)))
         )
 
     def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        qc = tile.dropna(subset="qc_sample")
+        qc = tile.dropna(subset="qc_profile")
         og = tile.dropna(subset="sample_num").sort_values("sample_num")
         if qc.empty or og.empty:
             return pd.DataFrame()
-        taxa = pd.Index(np.concatenate(tile["taxacode"].tolist())).unique()
-        densities = np.zeros((len(taxa), len(og)))
+        # Taxa that only one side has add nothing. They all get the last row, which stays zero.
+        of_qc, of_og = (pd.Index(np.concatenate(side["taxacode"].tolist())) for side in (qc, og))
+        taxa = of_qc.unique().intersection(of_og.unique())
+        densities = np.zeros((len(taxa) + 1, len(og)))
         for column, original in enumerate(og.itertuples()):
             densities[taxa.get_indexer(original.taxacode), column] = original.density
+        densities[-1] = 0
         names, totals = og["sample_num"].to_numpy(), og["total"].to_numpy()
         best_samples, best_indexes = [], []
         for sample in qc.itertuples():
@@ -114,13 +152,13 @@ def _compare_in_tiles(replicates: DataFrame, originals: DataFrame) -> DataFrame:
             indexes = 1 - 2 * shared / (totals + sample.total)
             best_samples.append(names[indexes.argmin()])
             best_indexes.append(indexes.min())
-        matches = qc[[*_QC_SAMPLE, "candidate_count"]]
+        matches = qc[[*_QC_PROFILE, "candidate_count"]]
         return matches.assign(sample_num=best_samples, best_index=best_indexes)
 
-    rows = dealt_out(replicates, "qc_sample", "qc_tile", "og_tile")
+    rows = dealt_out(replicates, "qc_profile", "qc_tile", "og_tile")
     columns = dealt_out(originals, "sample_num", "og_tile", "qc_tile")
     tiles = rows.unionByName(columns, allowMissingColumns=True)
-    return tiles.groupBy(*_VISIT, "qc_tile", "og_tile").applyInPandas(best_in_tile, _MATCH_SCHEMA)
+    return tiles.groupBy(*_BAND, "qc_tile", "og_tile").applyInPandas(best_in_tile, _MATCH_SCHEMA)
 
 
 def bio_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A Bray-Curtis index u is a weighted Jaccard similarity of (1 - u) / (1 + u), so weighted MinHash
 (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010) puts similar
 samples into a common bucket. Samples with identical counts are searched as one. Only samples of
-different stations that share a bucket are compared, and that comparison is exact.
+different stations that share a bucket and have totals near enough are compared, and exactly so.
 """
 
 from __future__ import annotations
@@ -18,29 +18,26 @@ from pyspark.sql import functions as F
 
 from limnoqc.codes import BRAY_CURTIS_LIMIT, COUNTED_PLANKTON_TYPES
 from limnoqc.operators.joins import join_on
+from limnoqc.operators.lookups import salted_lookup, salts_used
 from limnoqc.plans.biology.profiles import as_side, density_profiles, dissimilarity
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
 
 _SAMPLE = ("sample_type", "loc_id", "sample_num")
 
-# Three hashes per band suit 500 samples. Each further one cuts chance meetings about fourfold.
-_BASE_WIDTH = 3
-_BASE_SAMPLES = 500
-_GROWTH_PER_HASH = 4
-
 _CACHED_TAXA = 1024
+_ROUNDING = 1e-9
 
 
-def band_layout(sample_count: int, limit: float, recall: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each, that find a pair at the limit with this chance.
+def band_count(width: int, limit: float, recall: float) -> int:
+    """How many bands of `width` hashes find a pair right at the limit with the chance `recall`."""
+    band_matches = _least_overlap(limit) ** width
+    return math.ceil(math.log(1 - recall) / math.log(1 - band_matches))
 
-    Bands get wider as the archive grows, so that a sample's chance partners stay few.
-    """
-    growth = max(1, sample_count / _BASE_SAMPLES)
-    width = _BASE_WIDTH + math.ceil(math.log(growth, _GROWTH_PER_HASH))
-    band_matches = ((1 - limit) / (1 + limit)) ** width
-    return math.ceil(math.log(1 - recall) / math.log(1 - band_matches)), width
+
+def _least_overlap(limit: float) -> float:
+    """The weighted Jaccard similarity at the limit. The ratio of two totals is never below it."""
+    return (1 - limit) / (1 + limit)
 
 
 def _buckets(taxa: Column, bands: int, width: int, seed: int) -> Column:
@@ -71,12 +68,20 @@ def _buckets(taxa: Column, bands: int, width: int, seed: int) -> Column:
 
 
 def find_similar_samples(
-    bioresults: DataFrame, limit: float = BRAY_CURTIS_LIMIT, recall: float = 0.99, seed: int = 1
+    bioresults: DataFrame,
+    limit: float = BRAY_CURTIS_LIMIT,
+    recall: float = 0.99,
+    band_width: int = 5,
+    seed: int = 1,
 ) -> DataFrame:
     """Pairs of counted samples of one type and two stations whose index is at most `limit`.
 
+    Whether a pair is found depends on its two samples alone, not on the rest of the archive.
+
     Args:
         recall: The chance of finding a pair right at the limit; closer pairs are found more surely.
+        band_width: The hashes per band. Each one more cuts chance meetings about fourfold, for two
+            thirds more bands.
     """
     if not (0 < limit < 1 and 0 < recall < 1):
         raise ValueError("limit and recall must lie strictly between 0 and 1")
@@ -84,7 +89,8 @@ def find_similar_samples(
     digest = F.unhex(F.sha1(F.to_json(F.struct("sample_type", "taxa"))))
     samples = density_profiles(counted.dropna(subset=list(_SAMPLE)), _SAMPLE)
     samples = materialize(samples.withColumn("profile", digest))
-    similar = _similar_profiles(samples, limit, recall, seed)
+    bands = band_count(band_width, limit, recall)
+    similar = _similar_profiles(samples, limit, _buckets(F.col("taxa"), bands, band_width, seed))
 
     sides = ("profile", "loc_id", "sample_num")
     samples_a = as_side(samples.select("sample_type", *sides), "a", *sides)
@@ -95,7 +101,7 @@ def find_similar_samples(
     )
 
 
-def _similar_profiles(samples: DataFrame, limit: float, recall: float, seed: int) -> DataFrame:
+def _similar_profiles(samples: DataFrame, limit: float, buckets: Column) -> DataFrame:
     """The similar pairs of distinct profiles that could span two stations, in both directions.
 
     A profile found at several stations has no `loc_id`, so it also pairs with itself.
@@ -103,12 +109,19 @@ def _similar_profiles(samples: DataFrame, limit: float, recall: float, seed: int
     only_station = F.when(F.min("loc_id") == F.max("loc_id"), F.min("loc_id"))
     by_profile = samples.groupBy("profile", "sample_type", "taxa", "total")
     profiles = materialize(by_profile.agg(only_station.alias("loc_id")))
-    bands, width = band_layout(profiles.count(), limit, recall)
-    bucket = F.explode(_buckets(F.col("taxa"), bands, width, seed)).alias("bucket")
-    members = materialize(profiles.select("profile", "loc_id", "sample_type", bucket))
+    members = profiles.select("profile", "loc_id", "sample_type", "total", buckets.alias("buckets"))
+    members = materialize(members).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    bucket = ["sample_type", "bucket"]
+    station = F.xxhash64("loc_id")
+    is_mixed = (F.min(station) < F.max(station)) | F.bool_or(F.isnull("loc_id"))
+    mixed = members.groupBy(*bucket).agg(is_mixed.alias("is_mixed"), salts_used("profile"))
+    mixed = mixed.where("is_mixed").drop("is_mixed")
+    members = materialize(salted_lookup(members, mixed, bucket, "profile", "inner"))
 
     members_a, members_b = (as_side(members, side, "profile", "loc_id") for side in "ab")
-    met = _with_later_stations(members_a, members_b, ["sample_type", "bucket"])
+    totals = ("total_a", "total_b")
+    can_agree = F.least(*totals) >= F.greatest(*totals) * (_least_overlap(limit) - _ROUNDING)
+    met = _with_later_stations(members_a, members_b, bucket).where(can_agree)
     pair = ("profile_a", "profile_b")
     pairs = met.select(F.least(*pair), F.greatest(*pair)).toDF(*pair).distinct()
     for side in "ab":

@@ -12,7 +12,7 @@ from limnoqc.period import ASSESSMENT_CYCLE
 from limnoqc.plans.biology.matching import best_matches
 from limnoqc.plans.biology.merging import Biology
 from limnoqc.plans.biology.screening import compare_whole_samples, screen_pairs
-from limnoqc.plans.biology.similarity import band_layout, find_similar_samples
+from limnoqc.plans.biology.similarity import band_count, find_similar_samples
 from limnoqc.plans.biology.taxonomy import compare_taxon_lists
 from tests.building import table, tables
 from tests.comparing import assert_same_rows, rows_of
@@ -137,7 +137,15 @@ def test_a_crowd_of_copies_at_one_station_pairs_only_with_the_copy_elsewhere(spa
     assert rows_of(found.groupBy("loc_id_a", "loc_id_b").count()) == [("L1", "L2", 50_000)]
 
 
-@pytest.mark.parametrize("samples", [0, 10**3, 10**6, 10**9])
-def test_bands_keep_the_recall_at_any_archive_size(samples):
-    bands, width = band_layout(samples, limit=0.25, recall=0.99)
-    assert 1 - (1 - 0.6**width) ** bands >= 0.99
+@pytest.mark.parametrize("width", [1, 5, 14])
+def test_bands_keep_the_recall_at_any_width(width):
+    assert 1 - (1 - 0.6**width) ** band_count(width, limit=0.25, recall=0.99) >= 0.99
+
+
+def test_copies_on_both_sides_are_counted_for_the_index_and_spread_for_the_comparison(spark):
+    copies = {"qc_bioresults": counts({"T": 1.0}) * 3000, "bioresults": counts({"T": 3.0}) * 3000}
+    biology = Biology(tables(spark, qc_biosamples=[{}], **copies), ASSESSMENT_CYCLE)
+    assert rows_of(biology.densities, "copies") == [(9e6,)]
+    assert rows_of(screen_pairs(biology.densities), "sum_a", "bray_curtis_index") == [(27e6, 0.5)]
+    per_task = rows_of(biology.merged.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 9e6 and max(per_task) < (3e6,)

@@ -9,6 +9,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from limnoqc.operators import joins, skew
@@ -17,9 +18,11 @@ from limnoqc.operators.components import connected_components
 from limnoqc.operators.dedup import collapse_agreeing
 from limnoqc.operators.group_values import with_group_values
 from limnoqc.operators.joins import salted_left_join, without_most_unmatched
+from limnoqc.operators.lookups import look_up
 from limnoqc.operators.medians import with_middle_values
 from limnoqc.operators.paths import nearest_roots
 from limnoqc.operators.proximity import links_within_reach
+from limnoqc.operators.running import with_total_before
 from limnoqc.operators.skew import find_hot_groups
 from tests.building import frame
 from tests.comparing import assert_same_rows, grouped, rows_of
@@ -48,11 +51,14 @@ def test_a_key_with_a_third_of_the_rows_is_found_by_sampling(spark):
     assert 70_000 < hot.sizes[None,] < 130_000
 
 
-def test_large_groups_beyond_the_hottest_still_get_their_values(crowded_spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 2)
-    rows = [(key,) for key in range(5, 10) for _ in range(key)]
+def test_hot_groups_that_are_too_many_to_list_are_all_split_off(crowded_spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
+    rows = [(key,) for key in range(3, 10) for _ in range(key)]
     data = frame(crowded_spark, "key int", rows)
-    assert set(find_hot_groups(data, ["key"]).sizes) == {("8",), ("9",)}
+    hot = find_hot_groups(data, ["key"])
+    assert set(hot.sizes) == {("8",), ("9",)} and hot.broadcast_if_few(data) is data
+    assert rows_of(hot.split(data, ["key"])[0]) == [(3,)] * 3
+    assert salted_left_join(data, data, ["key"]).count() == sum(key**2 for key in range(3, 10))
     sized = with_group_values(data, ["key"], {"size": F.count("*")})
     assert_same_rows(rows_of(sized), [(key, key) for (key,) in rows])
 
@@ -106,12 +112,32 @@ def test_salted_join_spreads_exact_copies_on_either_side_over_tasks(spark):
     assert max(per_task) <= (200_000,)
 
 
-def test_thinning_out_is_skipped_when_the_partners_are_too_many_to_broadcast(spark, monkeypatch):
-    rows = frame(spark, "key string", [("a",), (None,), ("b",)])
-    partners = frame(spark, "key string", [("a",), ("a",), (None,)])
-    assert_same_rows(rows_of(without_most_unmatched(rows, partners, ["key"])), [("a",), (None,)])
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
-    assert without_most_unmatched(rows, partners, ["key"]) is rows
+@pytest.mark.parametrize(("limit", "most_kept"), [(1000, 101), (40, 200)])
+def test_thinning_out_keeps_every_partner_by_hashes_or_by_a_bloom_filter(
+    spark, monkeypatch, limit, most_kept
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    keys = [(None,), *zip(range(5000))]
+    rows, partners = frame(spark, "key int", keys), frame(spark, "key int", keys[:101] * 2)
+    kept = rows_of(without_most_unmatched(rows, partners, ["key"]))
+    assert set(keys[:101]) <= set(kept) and len(kept) <= most_kept
+
+
+def test_a_lookup_is_a_null_safe_left_join_whether_broadcast_or_salted(either_spark):
+    rows = list(zip(KEYS * 10, range(1000)))
+    values = {"hot": 1, None: 2, "a": 3, "unused": 4}
+    known = frame(either_spark, "key string, value int", values.items())
+    found = look_up(frame(either_spark, "key string, id int", rows), known, ["key"], "id")
+    assert_same_rows(rows_of(found), [(key, number, values.get(key)) for key, number in rows])
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = list(zip(KEYS * 10, range(1000)))
+    found = with_total_before(frame(session, "key string, n int", rows), ["key"], "n", F.col("n"))
+    expected = [(key, n, sum(m for other, m in rows[:n] if other == key)) for key, n in rows]
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_middle_values_keep_the_exact_median_with_few_distinct_values(crowded_spark):
@@ -188,7 +214,7 @@ def test_links_connect_exactly_the_points_that_chains_of_short_steps_connect(spa
     assert len(links) < len(close) / 5
 
 
-def test_nearest_roots_match_a_breadth_first_search(spark):
+def test_nearest_roots_match_a_breadth_first_search(either_spark):
     rng = random.Random(6)
     tangles = [f"tangle {number}" for number in range(30)]
     links = [(name, rng.randrange(60), rng.randrange(60)) for name in tangles for _ in range(80)]
@@ -210,9 +236,17 @@ def test_nearest_roots_match_a_breadth_first_search(spark):
             expected.append((key, source, min(n for n in frontier if (key, n) in roots), hops))
 
     found = nearest_roots(
-        frame(spark, "key string, source int, target int", links),
-        frame(spark, "key string, root int", [*roots, *roots]),
+        frame(either_spark, "key string, source int, target int", links),
+        frame(either_spark, "key string, root int", [*roots, *roots]),
         ["key"],
     )
     assert_same_rows(rows_of(found), expected)
     assert Counter(row[0] for row in expected)["circle"] == 1
+
+
+def test_a_long_chain_that_branches_at_every_link_is_traced_in_one_pass(spark, monkeypatch):
+    monkeypatch.delattr("limnoqc.operators.paths._by_doubling")
+    links = [("s", n, n - back) for n in range(1, 20_001) for back in (1, 2)]
+    links = frame(spark, "key string, source int, target int", links)
+    found = nearest_roots(links, frame(spark, "key string, root int", [("s", 0)]), ["key"])
+    assert dict(rows_of(found, "source", "hops")) == {n: (n + 1) // 2 for n in range(1, 20_001)}
