@@ -8,6 +8,8 @@ mean and variance; its non-detects through one row per distinct limit.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from limnoqc.plans.chemistry.field_results import SERIES_KEY, deduplicate
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize, materialize_step
 
+_log = logging.getLogger(__name__)
+
 MIN_DISTINCT_DETECTS = 5
 
 # Newton's method doubles its digits, so after a step this small the next would be rounding noise.
@@ -31,23 +35,27 @@ _STEPS_PER_SHUFFLE = 4
 
 
 def fit_lognormal(results: DataFrame) -> DataFrame:
-    """Per series with enough detects and a non-detect, its most likely lognormal distribution."""
+    """Per series with enough detects and a non-detect, its most likely lognormal distribution.
+
+    A series whose fit doesn't converge keeps its row, with null estimates and a logged warning.
+    """
     limits = materialize(_starting_point(results))
     hot = find_hot_groups(limits, SERIES_KEY)
-    converged = []
+    finished = []
     for number in range(1, _MAX_PASSES + 1):
         for _ in range(1 if hot else _STEPS_PER_SHUFFLE):
             limits = _newton_step(limits, hot)
         limits = materialize_step(limits, number)
         is_converged = F.col("step_size") < _LAST_STEP
-        converged.append(limits.where(is_converged))
+        finished.append(limits.where(is_converged))
         limits = limits.where(~is_converged.eqNullSafe(True))
         if limits.isEmpty():
             break
     else:
-        raise ArithmeticError("the lognormal fit did not converge for every series")
+        _log.warning("the lognormal fit of some series did not converge; their estimates are null")
+        finished.append(limits.withColumn("scale", F.lit(None).cast("double")))
     return (
-        union_all(converged)
+        union_all(finished)
         .select(
             *SERIES_KEY,
             "detect_count",

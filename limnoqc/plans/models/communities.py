@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import Normalizer, StringIndexer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from limnoqc.codes import COUNTED_PHYTOPLANKTON
+from limnoqc.operators.lookups import look_up
+from limnoqc.operators.running import with_total_before
 from limnoqc.plans.biology.profiles import taxon_densities
 from limnoqc.session import run_together, shuffle_partitions
 from limnoqc.sources.tables import read_table
@@ -19,45 +21,37 @@ from limnoqc.workspace import materialize
 
 _SAMPLE = ("loc_id", "sample_num")
 _RESTARTS = 4
-_MAX_ITERATIONS = 100
+
+# A fit ends when no centre moves further than the tolerance; failing that, it is an error.
+_TOLERANCE = 1e-4
+_ITERATIONS_UNTIL_ERROR = 10_000
 
 
 def hellinger_vectors(densities: DataFrame) -> DataFrame:
     """Per sample, `features` that hold the square root of each taxon's share of the total.
 
     Euclidean distance between them is the Hellinger distance, which a single bloom doesn't
-    dominate. The vectors are sparse, so a sample costs only what its own taxa do.
+    dominate. The vectors are sparse, so a sample costs only what its own taxa do. Every sample
+    has the same place in the same partition on each run, which seeded fits need in order to repeat.
     """
-    indexer = StringIndexer(inputCol="taxacode", outputCol="place", stringOrderType="alphabetAsc")
-    indexed = indexer.fit(densities)
-    entry = F.struct(F.col("place").cast("int").alias("place"), F.sqrt("density").alias("root"))
+    taxa = with_total_before(densities.select("taxacode").distinct(), [], "taxacode", F.lit(1))
+    entry = F.struct(F.col("before").alias("place"), F.sqrt("density").alias("root"))
     samples = (
-        indexed.transform(densities)
+        look_up(densities, taxa, ["taxacode"], "sample_num")
+        .repartition(shuffle_partitions(densities.sparkSession), *_SAMPLE)
         .groupBy(*_SAMPLE)
         .agg(F.count("*").alias("taxon_count"), F.sort_array(F.collect_list(entry)).alias("taxa"))
+        .withColumn("roots", _sparse_vector(taxa.count(), F.col("taxa.place"), F.col("taxa.root")))
     )
-    size = len(indexed.labelsArray[0])
-    roots = array_to_vector(_spread_out(F.col("taxa"), size))
-    steps = [
-        VectorSizeHint(inputCol="roots", size=size),
-        VectorAssembler(inputCols=["roots"], outputCol="sparse"),
-        Normalizer(p=2.0, inputCol="sparse", outputCol="features"),
-    ]
-    vectors = PipelineModel(steps).transform(samples.withColumn("roots", roots))
-    return vectors.select(*_SAMPLE, "taxon_count", "features")
-
-
-def _spread_out(taxa: Column, size: int) -> Column:
-    """An array with each taxon's `root` at its `place`, and zeros in between."""
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
+    vectors = Normalizer(p=2.0, inputCol="roots", outputCol="features").transform(samples)
+    return vectors.select(*_SAMPLE, "taxon_count", "features").sortWithinPartitions(*_SAMPLE)
 
-    def up_to(taxon: Column, next_place: Column) -> Column:
-        return F.array_prepend(zeros(next_place - taxon.place - 1), taxon.root)
 
-    next_places = F.array_append(F.slice(taxa.place, 2, size), size)
-    return F.concat(zeros(taxa[0].place), F.flatten(F.zip_with(taxa, next_places, up_to)))
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Built from its stored fields; parsing them is the one built-in way into the vector type."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def cluster_communities(bioresults: DataFrame, types: int = 4, seed: int = 1) -> DataFrame:
@@ -71,14 +65,15 @@ def cluster_communities(bioresults: DataFrame, types: int = 4, seed: int = 1) ->
         nothing = [F.lit(0).cast("bigint").alias("taxon_count"), F.lit(0).alias("cluster_no")]
         return densities.select(*_SAMPLE, *nothing)
 
-    # Seeded starts repeat only if every sample has the same place in the same partition.
     spark = bioresults.sparkSession
-    vectors = hellinger_vectors(densities.repartition(shuffle_partitions(spark), *_SAMPLE))
-    vectors = materialize(vectors.sortWithinPartitions(*_SAMPLE))
+    vectors = materialize(hellinger_vectors(densities))
 
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=types, seed=seed * _RESTARTS + start, maxIter=_MAX_ITERATIONS)
-        return means.setInitSteps(types + 1).fit(vectors)
+        means = KMeans(k=types, tol=_TOLERANCE, maxIter=_ITERATIONS_UNTIL_ERROR)
+        model = means.setSeed(seed * _RESTARTS + start).setInitSteps(types + 1).fit(vectors)
+        if model.summary.numIter >= _ITERATIONS_UNTIL_ERROR:
+            raise ArithmeticError("the community types did not settle")
+        return model
 
     def rank(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

@@ -4,6 +4,9 @@ Readings are put on a logarithm-like scale and explained in three steps: by the
 by the station, and by what the other probes found unusual in the same sample. An algal bloom
 moves several probes together and is explained by the last step; a faulty probe moves alone. Every
 step learns from medians or clipped values, so the faults themselves teach it little.
+
+Readings that no water can give are set aside first. What the steps leave unexplained is then fitted
+against the age of the calibration, which shows a probe that drifts too slowly to stand out.
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.functions.text import translate_code
 from limnoqc.instruments import INSTRUMENT_OF_CODE
 from limnoqc.operators.joins import join_on
+from limnoqc.operators.lookups import look_up
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration.logs import calibration_dates
 from limnoqc.plans.calibration.tracking import VALID, probe_readings, with_calibration_of_day
@@ -29,6 +34,28 @@ FAULT_SCORE = 4.0
 SHIFT_SAMPLES = 3
 SHIFT_SCORE = 2.0
 
+# What each probe code can read at all, with room for a zero point that is slightly off.
+PHYSICAL_LIMITS = {
+    "00094": (0, 100_000),  # conductance, uS/cm
+    "00400": (0, 14),  # pH
+    "00299": (-0.3, 50),  # oxygen, mg/L
+    "00301": (-3, 500),  # oxygen, percent of saturation
+    "00090": (-900, 1200),  # redox potential, mV
+    "32241": (-5, 5000),  # chlorophyll
+    "32244": (-5, 5000),  # chlorophyll
+    "32242": (-5, 5000),  # phycocyanin
+    "00076": (-5, 10_000),  # turbidity
+}
+
+# Deep water loses its oxygen naturally. Readings up to these values are not held against a probe.
+LOW_OXYGEN = {"00299": 4.0, "00301": 45.0}
+
+# A trend with calibration age counts from this many standard errors, over this many different ages.
+# It marks the readings that it has carried this many deviations of the remaining scatter.
+DRIFT_SIGNIFICANCE = 6.0
+DRIFT_AGES = 5
+DRIFT_DEVIATIONS = 3.0
+
 _CODES = tuple(INSTRUMENT_OF_CODE)
 _SAMPLE = ("loc_id", "sample_num")
 _VISIT = ("loc_id", "sample_date", "storet_num")
@@ -38,7 +65,7 @@ _VISIT = ("loc_id", "sample_date", "storet_num")
 MIN_STATION_READINGS = 5
 
 # Spread is measured out to the 2.5% points, 1.96 deviations, and for each side apart. A state that
-# is rare but natural, such as bottom water without oxygen, then counts as usual.
+# is rare but natural, such as the low redox potential of bottom water, then counts as usual.
 _SPREAD_QUANTILES = (0.025, 0.5, 0.975)
 _DEVIATIONS_TO_QUANTILE = 1.96
 
@@ -52,10 +79,9 @@ _MIN_EIGENVALUE = 0.02
 
 
 def score_readings(readings: DataFrame) -> DataFrame:
-    """Each distinct reading with its `expected_value` and its `score` in robust deviations."""
-    rows = readings.select(*_SAMPLE, "storet_num", "instrument", "sample_date", "value").dropna()
+    """Distinct readings with their `expected_value` and their `score` in robust deviations."""
     start = {"residual": F.asinh("value"), "has_history": F.lit(False)}
-    rows = _without_season(materialize(rows.distinct().withColumns(start)))
+    rows = _without_season(readings.withColumns(start))
     # The season is estimated again, now that it no longer matters which stations were visited when.
     rows = _without_season(materialize(_without_station(rows)))
     rows = _scored(materialize(_without_other_probes(_scored(rows))))
@@ -168,24 +194,67 @@ def _regression_weights(correlations: np.ndarray) -> pa.Table:
     return pa.Table.from_pylist(rows)
 
 
+def _with_drift(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Set `has_drifted` where a group's scores run off as the calibration ages.
+
+    Part of such a drift passes for the season, so the group's scores are then counted from those of
+    its most freshly calibrated readings.
+    """
+    age, score = F.col("calibration_age_days"), F.col("score")
+    slope = F.try_divide(F.regr_sxy(score, age), F.regr_sxx(score, age))
+    unexplained = F.greatest(F.regr_syy(score, age) - slope * F.regr_sxy(score, age), F.lit(0.0))
+    scatter = F.sqrt(F.try_divide(unexplained, F.regr_count(score, age) - 2))
+    is_significant = F.abs(slope) * F.sqrt(F.regr_sxx(score, age)) > DRIFT_SIGNIFICANCE * scatter
+    is_trend = is_significant & (F.size(F.collect_set(age)) >= DRIFT_AGES)
+    onset = F.when(is_trend, F.min(age) + F.try_divide(DRIFT_DEVIATIONS * scatter, F.abs(slope)))
+    fresh = F.regr_avgy(score, age) - slope * (F.avg(age) - F.min(age))
+    trends = rows.groupBy(*keys).agg(onset, slope, fresh).toDF(*keys, "onset", "slope", "fresh")
+    has_drifted = F.col("has_drifted") | ((age > F.col("onset")) & (score * F.col("slope") > 0))
+    return (
+        look_up(rows, trends.dropna(), keys, "sample_num")
+        .withColumn("score", score - F.zeroifnull("fresh"))
+        .withColumn("has_drifted", has_drifted)
+        .select(*rows.columns)
+    )
+
+
 def find_probe_faults(readings: DataFrame, calibrations: DataFrame, period: Period) -> DataFrame:
     """The suspect readings, each with its calibration's status and age, and a `finding`.
 
-    A lone wild reading is a 'spike'. Where a whole visit is off to one side, it is 'drift' if the
-    calibration had run out, and 'offset' if it was valid.
+    A reading beyond the physical limits is 'impossible', and a lone wild one a 'spike'. 'drift' is
+    an error that grows with the age of one calibration or of all a code's calibrations. Where a
+    whole visit is off to one side, it is 'drift' too if the calibration had run out, and 'offset'
+    if it was valid. Low oxygen is no fault.
     """
-    scored = score_readings(readings)
+    rows = readings.select(*_SAMPLE, "storet_num", "instrument", "sample_date", "value").dropna()
+    rows = with_calibration_of_day(rows.distinct(), calibrations, period).drop("following_cal_date")
+    rows = rows.withColumn("calibration_age_days", F.datediff("sample_date", "last_cal_date"))
+    rows = materialize(rows)
+    lowest, highest = (
+        translate_code("storet_num", dict(zip(PHYSICAL_LIMITS, map(float, side))))
+        for side in zip(*PHYSICAL_LIMITS.values())
+    )
+    is_possible = F.col("value").between(lowest, highest)
+    is_low_oxygen = (F.col("value") <= translate_code("storet_num", LOW_OXYGEN)).eqNullSafe(True)
+
+    scored = score_readings(rows.where(is_possible & ~is_low_oxygen))
+    scored = _with_drift(scored.withColumn("has_drifted", F.lit(False)), ["storet_num"])
+    scored = _with_drift(scored, ["storet_num", "last_cal_date"])
     one_sided = (F.min("score") > SHIFT_SCORE) | (F.max("score") < -SHIFT_SCORE)
     shifted = (
         scored.groupBy(*_VISIT)
         .agg((one_sided & (F.count_distinct("sample_num") >= SHIFT_SAMPLES)).alias("is_shifted"))
         .where("is_shifted")
     )
-    suspects = join_on(scored, shifted, _VISIT, "left").where(
-        F.col("is_shifted") | (F.abs("score") > FAULT_SCORE)
+    finding = (
+        F.when(F.col("has_drifted") | (F.col("is_shifted") & (F.col("status") != VALID)), "drift")
+        .when(F.col("is_shifted"), "offset")
+        .when(F.abs("score") > FAULT_SCORE, "spike")
     )
-    shift = F.when(F.col("status") == VALID, "offset").otherwise("drift")
-    return with_calibration_of_day(suspects, calibrations, period).select(
+    suspects = join_on(scored, shifted, _VISIT, "left").withColumn("finding", finding)
+    impossible = rows.where(~is_possible).withColumn("finding", F.lit("impossible"))
+    judged = suspects.unionByName(impossible, allowMissingColumns=True)
+    return judged.where(F.isnotnull("finding")).select(
         *_SAMPLE,
         "storet_num",
         "instrument",
@@ -194,8 +263,8 @@ def find_probe_faults(readings: DataFrame, calibrations: DataFrame, period: Peri
         "expected_value",
         "score",
         F.col("status").alias("calibration_status"),
-        F.datediff("sample_date", "last_cal_date").alias("calibration_age_days"),
-        F.when(F.col("is_shifted"), shift).otherwise("spike").alias("finding"),
+        "calibration_age_days",
+        "finding",
     )
 
 

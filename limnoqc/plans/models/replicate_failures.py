@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +34,13 @@ _TERMS = (
 )
 _TRAITS = tuple(dict.fromkeys(trait for term in _TERMS for trait in term))
 
-# The size of the model. Rarer terms than these, like unseen ones, have a weight of zero.
-_MAX_WEIGHTS = 2**16
+# Every term is hashed to one of so many weights, however rare it is.
+_WEIGHTS = 2**18
 _PRIOR_PRECISION = 4.0
-_MAX_ITERATIONS = 30
 
-# Executors' partial sums arrive in any order. Keeping few digits hides that noise from reruns.
-_WEIGHT_DIGITS = 3
-_PROBABILITY_DIGITS = 6
+# The fit ends when the loss improves by less than the tolerance; failing that, it is an error.
+_TOLERANCE = 1e-4
+_ITERATIONS_UNTIL_ERROR = 2000
 
 
 def _half_octaves(ratio: Column, widest: int) -> Column:
@@ -85,50 +84,54 @@ def _terms() -> Column:
     return F.array(*terms)
 
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=_WEIGHTS, inputCol="terms", outputCol="features")
+    return hashing.transform(rows.withColumn("terms", _terms()))
+
+
 @dataclass(frozen=True)
 class FailureModel:
-    """A logistic model: the log odds of failing are the intercept plus a weight for each term."""
+    """A logistic model: the log odds of failing are the intercept plus a weight for each term.
+
+    Without cases to learn from there is no `regression`, and failing is as likely as passing.
+    """
 
-    intercept: float
-    weights: dict[str, float]
+    regression: LogisticRegressionModel | None
 
     @classmethod
-    def train(cls, cases: DataFrame) -> FailureModel:
-        """Fit a regularised regression, in which cases that are alike are one weighted row."""
+    def train(cls, cases: DataFrame, max_kinds: int = 1_000_000) -> FailureModel:
+        """Fit a regularised regression, in which all cases of one kind are one weighted row.
+
+        Args:
+            max_kinds: The bound on the training sample, in such rows, which is drawn by a hash of
+                their traits. It is summed in one fixed order, so a rerun agrees to the last bit.
+        """
         kinds = cases.groupBy(*_TRAITS, F.col("failed").cast("double").alias("label")).count()
-        kinds = kinds.select(_terms().alias("terms"), "label", "count")
-        kinds = materialize(kinds.sortWithinPartitions("terms", "label"))
-        case_count = kinds.agg(F.sum("count")).first()[0]
+        order = [F.xxhash64(_terms()), "label"]
+        sample = kinds.orderBy(*order).limit(max_kinds).coalesce(1).sortWithinPartitions(*order)
+        sample = materialize(_with_features(sample).select("features", "label", "count"))
+        case_count = sample.agg(F.sum("count")).first()[0]
         if not case_count:
-            return cls(0.0, {})
-        uses = kinds.select(F.explode("terms").alias("term")).groupBy("term").count()
-        commonest = uses.orderBy(F.desc("count"), "term").limit(_MAX_WEIGHTS)
-        terms = [row.term for row in commonest.collect()]
-        encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+            return cls(None)
         fitted = LogisticRegression(
             family="binomial",
             weightCol="count",
             regParam=_PRIOR_PRECISION / case_count,
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(encoder.transform(kinds))
-        weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
-        return cls(round(fitted.intercept, _WEIGHT_DIGITS), dict(zip(terms, weights)))
+            tol=_TOLERANCE,
+            maxIter=_ITERATIONS_UNTIL_ERROR,
+        ).fit(sample)
+        if fitted.summary.totalIterations >= _ITERATIONS_UNTIL_ERROR:
+            raise ArithmeticError("the failure model did not converge")
+        return cls(fitted)
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Each case with its `fail_probability`."""
-        table = {
-            "term": pa.array(self.weights.keys(), pa.string()),
-            "weight": pa.array(self.weights.values(), pa.float64()),
-        }
-        weights = F.broadcast(cases.sparkSession.createDataFrame(pa.table(table)))
-        log_odds = self.intercept + F.coalesce(F.sum("weight"), F.lit(0.0))
-        return (
-            cases.select(*CASE_KEY, "failed", F.explode(_terms()).alias("term"))
-            .join(weights, "term", "left")
-            .groupBy(*CASE_KEY, "failed")
-            .agg(F.round(1 / (1 + F.exp(-log_odds)), _PROBABILITY_DIGITS).alias("fail_probability"))
-        )
+        chance = F.lit(0.5)
+        if self.regression:
+            cases = self.regression.transform(_with_features(cases))
+            chance = vector_to_array(F.col("probability"))[1]
+        return cases.select(*CASE_KEY, "failed", chance.alias("fail_probability"))
 
 
 def forecast_year(scored: DataFrame, year: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from limnoqc.plans.models.communities import cluster_communities, community_clus
 from limnoqc.plans.models.laboratories import fit_bias_factors
 from limnoqc.plans.models.precision import derive_control_limits
 from limnoqc.plans.models.probe_faults import find_probe_faults
-from limnoqc.plans.models.replicate_failures import forecast_year, replicate_cases
+from limnoqc.plans.models.replicate_failures import FailureModel, forecast_year, replicate_cases
 from limnoqc.workspace import materialize
 from tests.building import frame, table
 from tests.comparing import assert_same_rows, connect, grouped, rows_of
@@ -212,3 +212,53 @@ def test_probe_faults_are_told_from_blooms_seasons_and_unusual_stations(spark):
     assert planted <= found
     assert len(found - planted) < 0.002 * len(rows)
     assert "20230701-bloom" not in {row[0] for row in found}
+
+
+def test_placeholders_and_slow_drift_are_flagged_and_bottom_water_is_not(spark):
+    rng, rows = random.Random(6), []
+    calibration_days = [date(2023, 6, 1) + timedelta(days=30 * number) for number in range(-6, 6)]
+    for number in range(3600):
+        day, age = calibration_days[0] + timedelta(days=number % 360), number % 30
+        drift = 0.006 * age * (day.month == 6)
+        readings = {
+            "00094": 300 * (rng.gauss(1, 0.02) + drift),
+            "00299": rng.uniform(0, 2) if number % 97 == 0 else rng.gauss(9, 0.3),
+        }
+        if number % 500 == 0:
+            readings |= dict.fromkeys(["00090", "00299", "00400"], -999.0)
+        place = {"loc_id": f"L{number % 7}", "sample_num": f"{day:%Y%m%d}-{number}"}
+        for code, value in readings.items():
+            rows.append(place | {"storet_num": code, "value": value, "lab_id": "FIELD"})
+
+    logged = [("Specific Conductance", day) for day in calibration_days]
+    readings = probe_readings(table(spark, "field_results", rows), ASSESSMENT_CYCLE)
+    calibrations = frame(spark, "instrument string, cal_date date", logged)
+    faults = find_probe_faults(readings, calibrations, ASSESSMENT_CYCLE)
+    found = grouped(rows_of(faults, "finding", "value", "sample_date"), lambda row: row[0])
+    assert [value for _, value, _ in found.pop("impossible")] == [-999.0] * 24
+    drifted = [day for *_, day in found.pop("drift")]
+    assert {day.month for day in drifted} == {6} and sum(day.day > 20 for day in drifted) > 95
+    others = [value for rows in found.values() for _, value, _ in rows]
+    assert len(others) < 5 and all(value > 2 for value in others)
+
+
+def test_a_term_seen_once_among_very_many_still_counts(spark):
+    traits = "level is_probe is_non_detect limit_gap is_disputed sample_type qc_lab_id field_lab_id"
+    alike = [*traits.split(), "units_field", "loc_id", "qc_sample", "qc_type"]
+    cases = spark.range(70_000).select(
+        F.format_string("%05d", "id").alias("storet_num"),
+        (F.col("id") % 2 == 1).alias("failed"),
+        *(F.lit("same").alias(name) for name in alike),
+    )
+    predicted = FailureModel.train(cases).predict(cases.where("storet_num > '69900'"))
+    means = dict(rows_of(predicted.groupBy("failed").avg("fail_probability")))
+    # A single case moves its own term's weight w to where 4 w equals its remaining error.
+    assert means == pytest.approx({False: 0.4706, True: 0.5294}, abs=0.001)
+
+
+def test_a_series_that_does_not_converge_keeps_its_row_without_estimates(spark, monkeypatch):
+    monkeypatch.setattr("limnoqc.plans.models.censored._MAX_PASSES", 1)
+    monkeypatch.setattr("limnoqc.plans.models.censored._STEPS_PER_SHUFFLE", 1)
+    rows = [{"value": float(value)} for value in range(1, 6)] + [{"pquant": 0.1}]
+    fitted = fit_lognormal(table(spark, "field_results", rows))
+    assert rows_of(fitted) == [("L1", "00001", "mg/L", 5, 1, None, None)]
