@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import SLICE_BYTES, ship_library, slices
 from limnoqc.llm.words import Words, flat_bytes
+from limnoqc.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
@@ -186,20 +187,25 @@ def pack_pieces(
     ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     ticket = F.xxhash64("doc_id", "piece", "length")
-    dealt = pieces.select(
-        F.struct("*").alias("row"),
-        ticket.alias("ticket"),
-        F.pmod(ticket, F.lit(shards)).cast("int").alias("shard"),
-    ).repartitionById(shards, "shard")
-    repeat = F.row_number().over(Window.partitionBy("shard", "ticket").orderBy(F.xxhash64("row")))
-    arrivals = dealt.withColumn("repeat", repeat).sortWithinPartitions("shard", "repeat", "ticket")
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    in_shard = ["task", "shard"]
+    repeat = F.row_number().over(Window.partitionBy(*in_shard, "ticket").orderBy(F.xxhash64("row")))
+    arrivals = (
+        pieces.select(F.struct("*").alias("row"), ticket.alias("ticket"))
+        .withColumn("shard", F.pmod("ticket", F.lit(shards)))
+        .withColumn("task", (F.col("shard") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .withColumn("repeat", repeat)
+        .sortWithinPartitions(*in_shard, "repeat", "ticket")
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = defaultdict(lambda: BestFit(capacity, max_open))
+        # A task's shards come one after another, so only the latest packer is needed.
+        packer = lru_cache(maxsize=1)(lambda shard: BestFit(capacity, max_open))
         for batch in batches:
             rows, shard = pa.RecordBatch.from_struct_array(batch["row"]), batch["shard"].to_numpy()
             lengths = rows["length"].to_pylist()
-            places = [packers[each].place(length) for each, length in zip(shard.tolist(), lengths)]
+            places = [packer(each).place(length) for each, length in zip(shard.tolist(), lengths)]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             rows = rows.append_column("sequence_id", pa.array(numbers * shards + shard))
             yield rows.append_column("offset", pa.array(offsets))

@@ -59,7 +59,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
             expected.append((doc_id, piece, start, zlib.crc32(content), content))
 
     pieces = with_clashing_columns(checksummed_pieces(odd_corpus(spark))).drop("unorderable")
-    packed = pack_pieces(pieces, shards=2).cache()
+    packed = pack_pieces(pieces, shards=11).cache()
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     columns = "doc_id", "piece", "start", "ids_crc32", "sequence_id", "offset", "length"
     restored = [
