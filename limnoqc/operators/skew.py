@@ -97,7 +97,7 @@ class HotGroups:
         tables = [each.table for each in (self, other) if each.table is not None]
         if not tables:
             return HotGroups(sizes)
-        both = self._as_table(tables[0].sparkSession).union(other._as_table(tables[0].sparkSession))
+        both = self.as_table(tables[0].sparkSession).union(other.as_table(tables[0].sparkSession))
         return HotGroups(sizes, both.groupBy("key").agg(F.max("size").alias("size")))
 
     def broadcast_if_few(self, row_per_group: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ class HotGroups:
                 rows = rows.where(is_listed | F.isnull(key) if None in values else is_listed)
         return rows
 
-    def _as_table(self, spark: SparkSession) -> DataFrame:
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The `key` and `size` of every group."""
         if self.table is not None:
             return self.table
         keys = pa.array(list(self.sizes), pa.list_(pa.string()))
@@ -145,7 +146,7 @@ class HotGroups:
         spark = rows.sparkSession
         most = F.lit(_PIECES_PER_TASK * shuffle_partitions(spark))
         pieces = F.ceil(F.least(F.col("size") / small_group_rows(spark), most))
-        hot = self._as_table(spark).select("key", pieces).toDF("_hot_key", "_hot_pieces")
+        hot = self.as_table(spark).select("key", pieces).toDF("_hot_key", "_hot_pieces")
         return rows.join(self.broadcast_if_few(hot), key_array(keys) == F.col("_hot_key"), how)
 
 
@@ -217,6 +218,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return estimate_group_sizes(Grouping(thin_sample(rows), keys, can_match=False))[0].hot
 
 
+def _worth_counting(spark: SparkSession, ours: GroupSizes, theirs: GroupSizes) -> HotGroups:
+    """The suspects of both sides, and those of one that a few unnoticed partners would make hot.
+
+    Among very many keys some are hit often by chance. They drop out here, and cost no scan.
+    """
+    if not ours.suspects and not theirs.suspects:
+        return NO_HOT_GROUPS
+    unnoticed_rows = _HITS_PER_SUSPECT / _sampling_rate(spark)
+    is_large = F.col("size") * unnoticed_rows > max(ours.limit, theirs.limit)
+    either = ours.suspects.as_table(spark).union(theirs.suspects.as_table(spark))
+    sizes = either.groupBy("key").agg(F.max("size").alias("size"), F.count("*").alias("sides"))
+    return HotGroups.of(sizes.where(is_large | (F.col("sides") == 2)).drop("sides"))
+
+
 def hot_join_keys(
     left: DataFrame,
     right: DataFrame,
@@ -225,8 +240,8 @@ def hot_join_keys(
 ) -> tuple[HotGroups, HotGroups]:
     """For each side of a join, the keys whose rows it has to deal out, and over how much work.
 
-    A key is hot if it is on one side, or if its rows multiply to as many. The suspects of either
-    side are counted exactly on both, and the side with more rows answers for their product.
+    A key is hot if it is on one side, or if its rows multiply to as many. Suspect keys are
+    counted exactly on both sides, and the side with more rows answers for their product.
 
     Args:
         estimates: The group sizes of the two sides, if already known.
@@ -234,7 +249,7 @@ def hot_join_keys(
     ours, theirs = estimates or estimate_group_sizes(
         Grouping(thin_sample(left), keys), Grouping(thin_sample(right), keys)
     )
-    suspects = ours.suspects | theirs.suspects
+    suspects = _worth_counting(left.sparkSession, ours, theirs)
     if not suspects:
         return NO_HOT_GROUPS, NO_HOT_GROUPS
     sides = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
-from limnoqc.operators.skew import Grouping, estimate_group_sizes, thin_sample
+from limnoqc.operators.skew import Grouping, estimate_group_sizes, hot_join_keys, thin_sample
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.session import run_together
 from limnoqc.sources.schemas import BIOLOGY_TABLES
@@ -121,8 +121,8 @@ class Biology:
     def densities(self) -> DataFrame:
         """The keys and two densities of `merged`, a row standing for as many as it has `copies`.
 
-        If any key has some hundreds of rows, equal rows are counted before every join. Copies on
-        two sides then multiply their counts instead of their rows.
+        If a key is hot, on one side or as the product of two, equal rows are counted before every
+        join. Copies then multiply their counts instead of their rows.
         """
         is_even, originals = self._preview
         if is_even:
@@ -144,19 +144,23 @@ class Biology:
 
     @cached_property
     def _preview(self) -> tuple[bool, DataFrame]:
-        """Whether no join key has enough rows to multiply much, and the originals thinned out."""
+        """Whether neither join has a hot key, and the original counts thinned out."""
         links, originals = self._links, self._originals
-        qc_counts = self.tables["qc_bioresults"].where(self.period.spans("qc_sample"))
+        some_qc = thin_sample(self.tables["qc_bioresults"].where(self.period.spans("qc_sample")))
+        some_linked = join_on(some_qc, links, LINK_KEY, "left")
         estimate = partial(
             estimate_group_sizes,
-            Grouping(thin_sample(qc_counts), LINK_KEY),
+            Grouping(some_qc, LINK_KEY),
             Grouping(thin_sample(links), LINK_KEY),
-            Grouping(thin_sample(links), ["loc_id", "og_sample"], F.isnotnull("og_sample")),
+            Grouping(some_linked, COUNT_KEY, F.isnotnull("og_sample")),
             Grouping(thin_sample(originals), COUNT_KEY),
         )
         thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
         estimates, originals = run_together(links.sparkSession, [estimate, thin_out])
-        return not any(sizes.suspects for sizes in estimates), originals
+        if any(hot_join_keys(self.qc_results, links, LINK_KEY, estimates[:2])):
+            return False, originals
+        linked = join_on(self.qc_results, links, LINK_KEY, "left")
+        return not any(hot_join_keys(linked, originals, COUNT_KEY, estimates[2:])), originals
 
     @cached_property
     def _links(self) -> DataFrame:

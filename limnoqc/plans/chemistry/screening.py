@@ -27,6 +27,7 @@ from limnoqc.operators.skew import (
     GroupSizes,
     HotGroups,
     estimate_group_sizes,
+    hot_join_keys,
     thin_sample,
 )
 from limnoqc.period import ASSESSMENT_CYCLE, Period
@@ -102,10 +103,6 @@ class _Skew(NamedTuple):
     linked_results: GroupSizes
     field_results: GroupSizes
 
-    @property
-    def has_even_links(self) -> bool:
-        return not self.qc_samples.suspects and not self.links.suspects
-
 
 class Chemistry:
     """The chemistry tables of one period, each planned when it is first used."""
@@ -139,8 +136,8 @@ class Chemistry:
         field = self._field_entries.where(self.period.holds("assoc_samp"))
         thin_out = partial(without_most_unmatched, field, links, ["loc_id", "assoc_samp"])
         skew, field = run_together(field.sparkSession, [lambda: self._skew, thin_out])
-        linked = link_samples(self.qc_results, links, skew.has_even_links)
-        if not skew.has_even_links:
+        linked = link_samples(self.qc_results, links, self._has_even_links)
+        if not self._has_even_links:
             # Links can multiply results in a way that a sample of the results doesn't show.
             return Pairing(materialize(linked), field, analytes)
         return Pairing(linked, field, analytes, (skew.linked_results, skew.field_results))
@@ -168,7 +165,7 @@ class Chemistry:
     @cached_property
     def screened(self) -> DataFrame:
         """The merged pairs with their final verdicts."""
-        if self.pairing.crowds(QC_SAMPLE_KEY) or not self._skew.has_even_links:
+        if self.pairing.crowds(QC_SAMPLE_KEY) or not self._has_even_links:
             return apply_nitrogen_rule(materialize(self.scored))
         return apply_nitrogen_rule(self.scored, NO_HOT_GROUPS)
 
@@ -176,6 +173,12 @@ class Chemistry:
     def _links(self) -> DataFrame:
         return self.tables["qc_samples"].where(self.period.spans("qc_sample"))
 
+    @cached_property
+    def _has_even_links(self) -> bool:
+        """Whether no QC sample is hot in its results, in its links, or in their product."""
+        estimates = self._skew.qc_samples, self._skew.links
+        return not any(hot_join_keys(self.qc_results, self._links, QC_SAMPLE_KEY, estimates))
+
     @cached_property
     def _field_entries(self) -> DataFrame:
         return self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)

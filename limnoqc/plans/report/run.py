@@ -97,9 +97,10 @@ class Analysis:
         """The `CLOSEOUT_DATASETS`, which need the `CLOSEOUT_TABLES`.
 
         Args:
-            stored: Tables of this analysis that have been stored, by name, to read instead.
+            stored: The stored `chem_screened`, `bray_curtis` and any other tables of this
+                analysis, to read instead of computing them again.
         """
-        known = {**self.screened, **(stored or {})}
+        known = stored or self.screened
         datasets = (
             self.calibration["calibration_status"],
             collected_against_plan(self.tables, self.period),

@@ -11,7 +11,7 @@ from limnoqc.codes import TOTAL_NITROGEN
 from limnoqc.functions.criteria import is_replicate, stated_verdict, verdict_counts
 from limnoqc.functions.dates import sample_quarter
 from limnoqc.functions.measures import relative_percent_difference
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.joins import join_on, salted_left_join
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import (
     FIELD_NAMES,
@@ -89,7 +89,8 @@ class ReplicatePairs(StreamJob):
 def _paired(qc_sides: DataFrame, field_sides: DataFrame) -> DataFrame:
     replicates = qc_sides.where("is_qc").withColumnsRenamed(QC_NAMES)
     originals = field_sides.where(~F.col("is_qc")).select(*PAIR_KEY, "value", "units", "pquant")
-    return replicates.join(originals.withColumnsRenamed(FIELD_NAMES), list(PAIR_KEY))
+    originals = originals.withColumnsRenamed(FIELD_NAMES).withColumn("is_paired", F.lit(True))
+    return salted_left_join(replicates, originals, PAIR_KEY).where("is_paired")
 
 
 def tally_samples(screened: DataFrame) -> DataFrame:

@@ -112,6 +112,18 @@ def test_salted_join_spreads_exact_copies_on_either_side_over_tasks(spark):
     assert max(per_task) <= (200_000,)
 
 
+def test_on_large_data_a_key_that_one_side_suspects_by_chance_costs_no_scan(spark):
+    def sizes(rows):
+        return skew.GroupSizes(skew.NO_HOT_GROUPS, skew.HotGroups(rows), limit=1e6)
+
+    unreadable = spark.range(1).select(F.raise_error("scanned").cast("string").alias("key"))
+    chance = sizes({("a",): 800.0}), sizes({("b",): 500.0})
+    assert not any(skew.hot_join_keys(unreadable, unreadable, ["key"], chance))
+    left, right = (frame(spark, "key string", [("a",)] * rows) for rows in (1100, 1200))
+    found = skew.hot_join_keys(left, right, ["key"], [chance[0]] * 2)
+    assert [hot.sizes for hot in found] == [{}, {("a",): 1100 * 1200}]
+
+
 @pytest.mark.parametrize(("limit", "most_kept"), [(1000, 101), (40, 200)])
 def test_thinning_out_keeps_every_partner_by_hashes_or_by_a_bloom_filter(
     spark, monkeypatch, limit, most_kept
