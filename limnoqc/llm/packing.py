@@ -1,8 +1,8 @@
 """Tokenize documents and pack them into training sequences by bounded-space best fit.
 
 Packing is online (Csirik and Johnson, "Bounded space on-line bin packing: best is better than
-first", 2001): a piece learns its place when it arrives, so tokens stream through a task, whose
-memory holds only the free space of its open sequences.
+first", 2001): a piece learns its place when it arrives, so tokens stream through a task, and the
+packer holds only the free space of its open sequences.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from limnoqc.llm.tables import read_corpus_table
-from limnoqc.llm.tasks import SLICE_BYTES, ship_library, slices
+from limnoqc.llm.tasks import SLICE_BYTES, ship_library, slices, struct_of
 from limnoqc.llm.words import Words, flat_bytes
 from limnoqc.session import shuffle_partitions
 
@@ -32,9 +32,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 _ID_BYTES = 4
-_REMEMBERED_BYTES = 200 * 2**20
-_BYTES_PER_ENTRY = 120
+_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BATCHES = 1000
 _WORDS_PER_CALL = 4096
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 
@@ -46,30 +47,35 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _NO_WORDS
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        content, lengths = flat_bytes(self._recall(vocabulary).take(words.ids))
+        content, lengths = flat_bytes(self._recall(words.vocabulary).take(words.ids))
         ends = np.r_[0, np.cumsum(lengths)][np.cumsum(words.counts)]
         return [ids.tobytes() for ids in np.split(content, ends[:-1])]
 
-    def _recall(self, vocabulary: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            words = unknown[start : start + _WORDS_PER_CALL]
-            ids = self.whole(words)
-            self._known.update(zip(words, ids))
-            self._known_bytes += sum(map(len, words + ids)) + _BYTES_PER_ENTRY * len(words)
-        return pa.array([self._known[word] for word in vocabulary], pa.large_binary())
+    def _recall(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words. A table remembers them in a fifth of a dictionary's memory."""
+        places = pc.index_in(self._known["word"], value_set=vocabulary)
+        known_ids = self._known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(vocabulary)), places)
+        words, encoded = vocabulary.take(missing), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            encoded += self.whole(words[start : start + _WORDS_PER_CALL])
+        learned = pa.table([words, encoded], schema=_NO_WORDS.schema)
+
+        batches = self._known["ids"].num_chunks
+        is_full = self._known.nbytes > _REMEMBERED_BYTES or batches > _REMEMBERED_BATCHES
+        self._known = learned if is_full else pa.concat_tables([self._known, learned])
+        ids = pa.chunked_array([*known_ids.chunks, *learned["ids"].chunks], pa.binary())
+        return ids.combine_chunks().take(np.argsort(np.r_[places, missing]))
 
 
 @lru_cache(maxsize=1)
@@ -112,9 +118,7 @@ def cut_into_pieces(
         encoder = _encoder(definition.value)
         for batch in batches:
             for texts, doc_ids in slices(batch["text"], batch["doc_id"], max_bytes=2 * SLICE_BYTES):
-                encoded = (
-                    encoder.word_by_word(texts) if word_by_word else encoder.whole(texts.tolist())
-                )
+                encoded = encoder.word_by_word(texts) if word_by_word else encoder.whole(texts)
                 pieces = [
                     piece
                     for doc_id, ids in zip(doc_ids.to_pylist(), encoded)
@@ -199,20 +203,19 @@ def pack_pieces(
         .sortWithinPartitions(*in_shard, "repeat", "ticket")
     )
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         # A task's shards come one after another, so only the latest packer is needed.
         packer = lru_cache(maxsize=1)(lambda shard: BestFit(capacity, max_open))
-        for batch in batches:
-            rows, shard = pa.RecordBatch.from_struct_array(batch["row"]), batch["shard"].to_numpy()
-            lengths = rows["length"].to_pylist()
-            places = [packer(each).place(length) for each, length in zip(shard.tolist(), lengths)]
+        for shard, lengths in batches:
+            arrived = zip(shard.to_pylist(), lengths.to_pylist())
+            places = [packer(each).place(length) for each, length in arrived]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            rows = rows.append_column("sequence_id", pa.array(numbers * shards + shard))
-            yield rows.append_column("offset", pa.array(offsets))
+            yield struct_of(sequence_id=numbers * shards + shard.to_numpy(), offset=offsets)
 
-    place_fields = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    schema = StructType([*pieces.schema.toNullable(), *place_fields])
-    return arrivals.select("row", "shard").mapInArrow(pack, schema)
+    # A place depends on the rows before it, so Spark must not move a filter or a sort across it.
+    placed = arrivals.withColumn("place", place.asNondeterministic()("shard", "row.length"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

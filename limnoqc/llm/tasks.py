@@ -56,6 +56,8 @@ def slices(
         stop = int(np.clip(fitting, start + 1, start + _SLICE_ROWS))
         yield tuple(column[start:stop] for column in (texts, *others))
         start = stop
+    # Workers are reused by later stages, and would otherwise keep the peak of every earlier one.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
