@@ -15,7 +15,7 @@ from limnoqc.functions.criteria import LOW_LEVEL_LIMITS, has_verdict, is_replica
 from limnoqc.functions.dates import sample_year
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.screening import chem_criteria
-from limnoqc.workspace import materialize
+from limnoqc.workspace import materialize, new_folder
 
 CASE_KEY = ("loc_id", "qc_sample", "storet_num", "qc_type")
 
@@ -123,7 +123,11 @@ class FailureModel:
         ).fit(sample)
         if fitted.summary.totalIterations >= _ITERATIONS_UNTIL_ERROR:
             raise ArithmeticError("the failure model did not converge")
-        return cls(fitted)
+        # A fresh model's summary holds the session, which can't be sent to tasks once it has
+        # observed a query. A stored model has no summary.
+        path = new_folder(cases.sparkSession, "failure_model")
+        fitted.save(path)
+        return cls(LogisticRegressionModel.load(path))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Each case with its `fail_probability`."""

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from limnoqc.period import ASSESSMENT_CYCLE
@@ -242,7 +243,8 @@ def test_placeholders_and_slow_drift_are_flagged_and_bottom_water_is_not(spark):
     assert len(others) < 5 and all(value > 2 for value in others)
 
 
-def test_a_term_seen_once_among_very_many_still_counts(spark):
+def test_a_term_seen_once_among_very_many_counts_also_after_an_observed_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).count()
     traits = "level is_probe is_non_detect limit_gap is_disputed sample_type qc_lab_id field_lab_id"
     alike = [*traits.split(), "units_field", "loc_id", "qc_sample", "qc_type"]
     cases = spark.range(70_000).select(
@@ -251,9 +253,9 @@ def test_a_term_seen_once_among_very_many_still_counts(spark):
         *(F.lit("same").alias(name) for name in alike),
     )
     predicted = FailureModel.train(cases).predict(cases.where("storet_num > '69900'"))
-    means = dict(rows_of(predicted.groupBy("failed").avg("fail_probability")))
-    # A single case moves its own term's weight w to where 4 w equals its remaining error.
-    assert means == pytest.approx({False: 0.4706, True: 0.5294}, abs=0.001)
+    typical = dict(rows_of(predicted.groupBy("failed").agg(F.median("fail_probability"))))
+    # Most terms have a weight w to themselves. One case moves it until 4 w equals the error left.
+    assert typical == pytest.approx({False: 0.4706, True: 0.5294}, abs=0.001)
 
 
 def test_a_series_that_does_not_converge_keeps_its_row_without_estimates(spark, monkeypatch):
