@@ -11,6 +11,9 @@ from limnoqc.operators.skew import HOT_GROUP_ROWS_SETTING
 from limnoqc.session import build_session
 from tests.building import awkward_tables, save_tables
 
+# On tiny tables the optimising compiler costs more time than it ever wins back.
+_JVM_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
