@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from limnoqc.llm.context_tree import gram_log_probabilities
 from limnoqc.llm.tables import in_fold, read_corpus_table
-from limnoqc.llm.tasks import lists_of, over_texts, ship_library, slices, struct_of
+from limnoqc.llm.tasks import lists_of, over_texts, prepare_tasks, slices, struct_of
 from limnoqc.llm.words import Words, flat_bytes, run_starts
 from limnoqc.workspace import materialize
 
@@ -87,7 +87,7 @@ def _count_terms(texts: DataFrame, depth: int) -> DataFrame:
         if pending:
             yield from merged(pending)
 
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     tallies = texts.mapInArrow(tally, "term bigint, uses bigint, count bigint")
     return tallies.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from limnoqc.llm.tables import read_corpus_table
-from limnoqc.llm.tasks import SLICE_BYTES, ship_library, slices, struct_of
+from limnoqc.llm.tasks import SLICE_BYTES, prepare_tasks, slices, struct_of
 from limnoqc.llm.words import Words, flat_bytes
 from limnoqc.session import shuffle_partitions
 
@@ -104,7 +104,7 @@ def cut_into_pieces(
             space and never merges across it.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     ending = end_id.to_bytes(_ID_BYTES, "little")
@@ -188,7 +188,7 @@ def pack_pieces(
     `piece`. So the result doesn't depend on how the input is partitioned, and a retried task
     repeats it. Repeats of a piece arrive a whole pass apart, and seldom share a sequence.
     """
-    ship_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     ticket = F.xxhash64("doc_id", "piece", "length")
     tasks = min(shards, shuffle_partitions(pieces.sparkSession))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.llm.tables import quality_labels, read_corpus_table
-from limnoqc.llm.tasks import over_texts, ship_library, struct_of
+from limnoqc.llm.tasks import over_texts, prepare_tasks, struct_of
 from limnoqc.llm.words import WHITE_SPACE, Words, byte_counts, ranges, run_numbers, run_starts
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.lookups import look_up
@@ -184,7 +184,7 @@ def certified_cutoffs(
     anything are, with `pool_small`, tested as one further stratum and marked `is_pooled`: their
     bound holds for them together. A stratum that can't be certified has a null factor.
     """
-    ship_library(statistics.sparkSession)
+    prepare_tasks(statistics.sparkSession)
     # Repeats of a row are no further evidence.
     passed = statistics.where(~F.col("base_failed")).groupBy("doc_id", "stratum")
     holdout = passed.agg(F.max("severity").alias("worst")).join(quality_labels(labels), "doc_id")
