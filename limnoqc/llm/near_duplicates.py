@@ -5,9 +5,10 @@
    neighbourhood, so a pair that meets in many bands is mostly compared once.
 3. A neighbourhood is compared in tiles of bounded size. A tile returns a link per member to the
    first of its group, never all pairs. Nearly every neighbourhood fits one tile.
-4. The tiles of a crowded neighbourhood share a few anchors, which tie a large group of copies
-   together in linear time. Only the members outside that group are then compared with all others,
-   and not even those if too many of their shingles are theirs alone, as around a shared passage.
+4. The tiles of a crowded neighbourhood share a few anchors, its most typical member among them.
+   They tie a large group of copies together in linear time.
+5. What is left is compared tile against tile, except for pairs within that group, and pairs of
+   texts with too many shingles of their own to be alike, as around a shared passage or template.
 
 So every pair that shares a bucket is either compared exactly, known to be connected already, or
 proven too different.
@@ -33,6 +34,9 @@ BLOCK_DOCUMENTS = 500
 
 # A longer text takes the room of several in a block.
 _WORDS_PER_PLACE = 1000
+
+# Tiles that only have to find the anchors are smaller, since a tile's work is quadratic.
+_ANCHORED_TILES_PER_BLOCK = 5
 _PLACES_PER_ANCHOR = 8
 
 
@@ -49,17 +53,26 @@ def _dealt_to(blocks: Column) -> Column:
 
 
 def _neighbourhoods(sets: DataFrame, block_documents: int) -> DataFrame:
-    """Each `pivot` with its members, itself included, and the number of `blocks` they fill."""
+    """Each `pivot` with its members, itself included, the `tiles` they fill and their `centre`.
+
+    The centre is the member whose buckets are fullest, as those of an original among its edits are.
+    """
     entries = sets.select("doc_id", "places", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"), salts_used("doc_id"))
         .where(F.col("size") > 1)
     )
-    members = salted_lookup(entries, shared, ["bucket"], "doc_id", "inner")
-    members = materialize(members.select("pivot", "doc_id", "places").distinct())
-    blocks = F.ceil(F.sum("places") / block_documents).alias("blocks")
-    sizes = members.groupBy("pivot").agg(blocks, salts_used("doc_id"))
+    members = materialize(
+        salted_lookup(entries, shared, ["bucket"], "doc_id", "inner")
+        .groupBy("doc_id", "places")
+        .agg(F.sum("size").alias("company"), F.explode(F.collect_set("pivot")).alias("pivot"))
+    )
+    sizes = members.groupBy("pivot").agg(
+        F.ceil(F.sum("places") * _ANCHORED_TILES_PER_BLOCK / block_documents).alias("tiles"),
+        F.max(F.struct("company", "doc_id")).doc_id.alias("centre"),
+        salts_used("doc_id"),
+    )
     return salted_lookup(members, sizes, ["pivot"], "doc_id", "inner")
 
 
@@ -80,15 +93,19 @@ def _compare(members: DataFrame, tiles: Column, is_anchor: Column, rule: Similar
     return materialize(seats.groupBy("pivot", "tile").applyInArrow(roots, schema))
 
 
-def _compare_within_blocks(members: DataFrame, rule: Similarity) -> DataFrame:
-    blocks = F.col("blocks")
-    is_anchor = (F.col("doc_id") == F.col("pivot")) | (_dealt_to(blocks * _PLACES_PER_ANCHOR) == 0)
-    every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(_dealt_to(blocks))
-    return _compare(members, F.when(is_anchor, every_block).otherwise(own_block), is_anchor, rule)
+def _compare_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
+    tiles = F.col("tiles")
+    is_anchor = (F.col("doc_id") == F.col("centre")) | (_dealt_to(tiles * _PLACES_PER_ANCHOR) == 0)
+    every_tile, own_tile = F.sequence(F.lit(0), tiles - 1), F.array(_dealt_to(tiles))
+    return _compare(members, F.when(is_anchor, every_tile).otherwise(own_tile), is_anchor, rule)
+
 
+def _aloof_texts(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The ids of texts that can't be linked with each other; if `is_loner`, with none at all.
 
-def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The ids of texts that share too few shingles with all the others together to have a link."""
+    A link allows two texts so many unshared shingles for each shared one. A text is aloof if those
+    that no other text has use up more than half of that, and a loner if more than all.
+    """
 
     def shingles(part: pa.Array) -> pa.Array:
         sets, _ = rule.hashed_sets(part)
@@ -96,6 +113,8 @@ def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
 
     sets = texts.select("doc_id", over_texts(shingles, "array<bigint>", "text").alias("set"))
     holder = [F.min(name).alias(name) for name in ("doc_id", "size")]
+    used = rule.percent * F.col("own")
+    allowed = (100 - rule.percent) * (F.col("size") - F.col("own"))
     return (
         sets.select("doc_id", "set", F.size("set").alias("size"))
         .select("doc_id", "size", F.explode_outer("set").alias("shingle"))
@@ -104,39 +123,47 @@ def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
         .where(F.col("holders") == 1)
         .groupBy("doc_id", "size")
         .agg(F.count("*").alias("own"))
-        .where(100 * (F.col("size") - F.col("own")) < rule.percent * F.col("size").cast("bigint"))
-        .select("doc_id")
+        .where(2 * used > allowed)
+        .select("doc_id", (used > allowed).alias("is_loner"))
     )
 
 
-def _compare_across_blocks(
+def _compare_the_rest(
     crowded: DataFrame, roots: DataFrame, rule: Similarity, block_documents: int
 ) -> DataFrame:
-    """Compare the members outside each neighbourhood's largest group, its core, with all others."""
-    loners = _loners(crowded.select("doc_id", "text").distinct(), rule)
+    """Compare all members of each neighbourhood, except its inner ones with each other.
+
+    Those are its largest group, the core, or else its aloof members if they are more.
+    """
+    aloof = _aloof_texts(crowded.select("doc_id", "text").distinct(), rule)
     groups = roots.groupBy("pivot", "doc_id").agg(F.min("root").alias("root"))
-    linkable = crowded.join(loners, "doc_id", "left_anti")
+    linkable = crowded.join(aloof, "doc_id", "left").where(~F.col("is_loner").eqNullSafe(True))
     members = materialize(linkable.join(groups, ["pivot", "doc_id"]))
-    core = F.max(F.struct("places", "root"))
+    is_aloof, core = F.isnotnull("is_loner"), F.max(F.struct("places", "root"))
+    inner_places = F.greatest(core.places, F.sum("aloof_places"))
     layout = (
         members.groupBy("pivot", "root")
-        .agg(F.sum("places").alias("places"), salts_used("doc_id"))
+        .agg(
+            F.sum("places").alias("places"),
+            F.sum(F.when(is_aloof, F.col("places"))).alias("aloof_places"),
+            salts_used("doc_id"),
+        )
         .groupBy("pivot")
         .agg(
-            core.root.alias("core"),
-            F.ceil(core.places / block_documents).alias("core_blocks"),
-            F.ceil((F.sum("places") - core.places) / block_documents).alias("outer_blocks"),
+            F.when(core.places == inner_places, core.root).alias("core"),
+            F.ceil(inner_places / block_documents).alias("inner_blocks"),
+            F.ceil((F.sum("places") - inner_places) / block_documents).alias("outer_blocks"),
             F.bit_or(SALTS).alias(SALTS),
         )
         .where(F.col("outer_blocks") > 0)
     )
-    inner, outer = F.col("core_blocks"), F.col("outer_blocks")
-    is_core = F.col("root") == F.col("core")
-    own = F.when(is_core, outer + _dealt_to(inner)).otherwise(_dealt_to(outer))
-    others = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)
+    inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
+    is_inner = F.coalesce(F.col("root") == F.col("core"), is_aloof)
+    own = F.when(is_inner, outer + _dealt_to(inner)).otherwise(_dealt_to(outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tiles = F.transform(others, lambda other: F.greatest(own, other) * outer + F.least(own, other))
     placed = salted_lookup(members, layout, ["pivot"], "doc_id", "inner")
-    return _compare(placed, tiles, is_core, rule)
+    return _compare(placed, tiles, is_inner, rule)
 
 
 def _links(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
@@ -144,10 +171,10 @@ def _links(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents:
     members = materialize(_neighbourhoods(sets, block_documents))
     candidates = _with_ids(texts, members, "left_semi").groupBy("doc_id")
     members = materialize(members.join(candidates.agg(F.max("text").alias("text")), "doc_id"))
-    roots = _compare_within_blocks(members, rule)
-    crowded = members.where(F.col("blocks") > 1)
+    roots = _compare_with_anchors(members, rule)
+    crowded = members.where(F.col("tiles") > 1)
     if not crowded.isEmpty():
-        roots = roots.union(_compare_across_blocks(crowded, roots, rule, block_documents))
+        roots = roots.union(_compare_the_rest(crowded, roots, rule, block_documents))
     return roots.select("root", "doc_id").toDF("a", "b")
 
 

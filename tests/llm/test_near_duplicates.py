@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from limnoqc.llm import near_duplicates
 from limnoqc.llm.minmax import Similarity, min_max_signatures
 from limnoqc.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from limnoqc.llm.words import scramble
@@ -73,6 +74,24 @@ def test_groups_equal_those_of_all_pairs_however_small_the_tiles(crowded_spark,
     assert_same_rows(rows_of(found), _all_pairs(rows, RULE))
 
 
+@pytest.mark.parametrize("has_original", [True, False])
+def test_a_flood_of_edits_that_miss_each_other_costs_linear_work(spark, monkeypatch, has_original):
+    # Each edit shares 90 percent with the original and 82 with any other edit.
+    original = " ".join(map(str, range(92)))
+    edits = [original + "".join(f" {n}-{word}" for word in range(10)) for n in range(2000)]
+    compare, compared = near_duplicates._compare, []
+
+    def counted(*arguments):
+        compared.append(compare(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    documents = corpus(spark, enumerate(edits + [original] * has_original))
+    groups = near_duplicate_groups(documents, RULE, block_documents=100)
+    assert groups.where("kept").count() == (1 if has_original else 2000)
+    assert sum(rows.count() for rows in compared) < 8 * 2000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     documents = odd_corpus(spark)
     remaining = drop_near_duplicates(documents)
