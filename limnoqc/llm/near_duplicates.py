@@ -7,8 +7,9 @@
    first of its group, never all pairs. Nearly every neighbourhood fits one tile.
 4. The tiles of a crowded neighbourhood share a few anchors, its most typical member among them.
    They tie a large group of copies together in linear time.
-5. What is left is compared tile against tile, except for pairs within that group, and pairs of
-   texts with too many shingles of their own to be alike, as around a shared passage or template.
+5. What is left is compared tile against tile, except for pairs within that group, and pairs with
+   too many shingles of their own to be alike: single texts around a shared passage or template, or
+   the members of several large groups, such as the copies of two versions of one text.
 
 So every pair that shares a bucket is either compared exactly, known to be connected already, or
 proven too different.
@@ -100,65 +101,95 @@ def _compare_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
     return _compare(members, F.when(is_anchor, every_tile).otherwise(own_tile), is_anchor, rule)
 
 
-def _aloof_texts(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The ids of texts that can't be linked with each other; if `is_loner`, with none at all.
-
-    A link allows two texts so many unshared shingles for each shared one. A text is aloof if those
-    that no other text has use up more than half of that, and a loner if more than all.
-    """
+def _shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """In place of each `text`, a row for every `shingle` of its set, with the `size` of the set."""
 
-    def shingles(part: pa.Array) -> pa.Array:
+    def hashed(part: pa.Array) -> pa.Array:
         sets, _ = rule.hashed_sets(part)
         return lists_of(np.concatenate(sets).view(np.int64), np.array([len(each) for each in sets]))
 
-    sets = texts.select("doc_id", over_texts(shingles, "array<bigint>", "text").alias("set"))
-    holder = [F.min(name).alias(name) for name in ("doc_id", "size")]
+    sets = texts.withColumn("set", over_texts(hashed, "array<bigint>", "text"))
+    sized = sets.withColumn("size", F.size("set")).drop("text")
+    return sized.withColumn("shingle", F.explode_outer("set")).drop("set")
+
+
+def _aloof(own_shingles: DataFrame, rule: Similarity) -> DataFrame:
+    """The ids of texts that can't be linked with each other; if `is_loner`, with none at all.
+
+    A link allows two texts so many unshared shingles for each shared one. A text is aloof if its
+    own shingles, given as a row each, use up more than half of that, and a loner if more than all.
+    """
     used = rule.percent * F.col("own")
     allowed = (100 - rule.percent) * (F.col("size") - F.col("own"))
-    return (
-        sets.select("doc_id", "set", F.size("set").alias("size"))
-        .select("doc_id", "size", F.explode_outer("set").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *holder)
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("own"))
-        .where(2 * used > allowed)
-        .select("doc_id", (used > allowed).alias("is_loner"))
-    )
+    counts = own_shingles.groupBy("doc_id", "size").agg(F.count("*").alias("own"))
+    return counts.where(2 * used > allowed).select("doc_id", (used > allowed).alias("is_loner"))
+
+
+def _aloof_from_other_texts(texts: DataFrame, rule: Similarity) -> DataFrame:
+    holder = [F.min(name).alias(name) for name in ("doc_id", "size")]
+    held = _shingles(texts, rule).groupBy("shingle").agg(F.count("*").alias("holders"), *holder)
+    return _aloof(held.where(F.col("holders") == 1), rule)
+
+
+def _aloof_from_other_groups(texts: DataFrame, rule: Similarity) -> DataFrame:
+    shingles = _shingles(texts, rule)
+    is_own = (F.min("group") == F.max("group")).alias("is_own")
+    own = shingles.groupBy("shingle").agg(is_own, salts_used("doc_id")).where("is_own")
+    # Spark doesn't expect a text to become many rows, and would take this side for a small one.
+    return _aloof(salted_lookup(shingles, own.hint("merge"), ["shingle"], "doc_id", "inner"), rule)
+
+
+def _mark_apart(members: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
+    """Where large groups meet, flag as `is_apart` members of which no two can link their groups.
+
+    The loners are set aside first, since a group that is part of them has no shingle of its own.
+    """
+    sizes = members.groupBy("pivot", "group").agg(F.sum("places").alias("size"))
+    large = sizes.where(F.col("size") * _ANCHORED_TILES_PER_BLOCK > block_documents)
+    contested = large.groupBy("pivot").count().where(F.col("count") > 1)
+    rivals = materialize(large.join(contested, "pivot", "left_semi").select("group").distinct())
+    if rivals.isEmpty():
+        return members.withColumn("is_apart", F.lit(False))
+    texts = members.select("doc_id", "group", "text").distinct()
+    texts = materialize(salted_lookup(texts, rivals, ["group"], "doc_id", "inner"))
+    loners = materialize(_aloof_from_other_groups(texts, rule).where("is_loner"))
+    apart = loners.union(_aloof_from_other_groups(_with_ids(texts, loners, "left_anti"), rule))
+    flags = materialize(apart.select("doc_id", F.lit(True).alias("is_apart")))
+    return members.join(flags, "doc_id", "left")
 
 
 def _compare_the_rest(
-    crowded: DataFrame, roots: DataFrame, rule: Similarity, block_documents: int
+    crowded: DataFrame, labels: DataFrame, rule: Similarity, block_documents: int
 ) -> DataFrame:
-    """Compare all members of each neighbourhood, except its inner ones with each other.
+    """Compare all members of each neighbourhood, except those of its widest circle with each other.
 
-    Those are its largest group, the core, or else its aloof members if they are more.
+    A circle has no new link inside. It is one of the groups that `labels` knows already, or the
+    aloof members, or those that are apart.
     """
-    aloof = _aloof_texts(crowded.select("doc_id", "text").distinct(), rule)
-    groups = roots.groupBy("pivot", "doc_id").agg(F.min("root").alias("root"))
+    aloof = _aloof_from_other_texts(crowded.select("doc_id", "text").distinct(), rule)
     linkable = crowded.join(aloof, "doc_id", "left").where(~F.col("is_loner").eqNullSafe(True))
-    members = materialize(linkable.join(groups, ["pivot", "doc_id"]))
-    is_aloof, core = F.isnotnull("is_loner"), F.max(F.struct("places", "root"))
-    inner_places = F.greatest(core.places, F.sum("aloof_places"))
+    grouped = linkable.join(labels.toDF("doc_id", "group"), "doc_id", "left")
+    members = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    members = _mark_apart(members, rule, block_documents)
+    circles = F.array("group", F.when(F.isnotnull("is_loner"), 0), F.when(F.col("is_apart"), 0))
+    widest = F.max(F.struct("places", "kind", "circle"))
+    all_places = F.sum(F.when(F.col("kind") == 0, F.col("places")))
     layout = (
-        members.groupBy("pivot", "root")
-        .agg(
-            F.sum("places").alias("places"),
-            F.sum(F.when(is_aloof, F.col("places"))).alias("aloof_places"),
-            salts_used("doc_id"),
-        )
+        members.select("pivot", "doc_id", "places", F.posexplode(circles).alias("kind", "circle"))
+        .where(F.isnotnull("circle"))
+        .groupBy("pivot", "kind", "circle")
+        .agg(F.sum("places").alias("places"), salts_used("doc_id"))
         .groupBy("pivot")
         .agg(
-            F.when(core.places == inner_places, core.root).alias("core"),
-            F.ceil(inner_places / block_documents).alias("inner_blocks"),
-            F.ceil((F.sum("places") - inner_places) / block_documents).alias("outer_blocks"),
+            widest.alias("widest"),
+            F.ceil(widest.places / block_documents).alias("inner_blocks"),
+            F.ceil((all_places - widest.places) / block_documents).alias("outer_blocks"),
             F.bit_or(SALTS).alias(SALTS),
         )
         .where(F.col("outer_blocks") > 0)
     )
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    is_inner = F.coalesce(F.col("root") == F.col("core"), is_aloof)
+    is_inner = F.get(circles, F.col("widest.kind")).eqNullSafe(F.col("widest.circle"))
     own = F.when(is_inner, outer + _dealt_to(inner)).otherwise(_dealt_to(outer))
     others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tiles = F.transform(others, lambda other: F.greatest(own, other) * outer + F.least(own, other))
@@ -166,16 +197,18 @@ def _compare_the_rest(
     return _compare(placed, tiles, is_inner, rule)
 
 
-def _links(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
-    """Enough confirmed links (`a`, `b`) between different sets to connect all that are linked."""
+def _linked(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
+    """Each set (`node`) that has a confirmed link, with a label for its `component`."""
     members = materialize(_neighbourhoods(sets, block_documents))
     candidates = _with_ids(texts, members, "left_semi").groupBy("doc_id")
     members = materialize(members.join(candidates.agg(F.max("text").alias("text")), "doc_id"))
     roots = _compare_with_anchors(members, rule)
+    labels = connected_components(roots.select("doc_id", "root").toDF("a", "b"))
     crowded = members.where(F.col("tiles") > 1)
-    if not crowded.isEmpty():
-        roots = roots.union(_compare_the_rest(crowded, roots, rule, block_documents))
-    return roots.select("root", "doc_id").toDF("a", "b")
+    if crowded.isEmpty():
+        return labels
+    roots = _compare_the_rest(crowded, labels, rule, block_documents)
+    return connected_components(labels.union(roots.select("doc_id", "root")).toDF("a", "b"))
 
 
 def near_duplicate_groups(
@@ -205,7 +238,7 @@ def near_duplicate_groups(
             salts_used("doc_id"),
         )
     )
-    labels = connected_components(_links(texts, sets, rule, block_documents))
+    labels = _linked(texts, sets, rule, block_documents)
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"), salts_used("node"))
     labels = salted_lookup(labels, lowest, ["component"], "node", "inner")
     by_set = sets.join(labels, F.col("doc_id") == F.col("node"), "left").select(

@@ -74,24 +74,52 @@ def test_groups_equal_those_of_all_pairs_however_small_the_tiles(crowded_spark,
     assert_same_rows(rows_of(found), _all_pairs(rows, RULE))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The results of all tile comparisons, with a row for each text in each tile."""
+    compare, results = near_duplicates._compare, []
+
+    def recorded(*arguments):
+        results.append(compare(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(near_duplicates, "_compare", recorded)
+    return results
+
+
+def _numbers(start: int, stop: int) -> str:
+    return " ".join(map(str, range(start, stop)))
+
+
 @pytest.mark.parametrize("has_original", [True, False])
-def test_a_flood_of_edits_that_miss_each_other_costs_linear_work(spark, monkeypatch, has_original):
+def test_a_flood_of_edits_that_miss_each_other_costs_linear_work(spark, compared, has_original):
     # Each edit shares 90 percent with the original and 82 with any other edit.
-    original = " ".join(map(str, range(92)))
+    original = _numbers(0, 92)
     edits = [original + "".join(f" {n}-{word}" for word in range(10)) for n in range(2000)]
-    compare, compared = near_duplicates._compare, []
-
-    def counted(*arguments):
-        compared.append(compare(*arguments))
-        return compared[-1]
-
-    monkeypatch.setattr(near_duplicates, "_compare", counted)
     documents = corpus(spark, enumerate(edits + [original] * has_original))
     groups = near_duplicate_groups(documents, RULE, block_documents=100)
     assert groups.where("kept").count() == (1 if has_original else 2000)
     assert sum(rows.count() for rows in compared) < 8 * 2000
 
 
+@pytest.mark.parametrize("second", [_numbers(10, 110), _numbers(0, 80)], ids=["shifted", "cut"])
+def test_floods_of_two_versions_that_just_miss_each_other_cost_linear_work(spark, compared, second):
+    versions = _numbers(0, 100), second
+    documents = corpus(spark, [(n, f"{versions[n % 2]} copy-{n}") for n in range(2000)])
+    groups = near_duplicate_groups(documents, RULE, block_documents=50)
+    assert dict(rows_of(groups, "doc_id", "component_id")) == {n: n % 2 for n in range(2000)}
+    assert sum(rows.count() for rows in compared) < 8 * 2000
+
+
+def test_a_single_link_between_two_floods_is_found(spark):
+    versions = _numbers(0, 100), _numbers(16, 116)
+    rows = [(n, f"{versions[n % 2]} copy-{n}") for n in range(400)]
+    rows += [(400, _numbers(5, 105)), (401, _numbers(11, 111))]
+    found = near_duplicate_groups(corpus(spark, rows), RULE, block_documents=20)
+    assert_same_rows(rows_of(found), _all_pairs(rows, RULE))
+    assert found.where("kept").count() == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     documents = odd_corpus(spark)
     remaining = drop_near_duplicates(documents)
