@@ -3,7 +3,7 @@
 A source first gives as many complete epochs as its target holds. The rest of the target is a
 weighted sample without replacement (Efraimidis and Spirakis, 2006): every document draws an
 exponential key divided by its quality, and the source is taken in key order until the words add up.
-That yields one cutoff key per source, so only keys and sizes are ever sorted, never texts.
+That yields one cutoff key per source, so texts are sorted only if they tie on that very key.
 """
 
 from __future__ import annotations
@@ -64,6 +64,16 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         full_sources = state.full_sources
 
 
+def _with_ties_split(drawn: DataFrame) -> DataFrame:
+    """Take the rows of the key on which a source's budget ends one by one, while it has room."""
+    is_tied = F.col("key").eqNullSafe(F.col("tie.key"))
+    turn = F.struct(F.xxhash64(F.to_json("document")), F.monotonically_increasing_id())
+    tied = materialize(drawn.where(is_tied).withColumn("turn", turn))
+    queue = with_total_before(tied, ["source"], "turn", F.col("size"))
+    decided = queue.withColumn("is_drawn", F.col("before") + F.col("size") / 2 < F.col("tie.room"))
+    return drawn.where(~is_tied).unionByName(decided.drop("turn", "before"))
+
+
 def mix_sources(
     documents: DataFrame,
     weights: DataFrame,
@@ -77,7 +87,8 @@ def mix_sources(
     Returns one row per input row: `doc_id`, `source`, `size` in words, `source_size`, the source's
     `target`, `copies`, the words `taken`, and the input row as `document`. Documents stay whole, so
     a source misses its target by at most half of one. A null source is a source, and a text without
-    words is never taken. Rows with equal keys, such as repeated ones, are taken or left together.
+    words is never taken. Rows with equal keys, such as repeated ones, follow each other in the
+    queue, and only as many of them are taken as the target has room for.
 
     Args:
         weights: `source` and `weight`. Repeats add up; an unlisted source is left out of the mix.
@@ -95,7 +106,8 @@ def mix_sources(
         (-F.log(uniform("doc_id", F.lit(seed))) / quality).alias("key"),
         F.struct("*").alias("document"),
     )
-    draws = materialize(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")))
+    by_key = keyed.groupBy("source", "key")
+    draws = materialize(by_key.agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
     sources = materialize(
         draws.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
@@ -109,16 +121,23 @@ def mix_sources(
     plan = _with_targets(sources, budget_share, max_epochs).withColumn("epochs", epochs)
 
     queue = with_total_before(draws, ["source"], "key", F.col("size"))
-    remainder = F.col("target") - F.col("epochs") * F.col("source_size")
-    comes_nearer = F.col("before") + F.col("size") / 2 < remainder
-    cutoffs = (
+    room = F.col("target") - F.col("epochs") * F.col("source_size") - F.col("before")
+    ends_in_tie = (F.col("rows") > 1) & (room > 0) & (room < F.col("size"))
+    cutoffs = materialize(
         look_up(queue, plan, ["source"], "key")
         .groupBy("source", "source_size", "target", "epochs")
-        .agg(F.max(F.when(comes_nearer, F.col("key"))).alias("cutoff"))
+        .agg(
+            F.max(F.when(F.col("size") / 2 < room, F.col("key"))).alias("cutoff"),
+            F.max(F.when(ends_in_tie, F.struct("key", room.alias("room")))).alias("tie"),
+        )
     )
-    extra = F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
+    drawn = look_up(keyed, cutoffs, ["source"], "doc_id")
+    drawn = drawn.withColumn("is_drawn", F.col("key") <= F.col("cutoff"))
+    if not cutoffs.where(F.isnotnull("tie")).isEmpty():
+        drawn = _with_ties_split(drawn)
+    extra = F.when(F.col("is_drawn"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("epochs") + extra).otherwise(0)
-    return look_up(keyed, cutoffs, ["source"], "doc_id").select(
+    return drawn.select(
         "doc_id",
         "size",
         "source_size",

@@ -13,7 +13,7 @@ from limnoqc.llm.mixing import mix_sources, mixed_documents, repeating_weights
 from limnoqc.llm.sampling import uniform
 from tests.building import frame
 from tests.comparing import assert_same_rows, grouped, rows_of
-from tests.llm.corpus import corpus, odd_corpus, odd_rows, words_of
+from tests.llm.corpus import corpus, odd_corpus, odd_rows, with_clashing_columns, words_of
 
 _WEIGHTS = "source string, weight double"
 
@@ -56,6 +56,19 @@ def test_prose_is_drawn_far_more_often_than_symbols(spark):
     assert drawn.total() == 200 and 3 < drawn["w###"] < 25
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_a_flood_of_one_repeated_row_is_taken_only_as_far_as_needed(uncoalesced_spark, repeated_id):
+    rows = [(n, "a b c", "aa", "s") for n in [*range(100, 200), *[repeated_id] * 900]]
+    documents = with_clashing_columns(corpus(uncoalesced_spark, rows))
+    weights = frame(uncoalesced_spark, _WEIGHTS, [("s", 1.0)])
+    first, second = (
+        rows_of(mix_sources(each, weights, budget_share=1.5), "doc_id", "copies")
+        for each in (documents, documents.repartition(3, "doc_id"))
+    )
+    assert Counter(copies for _, copies in first) == {1: 500, 2: 500}
+    assert_same_rows(first, second)
+
+
 def test_odd_rows_keep_their_columns_and_an_oversized_budget_stops_at_three_epochs(spark):
     documents, weights = odd_corpus(spark), frame(spark, _WEIGHTS, [("s0", 1.0), (None, 2.0)])
     odd_quality = F.when(F.col("doc_id") > 4, float("nan")).when(F.col("doc_id") > 2, -1)
