@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from limnoqc.sources.schemas import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "DOUBLE": "double",
@@ -51,13 +49,11 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the source tables of a folder as views."""
+    """An in-process DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
