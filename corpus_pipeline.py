@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from limnoqc.llm.credentials import redact_secrets
 from limnoqc.llm.mixing import mix_sources, mixed_documents, repeating_weights
 from limnoqc.llm.near_duplicates import drop_near_duplicates
-from limnoqc.llm.packing import checksummed_pieces, pack_pieces, shards_for
+from limnoqc.llm.packing import pack_documents
 from limnoqc.llm.quality_classifier import good_documents, train_quality_classifier
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.workspace import new_folder
@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every row, a null text as empty, placed in sequences of 4096 tokens."""
-    return pack_pieces(checksummed_pieces(docs), shards_for(docs))
+    return pack_documents(docs)
 
 
 STAGES = [

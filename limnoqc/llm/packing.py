@@ -23,11 +23,14 @@ from tokenizers import Tokenizer
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import SLICE_BYTES, prepare_tasks, slices, struct_of
 from limnoqc.llm.words import Words, flat_bytes
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups
 from limnoqc.session import shuffle_partitions
+from limnoqc.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 DOCUMENTS_PER_SHARD = 16_384
+TEXT_BYTES_PER_SHARD = 64 * 2**20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -173,7 +176,20 @@ class BestFit:
 
 def shards_for(documents: DataFrame) -> int:
     """Enough shards for `pack_pieces` to scale out, each large enough to waste next to nothing."""
-    return documents.count() // DOCUMENTS_PER_SHARD + 1
+    rows, size = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    return max(rows // DOCUMENTS_PER_SHARD, size // TEXT_BYTES_PER_SHARD) + 1
+
+
+def _with_tickets(pieces: DataFrame, hot_ids: HotGroups) -> DataFrame:
+    """Each piece as a `row` with a hashed `ticket`; repeats share it unless their id is hot."""
+    identity = ["row.doc_id", "row.piece", "row.length"]
+    rows = pieces.select("doc_id", F.struct("*").alias("row"))
+    if not hot_ids:
+        return rows.select("row", F.xxhash64(*identity).alias("ticket"))
+    rows = hot_ids.with_pieces(rows, ["doc_id"], "spread")
+    serial = F.when(F.col("spread") > 1, F.monotonically_increasing_id())
+    # A retried task could number its rows in another order, so the tickets are stored.
+    return materialize(rows.select("row", F.xxhash64(*identity, serial).alias("ticket")))
 
 
 def pack_pieces(
@@ -181,21 +197,24 @@ def pack_pieces(
     shards: int,
     capacity: int = SEQUENCE_TOKENS,
     max_open: int = OPEN_SEQUENCES,
+    hot_ids: HotGroups = NO_HOT_GROUPS,
 ) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there, gapless from 0.
 
     Pieces are dealt to `shards` packers, and reach them, in the order of a hash of `doc_id` and
     `piece`. So the result doesn't depend on how the input is partitioned, and a retried task
     repeats it. Repeats of a piece arrive a whole pass apart, and seldom share a sequence.
+
+    Args:
+        hot_ids: Ids, null included, that repeat too often for one packer. Their pieces are dealt to
+            all packers by position in the input, which then does affect the places.
     """
     prepare_tasks(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    ticket = F.xxhash64("doc_id", "piece", "length")
     tasks = min(shards, shuffle_partitions(pieces.sparkSession))
     in_shard = ["task", "shard"]
     repeat = F.row_number().over(Window.partitionBy(*in_shard, "ticket").orderBy(F.xxhash64("row")))
     arrivals = (
-        pieces.select(F.struct("*").alias("row"), ticket.alias("ticket"))
+        _with_tickets(pieces.drop("sequence_id", "offset"), hot_ids)
         .withColumn("shard", F.pmod("ticket", F.lit(shards)))
         .withColumn("task", (F.col("shard") % tasks).cast("int"))
         .repartitionById(tasks, "task")
@@ -239,10 +258,18 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """The `checksummed_pieces` of a corpus in their places; only `with_ids` are tokens shuffled."""
+    pieces = checksummed_pieces(documents, tokenizer_dir)
+    shards, hot_ids = shards_for(documents), find_hot_groups(documents, ["doc_id"])
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), shards, hot_ids=hot_ids)
+
+
 def packing_manifest(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the 4096-token sequences, with its checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    pieces = checksummed_pieces(documents, tokenizer_dir).drop("ids")
-    return pack_pieces(pieces, shards_for(documents))
+    return pack_documents(documents, tokenizer_dir, with_ids=False)

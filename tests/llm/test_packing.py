@@ -6,20 +6,25 @@ import math
 import os
 import zlib
 from array import array
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from limnoqc.llm import packing
 from limnoqc.llm.packing import (
     TOKENIZER_FILE,
     BestFit,
     assemble_sequences,
     checksummed_pieces,
     cut_into_pieces,
+    pack_documents,
     pack_pieces,
     packing_manifest,
+    shards_for,
 )
 from tests.comparing import assert_same_rows, grouped, rows_of
 from tests.llm.corpus import corpus, odd_corpus, odd_rows, with_clashing_columns
@@ -86,5 +91,19 @@ def test_packing_is_tight_and_does_not_depend_on_the_partitioning(spark, medium_
     assert_same_rows(rows_of(pack_pieces(manifest.repartition(5), 1)), rows_of(manifest))
 
 
+def test_a_few_long_texts_get_as_many_packers_as_their_size_needs(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_SHARD", 1000)
+    assert shards_for(corpus(spark, [(1, "é" * 2000), (2, "a" * 500), (3, None)])) == 5
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_flood_of_one_repeated_row_is_shared_by_all_packers(spark, doc_id):
+    row = F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit("one two three").alias("text")
+    places = rows_of(pack_documents(spark.range(40_000).select(*row)), "sequence_id", "offset")
+    assert len(places) == len(set(places)) == 40_000
+    by_packer = Counter(sequence % 3 for sequence, _ in places)
+    assert list(by_packer.values()) == pytest.approx([40_000 / 3] * 3, rel=0.05)
+
+
 def test_no_documents_give_no_pieces(spark):
-    assert rows_of(pack_pieces(checksummed_pieces(corpus(spark, [])), 1)) == []
+    assert rows_of(pack_documents(corpus(spark, []))) == []
