@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
-from limnoqc.operators.skew import Grouping, estimate_group_sizes, hot_join_keys, thin_sample
+from limnoqc.operators.skew import (
+    Grouping,
+    GroupSizes,
+    estimate_group_sizes,
+    hot_join_keys,
+    thin_sample,
+)
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.session import run_together
 from limnoqc.sources.schemas import BIOLOGY_TABLES
@@ -146,21 +152,24 @@ class Biology:
     def _preview(self) -> tuple[bool, DataFrame]:
         """Whether neither join has a hot key, and the original counts thinned out."""
         links, originals = self._links, self._originals
-        some_qc = thin_sample(self.tables["qc_bioresults"].where(self.period.spans("qc_sample")))
-        some_linked = join_on(some_qc, links, LINK_KEY, "left")
-        estimate = partial(
-            estimate_group_sizes,
-            Grouping(some_qc, LINK_KEY),
-            Grouping(thin_sample(links), LINK_KEY),
-            Grouping(some_linked, COUNT_KEY, F.isnotnull("og_sample")),
-            Grouping(thin_sample(originals), COUNT_KEY),
-        )
+        estimate = partial(estimate_group_sizes, Grouping(thin_sample(originals), COUNT_KEY))
         thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
-        estimates, originals = run_together(links.sparkSession, [estimate, thin_out])
-        if any(hot_join_keys(self.qc_results, links, LINK_KEY, estimates[:2])):
+        jobs = [self._linked_sizes, estimate, thin_out]
+        ours, (theirs,), originals = run_together(links.sparkSession, jobs)
+        if ours is None:
             return False, originals
         linked = join_on(self.qc_results, links, LINK_KEY, "left")
-        return not any(hot_join_keys(linked, originals, COUNT_KEY, estimates[2:])), originals
+        return not any(hot_join_keys(linked, originals, COUNT_KEY, (ours, theirs))), originals
+
+    def _linked_sizes(self) -> GroupSizes | None:
+        """The large groups of the linked QC counts; none if links would multiply even a sample."""
+        links = self._links
+        some_qc = thin_sample(self.tables["qc_bioresults"].where(self.period.spans("qc_sample")))
+        sides = Grouping(some_qc, LINK_KEY), Grouping(thin_sample(links), LINK_KEY)
+        if any(hot_join_keys(self.qc_results, links, LINK_KEY, estimate_group_sizes(*sides))):
+            return None
+        some_linked = join_on(some_qc, links, LINK_KEY, "left")
+        return estimate_group_sizes(Grouping(some_linked, COUNT_KEY, F.isnotnull("og_sample")))[0]
 
     @cached_property
     def _links(self) -> DataFrame:

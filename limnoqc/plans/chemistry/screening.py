@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,13 +96,6 @@ def _best_evidence(component: str) -> Column:
     return F.max(F.when(passed, _PASSED).when(~passed, _NOT_PASSED).otherwise(_UNKNOWN))
 
 
-class _Skew(NamedTuple):
-    qc_samples: GroupSizes
-    links: GroupSizes
-    linked_results: GroupSizes
-    field_results: GroupSizes
-
-
 class Chemistry:
     """The chemistry tables of one period, each planned when it is first used."""
 
@@ -135,17 +127,18 @@ class Chemistry:
         links, analytes = self._links, self.tables["analytes"]
         field = self._field_entries.where(self.period.holds("assoc_samp"))
         thin_out = partial(without_most_unmatched, field, links, ["loc_id", "assoc_samp"])
-        skew, field = run_together(field.sparkSession, [lambda: self._skew, thin_out])
+        jobs = [self._linked_sizes, lambda: self._field_sizes, thin_out]
+        linked_sizes, field_sizes, field = run_together(field.sparkSession, jobs)
         linked = link_samples(self.qc_results, links, self._has_even_links)
         if not self._has_even_links:
             # Links can multiply results in a way that a sample of the results doesn't show.
             return Pairing(materialize(linked), field, analytes)
-        return Pairing(linked, field, analytes, (skew.linked_results, skew.field_results))
+        return Pairing(linked, field, analytes, (linked_sizes, field_sizes))
 
     @property
     def hot_results(self) -> HotGroups:
         """The period's field results with very many entries, for other jobs that deduplicate."""
-        return self._skew.field_results.hot
+        return self._field_sizes.hot
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -176,7 +169,8 @@ class Chemistry:
     @cached_property
     def _has_even_links(self) -> bool:
         """Whether no QC sample is hot in its results, in its links, or in their product."""
-        estimates = self._skew.qc_samples, self._skew.links
+        sides = self._some_qc, thin_sample(self._links)
+        estimates = estimate_group_sizes(*(Grouping(side, QC_SAMPLE_KEY) for side in sides))
         return not any(hot_join_keys(self.qc_results, self._links, QC_SAMPLE_KEY, estimates))
 
     @cached_property
@@ -184,20 +178,23 @@ class Chemistry:
         return self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
 
     @cached_property
-    def _skew(self) -> _Skew:
-        """The hot groups of all steps, from one job over a sample of the keys.
+    def _some_qc(self) -> DataFrame:
+        return thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
+
+    @cached_property
+    def _field_sizes(self) -> GroupSizes:
+        some_entries = thin_sample(self._field_entries.where(self.period.spans("assoc_samp")))
+        return estimate_group_sizes(Grouping(some_entries, PAIR_KEY))[0]
+
+    def _linked_sizes(self) -> GroupSizes | None:
+        """The large groups of the linked QC results; none if links would multiply even a sample.
 
-        Where there are none, screening is a single plan with nothing stored between its steps.
+        Where no group is hot, screening is a single plan with nothing stored between its steps.
         """
-        has_partner = self.period.spans("assoc_samp")
-        some_qc = thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
-        found = estimate_group_sizes(
-            Grouping(some_qc, QC_SAMPLE_KEY),
-            Grouping(thin_sample(self._links), QC_SAMPLE_KEY),
-            Grouping(link_samples(some_qc, self._links, is_even=True), PAIR_KEY, has_partner),
-            Grouping(thin_sample(self._field_entries.where(has_partner)), PAIR_KEY),
-        )
-        return _Skew(*found)
+        if not self._has_even_links:
+            return None
+        linked = link_samples(self._some_qc, self._links, is_even=True)
+        return estimate_group_sizes(Grouping(linked, PAIR_KEY, self.period.spans("assoc_samp")))[0]
 
 
 def chem_pairs(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:
