@@ -2,7 +2,9 @@
 
 Packing is online (Csirik and Johnson, "Bounded space on-line bin packing: best is better than
 first", 2001): a piece learns its place when it arrives, so tokens stream through a task, and the
-packer holds only the free space of its open sequences.
+packer holds only the free space of its open sequences. Pieces arrive in waves that the open
+sequences have room for, the longest of a wave first, so that its short ones fill the gaps before a
+sequence has to close.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 DOCUMENTS_PER_SHARD = 16_384
 TEXT_BYTES_PER_SHARD = 64 * 2**20
+# A token seldom stands for fewer than two bytes.
+TEXT_BYTES_PER_WAVE = 2 * OPEN_SEQUENCES * SEQUENCE_TOKENS
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -174,10 +179,18 @@ class BestFit:
         return number, free
 
 
-def shards_for(documents: DataFrame) -> int:
+class Layout(NamedTuple):
+    """How many packers share a corpus, and in how many waves each receives its pieces."""
+
+    shards: int
+    waves: int
+
+
+def layout_for(documents: DataFrame) -> Layout:
     """Enough shards for `pack_pieces` to scale out, each large enough to waste next to nothing."""
     rows, size = documents.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    return max(rows // DOCUMENTS_PER_SHARD, size // TEXT_BYTES_PER_SHARD) + 1
+    shards = max(rows // DOCUMENTS_PER_SHARD, size // TEXT_BYTES_PER_SHARD) + 1
+    return Layout(shards, size // shards // TEXT_BYTES_PER_WAVE + 1)
 
 
 def _with_tickets(pieces: DataFrame, hot_ids: HotGroups) -> DataFrame:
@@ -195,17 +208,19 @@ def _with_tickets(pieces: DataFrame, hot_ids: HotGroups) -> DataFrame:
 def pack_pieces(
     pieces: DataFrame,
     shards: int,
+    waves: int = 1,
     capacity: int = SEQUENCE_TOKENS,
     max_open: int = OPEN_SEQUENCES,
     hot_ids: HotGroups = NO_HOT_GROUPS,
 ) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there, gapless from 0.
 
-    Pieces are dealt to `shards` packers, and reach them, in the order of a hash of `doc_id` and
-    `piece`. So the result doesn't depend on how the input is partitioned, and a retried task
-    repeats it. Repeats of a piece arrive a whole pass apart, and seldom share a sequence.
+    A hash of `doc_id` and `piece` deals pieces to `shards` packers and to their waves, and orders
+    equally long ones. So the result doesn't depend on how the input is partitioned, and a retried
+    task repeats it. Repeats of a piece arrive a whole pass apart, and seldom share a sequence.
 
     Args:
+        waves: Packing is tightest if one wave of a shard fills nearly `max_open` sequences.
         hot_ids: Ids, null included, that repeat too often for one packer. Their pieces are dealt to
             all packers by position in the input, which then does affect the places.
     """
@@ -213,13 +228,14 @@ def pack_pieces(
     tasks = min(shards, shuffle_partitions(pieces.sparkSession))
     in_shard = ["task", "shard"]
     repeat = F.row_number().over(Window.partitionBy(*in_shard, "ticket").orderBy(F.xxhash64("row")))
+    wave = F.pmod(F.xxhash64("ticket"), F.lit(waves))
     arrivals = (
         _with_tickets(pieces.drop("sequence_id", "offset"), hot_ids)
         .withColumn("shard", F.pmod("ticket", F.lit(shards)))
         .withColumn("task", (F.col("shard") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .withColumn("repeat", repeat)
-        .sortWithinPartitions(*in_shard, "repeat", "ticket")
+        .sortWithinPartitions(*in_shard, "repeat", wave, F.desc("row.length"), "ticket")
     )
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
@@ -263,8 +279,8 @@ def pack_documents(
 ) -> DataFrame:
     """The `checksummed_pieces` of a corpus in their places; only `with_ids` are tokens shuffled."""
     pieces = checksummed_pieces(documents, tokenizer_dir)
-    shards, hot_ids = shards_for(documents), find_hot_groups(documents, ["doc_id"])
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), shards, hot_ids=hot_ids)
+    layout, hot_ids = layout_for(documents), find_hot_groups(documents, ["doc_id"])
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), *layout, hot_ids=hot_ids)
 
 
 def packing_manifest(

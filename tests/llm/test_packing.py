@@ -21,11 +21,12 @@ from limnoqc.llm.packing import (
     assemble_sequences,
     checksummed_pieces,
     cut_into_pieces,
+    layout_for,
     pack_documents,
     pack_pieces,
     packing_manifest,
-    shards_for,
 )
+from limnoqc.llm.sampling import uniform
 from tests.comparing import assert_same_rows, grouped, rows_of
 from tests.llm.corpus import corpus, odd_corpus, odd_rows, with_clashing_columns
 
@@ -87,13 +88,26 @@ def test_packing_is_tight_and_does_not_depend_on_the_partitioning(spark, medium_
     manifest = packing_manifest(spark, medium_dir).cache()
     sequences = grouped(rows_of(manifest, "sequence_id", "length"), lambda row: row[0])
     tokens = sum(length for pieces in sequences.values() for _, length in pieces)
-    assert len(sequences) <= 1.02 * math.ceil(tokens / 4096)
+    assert len(sequences) <= math.ceil(tokens / 4096) + 1
     assert_same_rows(rows_of(pack_pieces(manifest.repartition(5), 1)), rows_of(manifest))
 
 
+def test_waves_let_short_pieces_fill_the_gaps_before_sequences_close(spark):
+    length = F.least(F.ceil(-900 * F.log(uniform("id"))), F.lit(4096)).alias("length")
+    pieces = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length)
+    fewest = math.ceil(pieces.agg(F.sum("length")).first()[0] / 4096)
+
+    def surplus(waves: int) -> int:
+        packed = pack_pieces(pieces, shards=1, waves=waves, max_open=256)
+        return len(set(rows_of(packed, "sequence_id"))) - fewest
+
+    assert 0 <= surplus(waves=5) <= 1 < surplus(waves=1)
+
+
 def test_a_few_long_texts_get_as_many_packers_as_their_size_needs(spark, monkeypatch):
     monkeypatch.setattr(packing, "TEXT_BYTES_PER_SHARD", 1000)
-    assert shards_for(corpus(spark, [(1, "é" * 2000), (2, "a" * 500), (3, None)])) == 5
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_WAVE", 400)
+    assert layout_for(corpus(spark, [(1, "é" * 2000), (2, "a" * 500), (3, None)])) == (5, 3)
 
 
 @pytest.mark.parametrize("doc_id", [7, None])
