@@ -57,6 +57,7 @@ class CurrentScreening:
     those, and reads only their quarters.
 
     Attributes:
+        links: The QC samples, if `start_from` has stored them.
         linked: The QC results delivered so far, each with the sample it checks.
         field: The field results delivered so far.
         screened: The verdicts.
@@ -78,20 +79,21 @@ class CurrentScreening:
         quarter = sample_quarter("assoc_samp")
         self.linked = VersionedTable(spark, f"{folder}/qc_results", _LINKED, PAIR_KEY, quarter)
         self.field = VersionedTable(spark, f"{folder}/field_results", _FIELD, PAIR_KEY, quarter)
-        self.screened = VersionedTable(
-            spark, f"{folder}/screened", _SCREENED, QC_SAMPLE_KEY, sample_quarter("qc_sample")
-        )
-        self.tables = (self.linked, self.field, self.screened)
+        by_qc_sample = QC_SAMPLE_KEY, sample_quarter("qc_sample")
+        self.screened = VersionedTable(spark, f"{folder}/screened", _SCREENED, *by_qc_sample)
+        self.links = VersionedTable(spark, f"{folder}/links", SCHEMAS["qc_samples"], *by_qc_sample)
+        self.tables = (self.links, self.linked, self.field, self.screened)
 
     def read(self) -> DataFrame:
         """The screening of all results delivered so far."""
         return self.screened.read().drop(_OWN_VERDICT)
 
     def start_from(self, field_results: DataFrame) -> None:
-        """Before any delivery, store field results that are complete from the start.
+        """Before any delivery, store field results and QC samples that are complete already.
 
-        This reads them once. Deliveries then find those that QC samples refer to by quarter.
+        This reads them once. Deliveries then find those that they need by quarter.
         """
+        self.links.append(self._qc_samples, _OPENING)
         if not self.field.has_applied(_OPENING):
             partners, sample = self._as_partners(field_results), ["loc_id", "assoc_samp"]
             self.field.append(without_most_unmatched(partners, self._qc_samples, sample), _OPENING)
@@ -123,11 +125,16 @@ class CurrentScreening:
         self, qc_results: DataFrame, field_results: DataFrame | None
     ) -> dict[VersionedTable, DataFrame]:
         in_period = qc_results.where(self._period.holds("qc_sample"))
-        entries = {self.linked: link_samples(in_period, self._qc_samples)}
+        entries = {self.linked: link_samples(in_period, self._links_for(in_period))}
         if field_results is not None:
             entries[self.field] = self._as_partners(field_results)
         return entries
 
+    def _links_for(self, qc_results: DataFrame) -> DataFrame:
+        if self.links.has_applied(_OPENING):
+            return self.links.read(self.links.partitions_of(qc_results))
+        return self._qc_samples
+
     def _take_in(self, name: str, entries: dict[VersionedTable, DataFrame]) -> None:
         appends = [partial(table.append, rows, name) for table, rows in entries.items()]
         run_together(self._spark, appends)

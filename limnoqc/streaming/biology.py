@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from limnoqc.functions.dates import sample_quarter
 from limnoqc.operators.joins import without_most_unmatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.plans.biology.merging import Biology
+from limnoqc.plans.biology.merging import LINK_KEY, Biology
 from limnoqc.plans.biology.screening import SAMPLE_PAIR_KEY, SUMS, density_sums, judge_sums
 from limnoqc.sources.schemas import BIOLOGY_TABLES, NUMBER, SCHEMAS, TEXT, schema_of
 from limnoqc.sources.tables import Tables, read_tables
@@ -26,8 +26,8 @@ _OPENING = "opening"
 class PlanktonVerdicts(StreamJob):
     """Keeps each pair's Bray-Curtis index current by adding every batch to its three sums.
 
-    The original counts that QC samples refer to are stored once, by quarter, and a batch reads only
-    the quarters of its own originals.
+    The QC samples and the original counts that they refer to are stored once, by quarter, and a
+    batch reads only the quarters of its own.
 
     Args:
         tables: The fixed `qc_biosamples`, `bioresults`, `taxa` and `sample_type_codes`.
@@ -39,24 +39,27 @@ class PlanktonVerdicts(StreamJob):
         super().__init__(spark, folder)
         self._tables = tables
         self._period = period
-        links = Biology(tables, period).qc_samples
-        self._links = links.withColumnRenamed("assoc_samp", "sample_num")
+        samples, quarter = SCHEMAS["qc_biosamples"], sample_quarter("qc_sample")
+        self.links = VersionedTable(spark, f"{folder}/links", samples, LINK_KEY, quarter)
         quarter = sample_quarter("og_sample")
         self.sums = VersionedTable(spark, f"{folder}/pairs", _PAIR_SUMS, SAMPLE_PAIR_KEY, quarter)
         counts, quarter = SCHEMAS["bioresults"], sample_quarter("sample_num")
         self.originals = VersionedTable(spark, f"{folder}/originals", counts, _ORIGINAL, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
+        self.links.append(Biology(self._tables, self._period).qc_samples, _OPENING)
         if not self.originals.has_applied(_OPENING):
-            referred_to = without_most_unmatched(self._tables["bioresults"], self._links, _ORIGINAL)
+            wanted = _originals_of(self.links.read())
+            referred_to = without_most_unmatched(self._tables["bioresults"], wanted, _ORIGINAL)
             self.originals.append(referred_to, _OPENING)
         return [self._for_each_batch(streams["qc_bioresults"], self._add)]
 
     def _add(self, batch: DataFrame, name: str) -> None:
-        links = self._links.join(batch.select("qc_sample").distinct(), "qc_sample", "left_semi")
-        originals = self.originals.read(self.originals.partitions_of(links))
-        counts = {"qc_bioresults": batch, "bioresults": originals}
-        densities = Biology({**self._tables, **counts}, self._period).densities
+        links = self.links.read(self.links.partitions_of(batch))
+        used = links.join(batch.select("qc_sample").distinct(), "qc_sample", "left_semi")
+        originals = self.originals.read(self.originals.partitions_of(_originals_of(used)))
+        of_batch = {"qc_bioresults": batch, "qc_biosamples": links, "bioresults": originals}
+        densities = Biology({**self._tables, **of_batch}, self._period).densities
         sums = materialize(density_sums(densities).select(*_PAIR_SUMS.names))
         self.sums.merge(sums, _added_up, name)
 
@@ -65,6 +68,10 @@ class PlanktonVerdicts(StreamJob):
         return judge_sums(self.sums.read())
 
 
+def _originals_of(links: DataFrame) -> DataFrame:
+    return links.select("loc_id", "assoc_samp").toDF(*_ORIGINAL)
+
+
 def _added_up(sums: DataFrame) -> DataFrame:
     return sums.groupBy(*SAMPLE_PAIR_KEY).agg(*(F.sum(name).alias(name) for name in SUMS))
 
