@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from limnoqc.llm.tasks import rows_as_binary
+from limnoqc.llm.tasks import SLICE_BYTES, rows_as_binary
 
 WHITE_SPACE = list(b" \t\n\v\f\r")
+_GAP = re.compile(rb"\s")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -50,6 +53,23 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
+def pieces(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A slice as it is, or its one long text in pieces of about `size` bytes that cut no word.
+
+    Every piece has the rows of the slice, so counts per text add up over the pieces.
+    """
+    content, _ = flat_bytes(texts)
+    if len(texts) > 1 or len(content) <= size:
+        yield texts
+        return
+    start = 0
+    while start < len(content):
+        gap = _GAP.search(content.data, start + size - 1)
+        stop = gap.end() if gap else len(content)
+        yield pa.array([content[start:stop].tobytes()]).view(pa.string())
+        start = stop
+
+
 def byte_counts(texts: pa.Array) -> np.ndarray:
     """How often each text (row) holds each byte value (column)."""
     content, lengths = flat_bytes(texts)
