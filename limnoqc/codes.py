@@ -6,6 +6,9 @@ FAIL = "Fail"
 UNKNOWN = "Unknown"
 ABSENT = "Absent"
 
+# The verdict where there was nothing to compare.
+UNCHECKED = "Unchecked"
+
 # What the second criterion says when it has no quantitation limit to work with.
 NO_LIMIT = "Can Not Be Calculated due to NA LOQ"
 
@@ -21,6 +24,7 @@ TRIP_BLANK = "TBLK"
 SEDIMENT = "S"
 PLANKTON_TYPES = ("PQN", "PQL", "ZQL", "ZQN")
 COUNTED_PLANKTON_TYPES = ("PQN", "ZQN")
+PRESENCE_TYPES = ("PQL", "ZQL")
 COUNTED_PHYTOPLANKTON = "PQN"
 
 # The lab id of readings taken with a probe on site.

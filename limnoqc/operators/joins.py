@@ -77,14 +77,20 @@ def salted_left_join(
     return joined.where(is_result).drop("_piece", "_visits", "_matched")
 
 
-def without_most_unmatched(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_most_unmatched(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_rows: float | None = None
+) -> DataFrame:
     """Shed rows that a later join with `partners` would not match, if that needs no shuffle.
 
     Every row with a partner stays. The partners' key hashes are broadcast as they are if they are
     few, and otherwise folded into a Bloom filter of the same bounded size, one word per key.
+    That filter fills up at some tens of millions of keys; bucketed tables have no such limit.
+
+    Args:
+        partner_rows: No fewer than the rows of `partners`, if already known.
     """
     key_hash = F.xxhash64(*keys)
-    if partners.count() <= MAX_BROADCAST_HASHES:
+    if (partners.count() if partner_rows is None else partner_rows) <= MAX_BROADCAST_HASHES:
         hashes = F.broadcast(partners.select(key_hash.alias("_partner")))
         return rows.join(hashes, key_hash == F.col("_partner"), "left_semi")
     word = F.pmod(key_hash, F.lit(MAX_BROADCAST_HASHES))

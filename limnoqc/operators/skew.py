@@ -56,6 +56,11 @@ def large_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(_ALWAYS_HOT_ROWS)))
 
 
+def hot_group_rule(spark: SparkSession) -> tuple[int, int, int]:
+    """The settings of this session that decide which groups are hot."""
+    return small_group_rows(spark), large_group_rows(spark), shuffle_partitions(spark)
+
+
 def _hot_above(spark: SparkSession, all_rows: float) -> float:
     fair_share = _HOT_SHARE_OF_PARTITION * all_rows / shuffle_partitions(spark)
     return max(small_group_rows(spark), min(large_group_rows(spark), fair_share))
@@ -154,19 +159,25 @@ NO_HOT_GROUPS = HotGroups({})
 
 
 class Grouping(NamedTuple):
-    """A `thin_sample` and the keys to group it by; for a join, also the rows that can match."""
+    """A `thin_sample` and the keys to group it by; for a join, also the rows that can match.
+
+    Rows that have been added up already say their `count`, and a whole table that it is no sample.
+    """
 
     sample: DataFrame
     keys: Sequence[str]
     can_match: Column | bool = True
+    count: Column | int = 1
+    is_sampled: bool = True
 
 
 class GroupSizes(NamedTuple):
-    """The groups above `limit` rows; `suspects` adds those that a join may multiply as far."""
+    """Among `rows`, the groups above `limit`; `suspects` adds those a join may multiply as far."""
 
     hot: HotGroups
     suspects: HotGroups
     limit: float
+    rows: float = 0.0
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:
@@ -177,23 +188,37 @@ def thin_sample(rows: DataFrame) -> DataFrame:
 def estimate_group_sizes(*groupings: Grouping) -> list[GroupSizes]:
     """The large groups of several groupings; in a single job, unless they are too many to list."""
     spark = groupings[0].sample.sparkSession
+    rows_per_hit = 1 / _sampling_rate(spark)
     sampled_keys = [
-        sample.select(F.lit(number), key_array(keys), F.lit(can_match))
-        for number, (sample, keys, can_match) in enumerate(groupings)
+        each.sample.select(
+            F.lit(number),
+            key_array(each.keys),
+            F.lit(each.can_match),
+            F.lit(each.count) * (rows_per_hit if each.is_sampled else 1.0),
+        )
+        for number, each in enumerate(groupings)
     ]
-    size, is_suspect = F.col("size"), F.col("is_suspect")
+    matching_rows = F.sum(F.when(F.col("can_match"), F.col("rows")).otherwise(0))
     large = (
         reduce(DataFrame.union, sampled_keys)
-        .toDF("grouping", "key", "can_match")
+        .toDF("grouping", "key", "can_match", "rows")
         .groupingSets([["grouping", "key"], ["grouping"]], "grouping", "key")
         .agg(
-            (F.count("*") / _sampling_rate(spark)).alias("size"),
-            (F.count_if("can_match") >= _HITS_PER_SUSPECT).alias("is_suspect"),
+            F.sum("rows").alias("size"),
+            (matching_rows >= _HITS_PER_SUSPECT * rows_per_hit).alias("is_suspect"),
         )
-        .where(is_suspect | (size > small_group_rows(spark)))
+        .where(F.col("is_suspect") | (F.col("size") > small_group_rows(spark)) | F.isnull("key"))
     )
-    # The total of a grouping has a null key.
-    room = MAX_LISTED_GROUPS + len(groupings)
+    return classify_groups(large, len(groupings))
+
+
+def classify_groups(large: DataFrame, groupings: int) -> list[GroupSizes]:
+    """Sort out the rows of `grouping` (from 0), `key`, `size` and `is_suspect` of large groups.
+
+    The total of a grouping has a null key.
+    """
+    spark, size, is_suspect = large.sparkSession, F.col("size"), F.col("is_suspect")
+    room = MAX_LISTED_GROUPS + groupings
     listed = large.orderBy(F.isnotnull("key")).limit(room).collect()
     totals = {row.grouping: row.size for row in listed if row.key is None}
     stored = materialize(large.where(F.isnotnull("key"))) if len(listed) == room else None
@@ -206,10 +231,10 @@ def estimate_group_sizes(*groupings: Grouping) -> list[GroupSizes]:
         wanted = (row for row in groups if row.size > limit or (row.is_suspect and or_suspect))
         return HotGroups({tuple(row.key): row.size for row in wanted})
 
-    limits = [_hot_above(spark, totals.get(number, 0)) for number in range(len(groupings))]
+    limits = [_hot_above(spark, totals.get(number, 0)) for number in range(groupings)]
     return [
-        GroupSizes(above(number, limit, False), above(number, limit, True), limit)
-        for number, limit in enumerate(limits)
+        GroupSizes(above(at, limit, False), above(at, limit, True), limit, totals.get(at, 0))
+        for at, limit in enumerate(limits)
     ]
 
 
@@ -218,15 +243,18 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     return estimate_group_sizes(Grouping(thin_sample(rows), keys, can_match=False))[0].hot
 
 
-def _worth_counting(spark: SparkSession, ours: GroupSizes, theirs: GroupSizes) -> HotGroups:
+def may_be_hot_in_join(spark: SparkSession, ours: GroupSizes, theirs: GroupSizes) -> HotGroups:
     """The suspects of both sides, and those of one that a few unnoticed partners would make hot.
 
     Among very many keys some are hit often by chance. They drop out here, and cost no scan.
     """
-    if not ours.suspects and not theirs.suspects:
-        return NO_HOT_GROUPS
-    unnoticed_rows = _HITS_PER_SUSPECT / _sampling_rate(spark)
-    is_large = F.col("size") * unnoticed_rows > max(ours.limit, theirs.limit)
+    large_above = max(ours.limit, theirs.limit) * _sampling_rate(spark) / _HITS_PER_SUSPECT
+    if ours.suspects.table is None and theirs.suspects.table is None:
+        some, others = ours.suspects.sizes, theirs.suspects.sizes
+        sizes = {key: max(some.get(key, 0), others.get(key, 0)) for key in (*some, *others)}
+        both = some.keys() & others.keys()
+        return HotGroups({key: n for key, n in sizes.items() if n > large_above or key in both})
+    is_large = F.col("size") > large_above
     either = ours.suspects.as_table(spark).union(theirs.suspects.as_table(spark))
     sizes = either.groupBy("key").agg(F.max("size").alias("size"), F.count("*").alias("sides"))
     return HotGroups.of(sizes.where(is_large | (F.col("sides") == 2)).drop("sides"))
@@ -249,7 +277,7 @@ def hot_join_keys(
     ours, theirs = estimates or estimate_group_sizes(
         Grouping(thin_sample(left), keys), Grouping(thin_sample(right), keys)
     )
-    suspects = _worth_counting(left.sparkSession, ours, theirs)
+    suspects = may_be_hot_in_join(left.sparkSession, ours, theirs)
     if not suspects:
         return NO_HOT_GROUPS, NO_HOT_GROUPS
     sides = [

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
-from limnoqc.operators.joins import join_on, salted_left_join, without_most_unmatched
-from limnoqc.operators.skew import (
-    Grouping,
-    GroupSizes,
-    estimate_group_sizes,
-    hot_join_keys,
-    thin_sample,
-)
+from limnoqc.operators.buckets import SLOT, left_join, thin_out
+from limnoqc.operators.joins import join_on, salted_left_join
+from limnoqc.operators.tallies import Watch, unwatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.session import run_together
+from limnoqc.sources.hot_keys import HotKeys, hot_keys
+from limnoqc.sources.keys import BIOLOGY
 from limnoqc.sources.schemas import BIOLOGY_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.workspace import materialize
@@ -67,17 +63,38 @@ def _as_side(counts: DataFrame, side: str, **names: str) -> DataFrame:
     return counts.withColumnsRenamed({**sided, "anal_method": "analysis_method", **names})
 
 
+def _as_originals(bioresults: DataFrame) -> DataFrame:
+    counts = bioresults.where(F.isnotnull("sample_num"))
+    return _as_side(counts, "og", sample_num="og_sample", lab_id="field_lab_id")
+
+
+def _beside_originals(linked: DataFrame, originals: DataFrame, hot: HotKeys) -> DataFrame:
+    """Only hot keys are salted, so that all other originals can stay in their buckets."""
+    if not hot.matches:
+        return left_join(linked, originals, COUNT_KEY, hot.crowded)
+    linked, hot_linked = hot.matches.split(linked, COUNT_KEY)
+    originals, hot_originals = hot.matches.split(originals, COUNT_KEY)
+    hot_sides = materialize(hot_linked), materialize(hot_originals.drop(SLOT))
+    ordinary = left_join(linked, originals, COUNT_KEY, hot.crowded)
+    return ordinary.unionByName(salted_left_join(*hot_sides, COUNT_KEY))
+
+
 def as_single_copies(merged: DataFrame) -> DataFrame:
     """Taxon-by-taxon rows in the form of `Biology.densities`."""
     return merged.withColumn("copies", F.lit(1.0))
 
 
 class Biology:
-    """The plankton tables of one period, each planned when it is first used."""
+    """The plankton tables of one period, each planned when it is first used.
 
-    def __init__(self, tables: Tables, period: Period) -> None:
+    Args:
+        watch: Is shown the `period_qc_bioresults` and `bio_qc_results` as they pass into `merged`.
+    """
+
+    def __init__(self, tables: Tables, period: Period, watch: Watch = unwatched) -> None:
         self.tables = tables
         self.period = period
+        self._watch = watch
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, period: Period) -> Biology:
@@ -92,15 +109,13 @@ class Biology:
     @cached_property
     def qc_results(self) -> DataFrame:
         """The plankton counts that carry the id of one of those QC samples."""
-        counts = self.tables["qc_bioresults"].where(self.period.holds("qc_sample") & _is_plankton())
-        selected = join_on(counts, self._ids("qc_sample"), ["qc_sample"], "left_semi")
-        named = _as_side(selected, "qc", lab_id="qc_lab_id")
-        return named.withColumn("sample_date", sample_date("qc_sample"))
+        return self._qc_counts(unwatched).withColumn("sample_date", sample_date("qc_sample"))
 
     @cached_property
     def field_results(self) -> DataFrame:
         """The original counts, of any date, whose id one of those QC samples refers to."""
-        selected = join_on(self._originals, self._ids("og_sample"), ["og_sample"], "left_semi")
+        originals = _as_originals(self.tables["bioresults"])
+        selected = join_on(originals, self._ids("og_sample"), ["og_sample"], "left_semi")
         return selected.withColumn("sample_date", sample_date("og_sample"))
 
     @cached_property
@@ -109,12 +124,15 @@ class Biology:
 
         Taxa that only the original sample has give no row.
         """
-        is_even, originals = self._preview
-        left_join = partial(join_on, how="left") if is_even else salted_left_join
-        originals = originals.drop("sample_type").withColumnRenamed("analysis_method", "method_og")
+        hot, counts = self._hot_keys, self._qc_counts(self._watch)
+        originals = self._originals.drop("sample_type")
+        originals = originals.withColumnRenamed("analysis_method", "method_og")
+        if hot.has_even_links:
+            rows = _beside_originals(join_on(counts, self._links, LINK_KEY, "left"), originals, hot)
+        else:
+            linked = materialize(salted_left_join(counts, self._links, LINK_KEY))
+            rows = salted_left_join(linked, originals.drop(SLOT), COUNT_KEY)
         taxa = self.tables["taxa"].withColumnRenamed("com_name", "common_name")
-        rows = left_join(self.qc_results, self._links, LINK_KEY)
-        rows = left_join(rows if is_even else materialize(rows), originals, COUNT_KEY)
         rows = join_on(rows, taxa, ["taxacode"], "left")
         rows = join_on(rows, self.tables["sample_type_codes"], ["sample_type"], "left")
         return (
@@ -130,12 +148,11 @@ class Biology:
         If a key is hot, on one side or as the product of two, equal rows are counted before every
         join. Copies then multiply their counts instead of their rows.
         """
-        is_even, originals = self._preview
-        if is_even:
+        if self._hot_keys.has_even_links and not self._hot_keys.matches:
             return as_single_copies(self.merged)
         partners = {
             LINK_KEY: self._links,
-            COUNT_KEY: originals.select(*COUNT_KEY, "density_og"),
+            COUNT_KEY: self._originals.select(*COUNT_KEY, "density_og"),
             ("taxacode",): self.tables["taxa"].select("taxacode"),
             ("sample_type",): self.tables["sample_type_codes"].select("sample_type"),
         }
@@ -148,28 +165,15 @@ class Biology:
             rows = rows.withColumn("copies", copies).drop("count")
         return rows.fillna(0, ["density_og", "density_qc"])
 
+    def _qc_counts(self, watch: Watch) -> DataFrame:
+        counts = self.tables["qc_bioresults"].where(self.period.holds("qc_sample"))
+        counts = watch(counts, period_qc_bioresults=1).where(_is_plankton())
+        selected = join_on(counts, self._ids("qc_sample"), ["qc_sample"], "left_semi")
+        return _as_side(watch(selected, bio_qc_results=1), "qc", lab_id="qc_lab_id")
+
     @cached_property
-    def _preview(self) -> tuple[bool, DataFrame]:
-        """Whether neither join has a hot key, and the original counts thinned out."""
-        links, originals = self._links, self._originals
-        estimate = partial(estimate_group_sizes, Grouping(thin_sample(originals), COUNT_KEY))
-        thin_out = partial(without_most_unmatched, originals, links, ["loc_id", "og_sample"])
-        jobs = [self._linked_sizes, estimate, thin_out]
-        ours, (theirs,), originals = run_together(links.sparkSession, jobs)
-        if ours is None:
-            return False, originals
-        linked = join_on(self.qc_results, links, LINK_KEY, "left")
-        return not any(hot_join_keys(linked, originals, COUNT_KEY, (ours, theirs))), originals
-
-    def _linked_sizes(self) -> GroupSizes | None:
-        """The large groups of the linked QC counts; none if links would multiply even a sample."""
-        links = self._links
-        some_qc = thin_sample(self.tables["qc_bioresults"].where(self.period.spans("qc_sample")))
-        sides = Grouping(some_qc, LINK_KEY), Grouping(thin_sample(links), LINK_KEY)
-        if any(hot_join_keys(self.qc_results, links, LINK_KEY, estimate_group_sizes(*sides))):
-            return None
-        some_linked = join_on(some_qc, links, LINK_KEY, "left")
-        return estimate_group_sizes(Grouping(some_linked, COUNT_KEY, F.isnotnull("og_sample")))[0]
+    def _hot_keys(self) -> HotKeys:
+        return hot_keys(self.tables, BIOLOGY, self.period)
 
     @cached_property
     def _links(self) -> DataFrame:
@@ -177,8 +181,9 @@ class Biology:
 
     @cached_property
     def _originals(self) -> DataFrame:
-        counts = self.tables["bioresults"].where(F.isnotnull("sample_num"))
-        return _as_side(counts, "og", sample_num="og_sample", lab_id="field_lab_id")
+        """The original counts, without most of those that no QC sample refers to."""
+        counts = _as_originals(self._hot_keys.arranged(self.tables["bioresults"]))
+        return thin_out(counts, self._links, ["loc_id", "og_sample"], self._hot_keys.link_rows)
 
     def _ids(self, column: str) -> DataFrame:
         return self._links.select(column).distinct()

@@ -26,7 +26,7 @@ from limnoqc.operators.joins import join_on, union_all
 from limnoqc.operators.skew import HotGroups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration.logs import calibration_dates
-from limnoqc.plans.chemistry.field_results import deduplicate
+from limnoqc.plans.chemistry.field_results import deduplicate, hot_results
 from limnoqc.session import run_together
 from limnoqc.sources.datasets import write_dataset
 from limnoqc.sources.tables import read_tables
@@ -53,6 +53,7 @@ def probe_readings(
     Args:
         hot: The hot results, if already known.
     """
+    hot = hot_results(field_results, period) if hot is None else hot
     calibrated = field_results.where(F.col("storet_num").isin(*INSTRUMENT_OF_CODE))
     return (
         deduplicate(calibrated, period, hot=hot)

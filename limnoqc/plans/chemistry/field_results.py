@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from limnoqc.operators.dedup import collapse_agreeing
-from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
+from limnoqc.sources.hot_keys import hot_groups_of_period
 from limnoqc.sources.tables import read_table
 
 # What names one result, and what names a station's series of comparable results.
@@ -19,6 +21,11 @@ SERIES_KEY = ("loc_id", "storet_num", "units")
 ENTRY_ORDER = ("loaded_at", "lab_snum", "lab_id", "units", "value", "pquant")
 
 
+def hot_results(field_results: DataFrame, period: Period) -> HotGroups:
+    """The period's results with very many entries."""
+    return hot_groups_of_period(field_results, RESULT_KEY, period, "sample_num")
+
+
 def deduplicate(
     field_results: DataFrame,
     period: Period,
@@ -35,15 +42,22 @@ def deduplicate(
         hot: The hot results, if already known.
     """
     entries = field_results.where(period.holds("sample_num"))
-    spanned = field_results.where(period.spans("sample_num"))
-    if together and not find_hot_groups(spanned, together):
+    if together and not hot_groups_of_period(field_results, together, period, "sample_num"):
         entries, hot = entries.repartition(*together), NO_HOT_GROUPS
     elif hot is None:
-        hot = find_hot_groups(spanned, RESULT_KEY)
+        hot = hot_results(field_results, period)
     kept = collapse_agreeing(entries, RESULT_KEY, ["text_value"], ENTRY_ORDER, hot)
     return kept.drop("loaded_at")
 
 
+def entries_per_result(field_results: DataFrame, period: Period) -> DataFrame:
+    """Each result of the period with its `entries`, and how many `deduplicate` has `kept`."""
+    text, entries = F.xxhash64("text_value", F.isnull("text_value")), F.count("*")
+    kept = F.when(F.min(text) == F.max(text), 1).otherwise(entries)
+    results = field_results.where(period.holds("sample_num")).groupBy(*RESULT_KEY)
+    return results.agg(entries.alias("entries"), kept.alias("kept"))
+
+
 def results_dedup(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoqc.functions.measures import aligned_with_partner, filled_in, needs_conversion
+from limnoqc.operators.buckets import SLOT, join_within_slots, left_join, sides_to_join
 from limnoqc.operators.dedup import collapse_agreeing, collapse_hot_groups, collapse_ordinary_groups
-from limnoqc.operators.joins import join_on, salted_left_join
-from limnoqc.operators.skew import GroupSizes, HotGroups, find_hot_groups, hot_join_keys
+from limnoqc.operators.joins import join_on, salted_left_join, union_all
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, Step, find_hot_groups, hot_join_keys
 from limnoqc.plans.chemistry.field_results import ENTRY_ORDER
 from limnoqc.sources.schemas import TEXT, schema_of
 from limnoqc.workspace import materialize
@@ -72,16 +74,22 @@ _PAIRING_DETAILS = ("has_field_result", "source_units_qc", "source_units_field")
 _PACKED_KEY = ("_key_hash", "_key")
 
 
-def link_samples(qc_results: DataFrame, qc_samples: DataFrame, is_even: bool = False) -> DataFrame:
+def link_samples(
+    qc_results: DataFrame,
+    qc_samples: DataFrame,
+    is_even: bool = False,
+    crowded: HotGroups = NO_HOT_GROUPS,
+) -> DataFrame:
     """QC results under their pair names, with the sample each checks and its medium.
 
     Args:
         is_even: Whether it is already known that no link is hot.
+        crowded: If a table is bucketed, the samples that lie outside their buckets.
     """
     named = qc_results.withColumnsRenamed(QC_NAMES)
     if is_even:
-        return join_on(named, qc_samples, LINK_KEY, "left")
-    return salted_left_join(named, qc_samples, LINK_KEY)
+        return left_join(named, qc_samples, LINK_KEY, crowded)
+    return salted_left_join(named.drop(SLOT), qc_samples.drop(SLOT), LINK_KEY)
 
 
 def make_comparable(pairs: DataFrame) -> DataFrame:
@@ -101,14 +109,17 @@ class Pairing:
     """Linked QC results paired with deduplicated field results and analyte names.
 
     Removing repeated field results, joining, and removing repeated pairs all group by station,
-    field sample and analyte. For ordinary keys the three steps share one shuffle of each input.
-    Keys that are hot on one side, or whose rows multiply, are set aside beforehand and take the
-    same steps in a form that spreads them.
+    field sample and analyte. For ordinary keys the three steps share one shuffle of each input, or
+    of the QC results alone if the field results are bucketed. Keys that are hot on one side, or
+    whose rows multiply, are set aside beforehand and take the same steps in a form that spreads
+    them.
 
     Args:
         linked: QC results as `link_samples` gives them.
         field: Field results under their `FIELD_NAMES`, repeats included.
-        estimates: The group sizes of `linked` and `field` by `PAIR_KEY`, if already known.
+        hot: The keys that are hot on either side or as a product, if already known.
+        crowded: If `field` is bucketed, the samples that can't be joined within their buckets.
+        watch: Is shown the pairs on their way into `merged`, part by part, and hands them on.
     """
 
     def __init__(
@@ -116,22 +127,26 @@ class Pairing:
         linked: DataFrame,
         field: DataFrame,
         analytes: DataFrame,
-        estimates: Sequence[GroupSizes] | None = None,
+        hot: HotGroups | None = None,
+        crowded: HotGroups = NO_HOT_GROUPS,
+        watch: Step = lambda pairs: pairs,
     ) -> None:
-        hot_in_linked, hot_in_field = hot_join_keys(linked, field, PAIR_KEY, estimates)
+        hot = or_(*hot_join_keys(linked, field, PAIR_KEY)) if hot is None else hot
         self._parameters = analytes.withColumnRenamed("anl_short", "parameter")
+        self._watch = watch
         self._hot_pairs = None
         field = field.withColumn("has_field_result", F.lit(True))
-        if hot_keys := hot_in_linked | hot_in_field:
-            linked, hot_linked = hot_keys.split(linked, PAIR_KEY)
-            field, hot_field = hot_keys.split(field, PAIR_KEY)
-            self._hot_pairs = self._pair_hot(hot_linked, hot_field, hot_keys)
-        self._packed_pairs = self._pair_ordinary(linked, field)
+        if hot:
+            linked, hot_linked = hot.split(linked, PAIR_KEY)
+            field, hot_field = hot.split(field, PAIR_KEY)
+            self._hot_pairs = self._pair_hot(hot_linked, hot_field.drop(SLOT), hot)
+        parts = sides_to_join(self._named(linked), field, PAIR_KEY, crowded)
+        self._packed_pairs = [_pair_ordinary(*sides) for sides in parts]
 
     @cached_property
     def pairs(self) -> DataFrame:
         """Every pair: `PAIR_COLUMNS`, whether a field result was found, and the source units."""
-        pairs = _unpack_key(self._packed_pairs)
+        pairs = union_all(map(_unpack_key, self._packed_pairs))
         return pairs if self._hot_pairs is None else pairs.unionByName(self._hot_pairs)
 
     @cached_property
@@ -141,23 +156,20 @@ class Pairing:
         Pairs of one field result and QC type are repeats if they agree in both texts. Blanks
         that check no sample therefore form one group per station, analyte and type.
         """
-        packed = self._packed_pairs.drop(*_PAIRING_DETAILS)
-        keys = [*_PACKED_KEY, "qc_type"]
-        merged = _unpack_key(collapse_ordinary_groups(packed, keys, _PAIR_TEXTS, _PAIR_ORDER))
+        parts = []
+        for packed in self._packed_pairs:
+            pairs, keys = self._watch(packed.drop(*_PAIRING_DETAILS)), _packed_key(packed)
+            kept = collapse_ordinary_groups(pairs, [*keys, "qc_type"], _PAIR_TEXTS, _PAIR_ORDER)
+            parts.append(_unpack_key(kept))
         if self._hot_pairs is not None:
-            pairs, keys = self._hot_pairs.drop(*_PAIRING_DETAILS), [*PAIR_KEY, "qc_type"]
-            merged = merged.unionByName(collapse_agreeing(pairs, keys, _PAIR_TEXTS, _PAIR_ORDER))
-        return merged.select(*PAIR_COLUMNS, "qc_converted")
+            pairs = self._watch(self._hot_pairs.drop(*_PAIRING_DETAILS))
+            parts.append(collapse_agreeing(pairs, [*PAIR_KEY, "qc_type"], _PAIR_TEXTS, _PAIR_ORDER))
+        return union_all(parts).select(*PAIR_COLUMNS, "qc_converted")
 
     def crowds(self, keys: Sequence[str]) -> bool:
         """Whether the pairs of the hot keys also form a hot group by other keys."""
         return self._hot_pairs is not None and bool(find_hot_groups(self._hot_pairs, keys))
 
-    def _pair_ordinary(self, linked: DataFrame, field: DataFrame) -> DataFrame:
-        field = collapse_ordinary_groups(_pack_key(field), _PACKED_KEY, _FIELD_TEXTS, _FIELD_ORDER)
-        named = _pack_key(self._named(linked))
-        return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
-
     def _pair_hot(self, linked: DataFrame, field: DataFrame, hot: HotGroups) -> DataFrame:
         field = materialize(collapse_hot_groups(field, PAIR_KEY, _FIELD_TEXTS, _FIELD_ORDER, hot))
         named = materialize(self._named(linked))
@@ -167,6 +179,18 @@ class Pairing:
         return join_on(linked, self._parameters, ["storet_num"], "left")
 
 
+def _pair_ordinary(named: DataFrame, field: DataFrame) -> DataFrame:
+    named, field = _pack_key(named), _pack_key(field)
+    field = collapse_ordinary_groups(field, _packed_key(field), _FIELD_TEXTS, _FIELD_ORDER)
+    if SLOT in field.columns:
+        return _completed(join_within_slots(named, field.hint("merge"), _PACKED_KEY[::-1]))
+    return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
+
+
+def _packed_key(rows: DataFrame) -> list[str]:
+    return [name for name in (SLOT, *_PACKED_KEY) if name in rows.columns]
+
+
 def _pack_key(rows: DataFrame) -> DataFrame:
     """Replace the key columns by one struct, led by its hash to make sorting cheap.
 
@@ -179,7 +203,7 @@ def _pack_key(rows: DataFrame) -> DataFrame:
 
 
 def _unpack_key(rows: DataFrame) -> DataFrame:
-    return rows.select("_key.*", "*").drop(*_PACKED_KEY)
+    return rows.select("_key.*", "*").drop(SLOT, *_PACKED_KEY)
 
 
 def _completed(joined: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.codes import UNCHECKED
 from limnoqc.functions.criteria import is_replicate, worst_verdict
 from limnoqc.functions.dates import sample_year
 from limnoqc.operators.joins import join_on
@@ -14,8 +15,6 @@ from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.sources.datasets import replace_years
 from limnoqc.workspace import new_folder
 
-UNCHECKED = "Unchecked"
-
 
 def qualify(field_results: DataFrame, screened: DataFrame) -> DataFrame:
     """Add to each field result the number, greatest RPD and worst verdict of its replicates."""

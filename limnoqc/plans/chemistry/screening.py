@@ -18,33 +18,19 @@ from limnoqc.functions.criteria import (
 )
 from limnoqc.functions.measures import relative_percent_difference
 from limnoqc.functions.text import trim_white_space
+from limnoqc.operators.buckets import thin_out
 from limnoqc.operators.group_values import with_group_values
-from limnoqc.operators.joins import without_most_unmatched
-from limnoqc.operators.skew import (
-    NO_HOT_GROUPS,
-    Grouping,
-    GroupSizes,
-    HotGroups,
-    estimate_group_sizes,
-    hot_join_keys,
-    thin_sample,
-)
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups
+from limnoqc.operators.tallies import Watch, unwatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.field_results import deduplicate
-from limnoqc.plans.chemistry.pairing import (
-    FIELD_NAMES,
-    PAIR_COLUMNS,
-    PAIR_KEY,
-    Pairing,
-    link_samples,
-)
-from limnoqc.session import run_together
+from limnoqc.plans.chemistry.pairing import FIELD_NAMES, PAIR_COLUMNS, Pairing, link_samples
+from limnoqc.sources.hot_keys import HotKeys, hot_keys
+from limnoqc.sources.keys import CHEMISTRY, QC_SAMPLE_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.workspace import materialize
 
-QC_SAMPLE_KEY = ("loc_id", "qc_sample")
-
 FIRST_CRITERION = "qc_failed_criteria1"
 SECOND_CRITERION = "qc_failed_criteria2"
 SCREENED_COLUMNS = (*PAIR_COLUMNS, "rpd", FIRST_CRITERION, SECOND_CRITERION, VERDICT)
@@ -97,14 +83,23 @@ def _best_evidence(component: str) -> Column:
 
 
 class Chemistry:
-    """The chemistry tables of one period, each planned when it is first used."""
+    """The chemistry tables of one period, each planned when it is first used.
+
+    Args:
+        watch: Is shown the `period_qc_results` and the `chem_pairs` as they pass into screening.
+    """
 
     def __init__(
-        self, tables: Tables, period: Period, rules: ScreeningRules = ESTABLISHED_RULES
+        self,
+        tables: Tables,
+        period: Period,
+        rules: ScreeningRules = ESTABLISHED_RULES,
+        watch: Watch = unwatched,
     ) -> None:
         self.tables = tables
         self.period = period
         self.rules = rules
+        self._watch = watch
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, period: Period) -> Chemistry:
@@ -124,21 +119,23 @@ class Chemistry:
     @cached_property
     def pairing(self) -> Pairing:
         """The pairs with the details of how they were made, for audits."""
-        links, analytes = self._links, self.tables["analytes"]
-        field = self._field_entries.where(self.period.holds("assoc_samp"))
-        thin_out = partial(without_most_unmatched, field, links, ["loc_id", "assoc_samp"])
-        jobs = [self._linked_sizes, lambda: self._field_sizes, thin_out]
-        linked_sizes, field_sizes, field = run_together(field.sparkSession, jobs)
-        linked = link_samples(self.qc_results, links, self._has_even_links)
-        if not self._has_even_links:
+        hot, period = self._hot_keys, self.period
+        qc, links, field = (hot.arranged(self.tables[name]) for name in CHEMISTRY)
+        qc = self._watch(qc.where(period.holds("qc_sample")), period_qc_results=1)
+        links = links.where(period.spans("qc_sample"))
+        field = field.where(period.holds("sample_num")).withColumnsRenamed(FIELD_NAMES)
+        field = thin_out(field, links, ["loc_id", "assoc_samp"], hot.link_rows)
+        linked, matches = link_samples(qc, links, hot.has_even_links, hot.crowded), hot.matches
+        if not hot.has_even_links:
             # Links can multiply results in a way that a sample of the results doesn't show.
-            return Pairing(materialize(linked), field, analytes)
-        return Pairing(linked, field, analytes, (linked_sizes, field_sizes))
+            linked, matches = materialize(linked), None
+        watch = partial(self._watch, chem_pairs=1)
+        return Pairing(linked, field, self.tables["analytes"], matches, hot.crowded, watch)
 
     @property
     def hot_results(self) -> HotGroups:
         """The period's field results with very many entries, for other jobs that deduplicate."""
-        return self._field_sizes.hot
+        return self._hot_keys.originals
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -157,44 +154,17 @@ class Chemistry:
 
     @cached_property
     def screened(self) -> DataFrame:
-        """The merged pairs with their final verdicts."""
-        if self.pairing.crowds(QC_SAMPLE_KEY) or not self._has_even_links:
+        """The merged pairs with their final verdicts.
+
+        Where no group is hot, screening is a single plan with nothing stored between its steps.
+        """
+        if self.pairing.crowds(QC_SAMPLE_KEY) or not self._hot_keys.has_even_links:
             return apply_nitrogen_rule(materialize(self.scored))
         return apply_nitrogen_rule(self.scored, NO_HOT_GROUPS)
 
     @cached_property
-    def _links(self) -> DataFrame:
-        return self.tables["qc_samples"].where(self.period.spans("qc_sample"))
-
-    @cached_property
-    def _has_even_links(self) -> bool:
-        """Whether no QC sample is hot in its results, in its links, or in their product."""
-        sides = self._some_qc, thin_sample(self._links)
-        estimates = estimate_group_sizes(*(Grouping(side, QC_SAMPLE_KEY) for side in sides))
-        return not any(hot_join_keys(self.qc_results, self._links, QC_SAMPLE_KEY, estimates))
-
-    @cached_property
-    def _field_entries(self) -> DataFrame:
-        return self.tables["field_results"].withColumnsRenamed(FIELD_NAMES)
-
-    @cached_property
-    def _some_qc(self) -> DataFrame:
-        return thin_sample(self.tables["qc_results"].where(self.period.spans("qc_sample")))
-
-    @cached_property
-    def _field_sizes(self) -> GroupSizes:
-        some_entries = thin_sample(self._field_entries.where(self.period.spans("assoc_samp")))
-        return estimate_group_sizes(Grouping(some_entries, PAIR_KEY))[0]
-
-    def _linked_sizes(self) -> GroupSizes | None:
-        """The large groups of the linked QC results; none if links would multiply even a sample.
-
-        Where no group is hot, screening is a single plan with nothing stored between its steps.
-        """
-        if not self._has_even_links:
-            return None
-        linked = link_samples(self._some_qc, self._links, is_even=True)
-        return estimate_group_sizes(Grouping(linked, PAIR_KEY, self.period.spans("assoc_samp")))[0]
+    def _hot_keys(self) -> HotKeys:
+        return hot_keys(self.tables, CHEMISTRY, self.period)
 
 
 def chem_pairs(spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE) -> DataFrame:

@@ -15,14 +15,10 @@ from limnoqc.functions.dates import sample_quarter
 from limnoqc.operators.joins import join_on, union_all, without_most_unmatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import FIELD_NAMES, PAIR_KEY, QC_NAMES, Pairing, link_samples
-from limnoqc.plans.chemistry.screening import (
-    QC_SAMPLE_KEY,
-    SCREENED_COLUMNS,
-    apply_criteria,
-    apply_nitrogen_rule,
-)
+from limnoqc.plans.chemistry.screening import SCREENED_COLUMNS, apply_criteria, apply_nitrogen_rule
 from limnoqc.plans.incremental.deliveries import Delivery, DeliveryLog
 from limnoqc.session import run_together
+from limnoqc.sources.keys import QC_SAMPLE_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES, NUMBER, SCHEMAS, TEXT, schema_of
 from limnoqc.sources.tables import read_tables
 from limnoqc.sources.versioned import VersionedTable

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from limnoqc.functions.criteria import VERDICT
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.plans.chemistry.screening import QC_SAMPLE_KEY
 from limnoqc.plans.chemistry.sheets import sheet_rows
+from limnoqc.sources.keys import QC_SAMPLE_KEY
 
 _GROUP = ("sheet", "parameter")
 _RESAMPLES_AT_ONCE = 250

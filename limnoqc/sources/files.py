@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
+
+def literal_path(path: str) -> str:
+    """The pattern that Spark's readers match with this one path only."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
 
 class Folder:
     """A folder reached through Hadoop's file system layer: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute_path(self) -> str:
+        """The path with its file system, the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
+    def stamp(self, name: str) -> tuple[int, int, int]:
+        """When a file or folder was last changed, and how many files and bytes it holds."""
+        path = self._path_class(self._path, name)
+        content, status = self._files.getContentSummary(path), self._files.getFileStatus(path)
+        return status.getModificationTime(), content.getFileCount(), content.getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._path_class(self._path, name))

@@ -1,115 +1,81 @@
-"""Read the source tables from a folder, checked against their declared schemas."""
+"""Read the source tables from a folder or a store, checked against their declared schemas."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from limnoqc.session import run_together
+from limnoqc.sources.columns import MissingTable, check_files, conform
 from limnoqc.sources.datasets import dataset_reader
+from limnoqc.sources.files import Folder
+from limnoqc.sources.origins import Origin, with_origin
 from limnoqc.sources.schemas import SCHEMAS
+from limnoqc.sources.store import STORED_TABLES, SourceStore
 
 Tables = Mapping[str, DataFrame]
 
-# Stored types that widen to a declared type without loss.
-_NARROWER_TYPES = {
-    "int": {"tinyint", "smallint"},
-    "bigint": {"tinyint", "smallint", "int"},
-    "double": {"tinyint", "smallint", "int", "float"},
-}
 
-_FOOTERS_PER_TASK = 200
-_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
-
-
-class SourceError(ValueError):
-    """A source table is missing, or its columns are not the declared ones."""
-
-
-def conform(frame: DataFrame, name: str, file: str | None = None) -> DataFrame:
-    """A frame with exactly the declared columns of a source table, or a `SourceError`.
+def read_tables(
+    spark: SparkSession, folder: str, names: Iterable[str], file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Read source tables, so that a faulty one stops a job before any work is done.
 
-    Column names match in any case, and further columns are ignored.
+    A table is the file or folder `<folder>/<name>.<file_format>`, and every Parquet file of it is
+    checked. If `folder` is a `SourceStore`, its tables are checked already; the others come from
+    the folder that it was loaded from.
     """
-    schema = SCHEMAS[name]
-    stored = {field.name.lower(): field.dataType.simpleString() for field in frame.schema}
-    problems, widened = [], {}
-    for field in schema:
-        found, declared = stored.get(field.name), field.dataType.simpleString()
-        if found is None:
-            problems.append(f"column {field.name} is missing")
-        elif found in _NARROWER_TYPES.get(declared, ()):
-            widened[field.name] = F.col(field.name).cast(declared)
-        elif found != declared:
-            problems.append(f"column {field.name} has type {found}, not {declared}")
-    if problems:
-        place = f", in {file}" if file else ""
-        raise SourceError(f"source table {name}: {'; '.join(problems)}{place}")
-    return frame.select(*schema.names).withColumns(widened)
+    names = list(names)
+    store = SourceStore.find(spark, folder)
+    if store is None:
+        return _read_files(spark, folder, names, file_format)
+    unstored = [name for name in names if name not in STORED_TABLES]
+    others = _read_files(spark, store.data_dir, unstored, file_format)
+    return {name: others[name] if name in others else store.table(name) for name in names}
 
 
 def read_table(
     spark: SparkSession, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the source table stored as the file or folder `<folder>/<name>.<file_format>`.
+    """`read_tables` for one table."""
+    return read_tables(spark, folder, [name], file_format)[name]
 
-    Every Parquet file is checked, since Spark would read a column that one of them lacks as null.
-    """
-    path = f"{folder}/{name}.{file_format}"
+
+def _read_files(
+    spark: SparkSession, folder: str, names: list[str], file_format: str
+) -> dict[str, DataFrame]:
+    open_table = partial(_open, spark, Folder(spark, folder), file_format=file_format)
+    opened = run_together(spark, [partial(open_table, name) for name in names])
+    if file_format == "parquet":
+        check_files(spark, {name: files for name, (_, files) in zip(names, opened)})
+    return {name: rows for name, (rows, _) in zip(names, opened)}
+
+
+def _open(
+    spark: SparkSession, folder: Folder, name: str, file_format: str
+) -> tuple[DataFrame, list[str]]:
+    """A table's rows and its files."""
+    entry = f"{name}.{file_format}"
+    path, reader = f"{folder.path}/{entry}", dataset_reader(spark, file_format)
     try:
-        frame = dataset_reader(spark, file_format).load(path)
+        if file_format == "parquet":
+            rows = reader.schema(SCHEMAS[name]).load(path)
+        else:
+            if file_format == "csv":
+                reader = reader.schema(_typed(reader.load(path).schema, name))
+            rows = conform(reader.load(path), name, path)
     except AnalysisException as error:
-        raise SourceError(f"source table {name} is missing or unreadable at {path}") from error
-    if file_format == "csv":
-        frame = dataset_reader(spark, file_format).schema(_typed(frame.schema, name)).load(path)
-    files = frame.inputFiles()
-    if file_format == "parquet" and len(files) > 1:
-        checks = [partial(_check_file, spark, each, name) for each in _unlike(spark, files)]
-        run_together(spark, checks)
-    return conform(frame, name, unquote(files[0]) if len(files) == 1 else path)
-
-
-def _check_file(spark: SparkSession, file: str, name: str) -> None:
-    path = unquote(file)
-    conform(spark.read.parquet(_GLOB_CHARACTERS.sub(r"\\\g<0>", path)), name, path)
-
-
-def _unlike(spark: SparkSession, files: list[str]) -> list[str]:
-    """One Parquet file for each schema among them. Tasks read the footers, and nothing else."""
-
-    @F.udf("string", useArrow=True)
-    def footer_schema(file):
-        try:
-            return pq.read_schema(file).to_string(show_schema_metadata=False)
-        except (OSError, pa.ArrowException):
-            # Only Spark can reach this file, or nobody can read it; either way Spark has to try.
-            return file
-
-    listed = spark.createDataFrame(pa.table({"file": files}))
-    listed = listed.coalesce(len(files) // _FOOTERS_PER_TASK + 1)
-    schemas = listed.withColumn("schema", footer_schema("file")).groupBy("schema")
-    return sorted(file for _, file in schemas.agg(F.min("file")).collect())
+        raise MissingTable(name, path) from error
+    if not (files := rows.inputFiles()):
+        raise MissingTable(name, path)
+    return with_origin(rows, Origin((path, folder.stamp(entry)))), files
 
 
 def _typed(header: StructType, name: str) -> StructType:
     """The columns of a text file, in its own order, with their declared types."""
     declared = {field.name: field for field in SCHEMAS[name]}
     return StructType([declared.get(field.name.lower(), field) for field in header])
-
-
-def read_tables(
-    spark: SparkSession, folder: str, names: Iterable[str], file_format: str = "parquet"
-) -> dict[str, DataFrame]:
-    """Read several source tables, so that a faulty one stops a job before any work is done."""
-    names = list(names)
-    readers = [partial(read_table, spark, folder, name, file_format) for name in names]
-    return dict(zip(names, run_together(spark, readers)))

@@ -20,8 +20,8 @@ from limnoqc.plans.chemistry.pairing import (
     QC_NAMES,
     make_comparable,
 )
-from limnoqc.plans.chemistry.screening import QC_SAMPLE_KEY
 from limnoqc.plans.incremental.current_screening import CurrentScreening
+from limnoqc.sources.keys import QC_SAMPLE_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES, NUMBER, TEXT, schema_of
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.sources.versioned import VersionedTable

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -82,3 +83,26 @@ def plan_of(frame: DataFrame) -> str:
 def files_in(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def steps_above_scans(frame: DataFrame, column: str) -> list[list[str]]:
+    """For each scan that reads a column, the scan and the plan's steps from there to the top."""
+    found, path = [], []
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        step = line.lstrip(" :+-")
+        path[(len(line) - len(step)) // 3 :] = [step]
+        if step.startswith("FileScan") and f"{column}#" in step:
+            found.append(path[::-1])
+    return found

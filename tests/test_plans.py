@@ -10,10 +10,15 @@ import pytest
 
 from limnoqc.catalog import named_queries
 from limnoqc.operators.skew import HotGroups
+from limnoqc.period import ASSESSMENT_CYCLE
 from limnoqc.plans.chemistry.pairing import PAIR_KEY, link_samples
+from limnoqc.sources.hot_keys import hot_keys
+from limnoqc.sources.keys import CHEMISTRY
+from limnoqc.sources.origins import forget_statistics
 from limnoqc.sources.tables import read_tables
 from limnoqc.workspace import materialize, shared_folder
-from tests.comparing import plan_of
+from tests.building import SAMPLE, save_table, save_tables
+from tests.comparing import jobs_run_by, plan_of
 
 QUERIES = named_queries()
 
@@ -38,6 +43,25 @@ def test_at_scale_the_period_reaches_the_links_and_field_results_are_still_thinn
     assert "BroadcastHashJoin LeftSemi" in plan and "bit_or" in plan
 
 
+@pytest.mark.parametrize("name", ["chem_screened", "bray_curtis", "results_dedup"])
+def test_keys_are_sampled_in_few_jobs_and_only_once(spark, medium_dir, name):
+    forget_statistics()
+    first, second = (jobs_run_by(spark, lambda: QUERIES[name](spark, medium_dir)) for _ in range(2))
+    assert 0 < first <= 6 and second == 0
+
+
+def test_statistics_are_not_reused_for_changed_files_or_derived_frames(spark, tmp_path):
+    data_dir = save_tables(tmp_path, {"qc_samples": [{}], "qc_results": [{}]})
+    tables = read_tables(spark, data_dir, CHEMISTRY)
+    assert not hot_keys(tables, CHEMISTRY, ASSESSMENT_CYCLE).matches
+    save_table(tmp_path / "field_results.parquet", "field_results", [{}] * 20_000)
+    tables = read_tables(spark, data_dir, CHEMISTRY)
+    hot = hot_keys(tables, CHEMISTRY, ASSESSMENT_CYCLE)
+    assert list(hot.matches.sizes) == list(hot.originals.sizes) == [("L1", SAMPLE, "00001")]
+    tables["field_results"] = tables["field_results"].limit(1)
+    assert not hot_keys(tables, CHEMISTRY, ASSESSMENT_CYCLE).matches
+
+
 def test_hot_rows_are_picked_out_in_the_scan_ahead_of_a_join(spark, small_dir):
     tables = read_tables(spark, small_dir, ["qc_results", "qc_samples"])
     linked = link_samples(tables["qc_results"], tables["qc_samples"])

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from limnoqc.period import Period
+from limnoqc.sources.columns import SourceError, conform
 from limnoqc.sources.database import Database
 from limnoqc.sources.datasets import write_dataset
 from limnoqc.sources.schemas import DATABASE_TABLES, INTEGER, TEXT, schema_of
-from limnoqc.sources.tables import SourceError, conform, read_table, read_tables
+from limnoqc.sources.tables import read_table, read_tables
 from limnoqc.sources.versioned import VersionedTable
 from limnoqc.sources.workbooks import read_workbooks
 from tests.building import frame, save_table, table
-from tests.comparing import assert_same_rows, connect, files_in, rows_of
+from tests.comparing import assert_same_rows, connect, files_in, jobs_run_by, rows_of
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -41,6 +44,56 @@ def test_one_part_file_without_a_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "field_results")
 
 
+@pytest.fixture(params=["by Arrow", "only by Spark"])
+def reachable(request, spark, tmp_path):
+    """A session, and its path to the test's folder: a local one, or one on a mounted view."""
+    if request.param == "by Arrow":
+        return spark, str(tmp_path)
+    session, view = spark.newSession(), uuid.uuid4().hex
+    session.conf.set(f"fs.viewfs.mounttable.v{view}.link./lakes", tmp_path.as_uri())
+    return session, f"viewfs://v{view}/lakes"
+
+
+def test_the_jobs_of_the_file_check_do_not_grow_with_the_files(reachable, tmp_path):
+    spark, data_dir = reachable
+    names, jobs = ["field_results", "cal_log_rows"], []
+    for count in (40, 120):
+        for name, number in itertools.product(names, range(count)):
+            save_table(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, [{}])
+        jobs.append(jobs_run_by(spark, lambda: read_tables(spark, data_dir, names)))
+    assert 0 < jobs[0] == jobs[1] <= 8
+
+    faulty = tmp_path / "cal_log_rows.parquet" / "77.parquet"
+    pq.write_table(pq.read_table(faulty).drop_columns("cells"), faulty)
+    with pytest.raises(SourceError, match="column cells is missing, in .*/77.parquet"):
+        read_tables(spark, data_dir, names)
+
+
+@pytest.mark.parametrize(
+    ("column", "values", "is_faulty"),
+    [
+        ("loaded_at", None, True),
+        ("units", None, True),
+        ("storet_num", pa.array([94]), True),
+        ("value", pa.array([2], pa.int32()), False),
+        ("value", pa.array([-1.7654321e308]), False),
+    ],
+)
+def test_only_a_file_that_would_be_misread_fails(reachable, tmp_path, column, values, is_faulty):
+    spark, data_dir = reachable
+    parts = [tmp_path / "field_results.parquet" / f"part [{n}].parquet" for n in range(3)]
+    for part in parts:
+        save_table(part, "field_results", [{}])
+    changed = pq.read_table(parts[1]).drop_columns(column)
+    pq.write_table(changed.append_column(column.upper(), values) if values else changed, parts[1])
+    if is_faulty:
+        with pytest.raises(SourceError, match=r"part \[1\].parquet"):
+            read_table(spark, data_dir, "field_results")
+    else:
+        stored = rows_of(read_table(spark, data_dir, "field_results"), column)
+        assert_same_rows(stored, [(None,), (float(values[0].as_py()),), (None,)])
+
+
 def test_columns_match_in_any_case_and_order_and_may_be_narrower(spark):
     columns = "ITIS_TSN int, extra int, Com_Name string, sci_name string, taxacode string"
     taxa = conform(frame(spark, columns, [(5, 0, None, "x", "007")]), "taxa")
