@@ -6,14 +6,18 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
 from limnoqc.catalog import named_queries
 from limnoqc.functions.criteria import ESTABLISHED_RULES, ScreeningRules
 from limnoqc.period import Period
-from limnoqc.plans.report.run import CLOSEOUT_TABLES, REPORT_TABLES, write_report
+from limnoqc.plans.incremental.store_loading import load_store
+from limnoqc.plans.report.review import SHEETS, carry_over, review_worklist
+from limnoqc.plans.report.run import PLANNING_TABLES, REPORT_TABLES, read_report, write_report
 from limnoqc.session import build_session
+from limnoqc.sources.columns import MissingTable
 from limnoqc.sources.database import Database, extract_sources
 from limnoqc.sources.datasets import FILE_FORMATS, write_dataset
 from limnoqc.sources.tables import read_tables
@@ -24,18 +28,37 @@ _SHOWN_ROWS = 100
 
 def _report(options: argparse.Namespace) -> None:
     period = Period.of(options.start, options.end)
-    needed = CLOSEOUT_TABLES if options.closeout else REPORT_TABLES
+    spark = build_session()
+    tables = read_tables(spark, options.data_dir, REPORT_TABLES)
+    for name in PLANNING_TABLES if options.closeout else ():
+        with suppress(MissingTable):
+            tables |= read_tables(spark, options.data_dir, [name])
     report = write_report(
-        read_tables(build_session(), options.data_dir, needed),
+        tables,
         options.output_dir,
         period.start,
         period.end,
         rules=ScreeningRules(options.rpd_limit, options.either_low, options.convert_limit),
         file_format=options.format,
+        brief=options.brief,
         closeout=options.closeout,
     )
-    print(f"Report written to {report.folder}")
+    print(f"Report written to {report.issue}")
     report.contents().orderBy("dataset", "sheet").show(_SHOWN_ROWS, truncate=False)
+    if not options.brief:
+        report.datasets["stage_row_counts"].show(_SHOWN_ROWS, truncate=False)
+
+
+def _carry_over(options: argparse.Namespace) -> None:
+    spark = build_session()
+    reviewed, new = (read_report(spark, at) for at in (options.reviewed_dir, options.report_dir))
+    carried = carry_over(reviewed, new[SHEETS], options.output_dir, options.format)
+    review_worklist(carried).groupBy("review_state").count().orderBy("review_state").show()
+
+
+def _store(options: argparse.Namespace) -> None:
+    store = load_store(build_session(), options.data_dir, options.store_dir)
+    store.statistics.orderBy("table_name", "key_count").show(_SHOWN_ROWS, truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -96,12 +119,25 @@ def _parser() -> argparse.ArgumentParser:
         "--convert-limit", action="store_true", help="convert limits along with their values"
     )
     report.add_argument(
-        "--closeout",
-        action="store_true",
-        help="add calibration verdicts, plan against collection, deviations and row counts",
+        "--brief", action="store_true", help="leave out calibration verdicts and row counts"
+    )
+    report.add_argument(
+        "--closeout", action="store_true", help="add plan against collection, and deviations"
     )
     report.set_defaults(run=_report)
 
+    review = commands.add_parser("carry-over", help="copy reviewers' marks to the next sheets")
+    review.add_argument("reviewed_dir", help="the reviewed report, or an earlier carry-over")
+    review.add_argument("report_dir", help="the next report")
+    review.add_argument("--output-dir", required=True, help="folder to write to")
+    review.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="format to write")
+    review.set_defaults(run=_carry_over)
+
+    store = commands.add_parser("store", help="load the source tables into a bucketed store")
+    store.add_argument("store_dir", help="the store, which other commands take as --data-dir")
+    store.add_argument("--data-dir", required=True, help="folder of the source tables")
+    store.set_defaults(run=_store)
+
     query = commands.add_parser("query", parents=[job], help="run one named query")
     query.add_argument("name")
     query.set_defaults(run=_query)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from limnoqc.operators.joins import union_all
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration.tracking import EXPIRED, MISSING
-from limnoqc.plans.report.run import CLOSEOUT_TABLES, write_report
-from limnoqc.plans.report.status import read_report
+from limnoqc.plans.report.run import CLOSEOUT_TABLES, read_report, write_report
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.workspace import new_folder
 
@@ -23,13 +22,23 @@ def attention_needed(datasets: Tables) -> DataFrame:
         "samples_collected_vs_projected": F.col("shortfall") > 0,
         "sop_deviations": F.lit(True),
     }
+    # An empty dataset is listed too, by a row that counts for nothing.
+    nothing = next(iter(datasets.values())).sparkSession.range(0, 1, 1, 1)
 
-    def counted(name: str, rows: DataFrame) -> DataFrame:
-        flagged = F.count_if(flags[name]) if name in flags else F.lit(None).cast("bigint")
-        totals = rows.agg(F.lit(name), F.count("*"), flagged)
-        return totals.toDF("dataset", "row_count", "flagged_count")
+    def marked(name: str, rows: DataFrame) -> DataFrame:
+        is_flagged = flags[name].eqNullSafe(True) if name in flags else F.lit(None)
+        listed = nothing.select(F.lit(name), F.lit(0), F.lit(0 if name in flags else None))
+        counted = rows.select(F.lit(name), F.lit(1), is_flagged.cast("int")).union(listed)
+        return counted.toDF("dataset", "row_count", "flagged_count")
 
-    return union_all(counted(name, rows) for name, rows in datasets.items())
+    by_dataset = union_all(marked(name, rows) for name, rows in datasets.items()).groupBy("dataset")
+    return by_dataset.agg(*(F.sum(name).alias(name) for name in ("row_count", "flagged_count")))
+
+
+def issue_summary(datasets: Tables) -> DataFrame:
+    """`attention_needed`, with the `rows_in` that the issue records for a dataset's stage."""
+    read = datasets["stage_row_counts"].select(F.col("stage").alias("dataset"), "rows_in")
+    return attention_needed(datasets).join(read, "dataset", "left")
 
 
 def closeout_report_run(

@@ -1,17 +1,6 @@
 -- The size of each dataset of the complete report, and its rows that need attention.
--- uses: qc_report_run, calibration_status, samples_collected_vs_projected, sop_deviations
--- uses: stage_row_counts
-SELECT dataset, coalesce(sum(row_count), 0)::BIGINT AS row_count,
-       CASE WHEN dataset IN ('bray_curtis', 'chem_qc_sheets')
-            THEN coalesce(sum(fail_count), 0)::BIGINT END AS flagged_count
-FROM unnest(['locations_sampled', 'bio_merged', 'bray_curtis', 'bio_summary', 'calibration_sheet',
-             'chem_qc_sheets', 'sheet_stats_by_location', 'sheet_stats_by_parameter',
-             'sheet_stats_by_year', 'sheet_stats_overall', 'sheet_rpd_stats']) AS names(dataset)
-LEFT JOIN qc_report_run USING (dataset)
-GROUP BY dataset
-UNION ALL SELECT 'calibration_status', count(*), count(*) FILTER (status IN ('expired', 'missing'))
-          FROM calibration_status
+-- uses: issue_summary, samples_collected_vs_projected, sop_deviations
+SELECT dataset, row_count, flagged_count FROM issue_summary
 UNION ALL SELECT 'samples_collected_vs_projected', count(*), count(*) FILTER (shortfall > 0)
           FROM samples_collected_vs_projected
 UNION ALL SELECT 'sop_deviations', count(*), count(*) FROM sop_deviations
-UNION ALL SELECT 'stage_row_counts', count(*), NULL FROM stage_row_counts

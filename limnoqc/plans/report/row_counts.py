@@ -1,21 +1,27 @@
-"""Where the rows of a report run go, stage by stage."""
+"""Where the rows of a report run go, stage by stage, counted while the run is under way."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
+from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.functions.criteria import ESTABLISHED_RULES, ScreeningRules
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import union_all
+from limnoqc.operators.tallies import Tallies, unwatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.biology.merging import Biology
 from limnoqc.plans.calibration.logs import calibration_dates
+from limnoqc.plans.chemistry.field_results import entries_per_result
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.plans.chemistry.sheets import route_to_sheets
-from limnoqc.plans.report.preparation import prepared_tables
+from limnoqc.plans.stations.locations import sampled_stations, stations_among
+from limnoqc.session import run_together
 from limnoqc.sources.schemas import REPORT_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 
@@ -28,76 +34,111 @@ class _Stage(NamedTuple):
     reads: str
     change: str = UNSELECTED
     sample_id: str | None = None
+    output: str | None = None
 
 
-# Each stage is named after its output. It reads a source table or the output of another stage.
+# Each stage is named after its output, unless a source table has that name and other rows.
 _STAGES = {
-    "results_dedup": _Stage("source.field_results", REPEATED, "sample_num"),
-    "chem_pairs": _Stage("source.qc_results", ADDED, "qc_sample"),
-    "bio_qc_results": _Stage("source.qc_bioresults", UNSELECTED, "qc_sample"),
-    "qc_biosamples": _Stage("source.qc_biosamples", UNSELECTED, "qc_sample"),
+    "results_dedup": _Stage("field_results", REPEATED, "sample_num"),
+    "chem_pairs": _Stage("qc_results", ADDED, "qc_sample"),
+    "bio_qc_results": _Stage("qc_bioresults", UNSELECTED, "qc_sample"),
+    "qc_biosamples": _Stage("qc_biosamples", UNSELECTED, "qc_sample", "plankton_samples"),
     "chem_merged": _Stage("chem_pairs", REPEATED),
     # Screening, which lies between these two, keeps every row.
     "chem_qc_sheets": _Stage("chem_merged"),
-    "bio_field_results": _Stage("source.bioresults"),
+    "bio_field_results": _Stage("bioresults"),
     "bio_merged": _Stage("bio_qc_results", ADDED),
-    "locations_sampled": _Stage("source.locations"),
-    "cal_dates": _Stage("source.cal_log_rows"),
-    "qc_samples": _Stage("source.qc_samples"),
-    "analytes": _Stage("source.analytes"),
-    "taxa": _Stage("source.taxa"),
-    "sample_type_codes": _Stage("source.sample_type_codes"),
+    "locations_sampled": _Stage("locations"),
+    "cal_dates": _Stage("cal_log_rows"),
+    **{name: _Stage(name) for name in ("qc_samples", "analytes", "taxa", "sample_type_codes")},
 }
 
 
-def count_stage_rows(chemistry: Chemistry, biology: Biology, stored: Tables) -> DataFrame:
-    """The rows that each stage reads and delivers, with the difference told apart by its cause.
-
-    Every table is counted once, for all the stages that read or deliver it.
+class ReportFlows:
+    """The four flows of rows that a report is made from, with counters along their way.
 
     Args:
-        stored: Outputs that have been written already, by stage; they are not computed again.
+        tallies: What takes the counts. Without it, the flows are the plain plans.
     """
-    tables, period = chemistry.tables, chemistry.period
-    frames = {
-        **{f"source.{name}": rows for name, rows in tables.items()},
-        **prepared_tables(chemistry, biology, tables["locations"]),
-        "chem_pairs": chemistry.pairs,
-        "chem_qc_sheets": route_to_sheets(chemistry.scored),
-        "cal_dates": calibration_dates(tables["cal_log_rows"]),
-        **stored,
-    }
-    roles = defaultdict(list)
-    every_row, no_row = F.count("*"), F.lit(0).cast("bigint")
-    for name, stage in _STAGES.items():
-        dated = F.count(sample_date(stage.sample_id)) if stage.sample_id else every_row
-        in_range = F.count_if(period.holds(stage.sample_id)) if stage.sample_id else every_row
-        label = F.lit(name), F.lit(stage.change)
-        roles[stage.reads].append((*label, every_row, every_row - dated, dated - in_range, no_row))
-        roles[name].append((*label, no_row, no_row, no_row, every_row))
-
-    counts = ("rows_in", "undated", "out_of_range", "rows_out")
-    counted = union_all(
-        frames[name]
-        .agg(F.array(*(F.struct(*role) for role in played)).alias("roles"))
-        .select(F.inline("roles").alias("stage", "change", *counts))
-        for name, played in roles.items()
-    )
-    rows_in, undated, out_of_range, rows_out = map(F.sum, counts)
-    rest = F.abs(rows_in - undated - out_of_range - rows_out)
-    causes = (REPEATED, UNSELECTED, ADDED)
-    by_cause = [F.when(F.col("change") == cause, rest).otherwise(0) for cause in causes]
-    return (
-        counted.groupBy("stage", "change")
-        .agg(rows_in, undated, out_of_range, *by_cause, rows_out)
-        .drop("change")
-        .toDF("stage", "rows_in", "undated", "out_of_range", *causes, "rows_out")
-    )
+
+    def __init__(
+        self,
+        tables: Tables,
+        period: Period,
+        rules: ScreeningRules = ESTABLISHED_RULES,
+        tallies: Tallies | None = None,
+    ) -> None:
+        self.tallies = tallies
+        self._tables = tables
+        self._period = period
+        self._watch = tallies.watch if tallies else unwatched
+        self.chemistry = Chemistry(tables, period, rules, self._watch)
+        self._biology = Biology(tables, period, self._watch)
+
+    def sheets(self, screened: DataFrame | None = None) -> DataFrame:
+        """The chemistry sheets, from `chemistry.screened` or a stored copy of it."""
+        screened = self.chemistry.screened if screened is None else screened
+        return self._watch(route_to_sheets(self._watch(screened, chem_merged=1)), chem_qc_sheets=1)
+
+    def plankton(self) -> DataFrame:
+        """The taxon-by-taxon comparison."""
+        return self._watch(self._biology.merged, bio_merged=1)
+
+    def calibrations(self) -> DataFrame:
+        """The calibration dates."""
+        return self._watch(calibration_dates(self._tables["cal_log_rows"]), cal_dates=1)
+
+    def stations(self) -> DataFrame:
+        """The sampled stations. Only this flow sees all field results, so it counts the repeats."""
+        locations, field_results = self._tables["locations"], self._tables["field_results"]
+        if not self.tallies:
+            return sampled_stations(locations, field_results, self._period)
+        results = self._watch(
+            entries_per_result(field_results, self._period),
+            period_field_results=F.col("entries"),
+            results_dedup=F.col("kept"),
+        )
+        return self._watch(stations_among(locations, results), locations_sampled=1)
+
+    @cached_property
+    def unseen_counts(self) -> dict[str, int]:
+        """The counts that involve rows which the flows skip; one job, at any time.
+
+        The sizes of the tables take no column at all, and the rest little but sample ids.
+        """
+        frames = {name: self._tables[name] for name in REPORT_TABLES}
+        for table, _, sample_id, _ in _STAGES.values():
+            if sample_id:
+                is_outside = ~self._period.spans(sample_id) & sample_date(sample_id).isNotNull()
+                frames[f"outside_{table}"] = frames[table].where(is_outside)
+        frames |= {
+            "period_qc_biosamples": frames["qc_biosamples"].where(self._period.holds("qc_sample")),
+            "plankton_samples": self._biology.qc_samples,
+            "bio_field_results": self._biology.field_results,
+        }
+        names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
+        return dict(names.groupBy("name").count().collect())
+
+    def row_counts(self) -> DataFrame:
+        """Once each flow has run: what each stage read and delivered, and why the two differ."""
+        counts = Counter(self.unseen_counts | self.tallies.totals())
+        rows = []
+        for name, stage in _STAGES.items():
+            rows_in, rows_out = counts[stage.reads], counts[stage.output or name]
+            within = counts[f"period_{stage.reads}"] if stage.sample_id else rows_in
+            outside = counts[f"outside_{stage.reads}"]
+            by_date = {"undated": rows_in - within - outside, "out_of_range": outside}
+            rest = {REPEATED: 0, UNSELECTED: 0, ADDED: 0, stage.change: abs(within - rows_out)}
+            rows.append(dict(stage=name, rows_in=rows_in, **by_date, **rest, rows_out=rows_out))
+        return self._tables["locations"].sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def stage_row_counts(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
     """The rows that each stage of a report reads, drops, adds and delivers."""
-    tables = read_tables(spark, data_dir, REPORT_TABLES)
-    return count_stage_rows(Chemistry(tables, period), Biology(tables, period), {})
+    flows = ReportFlows(read_tables(spark, data_dir, REPORT_TABLES), period, tallies=Tallies())
+    plans = flows.sheets, flows.plankton, flows.calibrations, flows.stations
+    runs = [lambda plan=plan: plan().count() for plan in plans]
+    run_together(spark, [*runs, lambda: flows.unseen_counts])
+    return flows.row_counts()

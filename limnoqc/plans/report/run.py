@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,35 +14,29 @@ from pyspark.sql import functions as F
 from limnoqc.functions.criteria import ESTABLISHED_RULES, ScreeningRules
 from limnoqc.instruments import INSTRUMENTS
 from limnoqc.operators.joins import union_all
+from limnoqc.operators.tallies import Tallies
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.biology.merging import Biology, as_single_copies
 from limnoqc.plans.biology.screening import screen_pairs, summarize
 from limnoqc.plans.calibration import logs, tracking
-from limnoqc.plans.chemistry.pairing import PAIR_COLUMNS
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.plans.chemistry.sheets import route_to_sheets, sediment_rows, water_rows
 from limnoqc.plans.report.completeness import collected_against_plan
 from limnoqc.plans.report.deviations import find_deviations
 from limnoqc.plans.report.notes import criteria_notes
 from limnoqc.plans.report.preparation import prepared_tables
-from limnoqc.plans.report.row_counts import count_stage_rows
+from limnoqc.plans.report.row_counts import ReportFlows
 from limnoqc.plans.report.statistics import SheetSummary, sheet_summaries
-from limnoqc.plans.report.status import mark_finished, mark_unfinished
-from limnoqc.plans.stations.locations import sampled_stations
 from limnoqc.session import run_together
-from limnoqc.sources.datasets import write_dataset, write_datasets
-from limnoqc.sources.files import Folder
+from limnoqc.sources.datasets import write_dataset
+from limnoqc.sources.issues import Issues, publish
 from limnoqc.sources.schemas import REPORT_TABLES
 from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.workspace import materialize, new_folder
 
-CLOSEOUT_TABLES = (*REPORT_TABLES, "sampling_plan", "sample_crews")
-CLOSEOUT_DATASETS = (
-    "calibration_status",
-    "samples_collected_vs_projected",
-    "sop_deviations",
-    "stage_row_counts",
-)
+# A close-out uses these tables if the programme keeps them.
+PLANNING_TABLES = ("sampling_plan", "sample_crews")
+CLOSEOUT_TABLES = (*REPORT_TABLES, *PLANNING_TABLES)
 
 
 class Analysis:
@@ -93,28 +88,13 @@ class Analysis:
         log_rows = self.tables["cal_log_rows"]
         return {each.name: logs.instrument_log(log_rows, each) for each in INSTRUMENTS}
 
-    def closeout(self, stored: Tables | None = None) -> dict[str, DataFrame]:
-        """The `CLOSEOUT_DATASETS`, which need the `CLOSEOUT_TABLES`.
-
-        Args:
-            stored: The stored `chem_screened`, `bray_curtis` and any other tables of this
-                analysis, to read instead of computing them again.
-        """
-        known = stored or self.screened
-        datasets = (
-            self.calibration["calibration_status"],
-            collected_against_plan(self.tables, self.period),
-            find_deviations(self.chemistry, known["chem_screened"], known["bray_curtis"]),
-            count_stage_rows(self.chemistry, self.biology, stored or {}),
-        )
-        return dict(zip(CLOSEOUT_DATASETS, datasets))
-
 
 @dataclass(frozen=True)
 class Report:
-    """A written report: its folder, its stored datasets by name, and the analysis behind them."""
+    """An issued report: its folder, that of this `issue`, the stored datasets, their analysis."""
 
     folder: str
+    issue: str
     datasets: dict[str, DataFrame]
     analysis: Analysis
 
@@ -133,74 +113,111 @@ def _contents_of(name: str, rows: DataFrame) -> DataFrame:
     return counted.select(F.lit(name).alias("dataset"), "*")
 
 
-@dataclass(frozen=True)
-class _Sections:
-    """Writes the independent parts of a report. Summaries are made from the stored rows."""
-
-    analysis: Analysis
-    folder: str
-    file_format: str
-    is_closeout: bool
-
-    def write_all(self) -> dict[str, DataFrame]:
-        stored = self._together(self.stations, self.field_work, self.biology)
-        if not self.is_closeout:
-            self._empty_closeout_datasets()
-            return stored
-        merged = self._screened.select(*PAIR_COLUMNS)
-        known = {**stored, "chem_screened": self._screened, "chem_merged": merged}
-        return stored | write_datasets(self.analysis.closeout(known), self.folder, self.file_format)
-
-    def field_work(self) -> dict[str, DataFrame]:
-        """Chemistry is planned first, so that calibration can use its sample of the hot keys."""
-        return self._together(partial(self.chemistry, self._screened), self.calibration)
-
-    def chemistry(self, screened: DataFrame) -> dict[str, DataFrame]:
-        sheets = self._write("chem_qc_sheets", route_to_sheets(screened), split_by=["sheet"])
-
-        def write_summary(name: str, summary: SheetSummary) -> DataFrame:
-            return self._write(name, summary.of(sheets), split_by=["sheet"], order_by=summary.order)
-
-        summaries = sheet_summaries()
-        jobs = [partial(write_summary, *named) for named in summaries.items()]
-        stored = run_together(sheets.sparkSession, jobs)
-        return {"chem_qc_sheets": sheets, **dict(zip(summaries, stored))}
-
-    def biology(self) -> dict[str, DataFrame]:
-        merged = self._write("bio_merged", self.analysis.biology.merged)
-        pairs = self._write("bray_curtis", screen_pairs(as_single_copies(merged)))
-        summary = self._write("bio_summary", summarize(pairs))
-        return {"bio_merged": merged, "bray_curtis": pairs, "bio_summary": summary}
-
-    def calibration(self) -> dict[str, DataFrame]:
-        name = "calibration_sheet"
-        return {name: self._write(name, self.analysis.calibration[name], order_by=["sample_date"])}
+class Draft:
+    """An issue of a report while it is written. No reader sees any of it before `finish`.
 
-    def stations(self) -> dict[str, DataFrame]:
-        tables, period = self.analysis.tables, self.analysis.period
-        sampled = sampled_stations(tables["locations"], tables["field_results"], period)
-        return {"locations_sampled": self._write("locations_sampled", sampled)}
+    Its sections don't depend on each other, and make their summaries from the rows they stored.
+    The arguments are those of `write_report`.
+    """
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.analysis.tables["field_results"].sparkSession
+    def __init__(
+        self,
+        tables: Tables,
+        output_dir: str,
+        period: Period,
+        rules: ScreeningRules = ESTABLISHED_RULES,
+        file_format: str = "parquet",
+        brief: bool = False,
+        closeout: bool = False,
+    ) -> None:
+        self._spark = tables["field_results"].sparkSession
+        self._tables = tables
+        self._period = period
+        self._file_format = file_format
+        self._is_brief = brief
+        self._is_closeout = closeout
+        self._issues = Issues(self._spark, f"{output_dir}/{period.report_name}")
+        self._issue = self._issues.begin()
+        self._due = [self.stations, self.chemistry, self.calibration, self.biology]
+        self._stored: dict[str, DataFrame] = {}
+        self._analysis = Analysis(tables, period, rules)
+        self.flows = ReportFlows(tables, period, rules, None if brief else Tallies())
+
+    def write(self, *sections: Callable[[], Tables]) -> None:
+        """Write some of the sections side by side."""
+        for datasets in run_together(self._spark, sections):
+            self._stored.update(datasets)
+        self._due = [section for section in self._due if section not in sections]
+
+    def finish(self) -> Report:
+        """Write whatever is still due, and make this the issue that readers get."""
+        if self._is_brief:
+            self.write(*self._due)
+        else:
+            rest = partial(self.write, *self._due)
+            run_together(self._spark, [rest, lambda: self.flows.unseen_counts])
+            self._stored |= self._write("stage_row_counts", self.flows.row_counts().coalesce(1))
+        if self._is_closeout:
+            sections = zip(PLANNING_TABLES, (self._plan, self._deviations))
+            self.write(*(section for table, section in sections if table in self._tables))
+        notes = criteria_notes(self._period, self._analysis.chemistry.rules)
+        self._issue.write_text("CRITERIA.txt", notes)
+        publish(self._issue, self._stored, self._file_format)
+        return Report(self._issues.path, self._issue.path, self._stored, self._analysis)
+
+    def stations(self) -> Tables:
+        """The section of the stations sampled."""
+        return self._write("locations_sampled", self.flows.stations())
+
+    def chemistry(self) -> Tables:
+        """The section of the chemistry sheets and their statistics."""
+        sheets = self.flows.sheets(self._screened)
+        stored = self._write("chem_qc_sheets", sheets, split_by=["sheet"])
+
+        def write_summary(name: str, summary: SheetSummary) -> Tables:
+            rows = summary.of(stored["chem_qc_sheets"])
+            return self._write(name, rows, split_by=["sheet"], order_by=summary.order)
+
+        jobs = [partial(write_summary, *named) for named in sheet_summaries().items()]
+        return reduce(or_, run_together(self._spark, jobs), stored)
+
+    def calibration(self) -> Tables:
+        """The section of the tracking sheet and, unless the report is brief, its verdicts."""
+        readings = tracking.probe_readings(self._tables["field_results"], self._period)
+        readings = readings.select(*tracking.INSTRUMENT_DAY, "storet_num").distinct()
+        dates = self.flows.calibrations().select("instrument", "cal_date").distinct()
+        # Both are bounded by the calendar, and each is read several times from here on.
+        jobs = [partial(materialize, rows) for rows in (readings, dates)]
+        readings, dates = (rows.coalesce(1) for rows in run_together(self._spark, jobs))
+        days = tracking.tracking_sheet(readings, self._tables["analytes"], dates)
+        wanted = {"calibration_sheet": tracking.split_off_lake_profiles(days)["calibration_sheet"]}
+        if not self._is_brief:
+            wanted["calibration_status"] = tracking.instrument_status(readings, dates)
+        jobs = [partial(self._write, *named, order_by=["sample_date"]) for named in wanted.items()]
+        return reduce(or_, run_together(self._spark, jobs))
+
+    def biology(self) -> Tables:
+        """The section of the plankton comparison, taxon by taxon, per pair and in total."""
+        stored = self._write("bio_merged", self.flows.plankton())
+        stored |= self._write("bray_curtis", screen_pairs(as_single_copies(stored["bio_merged"])))
+        return stored | self._write("bio_summary", summarize(stored["bray_curtis"]))
+
+    def _plan(self) -> Tables:
+        compared = collected_against_plan(self._tables, self._period)
+        return self._write("samples_collected_vs_projected", compared)
+
+    def _deviations(self) -> Tables:
+        found = find_deviations(self.flows.chemistry, self._screened, self._stored["bray_curtis"])
+        return self._write("sop_deviations", found)
 
     @cached_property
     def _screened(self) -> DataFrame:
-        screened = self.analysis.chemistry.screened
-        return materialize(screened) if self.is_closeout else screened
-
-    def _empty_closeout_datasets(self) -> None:
-        """A report that replaces a complete one must not leave that one's further rows behind."""
-        for name in set(CLOSEOUT_DATASETS) & set(Folder(self._spark, self.folder).names()):
-            self._write(name, self._spark.range(0))
+        screened = self.flows.chemistry.screened
+        return materialize(screened) if self._is_closeout else screened
 
-    def _together(self, *sections: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-        parts = run_together(self._spark, sections)
-        return {name: rows for part in parts for name, rows in part.items()}
-
-    def _write(self, name: str, rows: DataFrame, **layout: object) -> DataFrame:
-        return write_dataset(rows, f"{self.folder}/{name}", file_format=self.file_format, **layout)
+    def _write(self, name: str, rows: DataFrame, **layout: object) -> dict[str, DataFrame]:
+        path = f"{self._issue.path}/{name}"
+        return {name: write_dataset(rows, path, file_format=self._file_format, **layout)}
 
 
 def write_report(
@@ -211,26 +228,29 @@ def write_report(
     *,
     rules: ScreeningRules = ESTABLISHED_RULES,
     file_format: str = "parquet",
+    brief: bool = False,
     closeout: bool = False,
 ) -> Report:
-    """Write the report of a date range to `<output_dir>/QC_Report_<start>_to_<end>`.
+    """Issue the report of a date range in `<output_dir>/QC_Report_<start>_to_<end>`.
 
-    The range is the last 365 days unless given. An earlier report for the same dates is replaced.
-    Chemistry, biology and calibration don't depend on each other; any of them may be empty.
-    Until the last dataset is written, `read_report` refuses the folder as unfinished.
+    The range is the last 365 days unless given. Chemistry, biology and calibration don't depend on
+    each other; any of them may be empty. The new issue replaces an earlier one for the same dates
+    at a stroke, once its last dataset is written. Until then, and if the run is stopped,
+    `read_report` gives the earlier one.
 
     Args:
         tables: The `REPORT_TABLES`, for instance from `read_tables`.
-        closeout: Also write the `CLOSEOUT_DATASETS`, which need the `CLOSEOUT_TABLES`.
+        brief: Leave out `calibration_status` and the run's own `stage_row_counts`.
+        closeout: Add `samples_collected_vs_projected` and `sop_deviations`, each if the one of the
+            `PLANNING_TABLES` that it needs is given.
     """
     period = Period.of(start, end)
-    analysis = Analysis(tables, period, rules)
-    folder = Folder(tables["field_results"].sparkSession, f"{output_dir}/{period.report_name}")
-    mark_unfinished(folder)
-    datasets = _Sections(analysis, folder.path, file_format, closeout).write_all()
-    folder.write_text("CRITERIA.txt", criteria_notes(period, rules))
-    mark_finished(folder, datasets, file_format)
-    return Report(folder.path, datasets, analysis)
+    return Draft(tables, output_dir, period, rules, file_format, brief, closeout).finish()
+
+
+def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The datasets of the latest finished issue in a report's folder, or a `NothingIssued`."""
+    return Issues(spark, path).read()
 
 
 def qc_report_run(
@@ -239,7 +259,7 @@ def qc_report_run(
     period: Period = ASSESSMENT_CYCLE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the whole quality-control report, and return its table of contents."""
+    """Write the sheets and statistics of the quality-control report; return its contents."""
     tables = read_tables(spark, data_dir, REPORT_TABLES)
     output_dir = output_dir or new_folder(spark, "reports")
-    return write_report(tables, output_dir, period.start, period.end).contents()
+    return write_report(tables, output_dir, period.start, period.end, brief=True).contents()

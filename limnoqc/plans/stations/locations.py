@@ -18,8 +18,12 @@ SITE_RADIUS_METRES = 100.0
 
 def sampled_stations(locations: DataFrame, field_results: DataFrame, period: Period) -> DataFrame:
     """The listed stations that have a field result in the period, in decimal degrees."""
-    sampled = field_results.where(period.holds("sample_num")).select("loc_id").distinct()
-    return join_on(locations, sampled, ["loc_id"], "left_semi").select(
+    return stations_among(locations, field_results.where(period.holds("sample_num")))
+
+
+def stations_among(locations: DataFrame, rows: DataFrame) -> DataFrame:
+    """The listed stations that some of the rows belong to, in decimal degrees."""
+    return join_on(locations, rows.select("loc_id").distinct(), ["loc_id"], "left_semi").select(
         "loc_id", "loc_desc", latitude().alias("latitude_dd"), longitude().alias("longitude_dd")
     )
 

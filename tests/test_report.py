@@ -13,27 +13,36 @@ from limnoqc.cli import main
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.report.backfill import AnnualReports, annual_report_backfill
 from limnoqc.plans.report.changes import report_changes
-from limnoqc.plans.report.run import REPORT_TABLES, write_report
-from limnoqc.plans.report.status import UnfinishedReport, read_report
+from limnoqc.plans.report.closeout import issue_summary
+from limnoqc.plans.report.run import REPORT_TABLES, Draft, read_report, write_report
+from limnoqc.sources.issues import Issues, NothingIssued
 from limnoqc.sources.schemas import CHEMISTRY_TABLES
 from limnoqc.sources.tables import read_tables
 from limnoqc.statements import statement
 from tests.building import awkward_tables, save_tables, utc
-from tests.comparing import assert_same_rows, connect, files_in, grouped, rows_of
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    files_in,
+    grouped,
+    rows_of,
+)
 from tests.stopping import PowerCut
 
 CYCLE = ["--start", "2022-01-01", "--end", "2025-12-31"]
 
 
-def test_a_csv_report_is_ordered_a_rerun_replaces_it_and_a_stopped_one_withdraws_it(
+def test_a_csv_report_is_ordered_a_rerun_replaces_it_and_a_stopped_one_leaves_it(
     spark, small_dir, tmp_path, capsys
 ):
     folders = ["--data-dir", small_dir, "--output-dir", str(tmp_path)]
     main(["report", *folders, *CYCLE, "--format", "csv", "--closeout"])
     folder = tmp_path / "QC_Report_2022-01-01_to_2025-12-31"
     assert "DUP Chem QC Results" in capsys.readouterr().out
-    assert "relative percent difference of 20" in (folder / "CRITERIA.txt").read_text()
-    files = sorted(folder.glob("sheet_stats_by_parameter/sheet=DUP Chem QC Results/*.csv"))
+    (issue,) = folder.iterdir()
+    assert "relative percent difference of 20" in (issue / "CRITERIA.txt").read_text()
+    files = sorted(issue.glob("sheet_stats_by_parameter/sheet=DUP Chem QC Results/*.csv"))
     ratios = [
         float(row["fail_ratio"] or -1)
         for file in files
@@ -47,26 +56,55 @@ def test_a_csv_report_is_ordered_a_rerun_replaces_it_and_a_stopped_one_withdraws
 
     tables = read_tables(spark, small_dir, REPORT_TABLES)
     tables["qc_results"] = tables["qc_results"].limit(0)
-    report = write_report(tables, str(tmp_path), ASSESSMENT_CYCLE.start, ASSESSMENT_CYCLE.end)
+    dates, first_files = (ASSESSMENT_CYCLE.start, ASSESSMENT_CYCLE.end), files_in(folder)
+    with mock.patch.object(Draft, "biology", side_effect=PowerCut), pytest.raises(PowerCut):
+        write_report(tables, str(tmp_path), *dates, brief=True)
+    assert first_files.items() < files_in(folder).items()
+    after_stop = read_report(spark, str(folder))
+    assert {name: rows.inputFiles() for name, rows in after_stop.items()} == {
+        name: rows.inputFiles() for name, rows in complete.items()
+    }
+
+    report = write_report(tables, str(tmp_path), *dates, brief=True)
     expected = connect(small_dir).sql(statement("qc_report_run")).fetchall()
     assert_same_rows(rows_of(report.contents()), [row for row in expected if row[1] is None])
-    assert not list(folder.rglob("*.csv")) and len(read_report(spark, str(folder))) == 11
+    current = read_report(spark, str(folder))
+    assert len(current) == 11 and current["chem_qc_sheets"].isEmpty()
+    assert all(rows.dtypes == complete[name].dtypes for name, rows in current.items())
+    assert len(Issues(spark, str(folder)).superseded()) == 2
+    assert_same_rows(rows_of(complete["sop_deviations"]), deviations)
     analysis = report.analysis
     assert len(analysis.prepared) == 12 and len(analysis.calibration_logs) == 7
     assert analysis.screened["chem_sediment"].isEmpty()
     assert not analysis.calibration["lake_profiles"].isEmpty()
 
-    stop = mock.patch("limnoqc.plans.report.run._Sections.field_work", side_effect=PowerCut)
-    with stop, pytest.raises(PowerCut):
-        write_report(tables, str(tmp_path), ASSESSMENT_CYCLE.start, ASSESSMENT_CYCLE.end)
-    with pytest.raises(UnfinishedReport):
-        read_report(spark, str(folder))
+
+@pytest.mark.parametrize(
+    ("session", "data"), [("spark", "small_dir"), ("crowded_spark", "awkward_dir")]
+)
+def test_an_ordinary_run_counts_its_own_rows_and_shows_nothing_before_its_end(
+    request, tmp_path, session, data
+):
+    spark, data_dir = map(request.getfixturevalue, (session, data))
+    folder = f"{tmp_path}/{ASSESSMENT_CYCLE.report_name}"
+    draft = Draft(read_tables(spark, data_dir, REPORT_TABLES), str(tmp_path), ASSESSMENT_CYCLE)
+    draft.write(draft.stations)
+    with pytest.raises(NothingIssued):
+        read_report(spark, folder)
+    draft.finish()
+
+    issue = read_report(spark, folder)
+    assert draft.flows.tallies.recounted == set()
+    assert_matches_sql(issue["stage_row_counts"], statement("stage_row_counts"), data_dir)
+    assert_matches_sql(issue["calibration_status"], statement("calibration_status"), data_dir)
+    assert_matches_sql(issue_summary(issue), statement("issue_summary"), data_dir)
 
 
 def test_a_report_of_no_data_covers_the_last_year_and_lists_its_empty_datasets(
     spark, empty_dir, tmp_path
 ):
-    report = write_report(read_tables(spark, empty_dir, REPORT_TABLES), str(tmp_path))
+    without_plan_and_crews = read_tables(spark, empty_dir, REPORT_TABLES)
+    report = write_report(without_plan_and_crews, str(tmp_path), closeout=True)
     assert report.folder.endswith(f"_to_{date.today()}") and report.analysis.period == Period.of()
     assert_same_rows(
         rows_of(report.contents()),
@@ -76,8 +114,11 @@ def test_a_report_of_no_data_covers_the_last_year_and_lists_its_empty_datasets(
             ("bray_curtis", None, 0, 0),
             ("bio_summary", None, 0, None),
             ("calibration_sheet", None, 0, None),
+            ("calibration_status", None, 0, None),
+            ("stage_row_counts", None, 14, None),
         ],
     )
+    assert {row[1:] for row in rows_of(report.datasets["stage_row_counts"])} == {(0,) * 7}
 
 
 def test_a_backfill_spares_finished_years_and_replaces_a_half_written_one(
