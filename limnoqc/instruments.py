@@ -29,6 +29,7 @@ class Instrument:
 
 
 OXYGEN_PROBE = "DO"
+TURBIDITY_PROBE = "Turbidity"
 
 # The programme's calibration procedure and workbook layout, in the tracking sheet's order.
 INSTRUMENTS = (
@@ -124,7 +125,7 @@ INSTRUMENTS = (
         drift_readings=("pc_rfu_initial", "pc_rfu_calibrated"),
     ),
     Instrument(
-        name="Turbidity",
+        name=TURBIDITY_PROBE,
         codes=("00076",),
         valid_days=60,
         date_column="turb_cal_date",
@@ -147,4 +148,16 @@ VALID_DAYS = {instrument.name: instrument.valid_days for instrument in INSTRUMEN
 # Every instrument sheet opens with this many heading rows; the standards sheets have one.
 HEADING_ROWS = 5
 PIGMENT_STANDARDS_SHEET = "Chlorophyll Standards Table"
-STANDARDS_SHEETS = ("Standards", PIGMENT_STANDARDS_SHEET)
+LOTS_SHEET = "Standards"
+STANDARDS_SHEETS = (LOTS_SHEET, PIGMENT_STANDARDS_SHEET)
+
+# The reading after a calibration, and the cell of the same log line that holds its standard.
+LOGGED_STANDARDS = {
+    "calibrated_sc": "standard_sc",
+    "ph4_calibrated": "ph4_standard",
+    "ph7_calibrated": "ph7_standard",
+    "ph10_calibrated": "ph10_standard",
+    "orp_calibrated": "orp_standard",
+}
+# Turbidity has one standard, which its log doesn't repeat.
+TURBIDITY_STANDARD = 124.0

@@ -4,10 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def _timeline(
+    days: DataFrame, events: DataFrame, keys: Sequence[str], day: str, event_day: str
+) -> DataFrame:
+    dates = events.select(*keys, F.col(event_day).alias(day)).dropna(subset=[day]).distinct()
+    return days.unionByName(dates.withColumn("_event", F.col(day)), allowMissingColumns=True)
+
+
+def _so_far(keys: Sequence[str], *order: Column) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _previous(keys: Sequence[str], day: str) -> Column:
+    return F.max("_event").over(_so_far(keys, F.asc_nulls_first(day), F.asc_nulls_last("_event")))
+
+
 def with_nearest_dates(
     days: DataFrame,
     events: DataFrame,
@@ -24,10 +40,22 @@ def with_nearest_dates(
     `days` a bounded number of rows per key and date. Events are reduced to their distinct dates,
     so a timeline is bounded by the calendar however many events there are.
     """
-    dates = events.select(*keys, F.col(event_day).alias(day)).dropna(subset=[day]).distinct()
-    timeline = days.unionByName(dates.withColumn("_event", F.col(day)), allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward = so_far.orderBy(F.asc_nulls_first(day), F.asc_nulls_last("_event"))
-    backward = so_far.orderBy(F.desc_nulls_first(day), F.asc_nulls_first("_event"))
-    nearest = {previous: F.max("_event").over(forward), following: F.min("_event").over(backward)}
+    backward = _so_far(keys, F.desc_nulls_first(day), F.asc_nulls_first("_event"))
+    nearest = {previous: _previous(keys, day), following: F.min("_event").over(backward)}
+    timeline = _timeline(days, events, keys, day, event_day)
     return timeline.withColumns(nearest).where(F.isnull("_event")).drop("_event")
+
+
+def with_previous_date(
+    days: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    day: str,
+    event_day: str,
+    previous: str,
+) -> DataFrame:
+    """`with_nearest_dates`, looking only back."""
+    timeline = _timeline(days, events, keys, day, event_day)
+    placed = timeline.withColumn(previous, _previous(keys, day))
+    return placed.where(F.isnull("_event")).drop("_event")

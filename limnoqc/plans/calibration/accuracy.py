@@ -6,20 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnoqc.functions.text import plain_number
-from limnoqc.instruments import INSTRUMENTS, PIGMENT_STANDARDS_SHEET
+from limnoqc.instruments import (
+    INSTRUMENTS,
+    LOGGED_STANDARDS,
+    PIGMENT_STANDARDS_SHEET,
+    TURBIDITY_STANDARD,
+)
 from limnoqc.operators.joins import union_all
 from limnoqc.plans.calibration.logs import instrument_log
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
 
-# The reading after a calibration, and the cell of the same log line that holds its standard.
-_LOGGED_STANDARDS = {
-    "calibrated_sc": "standard_sc",
-    "ph4_calibrated": "ph4_standard",
-    "ph7_calibrated": "ph7_standard",
-    "ph10_calibrated": "ph10_standard",
-    "orp_calibrated": "orp_standard",
-}
 # Pigment standards vary with warmth: their column in the workbook's table, and the line's cell
 # that holds the temperature.
 _TABULATED_STANDARDS = {
@@ -28,7 +25,6 @@ _TABULATED_STANDARDS = {
     "pc_rfu_calibrated": ("PC RFU", "pc_rfu_temp"),
 }
 _TEMPERATURE_HEADING = "Temp °C"
-_TURBIDITY_STANDARD = 124.0
 _MMHG_PER_PERCENT_SATURATION = 7.6
 
 _CURVE = ["workbook", "reading_name"]
@@ -78,9 +74,9 @@ def check_calibrations(log_rows: DataFrame) -> DataFrame:
     unknown = F.lit(None).cast("double")
     saturation = F.col("barom_pressure_mmhg") / _MMHG_PER_PERCENT_SATURATION
     target_and_temperature = {
-        **{name: (F.col(cell), unknown) for name, cell in _LOGGED_STANDARDS.items()},
+        **{name: (F.col(cell), unknown) for name, cell in LOGGED_STANDARDS.items()},
         **{name: (unknown, F.col(cell)) for name, (_, cell) in _TABULATED_STANDARDS.items()},
-        "turb_124_calibrated": (F.lit(_TURBIDITY_STANDARD), unknown),
+        "turb_124_calibrated": (F.lit(TURBIDITY_STANDARD), unknown),
         "calibrated_do_pct": (saturation, unknown),
     }
 

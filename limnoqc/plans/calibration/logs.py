@@ -13,7 +13,10 @@ from limnoqc.instruments import (
     HEADING_ROWS,
     INSTRUMENT_NAMES,
     INSTRUMENTS,
+    LOGGED_STANDARDS,
     STANDARDS_SHEETS,
+    TURBIDITY_PROBE,
+    TURBIDITY_STANDARD,
     Instrument,
 )
 from limnoqc.operators.joins import join_on, union_all
@@ -108,6 +111,21 @@ def calibration_dates(log_rows: DataFrame) -> DataFrame:
     return dated_entries(log_rows).drop("drift")
 
 
+def standards_used(log_rows: DataFrame) -> DataFrame:
+    """Every log line with a readable date, and the distinct `strengths` of its standards."""
+    strengths = F.when(F.col("sheet") == TURBIDITY_PROBE, F.lit([TURBIDITY_STANDARD]))
+    for each in INSTRUMENTS:
+        if cells := [name for name in LOGGED_STANDARDS.values() if name in each.readings]:
+            logged = F.array(*(plain_number(_cell(_place_of(each, name))) for name in cells))
+            strengths = strengths.when(F.col("sheet") == each.name, logged)
+    # Adding zero makes one strength of 0 and -0.
+    strengths = F.array_distinct(F.transform(F.array_compact(strengths), lambda each: each + 0.0))
+    lines = _entries(log_rows, *INSTRUMENT_NAMES).select(
+        "workbook", "sheet", leading_date(_cell(_DATE)), strengths
+    )
+    return lines.toDF("workbook", "instrument", "cal_date", "strengths").dropna(subset="cal_date")
+
+
 def standards_cells(log_rows: DataFrame) -> DataFrame:
     """The filled cells of the standards sheets, each named by its own workbook's header row."""
     sheet = ["workbook", "sheet"]

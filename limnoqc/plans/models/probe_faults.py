@@ -5,8 +5,9 @@ by the station, and by what the other probes found unusual in the same sample. A
 moves several probes together and is explained by the last step; a faulty probe moves alone. Every
 step learns from medians or clipped values, so the faults themselves teach it little.
 
-Readings that no water can give are set aside first. What the steps leave unexplained is then fitted
-against the age of the calibration, which shows a probe that drifts too slowly to stand out.
+Readings that no water can give, and those of low oxygen, are explained too but teach nothing. What
+the steps leave unexplained is then fitted against the age of the crew's own calibration, which
+shows a probe that drifts too slowly to stand out.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from limnoqc.instruments import INSTRUMENT_OF_CODE
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.lookups import look_up
 from limnoqc.period import ASSESSMENT_CYCLE, Period
+from limnoqc.plans.calibration.crews import with_crew_calibration
 from limnoqc.plans.calibration.logs import calibration_dates
-from limnoqc.plans.calibration.tracking import VALID, probe_readings, with_calibration_of_day
+from limnoqc.plans.calibration.tracking import EXPIRED, MISSING, probe_readings
 from limnoqc.sources.tables import read_tables
 from limnoqc.workspace import materialize
 
+FAULT, DRIFT = "fault", "drift"
 FAULT_SCORE = 4.0
 
 # So many samples of one visit, all off to the same side by this score, show a shifted probe.
@@ -47,8 +50,15 @@ PHYSICAL_LIMITS = {
     "00076": (-5, 10_000),  # turbidity
 }
 
-# Deep water loses its oxygen naturally. Readings up to these values are not held against a probe.
+# Up to about this size a code's readings vary by differences, and beyond it by factors.
+LINEAR_RANGE = {"00400": 14.0, "00299": 20.0, "00301": 200.0, "00090": 1000.0}
+_DEFAULT_LINEAR_RANGE = 0.05
+_LARGEST_READING = 1e15
+
+# Deep water loses its oxygen naturally. Readings up to these values are not held against a probe,
+# unless the sample's other oxygen reading is, by this measure, several times higher and not low.
 LOW_OXYGEN = {"00299": 4.0, "00301": 45.0}
+OXYGEN_DISCORD = 4.0
 
 # A trend with calibration age counts from this many standard errors, over this many different ages.
 # It marks the readings that it has carried this many deviations of the remaining scatter.
@@ -58,6 +68,7 @@ DRIFT_DEVIATIONS = 3.0
 
 _CODES = tuple(INSTRUMENT_OF_CODE)
 _SAMPLE = ("loc_id", "sample_num")
+_READING = (*_SAMPLE, "storet_num", "value")
 _VISIT = ("loc_id", "sample_date", "storet_num")
 
 # A station with fewer readings of a code has no level of its own yet. Its readings are held
@@ -72,20 +83,38 @@ _DEVIATIONS_TO_QUANTILE = 1.96
 # Scores teach the model up to this size. Differences below the resolution, 0.1%, mean nothing.
 _CLIP = 3.0
 _RESOLUTION = 1e-3
+_DECIMALS = 6
 
 # A correlation counts half when it rests on this many samples.
 _PRIOR_SAMPLES = 20
 _MIN_EIGENVALUE = 0.02
 
 
+def _linear_range() -> Column:
+    return F.coalesce(translate_code("storet_num", LINEAR_RANGE), F.lit(_DEFAULT_LINEAR_RANGE))
+
+
+def _scaled_value() -> Column:
+    size = F.least(F.abs("value"), F.lit(_LARGEST_READING))
+    return F.signum("value") * F.asinh(size / _linear_range())
+
+
+def _taught(value: Column) -> Column:
+    return F.when(F.col("teaches"), value)
+
+
 def score_readings(readings: DataFrame) -> DataFrame:
-    """Distinct readings with their `expected_value` and their `score` in robust deviations."""
-    start = {"residual": F.asinh("value"), "has_history": F.lit(False)}
+    """Distinct readings with their `expected_value` and their `score` in robust deviations.
+
+    The model is learnt from those of which `teaches` is true.
+    """
+    start = {"residual": _scaled_value(), "has_history": F.lit(False)}
     rows = _without_season(readings.withColumns(start))
     # The season is estimated again, now that it no longer matters which stations were visited when.
     rows = _without_season(materialize(_without_station(rows)))
     rows = _scored(materialize(_without_other_probes(_scored(rows))))
-    return rows.withColumn("expected_value", F.sinh(F.asinh("value") - F.col("residual")))
+    expected = F.sinh(_scaled_value() - F.col("residual")) * _linear_range()
+    return rows.withColumn("expected_value", expected)
 
 
 def _with_summary(rows: DataFrame, keys: list[str], **summaries: Column) -> DataFrame:
@@ -96,7 +125,7 @@ def _with_summary(rows: DataFrame, keys: list[str], **summaries: Column) -> Data
 
 def _scored(rows: DataFrame) -> DataFrame:
     """Centre each code's `residual` on its median, and add its `score` and the code's `usual`."""
-    usual = F.percentile(_coarse_residual(), list(_SPREAD_QUANTILES))
+    usual = F.coalesce(F.percentile(_coarse_residual(), list(_SPREAD_QUANTILES)), F.lit([0.0] * 3))
     residual = F.col("residual") - F.col("usual")[1]
     scores = {"residual": residual, "score": residual / _spread(towards=residual)}
     return _with_summary(rows, ["storet_num", "has_history"], usual=usual).withColumns(scores)
@@ -110,11 +139,11 @@ def _spread(towards: Column) -> Column:
 
 def _coarse_residual() -> Column:
     """On a fixed grid a group has few distinct values, so exact quantiles take little memory."""
-    return F.rint(F.col("residual") / _RESOLUTION) * _RESOLUTION
+    return _taught(F.rint(F.col("residual") / _RESOLUTION) * _RESOLUTION)
 
 
 def _clipped_score() -> Column:
-    return F.greatest(F.lit(-_CLIP), F.least("score", F.lit(_CLIP)))
+    return _taught(F.greatest(F.lit(-_CLIP), F.least("score", F.lit(_CLIP))))
 
 
 def _without_season(rows: DataFrame) -> DataFrame:
@@ -122,7 +151,7 @@ def _without_season(rows: DataFrame) -> DataFrame:
     season = F.avg(_clipped_score() * _spread(towards=F.col("score")))
     return (
         _with_summary(monthly, ["storet_num", "month"], season=season)
-        .withColumn("residual", F.col("residual") - F.col("season"))
+        .withColumn("residual", F.col("residual") - F.zeroifnull("season"))
         .select(*rows.columns)
     )
 
@@ -131,7 +160,7 @@ def _without_station(rows: DataFrame) -> DataFrame:
     series = ["loc_id", "storet_num"]
     levels = rows.groupBy(*series).agg(
         F.median(_coarse_residual()).alias("usual"),
-        (F.count("*") >= MIN_STATION_READINGS).alias("has_history"),
+        (F.count_if("teaches") >= MIN_STATION_READINGS).alias("has_history"),
     )
     usual = F.when(F.col("has_history"), F.col("usual")).otherwise(0.0)
     return (
@@ -177,14 +206,14 @@ def _correlations(samples: DataFrame) -> np.ndarray:
 
 
 def _regression_weights(correlations: np.ndarray) -> pa.Table:
-    """For each code and each set of codes present, the weights of the others: 2,304 rows.
+    """For each code and each set of codes present, the weights of the others: 4,608 rows.
 
     Codes of the same instrument get no weight, since a faulty probe would vouch for itself.
     """
     instruments = np.array([INSTRUMENT_OF_CODE[code] for code in _CODES])
     rows = []
     for present in itertools.product((False, True), repeat=len(_CODES)):
-        for target in np.flatnonzero(present):
+        for target in range(len(_CODES)):
             others = np.flatnonzero(np.array(present) & (instruments != instruments[target]))
             weights = np.zeros(len(_CODES))
             weights[others] = np.linalg.solve(
@@ -200,7 +229,7 @@ def _with_drift(rows: DataFrame, keys: list[str]) -> DataFrame:
     Part of such a drift passes for the season, so the group's scores are then counted from those of
     its most freshly calibrated readings.
     """
-    age, score = F.col("calibration_age_days"), F.col("score")
+    age, score = _taught(F.col("age_days")), F.col("score")
     slope = F.try_divide(F.regr_sxy(score, age), F.regr_sxx(score, age))
     unexplained = F.greatest(F.regr_syy(score, age) - slope * F.regr_sxy(score, age), F.lit(0.0))
     scatter = F.sqrt(F.try_divide(unexplained, F.regr_count(score, age) - 2))
@@ -218,60 +247,76 @@ def _with_drift(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def find_probe_faults(readings: DataFrame, calibrations: DataFrame, period: Period) -> DataFrame:
-    """The suspect readings, each with its calibration's status and age, and a `finding`.
-
-    A reading beyond the physical limits is 'impossible', and a lone wild one a 'spike'. 'drift' is
-    an error that grows with the age of one calibration or of all a code's calibrations. Where a
-    whole visit is off to one side, it is 'drift' too if the calibration had run out, and 'offset'
-    if it was valid. Low oxygen is no fault.
-    """
-    rows = readings.select(*_SAMPLE, "storet_num", "instrument", "sample_date", "value").dropna()
-    rows = with_calibration_of_day(rows.distinct(), calibrations, period).drop("following_cal_date")
-    rows = rows.withColumn("calibration_age_days", F.datediff("sample_date", "last_cal_date"))
-    rows = materialize(rows)
+def _with_standing(rows: DataFrame) -> DataFrame:
+    """Add whether a reading `is_possible`, whether it `is_excused`, and whether it `teaches`."""
     lowest, highest = (
         translate_code("storet_num", dict(zip(PHYSICAL_LIMITS, map(float, side))))
         for side in zip(*PHYSICAL_LIMITS.values())
     )
     is_possible = F.col("value").between(lowest, highest)
-    is_low_oxygen = (F.col("value") <= translate_code("storet_num", LOW_OXYGEN)).eqNullSafe(True)
-
-    scored = score_readings(rows.where(is_possible & ~is_low_oxygen))
+    oxygen = F.col("value") / translate_code("storet_num", LOW_OXYGEN)
+    ample = rows.where(is_possible & (oxygen > 1))
+    ample = ample.groupBy(*_SAMPLE).agg(F.max(oxygen).alias("ample"))
+    is_low = (oxygen <= 1).eqNullSafe(True)
+    is_contradicted = (F.col("ample") > OXYGEN_DISCORD * oxygen).eqNullSafe(True)
+    standing = {
+        "is_possible": is_possible,
+        "is_excused": is_possible & is_low & ~is_contradicted,
+        "teaches": is_possible & ~is_low,
+    }
+    return join_on(rows, ample, _SAMPLE, "left").withColumns(standing).drop("ample")
+
+
+def judge_readings(readings: DataFrame) -> DataFrame:
+    """Stored readings, `with_crew_calibration`, with `expected_value`, `score` and `symptom`.
+
+    The score is the distance from the expected value in robust deviations. A reading beyond the
+    physical limits is 'impossible', and a lone wild one a 'spike'. 'drift' is an error that grows
+    with the age of one calibration or of all a code's calibrations. Where a whole visit is off to
+    one side, it is 'drift' too if the calibration had run out, and else an 'offset'. Other readings
+    have no symptom, and neither has natural low oxygen. Repeats teach once, and are all judged.
+    """
+    scored = score_readings(materialize(_with_standing(readings.distinct())))
     scored = _with_drift(scored.withColumn("has_drifted", F.lit(False)), ["storet_num"])
-    scored = _with_drift(scored, ["storet_num", "last_cal_date"])
-    one_sided = (F.min("score") > SHIFT_SCORE) | (F.max("score") < -SHIFT_SCORE)
-    shifted = (
-        scored.groupBy(*_VISIT)
-        .agg((one_sided & (F.count_distinct("sample_num") >= SHIFT_SAMPLES)).alias("is_shifted"))
-        .where("is_shifted")
-    )
-    finding = (
-        F.when(F.col("has_drifted") | (F.col("is_shifted") & (F.col("status") != VALID)), "drift")
+    scored = _with_drift(scored, ["storet_num", "workbook", "last_cal_date"])
+    signed, size = _taught(F.col("score")), F.abs("score")
+    one_sided = (F.min(signed) > SHIFT_SCORE) | (F.max(signed) < -SHIFT_SCORE)
+    is_shifted = one_sided & (F.count_distinct(_taught(F.col("sample_num"))) >= SHIFT_SAMPLES)
+    shifted = scored.groupBy(*_VISIT).agg(is_shifted.alias("is_shifted")).where("is_shifted")
+    is_overdue = F.col("status").isin(EXPIRED, MISSING)
+    symptom = (
+        F.when(~F.col("is_possible"), "impossible")
+        .when(F.col("is_excused"), F.lit(None))
+        .when(F.col("has_drifted") | (F.col("is_shifted") & is_overdue), DRIFT)
         .when(F.col("is_shifted"), "offset")
-        .when(F.abs("score") > FAULT_SCORE, "spike")
+        .when(size > FAULT_SCORE, "spike")
     )
-    suspects = join_on(scored, shifted, _VISIT, "left").withColumn("finding", finding)
-    impossible = rows.where(~is_possible).withColumn("finding", F.lit("impossible"))
-    judged = suspects.unionByName(impossible, allowMissingColumns=True)
-    return judged.where(F.isnotnull("finding")).select(
-        *_SAMPLE,
-        "storet_num",
-        "instrument",
-        "sample_date",
-        "value",
-        "expected_value",
-        "score",
-        F.col("status").alias("calibration_status"),
-        "calibration_age_days",
-        "finding",
+    score = (
+        F.when(~F.col("is_possible"), size + FAULT_SCORE)
+        .when(F.col("is_excused"), FAULT_SCORE * size / (size + FAULT_SCORE))
+        .otherwise(size)
     )
+    # Sums differ in their last digits with the order of the rows; rounded, reruns agree.
+    verdicts = join_on(scored, shifted, _VISIT, "left").select(
+        *_READING,
+        F.round("expected_value", _DECIMALS).alias("expected_value"),
+        F.round(score, _DECIMALS).alias("score"),
+        symptom.alias("symptom"),
+    )
+    return join_on(readings, verdicts, _READING, "inner")
 
 
 def probe_fault_model(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
-    """Probe readings that suggest a faulty or drifting probe, with what was expected instead."""
-    tables = read_tables(spark, data_dir, ["field_results", "cal_log_rows"])
-    readings = probe_readings(tables["field_results"], period)
-    return find_probe_faults(readings, calibration_dates(tables["cal_log_rows"]), period)
+    """Every probe reading with what was expected of it, and a finding of fault or drift."""
+    tables = read_tables(spark, data_dir, ["field_results", "cal_log_rows", "sample_crews"])
+    readings = probe_readings(tables["field_results"], period).where(F.isnotnull("value"))
+    readings = materialize(readings.select(*_READING, "instrument", "sample_date"))
+    calibrations = calibration_dates(tables["cal_log_rows"])
+    readings = with_crew_calibration(readings, tables["sample_crews"], calibrations, period)
+    has_drifted = F.col("symptom") == DRIFT
+    finding = F.when(has_drifted, DRIFT).when(~has_drifted, FAULT).alias("finding")
+    return judge_readings(materialize(readings)).select(
+        *_READING, "instrument", "status", "age_days", "expected_value", "score", finding
+    )

@@ -13,14 +13,16 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from limnoqc.period import ASSESSMENT_CYCLE
+from limnoqc.plans.calibration.crews import with_crew_calibration
 from limnoqc.plans.calibration.tracking import probe_readings
 from limnoqc.plans.chemistry.screening import chem_criteria
 from limnoqc.plans.models.censored import fit_lognormal
 from limnoqc.plans.models.communities import cluster_communities, community_clusters
 from limnoqc.plans.models.laboratories import fit_bias_factors
 from limnoqc.plans.models.precision import derive_control_limits
-from limnoqc.plans.models.probe_faults import find_probe_faults
+from limnoqc.plans.models.probe_faults import judge_readings, probe_fault_model
 from limnoqc.plans.models.replicate_failures import FailureModel, forecast_year, replicate_cases
+from limnoqc.statements import statement
 from limnoqc.workspace import materialize
 from tests.building import frame, table
 from tests.comparing import assert_same_rows, connect, grouped, rows_of
@@ -175,6 +177,36 @@ def test_no_community_type_stays_empty_that_could_be_filled(spark, distinct):
     assert len(types) == len(shares) and set(types) == set(zip(range(distinct)))
 
 
+def suspect_readings(spark, rows, calibration_days):
+    """The suspect ones among the readings of one crew, which calibrates only for conductance."""
+    readings = probe_readings(table(spark, "field_results", rows), ASSESSMENT_CYCLE)
+    logged = [("crew", "Specific Conductance", day) for day in calibration_days]
+    calibrations = frame(spark, "workbook string, instrument string, cal_date date", logged)
+    crews = table(spark, "sample_crews", rows)
+    readings = with_crew_calibration(readings, crews, calibrations, ASSESSMENT_CYCLE)
+    return judge_readings(materialize(readings.dropna(subset="value"))).dropna(subset="symptom")
+
+
+def test_every_reading_is_judged_and_those_that_contradict_their_text_are_found(spark, medium_dir):
+    judged = probe_fault_model(spark, medium_dir)
+    found, connection = rows_of(judged), connect(medium_dir)
+    expected = connection.sql(statement("crew_calibrations")).fetchall()
+    assert_same_rows([row[:7] for row in found], expected)
+    assert all(math.isfinite(row[7]) and 0 <= row[8] < math.inf for row in found)
+
+    suspects = {row[:4] for row in found if row[9]}
+    entered = connection.sql(statement("probe_readings"))
+    mistyped = entered.filter("try_cast(text_value AS DOUBLE) <> value")
+    known = set(mistyped.select(*judged.columns[:4]).fetchall())
+    assert len(suspects) < 0.02 * len(found) and len(known & suspects) >= 0.8 * len(known) > 0
+    gains = []
+    for readings in grouped(found, lambda row: row[2]).values():
+        values, predicted = np.array([(row[3], row[7]) for row in readings]).T
+        ours, plain = (np.median(abs(values - guess)) for guess in (predicted, np.median(values)))
+        gains.append(ours / plain)
+    assert np.mean(gains) < 0.8
+
+
 def test_probe_faults_are_told_from_blooms_seasons_and_unusual_stations(spark):
     rng = random.Random(5)
     rows = [{"lab_id": "FIELD", "storet_num": "00400", "value": None}]
@@ -201,12 +233,8 @@ def test_probe_faults_are_told_from_blooms_seasons_and_unusual_stations(spark):
         add(4, f"20230702-{depth}", conductance=1.15)
         add(4, f"20230730-{depth}", conductance=1.15)
 
-    readings = probe_readings(table(spark, "field_results", rows), ASSESSMENT_CYCLE)
-    calibrations = frame(
-        spark, "instrument string, cal_date date", [("Specific Conductance", date(2023, 7, 1))]
-    )
-    faults = find_probe_faults(readings, calibrations, ASSESSMENT_CYCLE)
-    found = set(rows_of(faults, "sample_num", "storet_num", "finding"))
+    faults = suspect_readings(spark, rows, [date(2023, 7, 1)])
+    found = set(rows_of(faults, "sample_num", "storet_num", "symptom"))
     planted = {("20230701-slip", "00094", "spike"), ("20230701-alone", "32241", "spike")}
     planted |= {(f"20230702-{depth}", "00094", "offset") for depth in range(3)}
     planted |= {(f"20230730-{depth}", "00094", "drift") for depth in range(3)}
@@ -231,11 +259,8 @@ def test_placeholders_and_slow_drift_are_flagged_and_bottom_water_is_not(spark):
         for code, value in readings.items():
             rows.append(place | {"storet_num": code, "value": value, "lab_id": "FIELD"})
 
-    logged = [("Specific Conductance", day) for day in calibration_days]
-    readings = probe_readings(table(spark, "field_results", rows), ASSESSMENT_CYCLE)
-    calibrations = frame(spark, "instrument string, cal_date date", logged)
-    faults = find_probe_faults(readings, calibrations, ASSESSMENT_CYCLE)
-    found = grouped(rows_of(faults, "finding", "value", "sample_date"), lambda row: row[0])
+    faults = suspect_readings(spark, rows, calibration_days)
+    found = grouped(rows_of(faults, "symptom", "value", "sample_date"), lambda row: row[0])
     assert [value for _, value, _ in found.pop("impossible")] == [-999.0] * 24
     drifted = [day for *_, day in found.pop("drift")]
     assert {day.month for day in drifted} == {6} and sum(day.day > 20 for day in drifted) > 95

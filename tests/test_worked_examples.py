@@ -38,6 +38,10 @@ def lines(sheet: str, first_row: int, *cells: list | None, workbook: str = "crew
     return rows("row_no cells", *enumerate(cells, first_row), sheet=sheet, workbook=workbook)
 
 
+def sighted(taxa: list | str, counts: list, qc_type: str = "DUP") -> list[dict]:
+    return rows("taxacode count", *zip(taxa, counts), sample_type="PQL", qc_type=qc_type)
+
+
 def pair(qc: float, field: float, day: str = "20230615", own: dict | None = None, **both) -> dict:
     """A replicate and its field result; `own` applies to the replicate alone."""
     replicate = {**both, "value": qc, **(own or {})}
@@ -172,6 +176,93 @@ EXAMPLES = {
         ],
         where="rows_in != rows_out",
     ),
+    "closeout_report_run": Example(
+        PROGRAMME,
+        [
+            ("chem_qc_sheets", 5, 2),
+            ("bray_curtis", 2, 1),
+            # Seven instruments on two days; on the second, pH has expired and oxygen is missing.
+            ("calibration_status", 14, 2),
+            ("samples_collected_vs_projected", 4, 2),
+            ("sop_deviations", 7, 7),
+        ],
+        where="flagged_count IS NOT NULL",
+    ),
+    "source_store_build": Example(
+        {
+            "qc_results": [
+                *rows("qc_sample", *zip(map(str, range(195)))),
+                *rows("loc_id qc_type", *[("L2", "DUP")] * 2, ("L2", None), *[(None, "DUP")] * 2),
+            ]
+        },
+        [
+            # Two of two hundred rows are 1%, and so not heavy yet.
+            ("qc_results", "station", 200, 2, 3, 3, 2, 195),
+            ("qc_results", "sample", 200, 2, 197, 2, 1, 3),
+            ("qc_results", "match", 200, 3, 198, 2, 0, 2),
+            ("bioresults", "match", 0, 0, 0, 0, 0, 0),
+        ],
+        where="row_count > 0 OR table_name = 'bioresults' AND key_level = 'match'",
+    ),
+    "presence_verdicts": Example(
+        {
+            "qc_biosamples": [
+                *rows("qc_type", *zip(["DUP", "DUP", "SPL", "DDL", None]), sample_type="PQL"),
+                {"sample_type": "PQN"},
+            ],
+            "bioresults": sighted([*"aBcdde", None], [1, None, 1, 0, 1, 0, 1]),
+            "qc_bioresults": sighted("aBccx", [None] * 5) + sighted("cdea", [2, 2, 2, -1], "SPL"),
+        },
+        [
+            ("DUP", 4, 4, 3, 0.25, "Pass", "d", "x"),
+            ("SPL", 4, 3, 2, 3 / 7, "Fail", "B, a", "e"),
+            ("DDL", 4, 0, 0, None, "Unchecked", "B, a, c, d", ""),
+        ],
+        "qc_type og_taxa qc_taxa shared_taxa dissimilarity verdict og_only qc_only",
+    ),
+    "standard_lot_trace": Example(
+        {
+            "cal_log_rows": [
+                *lines(
+                    "Standards",
+                    1,
+                    ["Lot", "Strength", "Expires", "Lot"],
+                    ["007", "7.00", "2023-06-05", "second"],
+                    [None, "4", "soon", "second"],
+                    ["blank", "7,0", "2023-01-01"],
+                    ["cloudy", "124", "2019-12-31"],
+                ),
+                *lines(
+                    "pH",
+                    6,
+                    ["AB", "2023-06-05", *[""] * 3, "7", "", "", "4"],
+                    ["AB", "2023-06-10", *[""] * 3, "7", "", "", "7"],
+                    ["AB", "2023-06-10", *[""] * 3, "7"],
+                    ["AB", "2023-06-20"],
+                    ["AB", "n/a", *[""] * 3, "7"],
+                ),
+                *lines("Turbidity", 6, ["AB", "2020-01-01"]),
+                *lines("pH", 6, ["AB", "2023-06-14", *[""] * 3, "7"], workbook="other"),
+            ],
+            "field_results": [
+                {"sample_num": f"202306{day}", "storet_num": code, "lab_id": "FIELD"}
+                for day in ("04", "05", "10", "15", "15", "16", "20")
+                for code in ("00400", "00076")
+            ],
+            "sample_crews": [
+                {"sample_num": f"202306{day}", "workbook": workbook}
+                for day in ("04", "05", "10", "15", "20")
+                for workbook in ("crew", "crew", "other")
+            ],
+        },
+        [
+            ("007", 7.0, june(5), 3, 2, 3, 2),
+            ("second", 4.0, None, 1, 0, 1, 0),
+            ("blank", None, date(2023, 1, 1), 0, 0, 0, 0),
+            ("cloudy", 124.0, date(2019, 12, 31), 1, 1, 5, 5),
+        ],
+        "lot strength expires calibration_count expired_count reading_count affected_count",
+    ),
     "sop_deviations": Example(
         PROGRAMME,
         [
