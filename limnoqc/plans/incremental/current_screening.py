@@ -17,6 +17,7 @@ from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import FIELD_NAMES, PAIR_KEY, QC_NAMES, Pairing, link_samples
 from limnoqc.plans.chemistry.screening import SCREENED_COLUMNS, apply_criteria, apply_nitrogen_rule
 from limnoqc.plans.incremental.deliveries import Delivery, DeliveryLog
+from limnoqc.plans.incremental.revisions import Revision, note_lookups
 from limnoqc.session import run_together
 from limnoqc.sources.keys import QC_SAMPLE_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES, NUMBER, SCHEMAS, TEXT, schema_of
@@ -117,6 +118,21 @@ class CurrentScreening:
         for table in self.tables:
             table.compact_fragmented()
 
+    def revise(self, revision: Revision, qc_results: DataFrame) -> None:
+        """Link anew the QC samples whose links have changed, and rescreen whatever that touches.
+
+        Args:
+            qc_results: All the QC results delivered so far.
+        """
+        relinked = join_on(qc_results, revision.samples, QC_SAMPLE_KEY, "left_semi")
+        relinked = materialize(self._entries(relinked, None)[self.linked])
+        keys = materialize(revision.pair_keys.union(relinked.select(*PAIR_KEY)).distinct())
+        stored = self.linked.rows_with_keys_of(keys)
+        others = join_on(stored, revision.samples, QC_SAMPLE_KEY, "left_anti")
+        self.linked.append(others.unionByName(relinked), revision.name, replacing=keys)
+        field = self.field.read(self.field.partitions_of(keys))
+        self._rescreen(self.linked.rows_with_keys_of(keys), field, keys, revision.name)
+
     def _entries(
         self, qc_results: DataFrame, field_results: DataFrame | None
     ) -> dict[VersionedTable, DataFrame]:
@@ -140,14 +156,13 @@ class CurrentScreening:
         keys = union_all(rows.select(*PAIR_KEY) for rows in new_rows.values()).distinct()
         affected = join_on(self.linked.read(quarters, before=name), keys, PAIR_KEY, "left_semi")
         linked = affected.union(new_rows[self.linked])
-        self._rescreen(materialize(linked), self.field.read(quarters), name)
+        self._rescreen(materialize(linked), self.field.read(quarters), keys, name)
 
     def _as_partners(self, field_results: DataFrame) -> DataFrame:
         return field_results.where(self._period.holds("sample_num")).withColumnsRenamed(FIELD_NAMES)
 
-    def _rescreen(self, linked: DataFrame, field: DataFrame, name: str) -> None:
-        """Replace the stored pairs of these QC results, which are all those of their keys."""
-        keys = linked.select(*PAIR_KEY).distinct()
+    def _rescreen(self, linked: DataFrame, field: DataFrame, keys: DataFrame, name: str) -> None:
+        """Replace the stored pairs of some keys, given all the QC results that have these keys."""
         find_partners = partial(materialize, join_on(field, keys, PAIR_KEY, "left_semi"))
         find_stored = partial(self.screened.rows_with_keys_of, linked)
         field, of_same_samples = run_together(self._spark, [find_partners, find_stored])
@@ -170,15 +185,19 @@ def screened_refresh(
 ) -> DataFrame:
     """Store a first screening, refresh it with each later delivery, and return the final table.
 
-    The first run catches up on history. A rerun on the same folder takes in what was added since.
+    The first run catches up on history. A rerun on the same folder takes in the results that were
+    added since, and any change to the QC samples or analytes.
     """
     tables = read_tables(spark, data_dir, CHEMISTRY_TABLES)
     folder = output_dir or new_folder(spark, "current_screening")
     screening = CurrentScreening(folder, tables["qc_samples"], tables["analytes"], period)
     log, results = DeliveryLog(spark, folder), [tables["qc_results"], tables["field_results"]]
+    revision = note_lookups(f"{folder}/lookups", tables, screening.linked, screening.screened)
     for name in log.interrupted():
         # Whatever it stored is screened now. The rest of its rows are still due.
         screening.apply(name, *(rows.limit(0) for rows in results))
     for delivery in log.due(results, cuts):
         screening.catch_up(delivery, *results)
+    if revision:
+        screening.revise(revision, tables["qc_results"])
     return screening.read()

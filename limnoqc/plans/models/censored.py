@@ -28,21 +28,21 @@ MIN_DISTINCT_DETECTS = 5
 
 # Newton's method doubles its digits, so after a step this small the next would be rounding noise.
 _LAST_STEP = 1e-7
-_MAX_PASSES = 100
 
 # Windows over the same series share a shuffle, so without hot series a pass takes several steps.
 _STEPS_PER_SHUFFLE = 4
 
 
-def fit_lognormal(results: DataFrame) -> DataFrame:
+def fit_lognormal(results: DataFrame, max_passes: int = 100) -> DataFrame:
     """Per series with enough detects and a non-detect, its most likely lognormal distribution.
 
-    A series whose fit doesn't converge keeps its row, with null estimates and a logged warning.
+    A series whose fit doesn't converge within `max_passes` over the data keeps its row, with null
+    estimates and a logged warning.
     """
     limits = materialize(_starting_point(results))
     hot = find_hot_groups(limits, SERIES_KEY)
     finished = []
-    for number in range(1, _MAX_PASSES + 1):
+    for number in range(1, max_passes + 1):
         for _ in range(1 if hot else _STEPS_PER_SHUFFLE):
             limits = _newton_step(limits, hot)
         limits = materialize_step(limits, number)

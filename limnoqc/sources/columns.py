@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -36,7 +36,7 @@ _NARROWER_TYPES = {
 }
 
 # For each declared type a value far beyond all real ones, so that file statistics rule it out.
-_MARKERS = {
+_ABSENCE_MARKERS = {
     "string": "'\U0010ffff absent'",
     "array<string>": "array('\U0010ffff absent')",
     "int": "-2147483629",
@@ -130,20 +130,31 @@ def _distinct_footers(spark: SparkSession, files: Mapping[str, Sequence[str]]) -
     return read.groupBy("table", "columns").agg(F.min("file")).collect()
 
 
+def marked_schema(name: str) -> StructType:
+    """A table's schema, by which a Parquet file that lacks a column yields a marker for it."""
+    marked = StructType()
+    for field in SCHEMAS[name]:
+        marker = _ABSENCE_MARKERS[field.dataType.simpleString()]
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker})
+    return marked
+
+
+def is_absent(field: StructField) -> Column:
+    """Whether a column of a `marked_schema` holds its marker."""
+    return F.col(field.name) == F.expr(field.metadata["EXISTS_DEFAULT"])
+
+
 def _check_by_scanning(spark: SparkSession, name: str, files: Sequence[str]) -> None:
-    """Give every column a marker as its default value, and search the files for the markers.
+    """Search the files for the markers of absent columns, in one scan for each type.
 
     A file that has a column is ruled out by its footer, unless Parquet keeps no statistics of the
     type. One that lacks the column yields the marker, and one with another type fails to be read.
     A file without rows can do no harm, and passes.
     """
-    marked, by_type = [], {}
-    for field in SCHEMAS[name]:
-        marker = _MARKERS[field.dataType.simpleString()]
-        marked.append(StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker}))
-        by_type.setdefault(marker, []).append(F.col(field.name) == F.expr(marker))
-    paths = [literal_path(unquote(file)) for file in files]
-    rows = spark.read.schema(StructType(marked)).parquet(*paths)
+    schema, by_type = marked_schema(name), {}
+    for field in schema:
+        by_type.setdefault(field.dataType, []).append(is_absent(field))
+    rows = spark.read.schema(schema).parquet(*(literal_path(unquote(file)) for file in files))
     hits = (rows.where(reduce(or_, any_of)) for any_of in by_type.values())
     suspects = reduce(DataFrame.union, (each.select("_metadata.file_path") for each in hits))
     file = ""

@@ -67,10 +67,11 @@ class Issues:
 
 
 class Issue:
-    """A finished issue: its `path`, and the `status` that was published with it."""
+    """A finished issue: its `path` and `name`, and the `status` that was published with it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.status = json.loads(Folder(spark, path).read_text(STATUS_FILE))
         self._spark = spark
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +13,7 @@ from limnoqc.codes import TOTAL_NITROGEN
 from limnoqc.functions.criteria import is_replicate, stated_verdict, verdict_counts
 from limnoqc.functions.dates import sample_quarter
 from limnoqc.functions.measures import relative_percent_difference
-from limnoqc.operators.joins import join_on, salted_left_join
+from limnoqc.operators.joins import salted_left_join
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import (
     FIELD_NAMES,
@@ -21,6 +23,7 @@ from limnoqc.plans.chemistry.pairing import (
     make_comparable,
 )
 from limnoqc.plans.incremental.current_screening import CurrentScreening
+from limnoqc.session import run_together
 from limnoqc.sources.keys import QC_SAMPLE_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES, NUMBER, TEXT, schema_of
 from limnoqc.sources.tables import Tables, read_tables
@@ -29,6 +32,8 @@ from limnoqc.streaming.job import StreamJob
 from limnoqc.streaming.replay import replay
 from limnoqc.workspace import new_folder
 
+_LINK = schema_of(**dict.fromkeys((*LINK_KEY, "assoc_samp"), TEXT))
+_SAMPLE = schema_of(loc_id=TEXT, assoc_samp=TEXT)
 _REPLICATE = dict.fromkeys(("loc_id", "qc_sample", "qc_type", "assoc_samp", "storet_num"), TEXT)
 _SIDE = schema_of(**_REPLICATE, is_qc=BooleanType(), value=NUMBER, units=TEXT, pquant=NUMBER)
 _PAIR = schema_of(
@@ -49,6 +54,9 @@ class ReplicatePairs(StreamJob):
 
     Either side may have to wait for ever, so both wait in a ledger on shared storage instead of
     the state of a stream-stream join. Field results that no replicate links to are not kept.
+
+    The links are stored at the first start, by the quarter of the QC sample and by that of the
+    sample checked. A batch then reads only those of its own quarters.
     """
 
     sources = ("qc_results", "field_results")
@@ -60,21 +68,36 @@ class ReplicatePairs(StreamJob):
         quarter = sample_quarter("assoc_samp")
         self.ledger = VersionedTable(spark, f"{folder}/sides", _SIDE, PAIR_KEY, quarter)
         self.pairs = VersionedTable(spark, f"{folder}/pairs", _PAIR, PAIR_KEY, quarter)
+        by_qc_sample = LINK_KEY, sample_quarter("qc_sample")
+        self.links = VersionedTable(spark, f"{folder}/links", _LINK, *by_qc_sample)
+        self.checked = VersionedTable(spark, f"{folder}/checked", _SAMPLE, _SAMPLE.names, quarter)
 
     def _writers(self, streams: Tables) -> list[DataStreamWriter]:
+        checked = self._links.select(*_SAMPLE.names).distinct()
+        self.links.append(self._links, "opening")
+        self.checked.append(checked, "opening")
         replicates = streams["qc_results"].where(is_replicate())
-        replicates = join_on(replicates, self._links, LINK_KEY, "inner")
-        sample = ["loc_id", "assoc_samp"]
         originals = streams["field_results"].withColumnRenamed("sample_num", "assoc_samp")
-        originals = join_on(originals, self._links.select(*sample).distinct(), sample, "left_semi")
         sides = replicates.withColumn("is_qc", F.lit(True)).unionByName(
             originals.withColumn("is_qc", F.lit(False)), allowMissingColumns=True
         )
-        pairable = sides.dropna(subset=list(PAIR_KEY)).select(*_SIDE.names)
+        pairable = sides.where(F.isnotnull("storet_num")).select(*_SIDE.names)
         return [self._for_each_batch(pairable, self._pair_up)]
 
+    def _linked(self, batch: DataFrame) -> DataFrame:
+        """A batch's replicates with the samples they check, and its field results that have any."""
+        replicates, originals = batch.where("is_qc").drop("assoc_samp"), batch.where("NOT is_qc")
+
+        def needed(table: VersionedTable, rows: DataFrame) -> DataFrame:
+            return table.read(table.partitions_of(rows))
+
+        jobs = partial(needed, self.links, replicates), partial(needed, self.checked, originals)
+        links, checked = run_together(self.spark, jobs)
+        originals = originals.join(checked, _SAMPLE.names, "left_semi")
+        return replicates.join(links, list(LINK_KEY)).unionByName(originals)
+
     def _pair_up(self, batch: DataFrame, name: str) -> None:
-        self.ledger.append(batch, name)
+        self.ledger.append(self._linked(batch), name)
         new = self.ledger.rows_written_by(name)
         earlier = self.ledger.read(self.ledger.partitions_changed_by(name), before=name)
         pairs = _paired(new, earlier.union(new)).union(_paired(earlier, new))

@@ -42,16 +42,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_step(frame: DataFrame, step: int) -> DataFrame:
-    """Like `materialize`, for the state of a loop whose steps count from 1.
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, into a written table.
 
     A checkpoint inherits the size estimate of its plan, and every join multiplies estimates, so
-    in a long loop the numbers grow until planning stalls. A written table has its true size;
-    taking one every few steps resets the estimate.
+    in a loop the numbers grow until planning stalls. A written table has its true size.
     """
-    if step % _STEPS_PER_WRITTEN_TABLE:
-        return materialize(frame)
     spark = frame.sparkSession
     path = new_folder(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_step(frame: DataFrame, step: int) -> DataFrame:
+    """Store the state of a loop whose steps count from 1, as a table every few steps."""
+    return materialize(frame) if step % _STEPS_PER_WRITTEN_TABLE else materialize_as_table(frame)

@@ -139,3 +139,24 @@ def test_a_refresh_rerun_equals_a_full_screening_even_after_a_stop(spark, tmp_pa
     refreshed = refresh(final)
     assert rows_of(refreshed, "qc_failed_overall") == [("Fail",)] * 3
     assert_same_rows(rows_of(refreshed), rows_of(chem_screened(spark, final)))
+
+
+def test_a_refresh_follows_changed_links_and_names_even_after_a_stop(spark, tmp_path):
+    def refresh(label, checked_sample, name):
+        rows = {
+            "qc_results": [{"value": 1.0}, {"loc_id": "L2", "storet_num": "N"}, {"loc_id": "L3"}],
+            "field_results": [{"value": 9.0}, {"value": 1.0, "sample_num": "20240101B"}],
+            "qc_samples": [{"assoc_samp": checked_sample}] if checked_sample else [],
+            "analytes": [{"anl_short": "Zinc"}, {"storet_num": "N", "anl_short": name}],
+        }
+        data_dir = save_tables(tmp_path / label, rows)
+        refreshed = screened_refresh(spark, data_dir, output_dir=str(tmp_path / "stored"))
+        assert_same_rows(rows_of(refreshed), rows_of(chem_screened(spark, data_dir)))
+        return dict(rows_of(refreshed, "loc_id", "qc_failed_overall"))
+
+    assert refresh("unlinked", None, None) == {"L1": "Pass", "L2": None, "L3": "Pass"}
+    with power_cut_before_commit_of("screened"), pytest.raises(PowerCut):
+        refresh("named", "20240101B", "Nickel")
+    assert refresh("relinked", "20230615A", "Nickel") == {"L1": "Fail", "L2": "Pass", "L3": "Pass"}
+    last_change = max((tmp_path / "stored/screened/data").iterdir())
+    assert set(rows_of(spark.read.parquet(str(last_change)), "loc_id")) == {("L1",), ("L2",)}

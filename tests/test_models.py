@@ -284,8 +284,7 @@ def test_a_term_seen_once_among_very_many_counts_also_after_an_observed_query(sp
 
 
 def test_a_series_that_does_not_converge_keeps_its_row_without_estimates(spark, monkeypatch):
-    monkeypatch.setattr("limnoqc.plans.models.censored._MAX_PASSES", 1)
     monkeypatch.setattr("limnoqc.plans.models.censored._STEPS_PER_SHUFFLE", 1)
     rows = [{"value": float(value)} for value in range(1, 6)] + [{"pquant": 0.1}]
-    fitted = fit_lognormal(table(spark, "field_results", rows))
+    fitted = fit_lognormal(table(spark, "field_results", rows), max_passes=1)
     assert rows_of(fitted) == [("L1", "00001", "mg/L", 5, 1, None, None)]
