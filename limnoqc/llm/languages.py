@@ -1,12 +1,12 @@
 """Identify the language of documents with a recurrent network over their bytes.
 
-A text is read whole, in consecutive windows that run side by side. The network labels every byte
-from what precedes and follows it in its window, and a document's probabilities are the mean over
-all its bytes. Prediction needs no shuffle.
+The network labels every byte from all that precedes and follows it in its text, and a document's
+probabilities are the mean over all its bytes. Prediction needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,29 +15,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.llm.recurrent import PADDING, Network, train_network
-from limnoqc.llm.sampling import balanced_sample, uniform
+from limnoqc.llm.sampling import balanced_sample
 from limnoqc.llm.tables import in_fold, read_corpus_table
 from limnoqc.llm.tasks import over_texts, struct_of
-from limnoqc.llm.words import flat_bytes, ranges, run_numbers, run_starts
+from limnoqc.llm.words import flat_bytes, run_numbers, run_starts
+from limnoqc.workspace import materialize
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
 
-_TRAINING_WINDOWS_PER_DOCUMENT = 8
-_WINDOWS_AT_ONCE = 512
+# How far gradients flow back in training, and how much of a text runs in one column afterwards.
+_TRAINING_WINDOW_BYTES = 64
+_READING_WINDOW_BYTES = 512
 
 
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes as columns of `WINDOW_BYTES` symbols, and the text that each column is from."""
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes as columns of `width` symbols, and the text that each column is from."""
     content, lengths = flat_bytes(texts)
-    counts = -(-lengths // WINDOW_BYTES)
-    symbols = np.full(counts.sum() * WINDOW_BYTES, PADDING, np.int16)
-    symbols[ranges(run_starts(counts) * WINDOW_BYTES, lengths)] = content
-    return symbols.reshape(-1, WINDOW_BYTES).T, run_numbers(counts)
+    counts = -(-lengths // width)
+    symbols = np.full(counts.sum() * width, PADDING, np.int16)
+    for target, source, length in zip(run_starts(counts) * width, run_starts(lengths), lengths):
+        symbols[target : target + length] = content[source : source + length]
+    return symbols.reshape(-1, width).T, run_numbers(counts)
 
 
 @dataclass(frozen=True)
@@ -49,51 +51,59 @@ class LanguageIdentifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's (row) mean probability of each language (column); zeros for an empty one."""
-        windows, owners = _windows(texts)
+        windows, owners = _windows(texts, _READING_WINDOW_BYTES)
         totals = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            labelled = self.network.label(np.ascontiguousarray(windows[:, part]))
-            np.add.at(totals, owners[part], labelled.sum(axis=0).T)
+        np.add.at(totals, owners, self.network.label_totals(windows, np.diff(owners) == 0))
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def _training_sample(documents: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """The `lang` and whole `text` of distinct rows, drawn while their language has room."""
+    identity = F.xxhash64("doc_id", "lang", "text").alias("identity")
+    usable = documents.where(F.isnotnull("lang") & _has_letter()).select("lang", identity, "text")
+    sizes = materialize(usable.select("lang", "identity", F.octet_length("text").alias("size")))
+    drawn = balanced_sample(sizes.distinct(), "lang", "identity", max_documents).collect()
+    room = max_bytes / max(len({row.lang for row in drawn}), 1)
+    chosen, taken = [], Counter()
+    for row in drawn:
+        if taken[row.lang] + row.size <= room:
+            taken[row.lang] += row.size
+            chosen.append(row.identity)
+    wanted = sizes.sparkSession.createDataFrame(pa.table({"identity": pa.array(chosen, "int64")}))
+    texts = usable.join(F.broadcast(wanted), "identity", "left_semi")
+    return texts.distinct().toArrow().sort_by("identity")
+
+
 def train_language_identifier(
-    documents: DataFrame, max_documents: int = 8192, units: int = 8, steps: int = 400
+    documents: DataFrame,
+    max_documents: int = 2048,
+    max_bytes: int = 3_000_000,
+    units: int = 8,
+    steps: int = 400,
 ) -> LanguageIdentifier:
-    """Learn from the `text` and `lang` of documents that have both a language and a letter.
+    """Learn from every byte of a sample of the documents that have both a `lang` and a letter.
 
     Args:
-        max_documents: The bound on the training sample, which the languages share evenly. Each
-            document gives windows from random places all over its text.
+        max_documents: The bound on the sample's documents, which the languages share evenly.
+        max_bytes: The bound on its size, shared likewise. A document is taken whole or not at all.
         units: The size of the state in each direction. Dozens of languages need more than 8.
-        steps: The length of the training schedule, in batches.
+        steps: The fewest batches to train on; a small sample is gone through several times.
     """
-    content = F.col("text").cast("binary")
-    starts = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
-    windows = [
-        F.substring(content, (uniform("identity", F.lit(n)) * starts).cast("int") + 1, WINDOW_BYTES)
-        for n in range(_TRAINING_WINDOWS_PER_DOCUMENT)
-    ]
-    examples = (
-        documents.where(F.isnotnull("lang") & _has_letter())
-        .select("lang", "text", F.xxhash64("doc_id").alias("identity"))
-        .select("lang", "identity", F.array(*windows).alias("windows"))
-    )
-    sample = balanced_sample(examples, "lang", "identity", max_documents).toArrow()
+    sample = _training_sample(documents, max_documents, max_bytes)
     if not sample.num_rows:
         return LanguageIdentifier()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    symbols, _ = _windows(sample["windows"].combine_chunks().flatten())
-    labels = labels.repeat(_TRAINING_WINDOWS_PER_DOCUMENT)
-    return LanguageIdentifier(tuple(languages), train_network(symbols, labels, units, steps))
+    symbols, owners = _windows(sample["text"].combine_chunks(), _TRAINING_WINDOW_BYTES)
+    network = train_network(symbols, labels[owners], units, steps)
+    return LanguageIdentifier(tuple(languages), network)
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add the likeliest language of each `text` as `lang_pred`, and its probability as `score`.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if no language
-    was learned. Of equally likely languages the first by name wins. Repeated rows agree.
+    was learned. Of equally likely languages the first by name wins. Repeated rows agree. A
+    long text takes about three times its size in memory.
     """
 
     def likeliest(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,11 @@
 
 Input is a matrix of symbols, one window per column. `PADDING` fills short windows: it shuts the
 update gate, so it leaves the state as it is in either direction.
+
+The windows of a text run side by side, yet the state passes through all of them. Each starts from
+a guess of what its neighbours hand over, and runs again for as long as that guess proves wrong
+(multiple shooting). The outermost wrong guess is right the next time, so this always ends with the
+states of one run over the whole text; as the network forgets, it nearly always does so at once.
 """
 
 from __future__ import annotations
@@ -16,6 +21,9 @@ PADDING = 256
 _SYMBOLS = 257
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _SHUT = -100.0
+_WINDOWS_AT_ONCE = 512
+_GUESSING_STEPS = 160
+_SAME_STATE = 1e-4
 _WINDOWS_PER_STEP = 128
 _LEARNING_RATE = 0.03
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
@@ -48,15 +56,55 @@ class Network(NamedTuple):
         network.inputs[_UPDATE, [PADDING, _SYMBOLS + PADDING]] = _SHUT
         return network
 
-    def label(self, windows: np.ndarray) -> np.ndarray:
+    def label(self, windows: np.ndarray, start: np.ndarray | float = 0) -> np.ndarray:
         """Probabilities by (position, label, window); zeros where there is padding."""
-        states = np.stack([step.after for step in self._steps(_both_ways(windows))])
-        return self._probabilities(states) * (windows != PADDING)[:, None]
-
-    def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Network:
-        """Backpropagate through time the cross-entropy, averaged over positions, then windows."""
+        return self._run(windows, start)[0]
+
+    def label_totals(self, windows: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        """Probabilities by (window, label), summed over the positions of whole texts.
+
+        Args:
+            goes_on: For each window but the last, whether the next is of the same text.
+        """
+
+        def in_parts(numbers: np.ndarray) -> list[np.ndarray]:
+            return np.array_split(numbers, len(numbers) // _WINDOWS_AT_ONCE + 1)
+
+        def handed_over() -> np.ndarray:
+            starts = np.zeros_like(ends)
+            starts[0, 1:], starts[1, :-1] = np.stack([ends[0, :-1], ends[1, 1:]]) * goes_on[:, None]
+            return starts
+
+        due = np.arange(windows.shape[1])
+        totals = np.zeros((len(due), len(self.biases)))
+        ends = np.zeros((2, len(due), self.inputs.shape[2]), self.inputs.dtype)
+        for part in in_parts(due):
+            for step in self._steps(_both_ways(windows[:, part])[-_GUESSING_STEPS:], 0):
+                guess = step.after
+            ends[:, part] = guess
+        starts = handed_over()
+        while len(due):
+            for part in in_parts(due):
+                labelled, ends[:, part] = self._run(windows[:, part], starts[:, part])
+                totals[part] = labelled.sum(axis=0).T
+            proper = handed_over()
+            due = np.flatnonzero(np.abs(proper - starts).max(axis=(0, 2)) > _SAME_STATE)
+            starts[:, due] = proper[:, due]
+        return totals
+
+    def _run(self, windows: np.ndarray, start: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        states = np.stack([step.after for step in self._steps(_both_ways(windows), start)])
+        return self._probabilities(states) * (windows != PADDING)[:, None], states[-1]
+
+    def gradient(
+        self, windows: np.ndarray, labels: np.ndarray, start: np.ndarray | float = 0
+    ) -> tuple[Network, np.ndarray]:
+        """Backpropagate through time the cross-entropy, averaged over positions, then windows.
+
+        Also returns the states in which the windows end.
+        """
         symbols = _both_ways(windows)
-        steps = list(self._steps(symbols))
+        steps = list(self._steps(symbols, start))
         states = np.stack([step.after for step in steps])
         is_byte = windows != PADDING
         error = self._probabilities(states)
@@ -81,10 +129,11 @@ class Network(NamedTuple):
         for gate, unit in np.ndindex(3, inputs.shape[2]):
             amounts = to_inputs[gate, ..., unit].ravel()
             inputs[gate, :, unit] = np.bincount(symbols.ravel(), amounts, 2 * _SYMBOLS)
-        return Network(inputs, recurrent, (errors @ states).sum(0), error.sum((0, 2))[:, None])
+        slopes = Network(inputs, recurrent, (errors @ states).sum(0), error.sum((0, 2))[:, None])
+        return slopes, states[-1]
 
-    def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((*symbols.shape[1:], self.inputs.shape[2]), self.inputs.dtype)
+    def _steps(self, symbols: np.ndarray, start: np.ndarray | float) -> Iterator[_Step]:
+        state = np.full((*symbols.shape[1:], self.inputs.shape[2]), start, self.inputs.dtype)
         for current in symbols:
             seen, recalled = self.inputs.take(current, axis=1), state @ self.recurrent
             update, reset = 0.5 + 0.5 * np.tanh(0.5 * (seen[:_CANDIDATE] + recalled[:_CANDIDATE]))
@@ -102,7 +151,20 @@ class Network(NamedTuple):
 
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """The row of the input weights by (step, direction, window)."""
-    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp)
+    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp, order="C")
+
+
+def _epoch(
+    windows: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches that hold every byte exactly once. Some windows are cut in two, like short texts."""
+    sizes = (windows != PADDING).sum(axis=0)
+    cuts = np.minimum(random.integers(1, 3 * len(windows), len(sizes)), sizes)
+    firsts, lengths = np.r_[0 * cuts, cuts], np.r_[cuts, sizes - cuts]
+    order, positions = random.permutation(np.flatnonzero(lengths)), np.arange(len(windows))[:, None]
+    for parts in np.array_split(order, -(-len(order) // _WINDOWS_PER_STEP)):
+        symbols = windows[(firsts[parts] + positions) % len(windows), parts % len(sizes)]
+        yield np.where(positions < lengths[parts], symbols, PADDING), labels[parts % len(sizes)]
 
 
 def train_network(
@@ -110,19 +172,20 @@ def train_network(
 ) -> Network:
     """Fit a network to one label per non-empty window, by Adam with a rate that decays to zero.
 
-    Half of each step's windows are cut short at random, so that short texts are learned as well.
+    Training goes through all windows, as often as it takes to make at least `steps` steps. Half the
+    windows start where an unrelated one ended, so the network learns to follow a change of label.
     """
     random = np.random.default_rng(seed)
     network = Network.untrained(units, labels.max() + 1, random)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    positions = np.arange(len(windows))[:, None]
-    for step in range(1, steps + 1):
-        chosen = random.integers(len(labels), size=_WINDOWS_PER_STEP)
-        lengths = random.integers(1, 2 * len(windows), size=_WINDOWS_PER_STEP)
-        batch = np.where(positions < lengths, windows[:, chosen], PADDING)
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
+    batches, ends = [], np.zeros((2, _WINDOWS_PER_STEP, units), np.float32)
+    while len(batches) < steps:
+        batches += _epoch(windows, labels, random)
+    for step, (batch, wanted) in enumerate(batches, 1):
+        rate = _LEARNING_RATE * (1 - (step - 1) / len(batches))
         rate *= (1 - _VARIANCE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        gradient = network.gradient(batch, labels[chosen])
+        start = ends[:, : len(wanted)] * random.integers(2, size=(2, len(wanted), 1))
+        gradient, ends[:, : len(wanted)] = network.gradient(batch, wanted, start)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _VARIANCE_MEMORY) * (slope**2 - square)

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from limnoqc.llm.languages import identify_languages, predicted_languages, train_language_identifier
+from limnoqc.llm.languages import (
+    LanguageIdentifier,
+    identify_languages,
+    predicted_languages,
+    train_language_identifier,
+)
 from limnoqc.llm.recurrent import PADDING, Network
 from limnoqc.llm.tables import read_corpus_table
 from tests.comparing import rows_of
@@ -19,12 +27,13 @@ def test_backpropagation_equals_finite_differences():
     rng = np.random.default_rng(3)
     network = Network(*(5 * each.astype(float) for each in Network.untrained(3, 2, rng)))
     windows, labels = np.array([[1, 2, 3, 1, 2], [3, 1, *[PADDING] * 3]]).T, np.array([0, 1])
+    start = rng.uniform(-1, 1, (2, 2, 3))
 
     def loss() -> float:
-        chances = network.label(windows)
+        chances = network.label(windows, start)
         return -(np.log(chances[:, 0, 0]).mean() + np.log(chances[:2, 1, 1]).mean()) / 2
 
-    for weights, slope in zip(network, network.gradient(windows, labels)):
+    for weights, slope in zip(network, network.gradient(windows, labels, start)[0]):
         nudge = 1e-6 * rng.normal(size=weights.shape)
         weights += nudge
         above = loss()
@@ -52,6 +61,41 @@ def identifier(spark):
     return train_language_identifier(corpus(spark, rows + unusable), steps=80)
 
 
+def plain_probabilities(network, text):
+    """One run over the whole text in each direction, byte by byte."""
+    logits = np.tile(network.biases.T.astype(float), (len(text.encode()), 1))
+    for direction, way in enumerate((1, -1)):
+        state = np.zeros(network.inputs.shape[2])
+        for position, byte in list(enumerate(text.encode()))[::way]:
+            seen = network.inputs[:, byte + direction * (PADDING + 1)]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(seen[2] + reset * recalled[2])
+            logits[position] += network.outputs[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("reluctance", [0, 7], ids=["as trained", "hardly forgetting"])
+def test_windows_side_by_side_equal_one_run_over_the_whole_text(identifier, reluctance):
+    rng, inputs = random.Random(3), identifier.network.inputs.copy()
+    inputs[0] -= reluctance
+    network = identifier.network._replace(inputs=inputs)
+    texts = [prose(rng, 300, "bb") + prose(rng, 200, "cc"), "é", "ü" * 256, "a" + "ü" * 512]
+    found = LanguageIdentifier(identifier.languages, network).probabilities(pa.array(texts))
+    expected = np.array([plain_probabilities(network, text) for text in texts])
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_every_byte_of_each_sampled_document_is_trained_on_once(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 40 * n + 1, lang), lang) for n, lang in enumerate(["aa", "bb"] * 6)]
+    documents = corpus(spark, [*rows, rows[0], (99, "too long " * 9000, "aa")])
+    with mock.patch.object(Network, "gradient", autospec=True, side_effect=Network.gradient) as spy:
+        train_language_identifier(documents, max_bytes=100_000, steps=1)
+    seen = Counter(byte for call in spy.mock_calls for byte in call.args[1].flat if byte != PADDING)
+    assert seen == Counter("".join(row[1] for row in rows).encode())
+
+
 def test_unseen_texts_are_judged_by_all_their_bytes(spark, identifier):
     rng = random.Random(5)
     rows = [(n, prose(rng, 6, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
