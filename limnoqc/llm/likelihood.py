@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from limnoqc.llm.context_tree import gram_log_probabilities
 from limnoqc.llm.tables import in_fold, read_corpus_table
-from limnoqc.llm.tasks import lists_of, over_texts, prepare_tasks, slices, struct_of
-from limnoqc.llm.words import Words, flat_bytes, run_starts
+from limnoqc.llm.tasks import SLICE_BYTES, lists_of, over_texts, prepare_tasks, slices, struct_of
+from limnoqc.llm.words import Words, flat_bytes, is_long, pieces, run_starts
 from limnoqc.workspace import materialize
 
 MAX_DEPTH = 6
@@ -35,7 +36,7 @@ _END_TOKEN = -1
 _TALLY_ROWS = 2_000_000
 _SUMS_TYPE = (
     "n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double,"
-    " rare_terms array<bigint>"
+    " rare_terms array<struct<term: bigint, times: bigint>>"
 )
 
 
@@ -59,6 +60,29 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(terms, np.cumsum(words.counts), _END_TOKEN), words.counts + 1
 
 
+def _gram_parts(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `_grams` of a slice; those of a long text in parts, each led by the context it needs."""
+    if not is_long(texts):
+        yield _grams(texts, depth)
+        return
+    content, _ = flat_bytes(texts)
+    for start in range(0, len(content) + 1, SLICE_BYTES):
+        lead = min(start, depth)
+        part = pa.array([content[start - lead : start + SLICE_BYTES].tobytes()])
+        grams = _grams(part, depth)[0][lead : lead + SLICE_BYTES]
+        yield grams, np.array([len(grams)])
+
+
+def _token_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `_tokens` of a slice; those of a long text in parts, of which its end is the last."""
+    if is_long(texts):
+        for tokens, counts in map(_tokens, pieces(texts)):
+            if len(tokens) > 1:
+                yield tokens[:-1], counts - 1
+        texts = pa.array([""])
+    yield _tokens(texts)
+
+
 def _count_terms(texts: DataFrame, depth: int) -> DataFrame:
     """Every `term` with its `uses` in all texts and its `count` in the training texts."""
 
@@ -72,7 +96,7 @@ def _count_terms(texts: DataFrame, depth: int) -> DataFrame:
             chosen = batch["text"].filter(pc.equal(batch["is_training"], is_training))
             for (part,) in slices(chosen):
                 lowered = pc.ascii_lower(part)
-                for occurring, _ in (_grams(lowered, depth), _tokens(lowered)):
+                for occurring, _ in chain(_gram_parts(lowered, depth), _token_parts(lowered)):
                     terms, uses = np.unique(occurring, return_counts=True)
                     yield pa.table({"term": terms, "uses": uses, "count": uses * is_training})
 
@@ -110,21 +134,31 @@ def _common_sums(texts: pa.Array, common: pd.DataFrame, depth: int) -> pa.Array:
     # A term that is not found has place -1, where these zeros are.
     log10_p = np.append(common["log10_p"].to_numpy(), 0.0)
     is_known = np.append(common["is_known"].to_numpy(), False)
-    (grams, n_grams), (tokens, n_tokens) = _grams(texts, depth), _tokens(texts)
-    gram_places, token_places = common.index.get_indexer(grams), common.index.get_indexer(tokens)
-    rare_grams, rare_tokens = np.flatnonzero(gram_places < 0), np.flatnonzero(token_places < 0)
-    owners = np.r_[
-        np.searchsorted(np.cumsum(n_grams), rare_grams, "right"),
-        np.searchsorted(np.cumsum(n_tokens), rare_tokens, "right"),
-    ]
-    rare = np.r_[grams[rare_grams], tokens[rare_tokens]][np.argsort(owners, kind="stable")]
+    rare = []
+
+    def summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        totals = np.zeros((3, len(texts)))
+        for terms, counts in parts:
+            places, starts = common.index.get_indexer(terms), run_starts(counts)
+            known = np.add.reduceat(is_known[places], starts, dtype=np.int64)
+            totals += [counts, known, np.add.reduceat(log10_p[places], starts)]
+            missed = np.flatnonzero(places < 0)
+            owners = np.searchsorted(starts, missed, "right") - 1
+            missed = pa.table({"owner": owners, "term": terms[missed]})
+            rare.append(missed.group_by(["owner", "term"], False).aggregate([([], "count_all")]))
+        return totals
+
+    n_grams, _, score = summed(_gram_parts(texts, depth))
+    n_tokens, n_known, base_score = summed(_token_parts(texts))
+    owners, terms, times = (each.to_numpy() for each in pa.concat_tables(rare).sort_by("owner"))
+    rare_counts = np.bincount(owners, minlength=len(texts))
     return struct_of(
-        n_bytes=n_grams - 1,
-        n_tokens=n_tokens,
-        n_known=np.add.reduceat(is_known[token_places], run_starts(n_tokens), dtype=np.int64),
-        base_score=np.add.reduceat(log10_p[token_places], run_starts(n_tokens)),
-        score=np.add.reduceat(log10_p[gram_places], run_starts(n_grams)),
-        rare_terms=lists_of(rare, np.bincount(owners, minlength=len(texts))),
+        n_bytes=n_grams.astype(np.int64) - 1,
+        n_tokens=n_tokens.astype(np.int64),
+        n_known=n_known.astype(np.int64),
+        base_score=base_score,
+        score=score,
+        rare_terms=lists_of(struct_of(term=terms, times=times), rare_counts),
     )
 
 
@@ -139,7 +173,8 @@ def score_likelihood(
     `n_known` seen among the `train_tokens`, with the smoothed log10 probability `base_score`.
 
     A null text is empty: only its end is scored. Repeated rows are each learned from and scored.
-    Without training documents every byte costs eight bits.
+    Without training documents every byte costs eight bits. A long text is scored a megabyte at a
+    time, with the same result.
 
     Args:
         depth: The longest context, in bytes, up to `MAX_DEPTH`.
@@ -168,13 +203,13 @@ def score_likelihood(
     scanned = texts.select("doc_id", "is_training", sums.alias("sums"))
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     rest = (
-        scanned.select("row", F.explode("sums.rare_terms").alias("term"))
+        scanned.select("row", F.inline("sums.rare_terms"))
         .join(model, "term")
         .groupBy("row")
         .agg(
-            F.count_if(is_token & F.col("is_known")).alias("n_known"),
-            F.sum(F.when(is_token, F.col("log10_p"))).alias("base_score"),
-            F.sum(F.when(~is_token, F.col("log10_p"))).alias("score"),
+            F.sum(F.when(is_token & F.col("is_known"), F.col("times"))).alias("n_known"),
+            F.sum(F.when(is_token, F.col("times") * F.col("log10_p"))).alias("base_score"),
+            F.sum(F.when(~is_token, F.col("times") * F.col("log10_p"))).alias("score"),
         )
     )
 

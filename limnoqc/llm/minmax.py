@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from limnoqc.llm.tasks import lists_of, struct_of
-from limnoqc.llm.words import Words, distinct, run_numbers, scramble
+from limnoqc.llm.tasks import lists_of, slices, struct_of
+from limnoqc.llm.words import Words, distinct, run_numbers, scramble, window_hashes
 
 SKETCH_TYPE = "n_words bigint, n_shingles bigint, digest binary, buckets array<bigint>"
 
 _SHINGLES_AT_ONCE = 4096
 
+# Texts of more bytes together are compared by the 64-bit hashes of their shingles, part by part.
+_BYTES_AT_ONCE = 8 * 2**20
+
 
 def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
     """For each set of 64-bit hashes a row: the minima under all permutations, then the maxima."""
@@ -69,10 +73,9 @@ class Similarity:
 
     def hashed_sets(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         """Each text's set as sorted 64-bit hashes, and its number of words."""
-        words = Words.of(pc.ascii_lower(texts))
-        ends = np.cumsum(words.shingle_counts(self.width))
-        shingles = np.split(words.shingle_hashes(self.width), ends[:-1])
-        return [distinct(each) for each in shingles], words.counts
+        hashes, n_words = window_hashes(pc.ascii_lower(texts), self.width)
+        ends = np.cumsum(np.maximum(n_words - self.width + 1, n_words > 0))
+        return [distinct(each) for each in np.split(hashes, ends[:-1])], n_words
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's sizes, a digest of its whole set, and its bucket in every band."""
@@ -88,24 +91,41 @@ class Similarity:
             buckets=lists_of(buckets.view(np.int64).ravel(), np.full(len(sets), self.bands)),
         )
 
+    def _holdings(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one part of the shingles after another, a number for each and the text it is in."""
+        parts = pc.sum(pc.binary_length(texts)).as_py() // _BYTES_AT_ONCE + 1
+        if parts == 1:
+            words = Words.of(pc.ascii_lower(texts))
+            yield words.shingle_ids(self.width), run_numbers(words.shingle_counts(self.width))
+            return
+        sets = [each for (some,) in slices(texts) for each in self.hashed_sets(some)[0]]
+        borders = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+        for shares in zip(*(np.split(each, np.searchsorted(each, borders)) for each in sets)):
+            numbers = np.unique(np.concatenate(shares), return_inverse=True)[1]
+            yield numbers, run_numbers(np.array([len(each) for each in shares]))
+
+    def overlaps(self, texts: pa.Array) -> np.ndarray:
+        """How many shingles each two texts share; on the diagonal, the sizes of their sets."""
+        count = len(texts)
+        common, sizes = np.zeros((count, count)), np.zeros(count)
+        for shingles, owners in self._holdings(texts):
+            shingles, owners = np.divmod(distinct(shingles * count + owners), count)
+            sizes += np.bincount(owners, minlength=count)
+            is_shared = np.bincount(shingles) > 1
+            owners, shingles = owners[is_shared[shingles]], shingles[is_shared[shingles]]
+            columns = np.cumsum(is_shared)[shingles] - 1
+            for first in range(0, is_shared.sum(), _SHINGLES_AT_ONCE):
+                part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
+                holds = np.zeros((count, columns[part][-1] - first + 1), np.float32)
+                holds[owners[part], columns[part] - first] = 1
+                common += holds @ holds.T
+        np.fill_diagonal(common, sizes)
+        return common
+
     def first_linked(self, texts: pa.Array) -> np.ndarray:
         """For each non-empty text, the first one that exact links among these texts lead to."""
-        count, words = len(texts), Words.of(pc.ascii_lower(texts))
-        owners = run_numbers(words.shingle_counts(self.width))
-        held = distinct(words.shingle_ids(self.width) * count + owners)
-        shingles, owners = np.divmod(held, count)
-        sizes = np.bincount(owners, minlength=count)
-        is_shared = np.bincount(shingles) > 1
-        owners, shingles = owners[is_shared[shingles]], shingles[is_shared[shingles]]
-        columns = np.cumsum(is_shared)[shingles] - 1
-
-        common = np.zeros((count, count))
-        for first in range(0, is_shared.sum(), _SHINGLES_AT_ONCE):
-            part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
-            holds = np.zeros((count, columns[part][-1] - first + 1), np.float32)
-            holds[owners[part], columns[part] - first] = 1
-            common += holds @ holds.T
-        np.fill_diagonal(common, sizes)
+        count, common = len(texts), self.overlaps(texts)
+        sizes = common.diagonal()
         is_linked = 100 * common >= self.percent * (sizes[:, None] + sizes - common)
 
         firsts = is_linked.argmax(axis=1)

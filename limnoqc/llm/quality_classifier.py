@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from limnoqc.llm.sampling import balanced_sample
 from limnoqc.llm.tables import quality_labels, read_corpus_table
 from limnoqc.llm.tasks import over_texts, rows_as_binary, struct_of
-from limnoqc.llm.words import Words, byte_counts, flat_bytes, run_numbers
+from limnoqc.llm.words import byte_counts, flat_bytes, word_hashes
 from limnoqc.workspace import materialize
 
 VIEWS = ("content", "metadata")
@@ -58,24 +58,20 @@ class CoTraining:
     confidence: float = 0.9
 
 
+def _word_counts(hashes: np.ndarray) -> list[int]:
+    """A text's words; those equal to the last, and to any earlier one; and those of each bucket."""
+    repeats = [np.count_nonzero(each[1:] == each[:-1]) for each in (hashes, np.sort(hashes))]
+    buckets = np.bincount((hashes % _WORD_BUCKETS).view(np.int64), minlength=_WORD_BUCKETS)
+    return [len(hashes), *repeats, *buckets.tolist()]
+
+
 def _encode(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    words, count = Words.of(texts), len(texts)
-    owners = run_numbers(words.counts)
-    buckets = owners * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).astype(np.int64)
-    in_text = words.ids.astype(np.int64) * count + owners
-    in_order = np.sort(in_text)
-    by_word = np.column_stack(
-        [
-            words.counts,
-            np.bincount(owners[1:][np.diff(in_text) == 0], minlength=count),
-            np.bincount(in_order[1:][np.diff(in_order) == 0] % count, minlength=count),
-            np.bincount(buckets, minlength=count * _WORD_BUCKETS).reshape(count, -1),
-        ]
-    )
+    (hashes, n_words), count = word_hashes(texts), len(texts)
+    by_word = np.array([_word_counts(each) for each in np.split(hashes, np.cumsum(n_words)[:-1])])
     by_byte = np.add.reduceat(byte_counts(texts), np.arange(_ASCII + 1), axis=1)
     shares = np.hstack(
         [
-            by_word / np.maximum(words.counts, 1)[:, None],
+            by_word / np.maximum(n_words, 1)[:, None],
             by_byte / np.maximum(by_byte.sum(axis=1, keepdims=True), 1),
         ]
     )
@@ -262,6 +258,7 @@ def classify_quality(
 
     A document is kept from `threshold` up. A null text, or one without words, scores 0. Null
     metadata is a value like any other. Repeated rows get the same scores. No shuffle is needed.
+    A long text is split piece by piece, and takes about 20 bytes of memory per word.
     """
     scores = classifier.scores(_features(classifier.metadata))
     views = {f"{view}_score": scores[view] for view in VIEWS}

@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from limnoqc.llm.tables import quality_labels, read_corpus_table
 from limnoqc.llm.tasks import over_texts, prepare_tasks, struct_of
-from limnoqc.llm.words import WHITE_SPACE, Words, byte_counts, ranges, run_numbers, run_starts
+from limnoqc.llm.words import (
+    WHITE_SPACE,
+    Words,
+    byte_counts,
+    is_long,
+    ranges,
+    run_numbers,
+    run_starts,
+    window_hashes,
+)
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.lookups import look_up
 from limnoqc.workspace import materialize
@@ -77,8 +86,8 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return counts, counts - np.bincount(different, minlength=len(texts))
 
 
-def _repeated_word_counts(words: Words) -> np.ndarray:
-    """Each text's words that lie in a window which the text has more than once."""
+def _repeated_word_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words, and those that lie in a window which the text has more than once."""
     texts, windows = len(words.counts), words.shingle_counts(REPEAT_WINDOW)
     in_text = words.shingle_ids(REPEAT_WINDOW) * texts + run_numbers(windows)
     _, which, occurrences = np.unique(in_text, return_inverse=True, return_counts=True)
@@ -86,18 +95,36 @@ def _repeated_word_counts(words: Words) -> np.ndarray:
     is_covered = np.zeros(len(words.ids), bool)
     for place in range(REPEAT_WINDOW):
         is_covered[firsts + place] = True
-    return np.bincount(run_numbers(words.counts)[is_covered], minlength=texts)
+    return words.counts, np.bincount(run_numbers(words.counts)[is_covered], minlength=texts)
+
+
+def _repeated_words_by_hash(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`_repeated_word_counts` for one long text, whose windows are told apart by 64 bits."""
+    hashes, counts = window_hashes(text, REPEAT_WINDOW)
+    order = hashes.argsort()
+    hashes.sort()
+    is_same, is_repeat = hashes[1:] == hashes[:-1], np.zeros(len(hashes), bool)
+    is_repeat[order[1:]] = is_same
+    is_repeat[order[:-1]] |= is_same
+    is_covered = np.zeros(len(hashes) + REPEAT_WINDOW, bool)
+    for place in range(REPEAT_WINDOW):
+        is_covered[place : place + len(hashes)] |= is_repeat
+    return counts, is_covered.sum(keepdims=True)
 
 
 def _measure(texts: pa.Array) -> pa.Array:
-    words, histogram = Words.of(texts), byte_counts(texts)
+    if is_long(texts):
+        n_words, n_repeat_words = _repeated_words_by_hash(texts)
+    else:
+        n_words, n_repeat_words = _repeated_word_counts(Words.of(texts))
+    histogram = byte_counts(texts)
     lines, duplicate_lines = _line_counts(texts)
     return struct_of(
-        n_words=words.counts,
+        n_words=n_words,
         word_chars=histogram[:, _CHARACTER_STARTS].sum(axis=1),
         n_symbols=histogram[:, _SYMBOLS].sum(axis=1),
         n_dup_lines=duplicate_lines,
-        n_repeat_words=_repeated_word_counts(words),
+        n_repeat_words=n_repeat_words,
         n_lines=lines,
         n_capitals=histogram[:, list(string.ascii_uppercase.encode())].sum(axis=1),
         n_digits=histogram[:, list(string.digits.encode())].sum(axis=1),
@@ -109,6 +136,7 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 
     `base_failed` marks texts too short or repetitive to need a cutoff. `severity` is the greatest
     ratio of a rule's value to its limit, and `worst_rule` that rule; in a tie, the last by name.
+    A text of over a megabyte is split piece by piece, and takes about 20 bytes of memory per word.
     """
     counts = over_texts(_measure, ", ".join(f"{name} bigint" for name in _STATISTICS), "text")
     rows = documents.select("doc_id", F.col(stratum).alias("stratum"), counts.alias("counts"))
@@ -176,13 +204,16 @@ def _choose_factor(tallies: list[Row], share: float, error: float) -> dict | Non
 
 
 def certified_cutoffs(
-    statistics: DataFrame, labels: DataFrame, risk: RiskLimit = RiskLimit(), pool_small: bool = True
+    statistics: DataFrame,
+    labels: DataFrame,
+    risk: RiskLimit = RiskLimit(),
+    pool_small: bool = False,
 ) -> DataFrame:
     """The `factor` of each labelled `stratum`, with the `risk_bound` that `good_labels` prove.
 
-    Only documents that pass the fixed rules count. Strata with too few good labels to certify
-    anything are, with `pool_small`, tested as one further stratum and marked `is_pooled`: their
-    bound holds for them together. A stratum that can't be certified has a null factor.
+    Only documents that pass the fixed rules count. A stratum whose own labels certify nothing has a
+    null factor and bound. On request, `pool_small` tests the strata with too few labels as one and
+    marks them `is_pooled`; their bound then holds only for them together.
     """
     prepare_tasks(statistics.sparkSession)
     # Repeats of a row are no further evidence.
@@ -221,12 +252,12 @@ def apply_quality_rules(
     labels: DataFrame,
     stratum: str = "lang",
     risk: RiskLimit = RiskLimit(),
-    pool_small: bool = True,
+    pool_small: bool = False,
 ) -> DataFrame:
     """`text_statistics` with each row's `certified_cutoffs` and the verdict `kept`.
 
     A text is kept unless it fails the fixed rules or its severity is above, not at, its stratum's
-    factor. Without a factor, as in a stratum without labels, only the fixed rules reject. A null
+    factor. Without a factor, as in a stratum with few labels, only the fixed rules reject. A null
     stratum is one like any other. Null and empty texts fail the fixed rules.
 
     Args:

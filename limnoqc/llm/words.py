@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from limnoqc.llm.tasks import SLICE_BYTES, rows_as_binary
 
 WHITE_SPACE = list(b" \t\n\v\f\r")
+PIECE_BYTES = SLICE_BYTES
+
 _GAP = re.compile(rb"\s")
 
 
@@ -53,18 +55,22 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
-def pieces(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """A slice as it is, or its one long text in pieces of about `size` bytes that cut no word.
+def is_long(texts: pa.Array) -> bool:
+    """Whether a slice is one text that is too long to be split into words at once."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > PIECE_BYTES
+
+
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """A slice as it is, or its one long text in pieces of about `PIECE_BYTES` that cut no word.
 
     Every piece has the rows of the slice, so counts per text add up over the pieces.
     """
-    content, _ = flat_bytes(texts)
-    if len(texts) > 1 or len(content) <= size:
+    if not is_long(texts):
         yield texts
         return
-    start = 0
+    content, start = flat_bytes(texts)[0], 0
     while start < len(content):
-        gap = _GAP.search(content.data, start + size - 1)
+        gap = _GAP.search(content.data, start + PIECE_BYTES - 1)
         stop = gap.end() if gap else len(content)
         yield pa.array([content[start:stop].tobytes()]).view(pa.string())
         start = stop
@@ -73,6 +79,9 @@ def pieces(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def byte_counts(texts: pa.Array) -> np.ndarray:
     """How often each text (row) holds each byte value (column)."""
     content, lengths = flat_bytes(texts)
+    if is_long(texts):
+        parts = np.array_split(content, len(content) // PIECE_BYTES)
+        return sum(np.bincount(part, minlength=256) for part in parts)[None]
     cells = np.repeat(np.arange(len(texts)) * 256, lengths)
     cells += content
     return np.bincount(cells, minlength=len(texts) * 256).reshape(-1, 256)
@@ -106,8 +115,14 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word in the row, the same in every batch."""
         content, lengths = flat_bytes(self.vocabulary)
-        placed = scramble(ranges(0, lengths) * 256 + content)
-        return scramble(np.add.reduceat(placed, run_starts(lengths)))[self.ids]
+        starts, sums = run_starts(lengths), np.zeros(len(lengths), np.uint64)
+        # A single word may be of any length, so its bytes are added up a piece at a time.
+        for first in range(0, len(content), PIECE_BYTES):
+            begins, ends = np.clip([starts, starts + lengths], first, first + PIECE_BYTES)
+            sizes = ends - begins
+            placed = ranges(begins - starts, sizes) * 256 + content[first : first + PIECE_BYTES]
+            sums[sizes > 0] += np.add.reduceat(scramble(placed), run_starts(sizes[sizes > 0]))
+        return scramble(sums)[self.ids]
 
     def shingle_counts(self, width: int) -> np.ndarray:
         """Each text's windows of `width` words. Fewer words are one window; no words are none."""
@@ -115,10 +130,7 @@ class Words:
 
     def shingle_hashes(self, width: int) -> np.ndarray:
         """A 64-bit hash of every window, the same in every batch."""
-        hashes, *later_words = self._window_columns(self.hashes(), width)
-        for word in later_words:
-            hashes = scramble(hashes) ^ word
-        return scramble(hashes)
+        return _hashed_together(*self._window_columns(self.hashes(), width))
 
     def shingle_ids(self, width: int) -> np.ndarray:
         """A number for every window, equal within this batch exactly if the words are."""
@@ -132,3 +144,30 @@ class Words:
         padded[ranges(starts, self.counts)] = values
         firsts = ranges(starts, self.shingle_counts(width))
         return [padded[firsts + place] for place in range(width)]
+
+
+def _hashed_together(hashes: np.ndarray, *later_words: np.ndarray) -> np.ndarray:
+    for word in later_words:
+        hashes = scramble(hashes) ^ word
+    return scramble(hashes)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `hashes` and `counts` of the `Words` of a slice, in a few bytes of memory per word."""
+    hashes, counts = zip(*((each.hashes(), each.counts) for each in map(Words.of, pieces(texts))))
+    return np.concatenate(hashes), sum(counts)
+
+
+def window_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes`, with the `shingle_hashes`."""
+    if not is_long(texts):
+        words = Words.of(texts)
+        return words.shingle_hashes(width), words.counts
+    hashes, counts = word_hashes(texts)
+    if 0 < len(hashes) < width:
+        hashes = np.pad(hashes, (0, width - len(hashes)))
+    windows = max(len(hashes) - width + 1, 0)
+    for start in range(0, windows, PIECE_BYTES):
+        stop = min(start + PIECE_BYTES, windows)
+        hashes[start:stop] = _hashed_together(*(hashes[start + n : stop + n] for n in range(width)))
+    return hashes[:windows], counts

@@ -12,8 +12,10 @@ from limnoqc.llm.quality_classifier import (
     classify_quality,
     fit_logistic,
     good_documents,
+    quality_scores,
     train_quality_classifier,
 )
+from limnoqc.llm.tables import in_fold, read_corpus_table
 from tests.comparing import rows_of
 from tests.llm.corpus import corpus, labels, odd_corpus, odd_rows, prose, words_of
 
@@ -72,3 +74,12 @@ def test_odd_rows_and_scant_labels_get_a_score(spark, known):
 def test_an_empty_corpus_has_no_scores(spark):
     classifier = train_quality_classifier(corpus(spark, []), labels(spark, [(1, 1), (2, 0)]))
     assert rows_of(classify_quality(corpus(spark, []), classifier)) == []
+
+
+def test_labels_of_the_sample_corpus_that_were_held_back_are_predicted(spark, medium_dir, tmp_path):
+    documents, known = (read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    known.where(~in_fold(0, 3)).write.parquet(f"{tmp_path}/labels.parquet")
+    judged = quality_scores(spark, str(tmp_path)).join(known.where(in_fold(0, 3)), "doc_id")
+    kept, quality = np.array(rows_of(judged, "kept", "quality")).T
+    assert (kept == quality).mean() > max(0.9, quality.mean() + 0.03)

@@ -69,7 +69,10 @@ def test_unseen_junk_goes_and_strata_without_enough_labels_are_pooled_or_spared(
     strata = ["aa"] * 300 + ["bb", None] * 120 + ["unlabelled"] * 10
     rows = [(n, (prose if n % 5 else junk)(rng, 50), lang) for n, lang in enumerate(strata)]
     known = labels(either_spark, [(n, int(n % 5 > 0)) for n in range(540) if n % 4 < 2])
-    judged = apply_quality_rules(corpus(either_spark, rows), known)
+    alone = apply_quality_rules(corpus(either_spark, rows), known)
+    for n, stratum, bound, kept in rows_of(alone, "doc_id", "stratum", "risk_bound", "kept"):
+        assert (bound is not None) == (stratum == "aa") and kept == (n % 5 > 0 or bound is None)
+    judged = apply_quality_rules(corpus(either_spark, rows), known, pool_small=True)
     for n, stratum, is_pooled, kept in rows_of(judged, "doc_id", "stratum", "is_pooled", "kept"):
         assert is_pooled == {"aa": False, "unlabelled": None}.get(stratum, True)
         assert kept == (n % 5 > 0 or stratum == "unlabelled")

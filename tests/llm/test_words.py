@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from limnoqc.llm import filter_audit, likelihood, quality_classifier, quality_rules
+from limnoqc.llm.minmax import Similarity
 from limnoqc.llm.sampling import balanced_sample
 from limnoqc.llm.tasks import slices
 from limnoqc.llm.words import Words, byte_counts, word_counts
@@ -38,6 +43,31 @@ def test_slices_split_into_the_words_and_windows_of_their_texts(texts, width):
     assert len(hashed) == len(dict(hashed)) == len({value for _, value in hashed})
 
 
+@given(st.lists(st.sampled_from(["a ", "a ", "B\n", "é#", "  ", "a b a b a "]), max_size=30))
+@settings(deadline=None, max_examples=60)
+def test_a_text_gives_the_same_results_whole_and_in_pieces(parts):
+    text, rule = pa.array(["".join(parts)]), Similarity(width=3)
+
+    def results():
+        terms = [*likelihood._gram_parts(text, 3), *likelihood._token_parts(text)]
+        return [
+            filter_audit._measure(text),
+            quality_rules._measure(text),
+            quality_classifier._encode(text, pa.array([[1]])),
+            rule.sketch(text),
+            rule.overlaps(pa.array(["".join(parts), "a a " + "".join(parts[3:])])).tolist(),
+            np.concatenate([each for each, _ in terms]).tolist(),
+        ]
+
+    whole = results()
+    with (
+        mock.patch("limnoqc.llm.words.PIECE_BYTES", 5),
+        mock.patch("limnoqc.llm.likelihood.SLICE_BYTES", 4),
+        mock.patch("limnoqc.llm.minmax._BYTES_AT_ONCE", 20),
+    ):
+        assert results() == whole
+
+
 def test_a_balanced_sample_is_bounded_and_keeps_small_groups_whole(either_spark):
     rows = [("hot", n) for n in range(3000)] + [(None, n) for n in range(3000, 3010)]
     data = frame(either_spark, "kind string, id bigint", rows)
