@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.llm.sampling import balanced_sample
+from limnoqc.llm.tables import read_corpus_table
+from limnoqc.llm.url_labels import starter_labels
 from limnoqc.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,6 +45,15 @@ class UrlRule:
         return is_within & path.startswith(self.path)
 
 
+# The corpus's standing rules.
+RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host, with A-Z lower-cased, and the path; both empty if null or without `://`."""
     url = F.coalesce(url, F.lit(""))
@@ -134,3 +145,16 @@ def filter_urls(
         .withColumn("block_probability", model.block_probability(host, path))
         .withColumn("verdict", F.coalesce(*verdicts, learned))
     )
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Every page's verdict: by the `RULES`, or else by a model of some labelled URLs.
+
+    Args:
+        labelled: A small table of `url` and `is_blocked`; by default the `starter_labels`.
+    """
+    model = train_url_model(starter_labels(spark) if labelled is None else labelled)
+    judged = filter_urls(read_corpus_table(spark, data_dir, "pages"), model, RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")

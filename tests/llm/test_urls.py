@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from limnoqc.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, filter_urls, train_url_model
+from limnoqc.llm.url_labels import starter_labels
+from limnoqc.llm.urls import (
+    ALLOW,
+    BLOCK,
+    UrlModel,
+    UrlRule,
+    filter_urls,
+    train_url_model,
+    url_verdicts,
+)
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -65,3 +76,35 @@ def test_a_model_without_both_labels_gives_one_verdict(spark, known, verdict):
     pages = frame(spark, "url string", [("http://c/d",), (None,)])
     assert rows_of(filter_urls(pages, model), "verdict") == [(verdict,)] * 2
     assert rows_of(filter_urls(pages.limit(0), model)) == []
+
+
+def test_probabilities_equal_a_plain_sum_over_the_distinct_n_grams(spark):
+    rng = random.Random(9)
+    model = UrlModel([rng.gauss(0, 0.2) for _ in range(101)], -0.3)
+    addresses = [("a.example", "/"), ("é😀.example", "/Aaaaaa/aaaa"), ("x", "")]
+    grams = {
+        (number, tag, f"^{part}$"[start : start + length])
+        for number, (host, path) in enumerate(addresses)
+        for tag, part in (("host", host), ("path", path.lower()))
+        for length in (3, 4, 5)
+        for start in range(len(part) + 3 - length)
+    }
+    hashed = frame(spark, "number int, tag string, gram string", grams)
+    log_odds = [model.intercept] * len(addresses)
+    for number, code in rows_of(hashed.select("number", F.hash(F.xxhash64("tag", "gram")))):
+        log_odds[number] += model.weights[code % 101]
+    pages = frame(spark, "url string", [(f"http://{host}{path}?q",) for host, path in addresses])
+    found = [chance for (chance,) in rows_of(filter_urls(pages, model), "block_probability")]
+    assert found == pytest.approx([1 / (1 + math.exp(-each)) for each in log_odds])
+
+
+def test_rules_decide_first_and_the_model_judges_hosts_that_it_has_never_seen(spark, medium_dir):
+    rules = {"example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW, "net/": BLOCK}
+    rows = rows_of(url_verdicts(spark, medium_dir), "host", "path", "rule", "verdict")
+    taught = {url.split("/")[2] for url, _ in rows_of(starter_labels(spark))}
+    assert not taught & {row[0] for row in rows}
+    for host, path, rule, verdict in rows:
+        assert rule == next((name for name in rules if f".{name}" in host + path), None)
+        # In the sample pages, exactly the unwanted hosts have a hyphen.
+        assert verdict == rules.get(rule, BLOCK if "-" in host else ALLOW), host
+    assert {row[2:] for row in rows} == {*rules.items(), (None, ALLOW), (None, BLOCK)}
