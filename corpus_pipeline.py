@@ -20,7 +20,10 @@ from limnoqc.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier co-trained on the `labels` table rejects, and texts without words."""
+    """Drop what a classifier co-trained on the `labels` table rejects, and texts without words.
+
+    A score of exactly one half stays. Repeated rows all stay or all go.
+    """
     classifier = train_quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
     return good_documents(docs, classifier)
 
@@ -39,12 +42,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn. A row appears up to three times; without words, never."""
+    """Weigh the sources 1, 2, 3 in turn. A row appears up to three times; without words, never.
+
+    Repeated rows count one by one, also where a source's budget ends among them.
+    """
     return mixed_documents(mix_sources(docs, repeating_weights(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token `ids` of every row, a null text as empty, placed in sequences of 4096 tokens."""
+    """The token `ids` of every row, a null text as empty, placed in sequences of 4096 tokens.
+
+    A repeated row is packed once for each time it occurs.
+    """
     return pack_documents(docs)
 
 
