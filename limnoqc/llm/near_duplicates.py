@@ -10,6 +10,8 @@
 5. What is left is compared tile against tile, except for pairs within that group, and pairs with
    too many shingles of their own to be alike: single texts around a shared passage or template, or
    the members of several large groups, such as the copies of two versions of one text.
+   Neighbourhoods that are still crowded then, as those of templated pages are, are merged where
+   they overlap and cut anew by the shingles that tell their members apart.
 
 So every pair that shares a bucket is either compared exactly, known to be connected already, or
 proven too different.
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.llm.crowds import split_crowds
 from limnoqc.llm.minmax import SKETCH_TYPE, Similarity
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import lists_of, over_texts
@@ -29,7 +32,7 @@ from limnoqc.operators.components import connected_components
 from limnoqc.operators.joins import MAX_BROADCAST_HASHES
 from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
 from limnoqc.session import broadcasts_allowed, shuffle_partitions
-from limnoqc.workspace import materialize
+from limnoqc.workspace import materialize, materialize_as_table
 
 BLOCK_DOCUMENTS = 500
 
@@ -53,6 +56,11 @@ def _dealt_to(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
+def _parts(places: Column, members: Column, room: float) -> Column:
+    """Into how many parts of this size some members are dealt; long texts make no empty ones."""
+    return F.least(F.ceil(places / room), members)
+
+
 def _neighbourhoods(sets: DataFrame, block_documents: int) -> DataFrame:
     """Each `pivot` with its members, itself included, the `tiles` they fill and their `centre`.
 
@@ -69,8 +77,9 @@ def _neighbourhoods(sets: DataFrame, block_documents: int) -> DataFrame:
         .groupBy("doc_id", "places")
         .agg(F.sum("size").alias("company"), F.explode(F.collect_set("pivot")).alias("pivot"))
     )
+    room = block_documents / _ANCHORED_TILES_PER_BLOCK
     sizes = members.groupBy("pivot").agg(
-        F.ceil(F.sum("places") * _ANCHORED_TILES_PER_BLOCK / block_documents).alias("tiles"),
+        _parts(F.sum("places"), F.greatest(F.count("*") - 1, F.lit(1)), room).alias("tiles"),
         F.max(F.struct("company", "doc_id")).doc_id.alias("centre"),
         salts_used("doc_id"),
     )
@@ -158,42 +167,79 @@ def _mark_apart(members: DataFrame, rule: Similarity, block_documents: int) -> D
     return members.join(flags, "doc_id", "left")
 
 
-def _compare_the_rest(
-    crowded: DataFrame, labels: DataFrame, rule: Similarity, block_documents: int
-) -> DataFrame:
-    """Compare all members of each neighbourhood, except those of its widest circle with each other.
+def _circles() -> Column:
+    """A member's circles, none of which has a new link inside: its group, the aloof, the apart."""
+    return F.array("group", F.when(F.isnotnull("is_loner"), 0), F.when(F.col("is_apart"), 0))
 
-    A circle has no new link inside. It is one of the groups that `labels` knows already, or the
-    aloof members, or those that are apart.
-    """
-    aloof = _aloof_from_other_texts(crowded.select("doc_id", "text").distinct(), rule)
-    linkable = crowded.join(aloof, "doc_id", "left").where(~F.col("is_loner").eqNullSafe(True))
-    grouped = linkable.join(labels.toDF("doc_id", "group"), "doc_id", "left")
-    members = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-    members = _mark_apart(members, rule, block_documents)
-    circles = F.array("group", F.when(F.isnotnull("is_loner"), 0), F.when(F.col("is_apart"), 0))
-    widest = F.max(F.struct("places", "kind", "circle"))
-    all_places = F.sum(F.when(F.col("kind") == 0, F.col("places")))
-    layout = (
-        members.select("pivot", "doc_id", "places", F.posexplode(circles).alias("kind", "circle"))
+
+def _layout(members: DataFrame, block_documents: int) -> DataFrame:
+    """Each `pivot` that has members outside its `widest` circle, with the blocks of both parts."""
+    widest = F.max(F.struct("places", "kind", "circle", "members"))
+    outer_places, outer_members = (
+        F.sum(F.when(F.col("kind") == 0, F.col(name))) - widest[name]
+        for name in ("places", "members")
+    )
+    return (
+        members.select("*", F.posexplode(_circles()).alias("kind", "circle"))
         .where(F.isnotnull("circle"))
         .groupBy("pivot", "kind", "circle")
-        .agg(F.sum("places").alias("places"), salts_used("doc_id"))
+        .agg(F.sum("places").alias("places"), F.count("*").alias("members"), salts_used("doc_id"))
         .groupBy("pivot")
         .agg(
             widest.alias("widest"),
-            F.ceil(widest.places / block_documents).alias("inner_blocks"),
-            F.ceil((all_places - widest.places) / block_documents).alias("outer_blocks"),
+            outer_members.alias("outer_members"),
+            _parts(widest.places, widest.members, block_documents).alias("inner_blocks"),
+            _parts(outer_places, outer_members, block_documents).alias("outer_blocks"),
             F.bit_or(SALTS).alias(SALTS),
         )
         .where(F.col("outer_blocks") > 0)
     )
+
+
+def _cut_anew(members: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
+    """The members of overlapping neighbourhoods in new ones, which between them hold every link."""
+    # Pivots are ids too, and need not be among their own members any more.
+    ties = materialize_as_table(members.select("doc_id", F.xxhash64("pivot")).toDF("a", "b"))
+    crowds = materialize_as_table(connected_components(ties))
+    texts = members.drop("pivot").dropDuplicates(["doc_id"])
+    texts = materialize_as_table(texts.join(crowds.toDF("doc_id", "crowd"), "doc_id"))
+    shingles = _shingles(texts.select("crowd", "doc_id", "text"), rule)
+    cells = split_crowds(shingles, rule.percent, block_documents).toDF("pivot", "doc_id")
+    seats = cells.join(texts.drop("crowd"), "doc_id")
+    layout = _layout(seats, block_documents)
+    placed = salted_lookup(cells, layout, ["pivot"], "doc_id", "inner")
+    return placed.join(texts.drop("crowd"), "doc_id")
+
+
+def _compare_the_rest(
+    crowded: DataFrame, labels: DataFrame, rule: Similarity, block_documents: int
+) -> DataFrame:
+    """Compare each neighbourhood's members, except those of its widest circle with each other.
+
+    Args:
+        labels: The groups that are known already.
+    """
+    aloof = _aloof_from_other_texts(crowded.select("doc_id", "text").distinct(), rule)
+    crowded = crowded.select("pivot", "doc_id", "places", "text")
+    linkable = crowded.join(aloof, "doc_id", "left").where(~F.col("is_loner").eqNullSafe(True))
+    grouped = linkable.join(labels.toDF("doc_id", "group"), "doc_id", "left")
+    members = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    members = _mark_apart(members, rule, block_documents)
+    layout = materialize(_layout(members, block_documents))
+    is_costly = F.col("outer_members") * _ANCHORED_TILES_PER_BLOCK > block_documents
+    placed = salted_lookup(members, layout.where(~is_costly), ["pivot"], "doc_id", "inner")
+    costly = layout.where(is_costly).select("pivot", SALTS)
+    if not costly.isEmpty():
+        members = salted_lookup(members, costly, ["pivot"], "doc_id", "inner")
+        placed = placed.unionByName(_cut_anew(members, rule, block_documents))
+
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    is_inner = F.get(circles, F.col("widest.kind")).eqNullSafe(F.col("widest.circle"))
+    is_inner = F.get(_circles(), F.col("widest.kind")).eqNullSafe(F.col("widest.circle"))
     own = F.when(is_inner, outer + _dealt_to(inner)).otherwise(_dealt_to(outer))
     others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    # Every tile compares all its members, so a block needs no tile with itself.
+    others = F.array_remove(others, own)
     tiles = F.transform(others, lambda other: F.greatest(own, other) * outer + F.least(own, other))
-    placed = salted_lookup(members, layout, ["pivot"], "doc_id", "inner")
     return _compare(placed, tiles, is_inner, rule)
 
 
@@ -208,7 +254,8 @@ def _linked(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents
     if crowded.isEmpty():
         return labels
     roots = _compare_the_rest(crowded, labels, rule, block_documents)
-    return connected_components(labels.union(roots.select("doc_id", "root")).toDF("a", "b"))
+    links = labels.union(roots.select("doc_id", "root")).toDF("a", "b")
+    return connected_components(materialize_as_table(links))
 
 
 def near_duplicate_groups(
@@ -220,6 +267,7 @@ def near_duplicate_groups(
     at the rule's percentage are linked. A row without words or without an id is linked with
     nothing, and kept. Repeated rows get the same answer. An id is meant to name one text: if it has
     several, each is matched with its exact copies, and the greatest is searched for near ones.
+    A long text is split piece by piece, and its set takes eight bytes of memory per word.
 
     Args:
         block_documents: About how many texts of up to 1,000 words a block holds; a tile holds two

@@ -10,10 +10,12 @@ import pyarrow as pa
 import pytest
 
 from limnoqc.llm import near_duplicates
+from limnoqc.llm.crowds import split_crowds
 from limnoqc.llm.minmax import Similarity, min_max_signatures
 from limnoqc.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from limnoqc.llm.words import scramble
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import frame
+from tests.comparing import assert_same_rows, grouped, rows_of
 from tests.llm.corpus import corpus, odd_corpus, odd_rows, prose, words_of
 
 RULE = Similarity(width=3, percent=85)
@@ -111,6 +113,46 @@ def test_floods_of_two_versions_that_just_miss_each_other_cost_linear_work(spark
     assert sum(rows.count() for rows in compared) < 8 * 2000
 
 
+def _templated(count: int) -> tuple[np.ndarray, list[tuple]]:
+    """The values of 12 one-word slots, and the 200-word pages that they fill."""
+    values, words = np.random.default_rng(count).integers(10, size=(count, 12)), _numbers(0, 200)
+    template = " ".join("{}" if n % 16 == 15 else word for n, word in enumerate(words.split()))
+    return values, [(n, template.format(*(f"v{v}" for v in row))) for n, row in enumerate(values)]
+
+
+def test_templated_pages_cost_less_than_all_pairs_and_grow_about_in_proportion(spark, compared):
+    pairs = {}
+    for count in (1000, 4000):
+        values, rows = _templated(count)
+        found = near_duplicate_groups(corpus(spark, rows), RULE, block_documents=250)
+        # Two pages reach 85 percent exactly if seven of their slots agree.
+        is_linked = sum((slot[:, None] == slot).astype(np.int8) for slot in values.T) >= 7
+        (some, others), lowest = np.nonzero(is_linked), np.arange(count)
+        while (lowest[some] != lowest[others]).any():
+            np.minimum.at(lowest, some, lowest[others])
+        assert dict(rows_of(found, "doc_id", "component_id")) == dict(enumerate(lowest))
+        assert len(set(lowest)) < count
+        pairs[count] = sum(n * n // 2 for _, n in compared[-1].groupBy("pivot").count().collect())
+        assert pairs[count] < count * count // 2
+    assert pairs[4000] < 6 * pairs[1000]
+
+
+def test_cutting_a_crowd_parts_no_linked_sets_of_any_sizes(spark):
+    rng, sets = random.Random(14), []
+    for _ in range(600):
+        slots = [(slot, rng.randrange(6)) for slot in range(5) if rng.random() < 0.9]
+        sets.append({*range(-25, 0), *(100 * s + 10 * v + n for s, v in slots for n in range(s))})
+    rows = [(0, n, len(each), shingle) for n, each in enumerate(sets) for shingle in each]
+    shingles = frame(spark, "crowd bigint, doc_id bigint, size int, shingle bigint", rows)
+    seats = grouped(rows_of(split_crowds(shingles, 90, 10)), lambda seat: seat[1])
+    cells = [{cell for cell, _ in seats.get(n, [])} for n in range(len(sets))]
+    met = 0
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        met += bool(cells[a] & cells[b])
+        assert cells[a] & cells[b] or 10 * len(sets[a] & sets[b]) < 9 * len(sets[a] | sets[b])
+    assert met < 0.3 * len(sets) ** 2 / 2
+
+
 def test_a_single_link_between_two_floods_is_found(spark):
     versions = _numbers(0, 100), _numbers(16, 116)
     rows = [(n, f"{versions[n % 2]} copy-{n}") for n in range(400)]
