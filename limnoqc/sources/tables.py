@@ -72,7 +72,10 @@ def _open(
         raise MissingTable(name, path) from error
     if not (files := rows.inputFiles()):
         raise MissingTable(name, path)
-    return with_origin(rows, Origin((path, folder.stamp(entry)))), files
+    # A folder that is given as a pattern has no stamp, so nothing is remembered of its tables.
+    if folder.has(entry):
+        rows = with_origin(rows, Origin((path, folder.stamp(entry))))
+    return rows, files
 
 
 def _typed(header: StructType, name: str) -> StructType:
