@@ -136,7 +136,7 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 
     `base_failed` marks texts too short or repetitive to need a cutoff. `severity` is the greatest
     ratio of a rule's value to its limit, and `worst_rule` that rule; in a tie, the last by name.
-    A text of over a megabyte is split piece by piece, and takes about 20 bytes of memory per word.
+    A text over a megabyte is split piece by piece, and takes about five times its size in memory.
     """
     counts = over_texts(_measure, ", ".join(f"{name} bigint" for name in _STATISTICS), "text")
     rows = documents.select("doc_id", F.col(stratum).alias("stratum"), counts.alias("counts"))
