@@ -3,14 +3,14 @@
 A visit, the samples of one station, type and day, normally has a handful of originals, and a QC
 sample is joined with them. A crowded visit is never expanded into pairs. It is cut into tiles of
 bounded size, and each tile returns only the best original for each of its QC samples. Two totals A
-and B put the index at |A - B| / (A + B) at least, so a QC sample first meets the originals of about
-its own total, and then only those whose total still lets them win. Samples with identical counts
-are searched as one. All of this is exact.
+and B put the index at |A - B| / (A + B) at least, and a taxon that dominates one sample but not the
+other raises that bound. So originals are sorted into bands by their total and, where many have the
+same, their dominant taxon. A QC sample first meets the most promising band, and then only those
+that can still win. Samples with identical counts are searched as one. All of this is exact.
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -35,6 +35,9 @@ TILE_SAMPLES = 1000
 _BAND_RATIO = 1.25
 _ROUNDING = 1e-9
 
+# A dominant taxon gets a band of its own where it fills this share of a tile.
+_OWN_BAND_SHARE = 0.25
+
 _VISIT = ("loc_id", "sample_type", "sample_date")
 _QC_SAMPLE = (*_VISIT, "qc_sample")
 _PAIR = (*_QC_SAMPLE, "sample_num")
@@ -55,14 +58,11 @@ def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFra
         density_profiles(_counted(bioresults, "sample_num"), [*_VISIT, "sample_num"])
         .groupBy(*_VISIT, "taxa", "total")
         .agg(F.min("sample_num").alias("sample_num"), F.count("*").alias("copies"))
-        .withColumn("band", F.floor(F.log(_BAND_RATIO, "total")))
     )
     jobs = [partial(materialize, side) for side in (qc_samples, originals)]
     qc_samples, originals = run_together(links.sparkSession, jobs)
     visits = originals.groupBy(*_VISIT).agg(
-        F.sum("copies").alias("candidate_count"),
-        F.count("*").alias("distinct_originals"),
-        F.collect_set("band").alias("bands"),
+        F.sum("copies").alias("candidate_count"), F.count("*").alias("distinct_originals")
     )
     replicates = join_on(qc_samples.drop("qc_sample").distinct(), visits, _VISIT, "inner")
 
@@ -70,7 +70,8 @@ def best_matches(qc_bioresults: DataFrame, bioresults: DataFrame, links: DataFra
     matches = _compare_by_join(replicates.where(~is_crowded), originals)
     if not visits.where(is_crowded).isEmpty():
         crowded = materialize(replicates.where(is_crowded))
-        matches = matches.unionByName(_compare_band_by_band(crowded, originals))
+        many = join_on(originals, visits.where(is_crowded), _VISIT, "left_semi")
+        matches = matches.unionByName(_compare_band_by_band(crowded, materialize(_in_bands(many))))
     best = matches.groupBy(*_QC_PROFILE, "candidate_count").agg(
         F.min(F.struct("best_index", "sample_num")).alias("best")
     )
@@ -99,13 +100,34 @@ def _compare_by_join(replicates: DataFrame, originals: DataFrame) -> DataFrame:
     return pairs.select(*_QC_PROFILE, "sample_num", "candidate_count", index)
 
 
-def _compare_band_by_band(replicates: DataFrame, originals: DataFrame) -> DataFrame:
-    def with_least_index(band: Column) -> Column:
-        level = F.log(_BAND_RATIO, "total")
-        gap = F.greatest(band - level, level - band - 1, F.lit(0.0))
-        least_index = F.tanh(gap * math.log(_BAND_RATIO) / 2)
-        return F.struct(least_index.alias("least_index"), band.alias("band"))
+def _in_bands(originals: DataFrame) -> DataFrame:
+    """Add each original's `band`, its `peak` density, and the band's `dominant` taxon, if any."""
+    peak = F.array_max("taxa.density")
+    taxon = F.get("taxa.taxacode", F.array_position("taxa.density", peak) - 1)
+    level, kind = F.floor(F.log(_BAND_RATIO, "total")), [*_VISIT, "level", "taxon"]
+    sorted_out = originals.withColumns({"peak": peak, "taxon": taxon, "level": level})
+    is_common = F.count("*") >= _OWN_BAND_SHARE * TILE_SAMPLES
+    common = sorted_out.groupBy(*kind).agg(F.when(is_common, F.col("taxon")).alias("dominant"))
+    banded = salted_lookup(sorted_out, common, kind, "sample_num", "inner")
+    return banded.withColumn("band", F.concat_ws(" ", "level", "dominant"))
 
+
+def _compare_band_by_band(replicates: DataFrame, originals: DataFrame) -> DataFrame:
+    def with_least_index(bounds: Column) -> Column:
+        total, dominant = F.col("total"), bounds.dominant
+        of_dominant = F.zeroifnull(F.try_element_at(F.map_from_entries("taxa"), dominant))
+        ours = F.when(dominant.isNull(), F.array_max("taxa.density")).otherwise(of_dominant)
+        # The differences add up to twice what an original has in excess, less its lead in total.
+        excess = F.greatest(bounds.peak - ours, F.lit(0.0))
+        differences = F.greatest(excess, 2 * excess - (bounds.most - total))
+        if_all_larger = (bounds.least - total) / (bounds.least + total)
+        least_index = F.greatest(differences / (bounds.most + total), if_all_larger)
+        return F.struct(least_index.alias("least_index"), bounds.band.alias("band"))
+
+    extremes = F.min("total").alias("least"), F.max("total").alias("most")
+    bands = originals.groupBy(*_BAND, "dominant").agg(*extremes, F.min("peak").alias("peak"))
+    listed = F.collect_list(F.struct("band", "dominant", "least", "most", "peak")).alias("bands")
+    replicates = join_on(replicates, bands.groupBy(*_VISIT).agg(listed), _VISIT, "inner")
     by_promise = F.sort_array(F.transform("bands", with_least_index))
     first = materialize(_compare_in_tiles(replicates, F.slice(by_promise, 1, 1), originals))
     so_far = first.groupBy(*_QC_PROFILE).agg((F.min("best_index") + _ROUNDING).alias("to_beat"))

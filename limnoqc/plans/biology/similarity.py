@@ -28,6 +28,11 @@ _SAMPLE = ("sample_type", "loc_id", "sample_num")
 _CACHED_TAXA = 1024
 _ROUNDING = 1e-9
 
+# Each further hash in a band cuts chance meetings about fourfold, for two thirds more bands.
+_LEAST_WIDTH = 5
+_SAMPLES_FOR_LEAST_WIDTH = 20_000
+_MEETINGS_CUT_PER_HASH = 4
+
 
 def band_count(width: int, limit: float, recall: float) -> int:
     """How many bands of `width` hashes find a pair right at the limit with the chance `recall`."""
@@ -35,6 +40,12 @@ def band_count(width: int, limit: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - band_matches))
 
 
+def band_width_for(samples: int) -> int:
+    """The hashes per band with which a sample has about as many chance meetings in any archive."""
+    growth = max(samples / _SAMPLES_FOR_LEAST_WIDTH, 1)
+    return _LEAST_WIDTH + math.ceil(math.log(growth, _MEETINGS_CUT_PER_HASH))
+
+
 def _least_overlap(limit: float) -> float:
     """The weighted Jaccard similarity at the limit. The ratio of two totals is never below it."""
     return (1 - limit) / (1 + limit)
@@ -71,17 +82,15 @@ def find_similar_samples(
     bioresults: DataFrame,
     limit: float = BRAY_CURTIS_LIMIT,
     recall: float = 0.99,
-    band_width: int = 5,
+    band_width: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """Pairs of counted samples of one type and two stations whose index is at most `limit`.
 
-    Whether a pair is found depends on its two samples alone, not on the rest of the archive.
-
     Args:
         recall: The chance of finding a pair right at the limit; closer pairs are found more surely.
-        band_width: The hashes per band. Each one more cuts chance meetings about fourfold, for two
-            thirds more bands.
+        band_width: The hashes per band. By default they grow with the archive, and the bands with
+            them, so that the recall is the same at every size.
     """
     if not (0 < limit < 1 and 0 < recall < 1):
         raise ValueError("limit and recall must lie strictly between 0 and 1")
@@ -89,6 +98,7 @@ def find_similar_samples(
     digest = F.unhex(F.sha1(F.to_json(F.struct("sample_type", "taxa"))))
     samples = density_profiles(counted.dropna(subset=list(_SAMPLE)), _SAMPLE)
     samples = materialize(samples.withColumn("profile", digest))
+    band_width = band_width or band_width_for(samples.count())
     bands = band_count(band_width, limit, recall)
     similar = _similar_profiles(samples, limit, _buckets(F.col("taxa"), bands, band_width, seed))
 

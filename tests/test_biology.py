@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnoqc.period import ASSESSMENT_CYCLE
+from limnoqc.plans.biology import matching
 from limnoqc.plans.biology.matching import best_matches
 from limnoqc.plans.biology.merging import Biology
 from limnoqc.plans.biology.screening import compare_whole_samples, screen_pairs
-from limnoqc.plans.biology.similarity import band_count, find_similar_samples
+from limnoqc.plans.biology.similarity import band_count, band_width_for, find_similar_samples
 from limnoqc.plans.biology.taxonomy import compare_taxon_lists
 from tests.building import table, tables
 from tests.comparing import assert_same_rows, rows_of
@@ -109,6 +110,41 @@ def test_best_match_is_exact_on_a_crowded_day(spark, monkeypatch, tile_samples):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_among_equal_totals_a_sample_meets_only_those_of_its_dominant_taxon(spark, monkeypatch):
+    def recorded(replicates, bands, originals):
+        visits.append(replicates.agg(F.sum(F.size(bands))).first()[0])
+        return compare(replicates, bands, originals)
+
+    def profile(number):
+        rest = rng.uniform(5, 20)
+        return {f"T{number % 20}": 100 - rest, "common": rest}
+
+    rng, compare, visits = random.Random(9), matching._compare_in_tiles, []
+    monkeypatch.setattr(matching, "_compare_in_tiles", recorded)
+    monkeypatch.setattr(matching, "TILE_SAMPLES", 20)
+    originals, replicates = ({f"20230615-{n}": profile(n) for n in range(k)} for k in (200, 40))
+    qc_counts, og_counts = (
+        [row for name, taxa in samples.items() for row in counts(taxa, **{column: name})]
+        for samples, column in ((replicates, "qc_sample"), (originals, "sample_num"))
+    )
+    sources = tables(spark, qc_bioresults=qc_counts, bioresults=og_counts)
+    found = best_matches(sources["qc_bioresults"], sources["bioresults"], sources["qc_biosamples"])
+    assert dict(rows_of(found, "qc_sample", "best_sample")) == {
+        name: min(originals, key=lambda other: index_of(taxa, originals[other]))
+        for name, taxa in replicates.items()
+    }
+    assert visits == [len(replicates), 0]
+
+
+def test_chance_meetings_grow_far_slower_than_the_pairs_of_an_archive():
+    def meetings(samples):
+        width = band_width_for(samples)
+        return samples**2 * band_count(width, 0.25, 0.99) / 4**width
+
+    assert band_width_for(0) == band_width_for(20_000) == 5
+    assert meetings(20_000 * 1000) < 1000**1.4 * meetings(20_000)
+
+
 def test_similarity_search_finds_nine_in_ten_pairs_and_no_false_one(spark):
     rng = random.Random(9)
     profiles = [random_profile(rng) for _ in range(200)]
