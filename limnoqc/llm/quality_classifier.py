@@ -1,9 +1,10 @@
 """Score the quality of documents from few labels, by co-training (Blum and Mitchell, 1998).
 
-Two logistic regressions see a document differently. The content view has its words, characters and
-repetitions; the metadata view has where it is from and how it is laid out. In each exchange both
-score all unlabelled documents, and each learns from those the other is sure of. Each view is
-calibrated on labels it was not fitted to, so adding their evidence weighs a weak view lightly.
+Two logistic regressions see a document differently. The content view reads only the text: its
+hashed words, its characters and its repetitions. The metadata view reads only other columns. In
+each exchange both score all unlabelled documents, and each learns from those the other is sure of.
+Each view is calibrated on labels it was not fitted to, so adding their evidence weighs a weak view
+lightly.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -18,22 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoqc.llm.logistic import Design, fit_logistic, sigmoid
 from limnoqc.llm.sampling import balanced_sample
 from limnoqc.llm.tables import quality_labels, read_corpus_table
-from limnoqc.llm.tasks import over_texts, rows_as_binary, struct_of
+from limnoqc.llm.tasks import lists_of, over_texts, rows_as_binary, struct_of
 from limnoqc.llm.words import byte_counts, flat_bytes, word_hashes
 from limnoqc.workspace import materialize
 
 VIEWS = ("content", "metadata")
 
-_WORD_BUCKETS = 128
-_METADATA_BUCKETS = 256
+WORD_BUCKETS = 2**20
+METADATA_BUCKETS = 2**16
+
 _ASCII = 128
-# Per document, one byte each: whether it has words, two measures of repetition, the shares of the
-# word buckets, of the ASCII characters and of all other bytes. Its metadata buckets follow.
-_CONTENT_FEATURES = 3 + _WORD_BUCKETS + _ASCII + 1
+# A text's profile, one byte each: whether it has words, two measures of repetition, and the shares
+# of the ASCII characters and of all other bytes.
+_PROFILE_BYTES = 3 + _ASCII + 1
 
-_PENALTIES = {"content": 0.01, "metadata": 3.0, "calibration": 0.01}
+_DENSE_PENALTY = 0.01
+_SPARSE_PENALTIES = {"content": 0.3, "metadata": 6.0}
 _FOLDS = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
 
@@ -43,90 +48,78 @@ class CoTraining:
     """How a quality classifier is trained.
 
     Attributes:
-        metadata: The categorical columns of the metadata view, beside size and line layout.
-        max_labels: The bound on the sample of labelled documents that is fitted.
+        categories: The columns of the metadata view whose values are names.
+        amounts: Its numeric columns, which count by their magnitude in half powers of two.
+        max_labels: The bound on the sample of labelled documents that is fitted. Fitting takes
+            about 50 bytes of memory for each distinct word of each of them.
         exchanges: How often the views teach each other.
         max_pseudo_labels: The bound on the pseudo-labels of the last exchange; earlier ones take
             fewer. They are drawn from all the documents on which a view is confident.
         confidence: The calibrated probability from which a view passes its label on.
     """
 
-    metadata: Sequence[str] = ("source", "lang")
+    categories: Sequence[str] = ("source", "lang")
+    amounts: Sequence[str] = ("n_chars",)
     max_labels: int = 8000
     exchanges: int = 3
     max_pseudo_labels: int = 6000
     confidence: float = 0.9
 
 
-def _word_counts(hashes: np.ndarray) -> list[int]:
-    """A text's words; those equal to the last, and to any earlier one; and those of each bucket."""
+def _levels(counts: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    """The square roots of shares, in a byte each."""
+    return np.rint(255 * np.sqrt(counts / np.maximum(total, 1))).astype(np.uint8)
+
+
+def _words(hashes: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """A text's words, those equal to the last and to any earlier one; and its buckets' levels."""
     repeats = [np.count_nonzero(each[1:] == each[:-1]) for each in (hashes, np.sort(hashes))]
-    buckets = np.bincount((hashes % _WORD_BUCKETS).view(np.int64), minlength=_WORD_BUCKETS)
-    return [len(hashes), *repeats, *buckets.tolist()]
+    buckets, counts = np.unique(hashes.astype(np.uint32) % WORD_BUCKETS, return_counts=True)
+    return [len(hashes), *repeats], buckets << 8 | _levels(counts, len(hashes))
 
 
-def _encode(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    (hashes, n_words), count = word_hashes(texts), len(texts)
-    by_word = np.array([_word_counts(each) for each in np.split(hashes, np.cumsum(n_words)[:-1])])
+def _encode(texts: pa.Array) -> pa.Array:
+    hashes, n_words = word_hashes(texts)
+    by_word, entries = zip(*map(_words, np.split(hashes, np.cumsum(n_words)[:-1])))
     by_byte = np.add.reduceat(byte_counts(texts), np.arange(_ASCII + 1), axis=1)
-    shares = np.hstack(
-        [
-            by_word / np.maximum(n_words, 1)[:, None],
-            by_byte / np.maximum(by_byte.sum(axis=1, keepdims=True), 1),
-        ]
+    profile = [
+        _levels(np.array(by_word), n_words[:, None]),
+        _levels(by_byte, by_byte.sum(axis=1, keepdims=True)),
+    ]
+    return struct_of(
+        profile=rows_as_binary(np.hstack(profile)).cast(pa.binary()),
+        words=lists_of(np.concatenate(entries).view(np.int32), np.array([*map(len, entries)])),
+    )
+
+
+def _features(settings: CoTraining) -> Column:
+    """Both views of a document: a profile, and four bytes per distinct word and metadata feature.
+
+    The metadata features are the value of each column, and of each pair of columns.
+    """
+    content = over_texts(_encode, "profile binary, words array<int>", "text")
+    magnitudes = [F.floor(2 * F.log2(amount)) for amount in settings.amounts]
+    values = [F.hash(F.lit(n), each) for n, each in enumerate([*settings.categories, *magnitudes])]
+    values += [F.hash(*pair) for pair in combinations(values, 2)]
+    buckets = F.array(*(F.pmod(value, METADATA_BUCKETS) for value in values)).cast("array<int>")
+    return F.struct(
+        content.profile.alias("profile"), content.words.alias("words"), buckets.alias("metadata")
     )
-    columns = [np.rint(255 * np.sqrt(shares)), metadata.flatten().to_numpy().reshape(count, -1)]
-    return rows_as_binary(np.hstack(columns).astype(np.uint8)).cast(pa.binary())
-
-
-def _features(metadata: Sequence[str]) -> Column:
-    """Both views of a document in a few hundred bytes."""
-    size = F.octet_length("text")
-    lines = size - F.octet_length(F.replace("text", F.lit("\n"))) + 1
-    layout = [F.floor(2 * F.log2(amount)) for amount in (size, lines, size / lines)]
-    values = [*map(F.col, metadata), *layout]
-    buckets = [F.pmod(F.hash(F.lit(n), value), _METADATA_BUCKETS) for n, value in enumerate(values)]
-    return over_texts(_encode, "binary", "text", F.array(*buckets))
-
-
-def _design(features: pa.Array, view: str) -> np.ndarray:
-    """The matrix of one view, with a last column of ones."""
-    content, lengths = flat_bytes(features)
-    rows = content.reshape(-1, lengths.max(initial=_CONTENT_FEATURES))
-    if view == "content":
-        values = rows[:, :_CONTENT_FEATURES] / 255
-    else:
-        values = np.zeros((len(rows), _METADATA_BUCKETS))
-        np.put_along_axis(values, rows[:, _CONTENT_FEATURES:], 1, axis=1)
-    return np.column_stack([values, np.ones(len(rows))])
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-def fit_logistic(
-    design: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float, start: np.ndarray
-) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps, until they promise no further gain."""
-
-    def loss(coefficients: np.ndarray) -> float:
-        margins = design @ coefficients
-        errors = np.logaddexp(0, margins) - targets * margins
-        return weights @ errors + penalty / 2 * coefficients @ coefficients
-
-    fitted = start
-    while True:
-        chances = _sigmoid(design @ fitted)
-        slope = design.T @ (weights * (chances - targets)) + penalty * fitted
-        scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(fitted)), slope)
-        if slope @ step < 1e-3:
-            return fitted - step
-        current = loss(fitted)
-        while loss(fitted - step) > current - slope @ step / 4:
-            step /= 2
-        fitted = fitted - step
+
+
+def _profiles(features: pa.StructArray) -> np.ndarray:
+    return flat_bytes(features.field("profile"))[0].reshape(-1, _PROFILE_BYTES)
+
+
+def _design(features: pa.StructArray, view: str) -> Design:
+    """The matrix of one view, with a first column of ones."""
+    lists = features.field("words" if view == "content" else "metadata")
+    lengths, entries = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().astype(np.intp)
+    ones = np.ones((len(features), 1))
+    if view == "metadata":
+        return Design(ones, lengths, entries, np.ones(len(entries)), METADATA_BUCKETS)
+    dense = np.hstack([ones, _profiles(features) / 255])
+    return Design(dense, lengths, entries >> 8, (entries & 255) / 255, WORD_BUCKETS)
 
 
 class _Examples(NamedTuple):
@@ -142,26 +135,28 @@ class _Examples(NamedTuple):
 
 def _fit_view(view: str, labelled: _Examples, taught: _Examples) -> np.ndarray:
     """Coefficients that give the view's evidence: the log likelihood ratio of good to bad."""
-    design = np.vstack([_design(labelled.features, view), _design(taught.features, view)])
+    whole = _design(pa.concat_arrays([labelled.features, taught.features]), view)
+    design, places = whole.compacted()
     targets, known = np.r_[labelled.is_good, taught.is_good], len(labelled.is_good)
     weights = np.where(np.arange(len(targets)) < known, 1, _PSEUDO_LABEL_WEIGHT)
-    fitted = fit_logistic(design, targets, weights, _PENALTIES[view], np.zeros(design.shape[1]))
+    penalties = np.where(places < design.dense_width, _DENSE_PENALTY, _SPARSE_PENALTIES[view])
+    fitted = fit_logistic(design, targets, weights, penalties, np.zeros(design.width))
 
     margins, by_label = np.ones((known, 2)), np.argsort(labelled.is_good, kind="stable")
     for fold in range(_FOLDS):
         held_out, others = by_label[fold::_FOLDS], weights.copy()
         others[held_out] = 0
-        refitted = fit_logistic(design, targets, others, _PENALTIES[view], fitted)
-        margins[held_out, 0] = design[held_out] @ refitted
+        refitted = fit_logistic(design, targets, others, penalties, fitted)
+        margins[held_out, 0] = design.margins(refitted)[held_out]
 
     # Platt's softened targets keep the scale finite where the labels separate perfectly.
-    good, penalty = labelled.is_good.sum(), _PENALTIES["calibration"]
+    good, unseen = labelled.is_good.sum(), Design.of(margins)
     softened = np.where(labelled.is_good, (good + 1) / (good + 2), 1 / (known - good + 2))
-    scale, shift = fit_logistic(margins, softened, weights[:known], penalty, np.zeros(2))
-    if scale <= 0:
-        return np.zeros_like(fitted)
-    evidence = scale * fitted
-    evidence[-1] += shift - math.log(good / (known - good))
+    scale, shift = fit_logistic(unseen, softened, weights[:known], _DENSE_PENALTY, np.zeros(2))
+    evidence = np.zeros(whole.width, np.float32)
+    if scale > 0:
+        evidence[places] = scale * fitted
+        evidence[0] += shift - math.log(good / (known - good))
     return evidence
 
 
@@ -169,7 +164,7 @@ def _fit_view(view: str, labelled: _Examples, taught: _Examples) -> np.ndarray:
 class QualityClassifier:
     """The log-odds of a good document, each view's evidence, and the pseudo-labels it learned."""
 
-    metadata: Sequence[str]
+    settings: CoTraining
     prior: float
     evidence: dict[str, np.ndarray]
     pseudo_labels: dict[str, int]
@@ -180,10 +175,11 @@ class QualityClassifier:
         @F.arrow_udf("content double, metadata double, both double")
         def probabilities(encoded: pa.Array) -> pa.Array:
             ratios = dict.fromkeys(VIEWS, np.zeros(len(encoded)))
-            ratios |= {view: _design(encoded, view) @ each for view, each in self.evidence.items()}
+            for view, evidence in self.evidence.items():
+                ratios[view] = _design(encoded, view).margins(evidence)
             ratios["both"] = sum(ratios.values())
-            has_words = flat_bytes(encoded)[0].reshape(len(encoded), -1)[:, 0] > 0
-            chances = {by: _sigmoid(self.prior + each) * has_words for by, each in ratios.items()}
+            has_words = _profiles(encoded)[:, 0] > 0
+            chances = {by: sigmoid(self.prior + each) * has_words for by, each in ratios.items()}
             return struct_of(**chances)
 
         return probabilities(features)
@@ -224,13 +220,13 @@ def train_quality_classifier(
     Texts without words take no part. Unless both labels occur nothing can be told apart, and every
     text gets the smoothed share of good labels, which is one half without any.
     """
-    encoded = documents.select("doc_id", _features(settings.metadata).alias("features"))
+    encoded = documents.select("doc_id", _features(settings).alias("features"))
     pool = materialize(encoded.join(quality_labels(labels), "doc_id", "left"))
-    pool = pool.where(F.substring("features", 1, 1) != F.lit(b"\0"))
+    pool = pool.where(F.substring("features.profile", 1, 1) != F.lit(b"\0"))
     good, bad = pool.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
     prior = math.log((good + 1) / (bad + 1))
     if not good or not bad:
-        return QualityClassifier(settings.metadata, prior, {}, {})
+        return QualityClassifier(settings, prior, {}, {})
 
     known = pool.where(F.isnotnull("is_good"))
     sample = balanced_sample(known, "is_good", "doc_id", settings.max_labels).toArrow()
@@ -238,12 +234,15 @@ def train_quality_classifier(
     if labelled.is_good.all() or not labelled.is_good.any():
         raise ValueError("max_labels is too small to hold both a good and a bad document")
 
+    untaught = _Examples.of(sample.slice(0, 0))
+    alone = {view: _fit_view(view, labelled, untaught) for view in VIEWS}
+
     def fitted(taught: dict[str, _Examples]) -> QualityClassifier:
-        evidence = {view: _fit_view(view, labelled, taught[view]) for view in VIEWS}
         counts = {view: len(examples.is_good) for view, examples in taught.items()}
-        return QualityClassifier(settings.metadata, prior, evidence, counts)
+        refitted = {view: _fit_view(view, labelled, taught[view]) for view in VIEWS if counts[view]}
+        return QualityClassifier(settings, prior, alone | refitted, counts)
 
-    classifier = fitted(dict.fromkeys(VIEWS, _Examples.of(sample.slice(0, 0))))
+    classifier = fitted(dict.fromkeys(VIEWS, untaught))
     unlabelled = pool.where(F.isnull("is_good"))
     for exchange in range(1, settings.exchanges + 1):
         size = settings.max_pseudo_labels * exchange // settings.exchanges
@@ -260,7 +259,7 @@ def classify_quality(
     metadata is a value like any other. Repeated rows get the same scores. No shuffle is needed.
     A long text is split piece by piece, and takes about 20 bytes of memory per word.
     """
-    scores = classifier.scores(_features(classifier.metadata))
+    scores = classifier.scores(_features(classifier.settings))
     views = {f"{view}_score": scores[view] for view in VIEWS}
     return documents.withColumns({"score": scores.both, "kept": scores.both >= threshold, **views})
 
@@ -269,7 +268,7 @@ def good_documents(
     documents: DataFrame, classifier: QualityClassifier, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that `classify_quality` keeps, with their columns unchanged."""
-    return documents.where(classifier.scores(_features(classifier.metadata)).both >= threshold)
+    return documents.where(classifier.scores(_features(classifier.settings)).both >= threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from limnoqc.llm import quality_classifier
+from limnoqc.llm.logistic import Design, fit_logistic
 from limnoqc.llm.quality_classifier import (
     CoTraining,
     classify_quality,
-    fit_logistic,
     good_documents,
     quality_scores,
     train_quality_classifier,
@@ -24,11 +26,94 @@ def test_the_regression_ends_where_its_gradient_vanishes():
     rng = np.random.default_rng(0)
     design, weights = rng.normal(size=(300, 4)), rng.random(300)
     targets = (design[:, 0] > 0).astype(float)
-    fitted = fit_logistic(design, targets, weights, 0.1, np.full(4, -20.0))
+    fitted = fit_logistic(Design.of(design), targets, weights, 0.1, np.full(4, -20.0))
     chances = 1 / (1 + np.exp(-design @ fitted))
     assert design.T @ (weights * (chances - targets)) == pytest.approx(-0.1 * fitted, abs=1e-2)
 
 
+def test_sparse_columns_are_fitted_like_the_same_columns_written_out():
+    rng = np.random.default_rng(1)
+    dense, sparse = rng.normal(size=(400, 3)), rng.random((400, 60))
+    sparse[rng.random(sparse.shape) > 0.03] = sparse[:, 7] = sparse[-1] = 0
+    rows, columns = np.nonzero(sparse)
+    design = Design(dense, np.count_nonzero(sparse, axis=1), columns, sparse[rows, columns], 60)
+    matrix = np.hstack([dense, sparse])
+    targets = (matrix @ rng.normal(size=63) > rng.normal(size=400)).astype(float)
+
+    plain = np.zeros(63)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-matrix @ plain))
+        hessian = matrix.T * (chances * (1 - chances)) @ matrix + np.eye(63) / 2
+        plain -= np.linalg.solve(hessian, matrix.T @ (chances - targets) + plain / 2)
+    compact, places = design.compacted()
+    fitted = fit_logistic(compact, targets, np.ones(400), 0.5, np.zeros(compact.width))
+    assert 3 + 7 not in places and fitted == pytest.approx(plain[places], abs=5e-3)
+    assert design.margins(plain) == pytest.approx(matrix @ plain)
+
+
+def test_thousands_of_words_are_told_apart_where_the_characters_are_alike(spark):
+    rng = random.Random(4)
+    # Made-up anagrams: only the words themselves tell the two kinds of text apart.
+    words = sorted({"".join(rng.sample("abcdefghij", 10)) for _ in range(4000)})
+    rows = [(n, " ".join(rng.choices(words[n % 2 :: 2], k=12))) for n in range(2000)]
+    documents, known = corpus(spark, rows), labels(spark, [(n, n % 2) for n in range(1500)])
+    classifier = train_quality_classifier(documents, known, CoTraining(exchanges=0))
+    verdicts = rows_of(classify_quality(documents, classifier), "doc_id", "kept")
+    assert np.mean([kept == n % 2 for n, kept in verdicts if n >= 1500]) > 0.99
+
+
+def _noisy_sources(spark):
+    """Deliberately corrupted odd-numbered texts, from sources that mostly give them away."""
+    rng, rows = random.Random(5), []
+    for n in range(900):
+        text = prose(rng, 40).replace("a", "#", n % 2 * rng.choice([0, 1, 3, 9, 9, 9, 9, 9]))
+        source = rng.choices([n % 2, 1 - n % 2, 2], [40, 1, 10])[0]
+        rows.append((n, text, "aa", f"s{source}"))
+    return corpus(spark, rows), labels(spark, [(n, 1 - n % 2) for n in range(300)])
+
+
+def test_one_exchange_passes_on_exactly_what_the_other_view_is_sure_of(spark, monkeypatch):
+    documents, known = _noisy_sources(spark)
+    alone = train_quality_classifier(documents, known, CoTraining(exchanges=0))
+    encoded = classify_quality(documents.where("doc_id >= 300"), alone).withColumn(
+        "words", quality_classifier._features(alone.settings).words
+    )
+    expected, disputed = {"content": [], "metadata": []}, 0
+    for row in encoded.collect():
+        for student, teacher in (("content", "metadata"), ("metadata", "content")):
+            own, told = row[f"{student}_score"], row[f"{teacher}_score"]
+            if min(own, told) <= 0.2 and max(own, told) >= 0.8:
+                disputed += 1
+            elif not 0.2 < told < 0.8:
+                expected[student].append((row.words, float(told > 0.5)))
+
+    lessons, fit_view = {}, quality_classifier._fit_view
+
+    def recording(view, labelled, taught):
+        lessons[view] = sorted(zip(taught.features.field("words").to_pylist(), taught.is_good))
+        return fit_view(view, labelled, taught)
+
+    monkeypatch.setattr(quality_classifier, "_fit_view", recording)
+    taught = train_quality_classifier(documents, known, CoTraining(exchanges=1, confidence=0.8))
+    assert disputed and all(100 < len(each) < 600 for each in expected.values())
+    assert lessons == {view: sorted(each) for view, each in expected.items()}
+    assert taught.pseudo_labels == {view: len(each) for view, each in expected.items()}
+
+
+def test_neither_view_sees_the_columns_of_the_other(spark):
+    documents, known = _noisy_sources(spark)
+    classifier = train_quality_classifier(documents, known, CoTraining(exchanges=0))
+
+    def scores(**changes) -> np.ndarray:
+        changed = documents.withColumns({name: F.lit(value) for name, value in changes.items()})
+        scored = classify_quality(changed, classifier)
+        return np.array(rows_of(scored, "content_score", "metadata_score"))
+
+    before = scores(unused=0)
+    assert np.isclose(scores(text="a\nb"), before).all(axis=0).tolist() == [False, True]
+    assert np.isclose(scores(source="s0", n_chars=1), before).all(axis=0).tolist() == [True, False]
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     rng = random.Random(10)
     # Deliberately corrupted texts. Labels cover only the first two kinds of document.
