@@ -6,19 +6,22 @@ below `spark.sql.autoBroadcastJoinThreshold` and shuffles it beyond that.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnoqc.operators.skew import GroupSizes, hot_join_keys, key_array
 from limnoqc.session import shuffle_partitions
 
-# Up to this many 8-byte key hashes, or words of a Bloom filter, are broadcast to thin out a table
+# Up to this many 8-byte key hashes, or blocks of a Bloom filter, are broadcast to thin out a table
 # ahead of a shuffle.
 MAX_BROADCAST_HASHES = 2_000_000
-_BLOOM_BITS_PER_KEY = 3
+_BLOOM_BLOCK_WORDS = 8
+_BLOOM_KEYS_PER_BLOCK = 48
+_BLOOM_BITS_SET = 4
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -77,29 +80,45 @@ def salted_left_join(
     return joined.where(is_result).drop("_piece", "_visits", "_matched")
 
 
+def _through_bloom_filter(
+    rows: DataFrame, partners: DataFrame, key_hash: Column, blocks: int
+) -> DataFrame:
+    """The rows whose bits the partners have all set. A key's bits lie in one word of one block."""
+    block = F.pmod(key_hash, F.lit(blocks))
+    word = F.pmod(F.hash(key_hash), F.lit(_BLOOM_BLOCK_WORDS))
+    places = (F.hash(key_hash, F.lit(number)) for number in range(_BLOOM_BITS_SET))
+    singly = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, another: some.bitwiseOR(another), singly)
+    marks = partners.select(block.alias("_block"), word.alias("_word"), bits.alias("_bits"))
+    words = [
+        F.bit_or(F.when(F.col("_word") == number, F.col("_bits")).otherwise(0))
+        for number in range(_BLOOM_BLOCK_WORDS)
+    ]
+    bloom = F.broadcast(marks.groupBy("_block").agg(F.array(*words).alias("_words")))
+    may_match = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    return rows.join(bloom, may_match, "left_semi")
+
+
 def without_most_unmatched(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], partner_rows: float | None = None
 ) -> DataFrame:
     """Shed rows that a later join with `partners` would not match, if that needs no shuffle.
 
     Every row with a partner stays. The partners' key hashes are broadcast as they are if they are
-    few, and otherwise folded into a Bloom filter of the same bounded size, one word per key.
-    That filter fills up at some tens of millions of keys; bucketed tables have no such limit.
+    few, and otherwise folded into a Bloom filter of about 11 bits per partner, which lets one
+    unmatched row in sixty through. The filter stops growing at 128 MB of bits, or 96 million
+    partners, and sheds less and less beyond that; bucketed tables have no such limit.
 
     Args:
         partner_rows: No fewer than the rows of `partners`, if already known.
     """
     key_hash = F.xxhash64(*keys)
-    if (partners.count() if partner_rows is None else partner_rows) <= MAX_BROADCAST_HASHES:
+    partner_rows = partners.count() if partner_rows is None else partner_rows
+    if partner_rows <= MAX_BROADCAST_HASHES:
         hashes = F.broadcast(partners.select(key_hash.alias("_partner")))
         return rows.join(hashes, key_hash == F.col("_partner"), "left_semi")
-    word = F.pmod(key_hash, F.lit(MAX_BROADCAST_HASHES))
-    places = (F.hash(key_hash, F.lit(number)) for number in range(_BLOOM_BITS_PER_KEY))
-    singly = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    bits = reduce(lambda some, another: some.bitwiseOR(another), singly)
-    words = F.broadcast(partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(words, may_match, "left_semi")
+    blocks = math.ceil(min(partner_rows / _BLOOM_KEYS_PER_BLOCK, MAX_BROADCAST_HASHES))
+    return _through_bloom_filter(rows, partners, key_hash, blocks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -135,6 +135,14 @@ def test_thinning_out_keeps_every_partner_by_hashes_or_by_a_bloom_filter(
     assert set(keys[:101]) <= set(kept) and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize("partners", [10_000, 100_000, 240_000])
+def test_a_bloom_filter_sheds_as_much_for_many_keys_as_for_few(spark, monkeypatch, partners):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 5000)
+    kept = without_most_unmatched(spark.range(partners + 100_000), spark.range(partners), ["id"])
+    matched, total = kept.agg(F.count_if(F.col("id") < partners), F.count("*")).first()
+    assert matched == partners and total - matched < 2000
+
+
 def test_a_lookup_is_a_null_safe_left_join_whether_broadcast_or_salted(either_spark):
     rows = list(zip(KEYS * 10, range(1000)))
     values = {"hot": 1, None: 2, "a": 3, "unused": 4}
