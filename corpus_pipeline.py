@@ -16,6 +16,7 @@ from limnoqc.llm.near_duplicates import drop_near_duplicates
 from limnoqc.llm.packing import pack_documents
 from limnoqc.llm.quality_classifier import good_documents, train_quality_classifier
 from limnoqc.llm.tables import read_corpus_table
+from limnoqc.session import use_small_batches
 from limnoqc.workspace import new_folder
 
 
@@ -24,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A score of exactly one half stays. Repeated rows all stay or all go.
     """
+    use_small_batches(spark)
     classifier = train_quality_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
     return good_documents(docs, classifier)
 
@@ -33,11 +35,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words are in no group, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder and correct `n_chars` there. All rows stay."""
+    use_small_batches(spark)
     return redact_secrets(docs, length_column="n_chars")
 
 
@@ -46,6 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows count one by one, also where a source's budget ends among them.
     """
+    use_small_batches(spark)
     return mixed_documents(mix_sources(docs, repeating_weights(docs)))
 
 
@@ -54,6 +59,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated row is packed once for each time it occurs.
     """
+    use_small_batches(spark)
     return pack_documents(docs)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # No result depends on these settings; the library runs on any session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    _BATCH_BYTES_SETTING: "4000000",
 }
 
 _MAX_CONCURRENT_JOBS = 8
@@ -38,6 +41,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the recommended Arrow batch size, unless it has one.
+
+    A Python task holds its batch several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, RECOMMENDED_SETTINGS[_BATCH_BYTES_SETTING])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
