@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from limnoqc.llm.tasks import over_texts, rows_as_binary
-from limnoqc.llm.words import Words, scramble
+from limnoqc.llm.words import scramble, word_hashes
 
 SAMPLES = 128
 
@@ -64,12 +64,13 @@ def weighted_samples(terms: np.ndarray, weights: np.ndarray, samples: int = SAMP
 def fingerprint(text: Column | str, samples: int = SAMPLES) -> Column:
     """The fingerprint of a whole text, two bytes per sample. It depends on nothing else.
 
-    Equal texts have equal fingerprints, and so do all texts that are null or have no word.
+    Equal texts have equal fingerprints, and so do all texts that are null or have no word. A long
+    text is split piece by piece, and takes about 20 bytes of memory per word.
     """
 
     def sampled(texts: pa.Array) -> pa.Array:
-        words, rows = Words.of(pc.ascii_lower(texts)), []
-        for hashes in np.split(words.hashes(), np.cumsum(words.counts)[:-1]):
+        (words, counts), rows = word_hashes(pc.ascii_lower(texts)), []
+        for hashes in np.split(words, np.cumsum(counts)[:-1]):
             terms, occurrences = np.unique(hashes, return_counts=True)
             rows.append(weighted_samples(terms, 1 + np.log(occurrences), samples))
         return rows_as_binary(np.array(rows).astype(f"<u{_SAMPLE_BYTES}")).cast(pa.binary())

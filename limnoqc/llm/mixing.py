@@ -22,6 +22,7 @@ from limnoqc.llm.tasks import over_texts, struct_of
 from limnoqc.llm.words import WHITE_SPACE, byte_counts, word_counts
 from limnoqc.operators.lookups import look_up
 from limnoqc.operators.running import with_total_before
+from limnoqc.session import use_small_batches
 from limnoqc.workspace import materialize
 
 MIN_QUALITY = 0.01
@@ -88,7 +89,8 @@ def mix_sources(
     `target`, `copies`, the words `taken`, and the input row as `document`. Documents stay whole, so
     a source misses its target by at most half of one. A null source is a source, and a text without
     words is never taken. Rows with equal keys, such as repeated ones, follow each other in the
-    queue, and only as many of them are taken as the target has room for.
+    queue, and only as many of them are taken as the target has room for. A long text is
+    measured piece by piece.
 
     Args:
         weights: `source` and `weight`. Repeats add up; an unlisted source is left out of the mix.
@@ -157,5 +159,6 @@ def mixed_documents(mix: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2, 3 in turn, up to three epochs."""
+    use_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(documents, repeating_weights(documents)).drop("document")

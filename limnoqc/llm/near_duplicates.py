@@ -31,7 +31,7 @@ from limnoqc.llm.tasks import lists_of, over_texts
 from limnoqc.operators.components import connected_components
 from limnoqc.operators.joins import MAX_BROADCAST_HASHES
 from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
-from limnoqc.session import broadcasts_allowed, shuffle_partitions
+from limnoqc.session import broadcasts_allowed, shuffle_partitions, use_small_batches
 from limnoqc.workspace import materialize, materialize_as_table
 
 BLOCK_DOCUMENTS = 500
@@ -321,5 +321,6 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by three-word shingles at 85 percent or more."""
+    use_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(documents, Similarity(width=3, percent=85))

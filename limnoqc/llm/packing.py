@@ -14,6 +14,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,9 @@ from tokenizers import Tokenizer
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import SLICE_BYTES, prepare_tasks, slices, struct_of
 from limnoqc.llm.words import Words, flat_bytes
+from limnoqc.llm.words import pieces as text_pieces
 from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups
-from limnoqc.session import shuffle_partitions
+from limnoqc.session import shuffle_partitions, use_small_batches
 from limnoqc.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -43,6 +45,7 @@ _ID_BYTES = 4
 _REMEMBERED_BYTES = 48 * 2**20
 _REMEMBERED_BATCHES = 1000
 _WORDS_PER_CALL = 4096
+_PIECES_PER_BATCH = 512
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -63,6 +66,9 @@ class _Encoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def word_by_word(self, texts: pa.Array) -> list[bytes]:
+        return [b"".join(parts) for parts in zip(*map(self._words, text_pieces(texts)))]
+
+    def _words(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         content, lengths = flat_bytes(self._recall(words.vocabulary).take(words.ids))
         ends = np.r_[0, np.cumsum(lengths)][np.cumsum(words.counts)]
@@ -109,7 +115,8 @@ def cut_into_pieces(
     Args:
         tokenizer_path: A `tokenizers` JSON file. Only the submitting process has to see it.
         word_by_word: Several times faster, and the same ids, for a tokenizer that drops white
-            space and never merges across it.
+            space and never merges across it. A long text is then split a part at a time, and
+            takes about 8 bytes of memory per token; otherwise the tokenizer sees it at once.
     """
     spark = documents.sparkSession
     prepare_tasks(spark)
@@ -127,13 +134,14 @@ def cut_into_pieces(
         for batch in batches:
             for texts, doc_ids in slices(batch["text"], batch["doc_id"], max_bytes=2 * SLICE_BYTES):
                 encoded = encoder.word_by_word(texts) if word_by_word else encoder.whole(texts)
-                pieces = [
+                pieces = (
                     piece
                     for doc_id, ids in zip(doc_ids.to_pylist(), encoded)
                     for piece in pieces_of(doc_id, ids + ending)
-                ]
-                columns = list(map(pa.array, zip(*pieces), _PIECE_TYPES))
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+                )
+                while some := list(islice(pieces, _PIECES_PER_BATCH)):
+                    columns = list(map(pa.array, zip(*some), _PIECE_TYPES))
+                    yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     rows = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return rows.mapInArrow(cut, _PIECE_SCHEMA)
@@ -287,5 +295,6 @@ def packing_manifest(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the 4096-token sequences, with its checksum."""
+    use_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
     return pack_documents(documents, tokenizer_dir, with_ids=False)

@@ -19,8 +19,6 @@ from limnoqc.workspace import new_folder
 
 SLICE_BYTES = 2**20
 _SLICE_ROWS = 4096
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4_000_000
 
 _ARCHIVE = "limnoqc-tasks.zip"
 _shipping = threading.Lock()
@@ -28,17 +26,6 @@ _supplied_applications: set[str] = set()
 
 
 def prepare_tasks(spark: SparkSession) -> None:
-    """Ready a session for the operators: ship the library, and keep Arrow batches small.
-
-    A task holds its batch several times over outside the heap. A size that the session has been
-    given is left as it is.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks, unless it was submitted as an archive already."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:

@@ -89,9 +89,11 @@ def byte_counts(texts: pa.Array) -> np.ndarray:
 
 def word_counts(texts: pa.Array) -> np.ndarray:
     """The number of words in each text."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    parts = pc.list_value_length(pc.ascii_split_whitespace(trimmed)).to_numpy().astype(np.int64)
-    return parts * (pc.binary_length(trimmed).to_numpy() > 0)
+    counts = np.zeros(len(texts), np.int64)
+    for trimmed in map(pc.ascii_trim_whitespace, pieces(texts)):
+        parts = pc.list_value_length(pc.ascii_split_whitespace(trimmed)).to_numpy()
+        counts += parts * (pc.binary_length(trimmed).to_numpy() > 0)
+    return counts
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from limnoqc.llm import filter_audit, likelihood, quality_classifier, quality_rules
+from limnoqc.llm.fingerprints import fingerprint
 from limnoqc.llm.minmax import Similarity
 from limnoqc.llm.sampling import balanced_sample
 from limnoqc.llm.tasks import slices
 from limnoqc.llm.words import Words, byte_counts, word_counts
+from limnoqc.session import use_small_batches
 from tests.building import frame
 from tests.comparing import grouped, rows_of
 from tests.llm.corpus import words_of
@@ -53,7 +55,8 @@ def test_a_text_gives_the_same_results_whole_and_in_pieces(parts):
         return [
             filter_audit._measure(text),
             quality_rules._measure(text),
-            quality_classifier._encode(text, pa.array([[1]])),
+            quality_classifier._encode(text),
+            word_counts(text).tolist(),
             rule.sketch(text),
             rule.overlaps(pa.array(["".join(parts), "a a " + "".join(parts[3:])])).tolist(),
             np.concatenate([each for each, _ in terms]).tolist(),
@@ -68,6 +71,18 @@ def test_a_text_gives_the_same_results_whole_and_in_pieces(parts):
         assert results() == whole
 
 
+def test_building_a_column_changes_no_session_setting(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    recommended = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        fingerprint("text")
+        assert spark.conf.get(setting, None) is None
+    finally:
+        use_small_batches(spark)
+    assert spark.conf.get(setting) == recommended
+
+
 def test_a_balanced_sample_is_bounded_and_keeps_small_groups_whole(either_spark):
     rows = [("hot", n) for n in range(3000)] + [(None, n) for n in range(3000, 3010)]
     data = frame(either_spark, "kind string, id bigint", rows)
