@@ -186,10 +186,17 @@ class QualityClassifier:
         return probabilities(features)
 
 
+def _with_features(sample: DataFrame, pool: DataFrame) -> pa.Table:
+    """Fetch the features of a bounded sample of the pool's rows, so that none is ever shuffled."""
+    fetched = pool.select("row", "features").join(F.broadcast(sample), "row")
+    return fetched.toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
+
+
 def _pseudo_labels(
-    unlabelled: DataFrame, classifier: QualityClassifier, confidence: float, size: int
+    pool: DataFrame, labels: DataFrame, classifier: QualityClassifier, size: int
 ) -> dict[str, _Examples]:
     """For each view, documents that the other is sure of, unless it is as sure of the opposite."""
+    confidence = classifier.settings.confidence
 
     def verdict(view: str) -> Column:
         score = F.col("scores")[view]
@@ -202,13 +209,14 @@ def _pseudo_labels(
         )
         for student, teacher in zip(VIEWS, reversed(VIEWS))
     ]
+    scored = materialize(pool.withColumn("scores", classifier.scores("features")).drop("features"))
     offered = (
-        unlabelled.withColumn("scores", classifier.scores("features"))
-        .select("doc_id", "features", F.explode(F.array(*lessons)).alias("lesson"))
+        scored.join(labels, "doc_id", "left_anti")
+        .select("row", "doc_id", F.explode(F.array(*lessons)).alias("lesson"))
         .where(F.isnotnull("lesson.is_good"))
     )
     chosen = balanced_sample(offered, "lesson", "doc_id", size)
-    sample = chosen.select("features", "lesson.*").toArrow()
+    sample = _with_features(chosen.select("row", "doc_id", "lesson.*"), pool)
     students = sample["student"].to_numpy()
     return {view: _Examples.of(sample.filter(students == view)) for view in VIEWS}
 
@@ -219,18 +227,20 @@ def train_quality_classifier(
     """Co-train on `documents`, of which `labels` gives the `quality` (1 or 0) of some.
 
     Texts without words take no part. Unless both labels occur nothing can be told apart, and every
-    text gets the smoothed share of good labels, which is one half without any.
+    text gets the smoothed share of good labels, which is one half without any. Features are stored
+    once, in about three quarters of the size of the texts; only ids and scores are shuffled.
     """
     encoded = documents.select("doc_id", _features(settings).alias("features"))
-    pool = materialize(encoded.join(quality_labels(labels), "doc_id", "left"))
+    pool = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     pool = pool.where(F.substring("features.profile", 1, 1) != F.lit(b"\0"))
-    good, bad = pool.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
+    labels = quality_labels(labels)
+    known = materialize(pool.drop("features").join(labels, "doc_id"))
+    good, bad = known.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
     prior = math.log((good + 1) / (bad + 1))
     if not good or not bad:
         return QualityClassifier(settings, prior, {}, {})
 
-    known = pool.where(F.isnotnull("is_good"))
-    sample = balanced_sample(known, "is_good", "doc_id", settings.max_labels).toArrow()
+    sample = _with_features(balanced_sample(known, "is_good", "doc_id", settings.max_labels), pool)
     labelled = _Examples.of(sample)
     if labelled.is_good.all() or not labelled.is_good.any():
         raise ValueError("max_labels is too small to hold both a good and a bad document")
@@ -244,10 +254,9 @@ def train_quality_classifier(
         return QualityClassifier(settings, prior, alone | refitted, counts)
 
     classifier = fitted(dict.fromkeys(VIEWS, untaught))
-    unlabelled = pool.where(F.isnull("is_good"))
     for exchange in range(1, settings.exchanges + 1):
         size = settings.max_pseudo_labels * exchange // settings.exchanges
-        classifier = fitted(_pseudo_labels(unlabelled, classifier, settings.confidence, size))
+        classifier = fitted(_pseudo_labels(pool, labels, classifier, size))
     return classifier
 
 
