@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoqc.operators.joins import union_all
-from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
-from limnoqc.workspace import materialize, materialize_as_table
+from limnoqc.operators.lookups import SALTS, counted_lookup, salted_lookup, salts_used
+from limnoqc.workspace import materialize_as_table, materialize_compactly
 
 # Moving a set to one more cell costs about as much as comparing it with this share of a full cell.
 _COST_OF_A_COPY = 0.1
@@ -58,7 +58,7 @@ def _next_seats(seats: DataFrame, lists: DataFrame) -> DataFrame:
     rest = F.slice("tokens", F.col("used") + 1, F.size("tokens"))
     passed = F.get("tokens", F.col("used")).before
     within_reach = F.filter(rest, lambda token: token.before - passed <= F.col("slack"))
-    reached = seats.join(lists.select("doc_id", "tokens"), "doc_id").select(
+    reached = seats.join(lists.select("doc_id", "tokens").hint("merge"), "doc_id").select(
         *seats.columns, passed.alias("passed"), F.posexplode(within_reach).alias("skipped", "token")
     )
     # The closing token is never used up, so sets that meet under it stay together.
@@ -88,20 +88,22 @@ def split_crowds(shingles: DataFrame, percent: int, cell_size: int) -> DataFrame
     cost = copies * (company + _COST_OF_A_COPY * cell_size)
     while True:
         cost_if_large = F.when(size > cell_size, cost).alias("cost")
-        large = materialize(seats.groupBy("cell").agg(cost_if_large, salts_used("doc_id")).dropna())
+        costs = seats.groupBy("cell").agg(cost_if_large, salts_used("doc_id"))
+        large = materialize_compactly(costs.dropna())
         if large.isEmpty():
             break
-        in_large = salted_lookup(seats, large.select("cell", SALTS), ["cell"], "doc_id", "inner")
-        offered = materialize(_next_seats(in_large, lists))
+        in_large = counted_lookup(seats, large.select("cell", SALTS), ["cell"], "doc_id", "inner")
+        offered = materialize_compactly(_next_seats(in_large, lists))
         parts = offered.groupBy("parent", "cell").agg(F.when(size > 1, cost).alias("cost"))
         parts = parts.groupBy("parent").agg(F.zeroifnull(F.sum("cost"))).toDF("cell", "cost_if_cut")
-        cut = large.join(parts, "cell").where(F.col("cost_if_cut") < _WORTHWHILE * F.col("cost"))
+        is_worthwhile = F.col("cost_if_cut") < _WORTHWHILE * F.col("cost")
+        cut = large.join(parts.hint("merge"), "cell").where(is_worthwhile)
         cut = materialize_as_table(cut.select("cell", SALTS, F.lit(True).alias("is_cut")))
         if cut.isEmpty():
             break
-        settled.append(salted_lookup(seats, cut, ["cell"], "doc_id").where(F.isnull("is_cut")))
+        settled.append(counted_lookup(seats, cut, ["cell"], "doc_id").where(F.isnull("is_cut")))
         parents = cut.select(F.col("cell").alias("parent"), SALTS)
-        taken = salted_lookup(offered, parents, ["parent"], "doc_id", "inner")
+        taken = counted_lookup(offered, parents, ["parent"], "doc_id", "inner")
         seats = materialize_as_table(taken.drop("parent"))
     everyone = union_all(each.select("cell", "doc_id") for each in (*settled, seats))
     return materialize_as_table(everyone)

@@ -15,6 +15,9 @@
 
 So every pair that shares a bucket is either compared exactly, known to be connected already, or
 proven too different.
+
+Every join says how it is to be made. Near copies compress so well, and a text becomes so many rows,
+that Spark would otherwise take large tables for small ones and collect them on the driver.
 """
 
 from __future__ import annotations
@@ -29,10 +32,17 @@ from limnoqc.llm.minmax import SKETCH_TYPE, Similarity
 from limnoqc.llm.tables import read_corpus_table
 from limnoqc.llm.tasks import lists_of, over_texts
 from limnoqc.operators.components import connected_components
-from limnoqc.operators.joins import MAX_BROADCAST_HASHES
-from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
-from limnoqc.session import broadcasts_allowed, shuffle_partitions, use_small_batches
-from limnoqc.workspace import materialize, materialize_as_table
+from limnoqc.operators.joins import probable_matches, split_by_partners
+from limnoqc.operators.lookups import (
+    SALTS,
+    broadcast_only_if_few,
+    counted_lookup,
+    has_few_rows,
+    salted_lookup,
+    salts_used,
+)
+from limnoqc.session import shuffle_partitions, use_small_batches
+from limnoqc.workspace import materialize, materialize_as_table, materialize_compactly
 
 BLOCK_DOCUMENTS = 500
 
@@ -45,11 +55,14 @@ _PLACES_PER_ANCHOR = 8
 
 
 def _with_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on `doc_id` that leaves the texts in place if the ids are few enough."""
-    ids = ids.select("doc_id")
-    if broadcasts_allowed(ids.sparkSession) and ids.count() <= MAX_BROADCAST_HASHES:
-        ids = F.broadcast(ids)
-    return documents.join(ids, "doc_id", how)
+    """A semi or anti join on `doc_id` that leaves the texts of nearly all other ids in place."""
+    keyed = documents.withColumn("_id", F.col("doc_id").cast("bigint"))
+    ids, count = ids.select(F.col("doc_id").alias("_id")), ids.count()
+    if has_few_rows(ids, count):
+        return keyed.join(F.broadcast(ids), "_id", how).drop("_id")
+    probable, others = split_by_partners(keyed, ids, ["_id"], count)
+    joined = probable.join(ids.hint("merge"), "_id", how)
+    return (joined.unionByName(others) if how == "left_anti" else joined).drop("_id")
 
 
 def _dealt_to(blocks: Column) -> Column:
@@ -72,8 +85,8 @@ def _neighbourhoods(sets: DataFrame, block_documents: int) -> DataFrame:
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"), salts_used("doc_id"))
         .where(F.col("size") > 1)
     )
-    members = materialize(
-        salted_lookup(entries, shared, ["bucket"], "doc_id", "inner")
+    members = materialize_compactly(
+        salted_lookup(entries, shared.hint("merge"), ["bucket"], "doc_id", "inner")
         .groupBy("doc_id", "places")
         .agg(F.sum("size").alias("company"), F.explode(F.collect_set("pivot")).alias("pivot"))
     )
@@ -83,7 +96,7 @@ def _neighbourhoods(sets: DataFrame, block_documents: int) -> DataFrame:
         F.max(F.struct("company", "doc_id")).doc_id.alias("centre"),
         salts_used("doc_id"),
     )
-    return salted_lookup(members, sizes, ["pivot"], "doc_id", "inner")
+    return counted_lookup(members, materialize_compactly(sizes), ["pivot"], "doc_id", "inner")
 
 
 def _compare(members: DataFrame, tiles: Column, is_anchor: Column, rule: Similarity) -> DataFrame:
@@ -100,7 +113,7 @@ def _compare(members: DataFrame, tiles: Column, is_anchor: Column, rule: Similar
     # Copies compress so well that adaptive execution would merge their tiles into few tasks.
     seats = seats.repartition(shuffle_partitions(members.sparkSession), "pivot", "tile")
     schema = "pivot bigint, doc_id bigint, root bigint"
-    return materialize(seats.groupBy("pivot", "tile").applyInArrow(roots, schema))
+    return materialize_compactly(seats.groupBy("pivot", "tile").applyInArrow(roots, schema))
 
 
 def _compare_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -156,15 +169,16 @@ def _mark_apart(members: DataFrame, rule: Similarity, block_documents: int) -> D
     sizes = members.groupBy("pivot", "group").agg(F.sum("places").alias("size"))
     large = sizes.where(F.col("size") * _ANCHORED_TILES_PER_BLOCK > block_documents)
     contested = large.groupBy("pivot").count().where(F.col("count") > 1)
-    rivals = materialize(large.join(contested, "pivot", "left_semi").select("group").distinct())
+    rivals = large.join(contested.hint("merge"), "pivot", "left_semi")
+    rivals = materialize_compactly(rivals.select("group").distinct())
     if rivals.isEmpty():
         return members.withColumn("is_apart", F.lit(False))
     texts = members.select("doc_id", "group", "text").distinct()
-    texts = materialize(salted_lookup(texts, rivals, ["group"], "doc_id", "inner"))
-    loners = materialize(_aloof_from_other_groups(texts, rule).where("is_loner"))
+    texts = materialize_compactly(counted_lookup(texts, rivals, ["group"], "doc_id", "inner"))
+    loners = materialize_compactly(_aloof_from_other_groups(texts, rule).where("is_loner"))
     apart = loners.union(_aloof_from_other_groups(_with_ids(texts, loners, "left_anti"), rule))
-    flags = materialize(apart.select("doc_id", F.lit(True).alias("is_apart")))
-    return members.join(flags, "doc_id", "left")
+    flags = materialize_compactly(apart.select("doc_id", F.lit(True).alias("is_apart")))
+    return members.join(broadcast_only_if_few(flags), "doc_id", "left")
 
 
 def _circles() -> Column:
@@ -200,15 +214,14 @@ def _cut_anew(members: DataFrame, rule: Similarity, block_documents: int) -> Dat
     """The members of overlapping neighbourhoods in new ones, which between them hold every link."""
     # Pivots are ids too, and need not be among their own members any more.
     ties = materialize_as_table(members.select("doc_id", F.xxhash64("pivot")).toDF("a", "b"))
-    crowds = materialize_as_table(connected_components(ties))
+    crowds = materialize_as_table(connected_components(ties)).toDF("doc_id", "crowd")
     texts = members.drop("pivot").dropDuplicates(["doc_id"])
-    texts = materialize_as_table(texts.join(crowds.toDF("doc_id", "crowd"), "doc_id"))
+    texts = materialize_as_table(texts.join(broadcast_only_if_few(crowds), "doc_id"))
     shingles = _shingles(texts.select("crowd", "doc_id", "text"), rule)
     cells = split_crowds(shingles, rule.percent, block_documents).toDF("pivot", "doc_id")
-    seats = cells.join(texts.drop("crowd"), "doc_id")
-    layout = _layout(seats, block_documents)
-    placed = salted_lookup(cells, layout, ["pivot"], "doc_id", "inner")
-    return placed.join(texts.drop("crowd"), "doc_id")
+    texts = texts.drop("crowd").hint("merge")
+    layout = materialize_compactly(_layout(cells.join(texts, "doc_id"), block_documents))
+    return counted_lookup(cells, layout, ["pivot"], "doc_id", "inner").join(texts, "doc_id")
 
 
 def _compare_the_rest(
@@ -220,17 +233,17 @@ def _compare_the_rest(
         labels: The groups that are known already.
     """
     aloof = _aloof_from_other_texts(crowded.select("doc_id", "text").distinct(), rule)
-    crowded = crowded.select("pivot", "doc_id", "places", "text")
+    crowded = crowded.select("pivot", "doc_id", "places", "text").hint("merge")
     linkable = crowded.join(aloof, "doc_id", "left").where(~F.col("is_loner").eqNullSafe(True))
-    grouped = linkable.join(labels.toDF("doc_id", "group"), "doc_id", "left")
-    members = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    grouped = linkable.join(broadcast_only_if_few(labels.toDF("doc_id", "group")), "doc_id", "left")
+    members = materialize_compactly(grouped.withColumn("group", F.coalesce("group", "doc_id")))
     members = _mark_apart(members, rule, block_documents)
-    layout = materialize(_layout(members, block_documents))
+    layout = materialize_compactly(_layout(members, block_documents))
     is_costly = F.col("outer_members") * _ANCHORED_TILES_PER_BLOCK > block_documents
-    placed = salted_lookup(members, layout.where(~is_costly), ["pivot"], "doc_id", "inner")
+    placed = counted_lookup(members, layout.where(~is_costly), ["pivot"], "doc_id", "inner")
     costly = layout.where(is_costly).select("pivot", SALTS)
     if not costly.isEmpty():
-        members = salted_lookup(members, costly, ["pivot"], "doc_id", "inner")
+        members = counted_lookup(members, costly, ["pivot"], "doc_id", "inner")
         placed = placed.unionByName(_cut_anew(members, rule, block_documents))
 
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
@@ -246,8 +259,9 @@ def _compare_the_rest(
 def _linked(texts: DataFrame, sets: DataFrame, rule: Similarity, block_documents: int) -> DataFrame:
     """Each set (`node`) that has a confirmed link, with a label for its `component`."""
     members = materialize(_neighbourhoods(sets, block_documents))
-    candidates = _with_ids(texts, members, "left_semi").groupBy("doc_id")
-    members = materialize(members.join(candidates.agg(F.max("text").alias("text")), "doc_id"))
+    candidates = probable_matches(texts, members, ["doc_id"]).groupBy("doc_id")
+    candidates = candidates.agg(F.max("text").alias("text")).hint("merge")
+    members = materialize_compactly(members.join(candidates, "doc_id"))
     roots = _compare_with_anchors(members, rule)
     labels = connected_components(roots.select("doc_id", "root").toDF("a", "b"))
     crowded = members.where(F.col("tiles") > 1)
@@ -276,7 +290,7 @@ def near_duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     sketch = over_texts(rule.sketch, SKETCH_TYPE, "text").alias("sketch")
     sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
-    sets = materialize(
+    sets = materialize_compactly(
         sketches.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
         .groupBy("digest")
         .agg(
@@ -288,12 +302,12 @@ def near_duplicate_groups(
     )
     labels = _linked(texts, sets, rule, block_documents)
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"), salts_used("node"))
-    labels = salted_lookup(labels, lowest, ["component"], "node", "inner")
-    by_set = sets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+    labels = counted_lookup(labels, materialize_compactly(lowest), ["component"], "node", "inner")
+    by_set = sets.join(labels.hint("merge"), F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("lowest", "doc_id").alias("lowest"), SALTS
     )
     component = F.when(F.isnotnull("doc_id"), F.coalesce("lowest", "doc_id"))
-    return salted_lookup(sketches, by_set, ["digest"], "doc_id").select(
+    return salted_lookup(sketches, by_set.hint("merge"), ["digest"], "doc_id").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),

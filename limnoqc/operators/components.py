@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.lookups import SALTS, salted_lookup, salts_used
-from limnoqc.workspace import materialize_step
+from limnoqc.operators.lookups import SALTS, counted_lookup, salts_used
+from limnoqc.session import tasks_for
+from limnoqc.workspace import materialize_compactly, materialize_step
 
 _STEPS_IN_NODE_ORDER = 2
 
@@ -23,18 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is some node of the component; it doesn't depend on the order of the rows.
     """
     contractions = []
-    edges = materialize_step(_simplified(edges), 1)
-    while not edges.isEmpty():
-        step = len(contractions) + 1
-        moves = materialize_step(_first_neighbours(edges, step), step)
+    edges = materialize_compactly(_simplified(edges))
+    while ends := 2 * edges.count():
+        step, tasks = len(contractions) + 1, tasks_for(edges.sparkSession, ends)
+        moves = materialize_step(_first_neighbours(edges, step).coalesce(tasks), step)
         contractions.append(moves.drop(SALTS))
-        edges = salted_lookup(edges, moves.toDF("a", "new_a", SALTS), ["a"], "b", "inner")
-        edges = salted_lookup(edges, moves.toDF("b", "new_b", SALTS), ["b"], "a", "inner")
-        edges = materialize_step(_simplified(edges.select("new_a", "new_b").toDF("a", "b")), step)
+        edges = counted_lookup(edges, moves.toDF("a", "new_a", SALTS), ["a"], "b", "inner", ends)
+        edges = counted_lookup(edges, moves.toDF("b", "new_b", SALTS), ["b"], "a", "inner", ends)
+        edges = _simplified(edges.select("new_a", "new_b").toDF("a", "b"))
+        edges = materialize_step(edges.coalesce(tasks), step)
 
     labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for step, moves in enumerate(reversed(contractions), 1):
-        moved = salted_lookup(moves, labels.toDF("target", "component"), ["target"], "node")
+        moved = counted_lookup(moves, labels.toDF("target", "component"), ["target"], "node")
         labels = moved.select("node", F.coalesce("component", "target").alias("component"))
         labels = materialize_step(labels, step)
     return labels

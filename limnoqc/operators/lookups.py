@@ -18,6 +18,7 @@ from limnoqc.workspace import materialize
 
 SALTS = "_salts"
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 50_000
 
 _SALT_COUNT = 64
 
@@ -47,6 +48,38 @@ def salted_lookup(
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_few_rows(table: DataFrame, table_rows: int | None = None) -> bool:
+    """Whether a stored table of ids and numbers takes but a few megabytes as a broadcast.
+
+    Spark's own guess goes by compressed files, and doesn't expect a row to become many.
+
+    Args:
+        table_rows: No fewer than the rows of `table`, if already known.
+    """
+    if not broadcasts_allowed(table.sparkSession):
+        return False
+    return (table.count() if table_rows is None else table_rows) <= MAX_BROADCAST_ROWS
+
+
+def broadcast_only_if_few(table: DataFrame) -> DataFrame:
+    """Have a table broadcast if it `has_few_rows`, and otherwise neither side of its join."""
+    return table.hint("broadcast" if has_few_rows(table) else "merge")
+
+
+def counted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """A `salted_lookup` that broadcasts the table if it `has_few_rows`, and otherwise nothing."""
+    if has_few_rows(table, table_rows):
+        return join_on(rows, F.broadcast(table.drop(SALTS)), keys, how)
+    return salted_lookup(rows.hint("merge"), table, keys, spread_by, how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """A null-safe left join that broadcasts the table if it measures small, and salts otherwise."""
     table = materialize(table)

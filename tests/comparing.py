@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -80,6 +81,12 @@ def plan_of(frame: DataFrame) -> str:
     return explain(frame._jdf.queryExecution(), "formatted")
 
 
+def moved_columns(plans: Iterable[str], step: str = "Exchange") -> list[set[str]]:
+    """The columns that go into each shuffle, or each other such step, of some formatted plans."""
+    pattern = re.compile(rf"^\(\d+\) {step}\b.*\nInput \[\d+\]: (.*)", re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", found)) for plan in plans for found in pattern.findall(plan)]
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -10,6 +10,7 @@ import pytest
 from limnoqc.operators.skew import HOT_GROUP_ROWS_SETTING
 from limnoqc.session import build_session
 from tests.building import awkward_tables, save_tables
+from tests.comparing import plan_of
 
 # On tiny tables the optimising compiler costs more time than it ever wins back.
 _JVM_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -46,6 +47,21 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all the frames that a test checkpoints or writes."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return frame
+
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: checkpoint(recorded(frame)))
+    monkeypatch.setattr(frame_class, "write", property(lambda frame: write(recorded(frame))))
+    return plans
+
+
 def _sample_data(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

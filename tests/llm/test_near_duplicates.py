@@ -14,8 +14,9 @@ from limnoqc.llm.crowds import split_crowds
 from limnoqc.llm.minmax import Similarity, min_max_signatures
 from limnoqc.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from limnoqc.llm.words import scramble
+from limnoqc.operators.components import connected_components
 from tests.building import frame
-from tests.comparing import assert_same_rows, grouped, rows_of
+from tests.comparing import assert_same_rows, grouped, moved_columns, plan_of, rows_of
 from tests.llm.corpus import corpus, odd_corpus, odd_rows, prose, words_of
 
 RULE = Similarity(width=3, percent=85)
@@ -168,3 +169,23 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert remaining.dtypes == documents.dtypes
     expected = [row for row in dict.fromkeys(odd_rows()) if row[1] != "two words"]
     assert_same_rows(rows_of(remaining, "doc_id", "text", "lang", "source"), expected)
+
+
+def test_beyond_a_few_rows_only_bloom_filters_pass_through_the_driver(
+    spark, stored_plans, monkeypatch
+):
+    monkeypatch.setattr("limnoqc.operators.lookups.MAX_BROADCAST_ROWS", 0)
+    rows = [(n, f"{_numbers(n // 3 * 100, n // 3 * 100 + 60)} copy-{n}") for n in range(600)]
+    remaining = drop_near_duplicates(frame(spark, "doc_id int, text string", rows))
+    assert_same_rows(rows_of(remaining), rows[::3])
+    broadcasts = moved_columns([*stored_plans, plan_of(remaining)], "BroadcastExchange")
+    assert broadcasts and all(columns == {"_block", "_words"} for columns in broadcasts)
+
+
+def test_few_links_take_few_tasks_however_many_partitions_a_shuffle_has(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    labels = connected_components(frame(session, "a int, b int", [(1, 2), (2, 3), (7, 8)]))
+    assert dict(rows_of(labels)) == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+    assert labels.rdd.getNumPartitions() == 2
