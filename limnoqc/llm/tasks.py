@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,32 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from limnoqc.sources.files import Folder
-from limnoqc.workspace import new_folder
+from limnoqc.shipping import prepare_tasks
 
 SLICE_BYTES = 2**20
 _SLICE_ROWS = 4096
 
-_ARCHIVE = "limnoqc-tasks.zip"
-_shipping = threading.Lock()
-_supplied_applications: set[str] = set()
-
-
-def prepare_tasks(spark: SparkSession) -> None:
-    """Make the library importable in tasks, unless it was submitted as an archive already."""
-    package, context = Path(__file__).parents[1], spark.sparkContext
-    with _shipping:
-        if context.applicationId in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for file in package.rglob("*.py"):
-                archive.write(file, file.relative_to(package.parent))
-        folder = Folder(spark, new_folder(spark, "code"))
-        folder.write_bytes(_ARCHIVE, content.getvalue())
-        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
-        _supplied_applications.add(context.applicationId)
-
 
 def slices(
     texts: pa.Array, *others: pa.Array, max_bytes: int = SLICE_BYTES

@@ -4,28 +4,37 @@ A Bray-Curtis index u is a weighted Jaccard similarity of (1 - u) / (1 + u), so
 (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010) puts similar
 samples into a common bucket. Samples with identical counts are searched as one. Only samples of
 different stations that share a bucket and have totals near enough are compared, and exactly so.
+
+A large archive needs hundreds of bands, too many to shuffle a row for each. So bands come in
+families that begin with the same hashes. A profile moves once per family, to the task that holds
+all profiles with that beginning. The task adds the other hashes and compares, and only the similar
+pairs leave it.
 """
 
 from __future__ import annotations
 
-import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoqc.codes import BRAY_CURTIS_LIMIT, COUNTED_PLANKTON_TYPES
 from limnoqc.operators.joins import join_on
-from limnoqc.operators.lookups import salted_lookup, salts_used
-from limnoqc.plans.biology.profiles import as_side, density_profiles, dissimilarity
+from limnoqc.plans.biology.profiles import as_side, density_profiles
+from limnoqc.shipping import prepare_tasks
 from limnoqc.sources.tables import read_table
 from limnoqc.workspace import materialize
 
+BLOCK_PROFILES = 25_000
+
 _SAMPLE = ("sample_type", "loc_id", "sample_num")
 
-_CACHED_TAXA = 1024
+_PROFILES_AT_ONCE = 256
+_DENSITIES_AT_ONCE = 2**21
 _ROUNDING = 1e-9
 
 # Each further hash in a band cuts chance meetings about fourfold, for two thirds more bands.
@@ -33,10 +42,22 @@ _LEAST_WIDTH = 5
 _SAMPLES_FOR_LEAST_WIDTH = 20_000
 _MEETINGS_CUT_PER_HASH = 4
 
+# The bands of a family share their first hashes, and find this share of the pairs that agree there.
+_LEAST_SHARED_HASHES = 2
+_MOST_OWN_HASHES = 7
+_FAMILY_RECALL = 0.8
+
+# With so few profiles in a bucket, comparing them all costs less than hashing them further.
+_FEW_PROFILES = 100
 
-def band_count(width: int, limit: float, recall: float) -> int:
-    """How many bands of `width` hashes find a pair right at the limit with the chance `recall`."""
-    band_matches = _least_overlap(limit) ** width
+
+def band_count(width: int, limit: float, recall: float, followed_up: float = 1.0) -> int:
+    """How many bands of `width` hashes find a pair right at the limit with the chance `recall`.
+
+    Args:
+        followed_up: The chance that a pair which agrees in a band is then compared.
+    """
+    band_matches = followed_up * _least_overlap(limit) ** width
     return math.ceil(math.log(1 - recall) / math.log(1 - band_matches))
 
 
@@ -51,31 +72,74 @@ def _least_overlap(limit: float) -> float:
     return (1 - limit) / (1 + limit)
 
 
-def _buckets(taxa: Column, bands: int, width: int, seed: int) -> Column:
-    """One bucket per band for a profile, from `bands * width` consistent weighted samples."""
-
-    @F.pandas_udf("array<bigint>")
-    def weighted_minhash(taxon_ids: pd.Series, densities: pd.Series) -> pd.Series:
-        hashes = bands * width
-        mixers = np.random.default_rng(seed).integers(0, 2**63, (2, hashes)) | 1
-
-        @functools.lru_cache(_CACHED_TAXA)
-        def draws(taxon_id: int) -> np.ndarray:
-            random = np.random.default_rng([seed, taxon_id % 2**64])
-            step, scale = random.gamma(2.0, size=(2, hashes))
-            return np.stack([step, np.log(scale), random.random(hashes)], dtype=np.float32)
-
-        def buckets(ids: np.ndarray, density: np.ndarray) -> np.ndarray:
-            step, log_scale, offset = np.stack([draws(each) for each in ids.tolist()], axis=1)
-            level = np.floor(np.log(density).astype(np.float32)[:, None] / step + offset)
-            winner = np.argmin(log_scale - step * (level - offset + 1), axis=0)
-            winning_level = level[winner, np.arange(hashes)].astype(np.int64)
-            mixed = ids[winner] * mixers[0] + winning_level * mixers[1]
-            return mixed.reshape(bands, width).sum(axis=1)
+class _Profiles:
+    """The profiles that one task holds, with their entries laid end to end."""
 
-        return pd.Series(map(buckets, taxon_ids, densities), dtype=object)
+    def __init__(self, taxon_ids: pa.Array, densities: pa.Array) -> None:
+        self._lengths = pc.list_value_length(taxon_ids).to_numpy().astype(np.int64)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._densities = pc.list_flatten(densities).to_numpy()
+        ids = pc.list_flatten(taxon_ids).to_numpy()
+        self.taxon_ids, self._taxa = np.unique(ids, return_inverse=True)
 
-    return weighted_minhash(F.transform(taxa.taxacode, lambda code: F.xxhash64(code)), taxa.density)
+    def buckets(self, bands: int, width: int, seeds: list[int]) -> np.ndarray:
+        """Each profile's bucket in each band, from `bands * width` consistent weighted samples."""
+        hashes = bands * width
+        draws = np.empty((3, len(self.taxon_ids), hashes), np.float32)
+        for taxon, taxon_id in enumerate(self.taxon_ids.tolist()):
+            random = np.random.default_rng([*seeds, taxon_id % 2**64])
+            (step, scale), offset = random.gamma(2.0, size=(2, hashes)), random.random(hashes)
+            draws[:, taxon] = step, offset, np.log(scale) + step * (offset - 1)
+        mixers = np.random.default_rng(seeds).integers(0, 2**63, hashes) | 1
+        logs = np.log(self._densities).astype(np.float32)
+
+        buckets = np.empty((len(self._starts), bands), np.int64)
+        for first in range(0, len(buckets), _PROFILES_AT_ONCE):
+            some = slice(first, first + _PROFILES_AT_ONCE)
+            starts, lengths = self._starts[some], self._lengths[some]
+            least = np.full((len(starts), hashes), np.inf, np.float32)
+            for place in range(lengths.max()):
+                entries = starts + np.minimum(place, lengths - 1)
+                step, offset, base = draws.take(self._taxa[entries], axis=1)
+                level = np.floor(logs[entries, None] / step + offset)
+                np.minimum(least, base - step * level, out=least)
+            # The least value follows from the winning taxon and level, and so stands for them.
+            buckets[some] = (least.view(np.int32) * mixers).reshape(-1, bands, width).sum(axis=2)
+        return buckets
+
+    def shared(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair of profiles, the sum of the lesser densities of their shared taxa."""
+        distinct, rows = np.unique(some, return_inverse=True)
+        table = np.zeros((len(distinct), len(self.taxon_ids)))
+        owners, taxa, densities = self._entries(distinct)
+        table[owners, taxa] = densities
+        pairs, taxa, densities = self._entries(others)
+        return np.bincount(pairs, np.minimum(table[rows[pairs], taxa], densities), len(some))
+
+    def _entries(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each entry of some profiles: which of them it belongs to, its taxon and density."""
+        lengths = self._lengths[profiles]
+        owners = np.repeat(np.arange(len(profiles)), lengths)
+        shifts = self._starts[profiles] - (np.cumsum(lengths) - lengths)
+        entries = np.arange(len(owners)) + shifts[owners]
+        return owners, self._taxa[entries], self._densities[entries]
+
+
+def _meetings(buckets: np.ndarray, stations: np.ndarray, at_once: int) -> Iterator[np.ndarray]:
+    """The pairs of rows with one bucket and two stations, as the columns of bounded matrices."""
+    order = np.lexsort((stations, buckets))
+    new_bucket, new_station = (np.diff(each[order]) != 0 for each in (buckets, stations))
+
+    def run_ends(is_new: np.ndarray) -> np.ndarray:
+        ends = np.flatnonzero(np.r_[is_new, True]) + 1
+        return np.repeat(ends, np.diff(ends, prepend=0))
+
+    bucket_ends = run_ends(new_bucket)
+    passed = np.cumsum(bucket_ends - run_ends(new_bucket | new_station))
+    for first in range(0, passed[-1], at_once):
+        numbers = np.arange(first, min(first + at_once, passed[-1]))
+        rows = np.searchsorted(passed, numbers, "right")
+        yield order[np.stack([rows, bucket_ends[rows] - (passed[rows] - numbers)])]
 
 
 def find_similar_samples(
@@ -84,6 +148,7 @@ def find_similar_samples(
     recall: float = 0.99,
     band_width: int | None = None,
     seed: int = 1,
+    block_profiles: int = BLOCK_PROFILES,
 ) -> DataFrame:
     """Pairs of counted samples of one type and two stations whose index is at most `limit`.
 
@@ -91,6 +156,8 @@ def find_similar_samples(
         recall: The chance of finding a pair right at the limit; closer pairs are found more surely.
         band_width: The hashes per band. By default they grow with the archive, and the bands with
             them, so that the recall is the same at every size.
+        block_profiles: About half the profiles that a task holds at most. A larger bucket is
+            searched block against block, which loses no pair.
     """
     if not (0 < limit < 1 and 0 < recall < 1):
         raise ValueError("limit and recall must lie strictly between 0 and 1")
@@ -99,8 +166,12 @@ def find_similar_samples(
     samples = density_profiles(counted.dropna(subset=list(_SAMPLE)), _SAMPLE)
     samples = materialize(samples.withColumn("profile", digest))
     band_width = band_width or band_width_for(samples.count())
-    bands = band_count(band_width, limit, recall)
-    similar = _similar_profiles(samples, limit, _buckets(F.col("taxa"), bands, band_width, seed))
+    shared_hashes = max(min(band_width, _LEAST_SHARED_HASHES), band_width - _MOST_OWN_HASHES)
+    families = band_count(shared_hashes, limit, recall, _FAMILY_RECALL)
+    prepare_tasks(bioresults.sparkSession)
+    profiles = materialize(_distinct_profiles(samples, families, shared_hashes, seed))
+    found = _search(_tiles(profiles, block_profiles), limit, band_width - shared_hashes, seed)
+    similar = materialize(_in_both_directions(found, profiles))
 
     sides = ("profile", "loc_id", "sample_num")
     samples_a = as_side(samples.select("sample_type", *sides), "a", *sides)
@@ -111,40 +182,93 @@ def find_similar_samples(
     )
 
 
-def _similar_profiles(samples: DataFrame, limit: float, buckets: Column) -> DataFrame:
-    """The similar pairs of distinct profiles that could span two stations, in both directions.
+def _distinct_profiles(samples: DataFrame, families: int, width: int, seed: int) -> DataFrame:
+    """Each profile with its `buckets`, one per family. At several stations, it has no `loc_id`."""
+
+    @F.arrow_udf("array<bigint>")
+    def weighted_minhash(taxon_ids: pa.Array, densities: pa.Array) -> pa.Array:
+        buckets = _Profiles(taxon_ids, densities).buckets(families, width, [seed, 0]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, families, np.int32), buckets)
 
-    A profile found at several stations has no `loc_id`, so it also pairs with itself.
-    """
     only_station = F.when(F.min("loc_id") == F.max("loc_id"), F.min("loc_id"))
-    by_profile = samples.groupBy("profile", "sample_type", "taxa", "total")
-    profiles = materialize(by_profile.agg(only_station.alias("loc_id")))
-    members = profiles.select("profile", "loc_id", "sample_type", "total", buckets.alias("buckets"))
-    members = materialize(members).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    bucket = ["sample_type", "bucket"]
-    station = F.xxhash64("loc_id")
-    is_mixed = (F.min(station) < F.max(station)) | F.bool_or(F.isnull("loc_id"))
-    mixed = members.groupBy(*bucket).agg(is_mixed.alias("is_mixed"), salts_used("profile"))
-    mixed = mixed.where("is_mixed").drop("is_mixed")
-    members = materialize(salted_lookup(members, mixed, bucket, "profile", "inner"))
-
-    members_a, members_b = (as_side(members, side, "profile", "loc_id") for side in "ab")
-    totals = ("total_a", "total_b")
-    can_agree = F.least(*totals) >= F.greatest(*totals) * (_least_overlap(limit) - _ROUNDING)
-    met = _with_later_stations(members_a, members_b, bucket).where(can_agree)
-    pair = ("profile_a", "profile_b")
-    pairs = met.select(F.least(*pair), F.greatest(*pair)).toDF(*pair).distinct()
-    for side in "ab":
-        contents = as_side(profiles.select("profile", "taxa", "total"), side, "profile")
-        pairs = join_on(pairs, contents, [f"profile_{side}"], "inner")
+    entries = {
+        "taxon_ids": F.transform("taxa.taxacode", lambda code: F.xxhash64(code)),
+        "densities": F.col("taxa.density"),
+    }
+    return (
+        samples.where(F.col("total") < math.inf)
+        .groupBy("profile", "sample_type", "taxa", "total")
+        .agg(only_station.alias("loc_id"))
+        .withColumns(entries)
+        .withColumn("buckets", weighted_minhash(*entries))
+        .drop("taxa")
+    )
+
 
-    directions = F.array_distinct(F.array(F.array(*pair), F.array(*reversed(pair))))
+def _tiles(profiles: DataFrame, block_profiles: int) -> DataFrame:
+    """Copies of the profiles, such that any two of a bucket share a `family`, `cell` and `tile`."""
+    cells = 2 * profiles.count() // block_profiles + 1
+    members = (
+        profiles.select("*", F.posexplode("buckets").alias("family", "bucket"))
+        .withColumn("bucket", F.xxhash64("sample_type", "bucket"))
+        .withColumn("cell", F.pmod("bucket", F.lit(cells)))
+    )
+    needed = F.greatest(F.ceil(F.count("*") / block_profiles), F.lit(2))
+    layout = materialize(members.groupBy("family", "cell").agg(needed.alias("blocks")))
+    blocks = F.col("blocks")
+    own = F.pmod(F.xxhash64("profile"), blocks)
+    # Every tile searches all its members, so a block needs no tile with itself.
+    others = F.array_remove(F.sequence(F.lit(0), blocks - 1), own)
+    tiles = F.transform(others, lambda other: F.greatest(own, other) * blocks + F.least(own, other))
+    station = F.xxhash64("loc_id", F.when(F.isnull("loc_id"), F.col("profile")))
+    return (
+        members.join(F.broadcast(layout), ["family", "cell"])
+        .withColumn("station", station)
+        .withColumn("tile", F.explode(tiles))
+        .drop("sample_type", "loc_id", "buckets", "blocks")
+    )
+
+
+def _search(tiles: DataFrame, limit: float, own_hashes: int, seed: int) -> DataFrame:
+    """The similar pairs of profiles that could span two stations, once for each tile they share."""
+    names = ["profile_a", "profile_b", "bray_curtis_index"]
+    least_ratio = _least_overlap(limit) - _ROUNDING
+
+    def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        profiles, digests = _Profiles(tile["taxon_ids"], tile["densities"]), tile["profile"]
+        totals, stations, buckets = (tile[n].to_numpy() for n in ("total", "station", "bucket"))
+        company = (np.unique(buckets, return_counts=True)[1] ** 2).sum() / len(tile)
+        buckets, digests = buckets[:, None], digests.combine_chunks()
+        if own_hashes and company > _FEW_PROFILES:
+            bands, family = band_count(own_hashes, limit, _FAMILY_RECALL), tile["family"][0].as_py()
+            buckets = buckets + profiles.buckets(bands, own_hashes, [seed, family + 1])
+
+        at_once = _DENSITIES_AT_ONCE // len(profiles.taxon_ids) + 1
+        for band in range(buckets.shape[1]):
+            for met in _meetings(buckets[:, band], stations, at_once):
+                a, b = met[:, totals[met].min(axis=0) >= least_ratio * totals[met].max(axis=0)]
+                index = 1 - 2 * profiles.shared(a, b) / (totals[a] + totals[b])
+                found = np.flatnonzero(index <= limit)
+                new = found[(buckets[a[found], :band] != buckets[b[found], :band]).all(axis=1)]
+                if len(new):
+                    ends = digests.take(a[new]), digests.take(b[new])
+                    yield pa.record_batch([*ends, index[new]], names)
+
+    schema = "profile_a binary, profile_b binary, bray_curtis_index double"
+    return tiles.groupBy("family", "cell", "tile").applyInArrow(similar_pairs, schema)
+
+
+def _in_both_directions(found: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair once either way. A profile found at several stations also pairs with itself."""
+    pair = ("profile_a", "profile_b")
+    distinct = found.select(F.least(*pair), F.greatest(*pair), "bray_curtis_index").distinct()
     return (
-        pairs.withColumn("bray_curtis_index", dissimilarity("a", "b"))
-        .where(F.col("bray_curtis_index") <= limit)
-        .withColumn("ends", F.explode(directions))
+        distinct.toDF(*found.columns)
+        .withColumn("ends", F.explode(F.array(F.array(*pair), F.array(*reversed(pair)))))
         .select(F.get("ends", 0), F.get("ends", 1), "bray_curtis_index")
-        .toDF(*pair, "bray_curtis_index")
+        .union(profiles.where(F.isnull("loc_id")).select("profile", "profile", F.lit(0.0)))
+        .toDF(*found.columns)
     )
 
 

@@ -16,7 +16,7 @@ from limnoqc.plans.biology.screening import compare_whole_samples, screen_pairs
 from limnoqc.plans.biology.similarity import band_count, band_width_for, find_similar_samples
 from limnoqc.plans.biology.taxonomy import compare_taxon_lists
 from tests.building import table, tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, moved_columns, plan_of, rows_of
 
 
 def counts(profile, **sample):
@@ -165,6 +165,28 @@ def test_similarity_search_finds_nine_in_ten_pairs_and_no_false_one(spark):
     assert all(row[5] == pytest.approx(similar[row[:5]]) for row in found)
 
 
+def test_a_large_archive_is_searched_in_tiles_and_no_pair_is_shuffled_with_its_taxa(
+    crowded_spark, stored_plans, monkeypatch
+):
+    monkeypatch.setattr("limnoqc.plans.biology.similarity._FEW_PROFILES", 0)
+    rng = random.Random(10)
+    profiles = [random_profile(rng) for _ in range(150)]
+    profiles += [recount(rng, profile, 0.55) for profile in profiles + profiles[:1] * 250]
+    samples = {f"L{n:03d}": profile for n, profile in enumerate(profiles)}
+    pairs = itertools.combinations(samples, 2)
+    indexes = ((a, b, index_of(samples[a], samples[b])) for a, b in pairs)
+    similar = {pair for pair in indexes if pair[2] <= 0.25}
+    rows = [row for station, profile in samples.items() for row in counts(profile, loc_id=station)]
+
+    archive = table(crowded_spark, "bioresults", rows)
+    result = find_similar_samples(archive, band_width=8, block_profiles=100)
+    found = rows_of(result, "loc_id_a", "loc_id_b", "bray_curtis_index")
+    assert set(found) <= similar and len(set(found)) == len(found) >= 0.97 * len(similar)
+    shuffles = moved_columns([*stored_plans, plan_of(result)])
+    of_pairs = [columns for columns in shuffles if {"profile_a", "profile_b"} <= columns]
+    assert of_pairs and not any({"taxa_a", "taxa_b", "densities"} & each for each in of_pairs)
+
+
 def test_a_crowd_of_copies_at_one_station_pairs_only_with_the_copy_elsewhere(spark):
     one_sample = table(spark, "bioresults", counts({"A": 5.0, "B": 1.0}))
     numbers = F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<string>"))
