@@ -14,6 +14,7 @@ from limnoqc.operators.buckets import SLOT, join_within_slots, left_join, sides_
 from limnoqc.operators.dedup import collapse_agreeing, collapse_hot_groups, collapse_ordinary_groups
 from limnoqc.operators.joins import join_on, salted_left_join, union_all
 from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, Step, find_hot_groups, hot_join_keys
+from limnoqc.operators.stations import SHARE, with_share
 from limnoqc.plans.chemistry.field_results import ENTRY_ORDER
 from limnoqc.sources.schemas import TEXT, schema_of
 from limnoqc.workspace import materialize
@@ -88,7 +89,7 @@ def link_samples(
     """
     named = qc_results.withColumnsRenamed(QC_NAMES)
     if is_even:
-        return left_join(named, qc_samples, LINK_KEY, crowded)
+        return left_join(named, qc_samples, with_share(named, LINK_KEY), crowded)
     return salted_left_join(named.drop(SLOT), qc_samples.drop(SLOT), LINK_KEY)
 
 
@@ -112,7 +113,7 @@ class Pairing:
     field sample and analyte. For ordinary keys the three steps share one shuffle of each input, or
     of the QC results alone if the field results are bucketed. Keys that are hot on one side, or
     whose rows multiply, are set aside beforehand and take the same steps in a form that spreads
-    them.
+    them. Inputs in the shares of `Stations` have no hot keys, and stay where they are.
 
     Args:
         linked: QC results as `link_samples` gives them.
@@ -136,7 +137,7 @@ class Pairing:
         self._watch = watch
         self._hot_pairs = None
         field = field.withColumn("has_field_result", F.lit(True))
-        if hot:
+        if hot and SHARE not in linked.columns:
             linked, hot_linked = hot.split(linked, PAIR_KEY)
             field, hot_field = hot.split(field, PAIR_KEY)
             self._hot_pairs = self._pair_hot(hot_linked, hot_field.drop(SLOT), hot)
@@ -164,7 +165,7 @@ class Pairing:
         if self._hot_pairs is not None:
             pairs = self._watch(self._hot_pairs.drop(*_PAIRING_DETAILS))
             parts.append(collapse_agreeing(pairs, [*PAIR_KEY, "qc_type"], _PAIR_TEXTS, _PAIR_ORDER))
-        return union_all(parts).select(*PAIR_COLUMNS, "qc_converted")
+        return union_all(parts).select(*with_share(parts[0], PAIR_COLUMNS), "qc_converted")
 
     def crowds(self, keys: Sequence[str]) -> bool:
         """Whether the pairs of the hot keys also form a hot group by other keys."""
@@ -184,11 +185,11 @@ def _pair_ordinary(named: DataFrame, field: DataFrame) -> DataFrame:
     field = collapse_ordinary_groups(field, _packed_key(field), _FIELD_TEXTS, _FIELD_ORDER)
     if SLOT in field.columns:
         return _completed(join_within_slots(named, field.hint("merge"), _PACKED_KEY[::-1]))
-    return _completed(named.join(field.hint("merge"), list(_PACKED_KEY), "left"))
+    return _completed(named.join(field.hint("merge"), with_share(named, _PACKED_KEY), "left"))
 
 
 def _packed_key(rows: DataFrame) -> list[str]:
-    return [name for name in (SLOT, *_PACKED_KEY) if name in rows.columns]
+    return [name for name in (SLOT, *_PACKED_KEY, SHARE) if name in rows.columns]
 
 
 def _pack_key(rows: DataFrame) -> DataFrame:
