@@ -40,3 +40,7 @@ def shuffles(spark, pair_dir, stored_plans):
 
 def test_a_refresh_moves_its_scored_pairs_once(shuffles):
     assert len(shuffles("screened_refresh", "rpd")) == 1
+
+
+def test_streamed_verdicts_move_their_scored_pairs_once(shuffles):
+    assert len(shuffles("stream_sample_verdicts", "rpd")) == 1
