@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from limnoqc.codes import PLANKTON_TYPES
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.buckets import SLOT, left_join, thin_out
-from limnoqc.operators.joins import join_on, salted_left_join
+from limnoqc.operators.joins import join_on, salted_left_join, union_all
+from limnoqc.operators.stations import SHARE, Part, with_share
 from limnoqc.operators.tallies import Watch, unwatched
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.sources.hot_keys import HotKeys, hot_keys
@@ -124,12 +125,13 @@ class Biology:
 
         Taxa that only the original sample has give no row.
         """
-        hot, counts = self._hot_keys, self._qc_counts(self._watch)
+        hot = self._hot_keys
         originals = self._originals.drop("sample_type")
         originals = originals.withColumnRenamed("analysis_method", "method_og")
         if hot.has_even_links:
-            rows = _beside_originals(join_on(counts, self._links, LINK_KEY, "left"), originals, hot)
+            rows = union_all(self._compared_in(part, originals) for part in hot.stations.parts)
         else:
+            counts = self._qc_counts(self._watch)
             linked = materialize(salted_left_join(counts, self._links, LINK_KEY))
             rows = salted_left_join(linked, originals.drop(SLOT), COUNT_KEY)
         taxa = self.tables["taxa"].withColumnRenamed("com_name", "common_name")
@@ -165,8 +167,15 @@ class Biology:
             rows = rows.withColumn("copies", copies).drop("count")
         return rows.fillna(0, ["density_og", "density_qc"])
 
-    def _qc_counts(self, watch: Watch) -> DataFrame:
-        counts = self.tables["qc_bioresults"].where(self.period.holds("qc_sample"))
+    def _compared_in(self, part: Part, originals: DataFrame) -> DataFrame:
+        counts, originals = part.of(self._qc_counts(self._watch, part.holds)), part.of(originals)
+        linked = join_on(counts, part.of(self._links), with_share(counts, LINK_KEY), "left")
+        if part.shares:
+            return join_on(linked, originals, with_share(linked, COUNT_KEY), "left").drop(SHARE)
+        return _beside_originals(linked, originals, self._hot_keys)
+
+    def _qc_counts(self, watch: Watch, is_wanted: Column | bool = True) -> DataFrame:
+        counts = self.tables["qc_bioresults"].where(self.period.holds("qc_sample") & is_wanted)
         counts = watch(counts, period_qc_bioresults=1).where(_is_plankton())
         selected = join_on(counts, self._ids("qc_sample"), ["qc_sample"], "left_semi")
         return _as_side(watch(selected, bio_qc_results=1), "qc", lab_id="qc_lab_id")

@@ -23,10 +23,15 @@ from limnoqc.instruments import (
 )
 from limnoqc.operators.as_of import with_nearest_dates
 from limnoqc.operators.joins import join_on, union_all
-from limnoqc.operators.skew import HotGroups
+from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.calibration.logs import calibration_dates
-from limnoqc.plans.chemistry.field_results import deduplicate, hot_results
+from limnoqc.plans.chemistry.field_results import (
+    SAMPLE_KEY,
+    deduplicate,
+    has_hot_samples,
+    hot_results,
+)
 from limnoqc.session import run_together
 from limnoqc.sources.datasets import write_dataset
 from limnoqc.sources.tables import read_tables
@@ -53,8 +58,11 @@ def probe_readings(
     Args:
         hot: The hot results, if already known.
     """
-    hot = hot_results(field_results, period) if hot is None else hot
     calibrated = field_results.where(F.col("storet_num").isin(*INSTRUMENT_OF_CODE))
+    if hot is None and has_hot_samples(field_results, period):
+        hot = hot_results(field_results, period)
+    elif hot is None:
+        calibrated, hot = calibrated.repartition(*SAMPLE_KEY), NO_HOT_GROUPS
     return (
         deduplicate(calibrated, period, hot=hot)
         .where(F.col("lab_id") == PROBE_LAB)

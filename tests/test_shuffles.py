@@ -44,3 +44,19 @@ def test_a_refresh_moves_its_scored_pairs_once(shuffles):
 
 def test_streamed_verdicts_move_their_scored_pairs_once(shuffles):
     assert len(shuffles("stream_sample_verdicts", "rpd")) == 1
+
+
+def test_screening_never_moves_a_pair(shuffles):
+    assert shuffles("chem_screened", "qc_value", "field_value") == []
+
+
+@pytest.mark.parametrize("name", ["chem_screened", "bio_merged"])
+def test_a_large_station_is_set_apart_and_gives_the_same_rows(spark, tmp_path, name):
+    rows = awkward_tables()
+    samples = [{"loc_id": None, "sample_num": f"20230615-{n}"} for n in range(15_000)]
+    for table in ("field_results", "bioresults"):
+        rows[table] += samples
+    data_dir = save_tables(tmp_path, rows)
+    stations = Chemistry.read(spark, data_dir, ASSESSMENT_CYCLE).stations
+    assert stations.shares and stations.large == {None}
+    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
