@@ -11,6 +11,7 @@ from limnoqc.functions.dates import sample_date
 from limnoqc.functions.text import distinct_list, translate_code
 from limnoqc.instruments import VALID_DAYS
 from limnoqc.operators.joins import union_all
+from limnoqc.operators.stations import Part, with_share
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.audits.links import link_outcomes
 from limnoqc.plans.biology.merging import Biology
@@ -21,6 +22,7 @@ from limnoqc.plans.chemistry.field_results import RESULT_KEY
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.sources.schemas import BIOLOGY_TABLES, CHEMISTRY_TABLES
 from limnoqc.sources.tables import read_tables
+from limnoqc.workspace import materialize
 
 DEVIATION_TABLES = (*CHEMISTRY_TABLES, *BIOLOGY_TABLES, "cal_log_rows", "sample_crews")
 
@@ -28,7 +30,7 @@ _SAMPLE = ["loc_id", "sample_num"]
 
 
 def calibrated_by_crew(crews: DataFrame, calibrations: DataFrame, period: Period) -> DataFrame:
-    """Each sample that has a workbook, with the instruments `calibrated` in one of them that day.
+    """Each workbook of each sample, with the instruments `calibrated` in it that day.
 
     Calibrations become one row per workbook and day that they cover, so no join multiplies rows.
     """
@@ -44,8 +46,7 @@ def calibrated_by_crew(crews: DataFrame, calibrations: DataFrame, period: Period
         .dropna()
         .withColumn("sample_date", sample_date("sample_num"))
         .join(covered, ["workbook", "sample_date"], "left")
-        .groupBy(*_SAMPLE)
-        .agg(F.array_distinct(F.flatten(F.collect_set("calibrated"))).alias("calibrated"))
+        .select(*_SAMPLE, "calibrated")
     )
 
 
@@ -54,6 +55,38 @@ def _findings(rows: DataFrame, finding: Column | str, sample_id: str, subject: s
     return found.toDF("loc_id", "finding", "sample_id", "subject").where(F.isnotnull("finding"))
 
 
+def _source_findings(chemistry: Chemistry, workbooks: DataFrame, part: Part) -> list[DataFrame]:
+    """What the readings, field results and links of one part of the stations show."""
+    tables, period = chemistry.tables, chemistry.period
+    field_results, workbooks = part.of(tables["field_results"]), part.of(workbooks)
+    sample, result = with_share(workbooks, _SAMPLE), with_share(field_results, RESULT_KEY)
+    calibrated = F.array_distinct(F.flatten(F.collect_set("calibrated"))).alias("calibrated")
+    readings = (
+        probe_readings(field_results, period, chemistry.hot_results)
+        .select(*sample, "instrument")
+        .distinct()
+        .join(workbooks.groupBy(*sample).agg(calibrated), sample, "left")
+    )
+    of_reading = F.when(F.isnull("calibrated"), "no_crew").when(
+        ~F.array_contains("calibrated", F.col("instrument")), "uncalibrated"
+    )
+
+    texts = field_results.where(period.holds("sample_num")).select(*result, "text_value")
+    disputed = texts.distinct().groupBy(*result).count().where(F.col("count") > 1)
+    sources = {
+        "qc_results": part.of(chemistry.qc_results),
+        "qc_samples": part.of(tables["qc_samples"]),
+        "field_results": field_results,
+    }
+    outcomes = link_outcomes({**tables, **sources}, period)
+    unlinked = outcomes.where(F.col("outcome").isin("no_qc_sample", "no_field_result"))
+    return [
+        _findings(readings, of_reading, "sample_num", "instrument"),
+        _findings(disputed, "result_disputed", "sample_num", "storet_num"),
+        _findings(unlinked, "qc_unlinked", "qc_sample", "storet_num"),
+    ]
+
+
 def find_deviations(chemistry: Chemistry, screened: DataFrame, plankton: DataFrame) -> DataFrame:
     """One row per station, day and finding, with the samples and the subjects it concerns.
 
@@ -65,29 +98,14 @@ def find_deviations(chemistry: Chemistry, screened: DataFrame, plankton: DataFra
         screened: Its screened pairs, and `plankton` the screened plankton pairs, stored or not.
     """
     tables, period = chemistry.tables, chemistry.period
-    field_results = tables["field_results"]
     calibrations = calibration_dates(tables["cal_log_rows"])
-    readings = (
-        probe_readings(field_results, period, chemistry.hot_results)
-        .select(*_SAMPLE, "instrument")
-        .distinct()
-        .join(calibrated_by_crew(tables["sample_crews"], calibrations, period), _SAMPLE, "left")
-    )
-    of_reading = F.when(F.isnull("calibrated"), "no_crew").when(
-        ~F.array_contains("calibrated", F.col("instrument")), "uncalibrated"
-    )
-
-    texts = field_results.where(period.holds("sample_num")).select(*RESULT_KEY, "text_value")
-    disputed = texts.distinct().groupBy(*RESULT_KEY).count().where(F.col("count") > 1)
-    outcomes = link_outcomes({**tables, "qc_results": chemistry.qc_results}, period)
-    unlinked = outcomes.where(F.col("outcome").isin("no_qc_sample", "no_field_result"))
+    workbooks = materialize(calibrated_by_crew(tables["sample_crews"], calibrations, period))
+    of_parts = (_source_findings(chemistry, workbooks, part) for part in chemistry.stations.parts)
     is_blank = F.col("qc_type").isin(*BLANK_TYPES, TRIP_BLANK)
     of_failure = F.when(is_blank, "blank_failed").when(is_replicate(), "replicate_failed")
     failed_plankton = plankton.where(F.col("is_fail") & period.holds("og_sample"))
     findings = [
-        _findings(readings, of_reading, "sample_num", "instrument"),
-        _findings(disputed, "result_disputed", "sample_num", "storet_num"),
-        _findings(unlinked, "qc_unlinked", "qc_sample", "storet_num"),
+        *map(union_all, of_parts),
         _findings(screened.where(has_verdict(FAIL)), of_failure, "qc_sample", "storet_num"),
         _findings(failed_plankton, "plankton_failed", "og_sample", "sample_type"),
     ]

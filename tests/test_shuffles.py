@@ -60,3 +60,7 @@ def test_a_large_station_is_set_apart_and_gives_the_same_rows(spark, tmp_path, n
     stations = Chemistry.read(spark, data_dir, ASSESSMENT_CYCLE).stations
     assert stations.shares and stations.large == {None}
     assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+
+def test_a_closeout_never_moves_a_pair(shuffles):
+    assert shuffles("closeout_report_run", "qc_value", "field_value") == []
