@@ -64,3 +64,10 @@ def test_a_large_station_is_set_apart_and_gives_the_same_rows(spark, tmp_path, n
 
 def test_a_closeout_never_moves_a_pair(shuffles):
     assert shuffles("closeout_report_run", "qc_value", "field_value") == []
+
+
+def test_unmarked_rows_bypass_the_join_with_the_marks(spark, pair_dir, stored_plans, tmp_path):
+    sheets = QUERIES[SHEETS](spark, pair_dir)
+    carried = carry_over({SHEETS: sheets}, sheets, str(tmp_path))[SHEETS]
+    assert [row.review_state for row in carried.collect()] == ["new"]
+    assert any("BroadcastHashJoin LeftAnti" in plan for plan in stored_plans)
