@@ -9,6 +9,7 @@ from limnoqc.functions.criteria import is_replicate
 from limnoqc.functions.dates import sample_date
 from limnoqc.operators.joins import join_on
 from limnoqc.operators.paths import nearest_roots
+from limnoqc.operators.stations import with_share
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import LINK_KEY, PAIR_KEY
 from limnoqc.sources.schemas import CHEMISTRY_TABLES
@@ -21,22 +22,24 @@ def link_outcomes(tables: Tables, period: Period) -> DataFrame:
     Copies are counted before any join, and everything they are joined with has one row per key.
     """
     links, present = tables["qc_samples"], F.lit(True)
-    samples = links.groupBy(*LINK_KEY).agg(F.bool_or(F.isnotnull("sample_type")).alias("has_type"))
+    link_key, checked = (with_share(links, key) for key in (LINK_KEY, ["loc_id", "assoc_samp"]))
+    samples = links.groupBy(*link_key).agg(F.bool_or(F.isnotnull("sample_type")).alias("has_type"))
     named = tables["analytes"].where(F.isnotnull("anl_short"))
     named_codes = named.select("storet_num", present.alias("has_name")).distinct()
 
-    result_key = [*LINK_KEY, "storet_num"]
+    result_key = [*link_key, "storet_num"]
     field = tables["field_results"].where(period.holds("sample_num"))
-    field = field.withColumnRenamed("sample_num", "assoc_samp").select(*PAIR_KEY).distinct()
-    replicate_links = links.where(is_replicate()).select(*LINK_KEY, "assoc_samp").distinct()
+    field = field.withColumnRenamed("sample_num", "assoc_samp")
+    field = field.select(*with_share(field, PAIR_KEY)).distinct()
+    replicate_links = links.where(is_replicate()).select(*link_key, "assoc_samp").distinct()
     comparable = (
-        join_on(field, replicate_links, ["loc_id", "assoc_samp"], "inner")
+        join_on(field, replicate_links, checked, "inner")
         .select(*result_key, present.alias("has_field_result"))
         .distinct()
     )
 
     results = tables["qc_results"].groupBy(*result_key, "lab_id").count()
-    results = join_on(results, samples, LINK_KEY, "left")
+    results = join_on(results, samples, link_key, "left")
     results = join_on(results, named_codes, ["storet_num"], "left")
     results = join_on(results, comparable, result_key, "left")
     outcome = (

@@ -71,3 +71,8 @@ def test_unmarked_rows_bypass_the_join_with_the_marks(spark, pair_dir, stored_pl
     carried = carry_over({SHEETS: sheets}, sheets, str(tmp_path))[SHEETS]
     assert [row.review_state for row in carried.collect()] == ["new"]
     assert any("BroadcastHashJoin LeftAnti" in plan for plan in stored_plans)
+
+
+def test_deviations_move_results_only_by_station(shuffles):
+    moved = shuffles("sop_deviations", "loc_id", "storet_num")
+    assert moved and all("_share" in columns for columns in moved)
