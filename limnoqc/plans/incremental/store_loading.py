@@ -23,7 +23,8 @@ from limnoqc.sources.schemas import SCHEMAS
 from limnoqc.sources.store import STORED_TABLES, Layout, SourceStore, loads_of
 from limnoqc.workspace import materialize, new_folder
 
-BUCKET_BYTES = 64 * 2**20
+# A task sorts a whole bucket in memory, where rows take some twenty times their size in a file.
+BUCKET_ROWS = 1_500_000
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 # A table is written anew once it needs this many times its buckets, or lies in this many loads.
@@ -32,9 +33,8 @@ _MAX_LOADS = 32
 
 
 class _Change(NamedTuple):
-    """A table's files to check, the rows to write, and the stored rows and loads that stay."""
+    """A table's rows to write, and the stored rows and loads that stay."""
 
-    new_files: list[str]
     added: DataFrame
     kept: DataFrame
     layout: Layout
@@ -58,7 +58,6 @@ def load_store(spark: SparkSession, data_dir: str, folder: str) -> SourceStore:
     changes = _changes(data_dir, files, store)
     if not changes:
         return store
-    check_files(spark, {name: change.new_files for name, change in changes.items()})
 
     load = loads_of(spark, Folder(spark, folder).absolute_path()).begin()
     tables = {n: changes[n].rows if n in changes else store.table(n) for n in STORED_TABLES}
@@ -98,7 +97,7 @@ def _listing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _changes(data_dir: str, files: DataFrame, store: SourceStore | None) -> dict[str, _Change]:
-    """What has to be done for each table whose files are not those on record."""
+    """Check the files that are not on record, and say what has to be done for their tables."""
     spark = files.sparkSession
     recorded = store.checked_files if store else files.limit(0)
     marked = files.withColumn("side", F.lit(1)).union(recorded.withColumn("side", F.lit(-1)))
@@ -116,19 +115,26 @@ def _changes(data_dir: str, files: DataFrame, store: SourceStore | None) -> dict
             raise MissingTable(name, f"{data_dir}/{name}.parquet")
 
     def change(name: str, summary: Row) -> _Change:
-        reader, buckets = spark.read.schema(SCHEMAS[name]), _bucket_count(spark, summary.bytes)
+        reader = spark.read.schema(SCHEMAS[name])
         layout = store.layouts[name] if store and not summary.has_lost else None
-        if layout and buckets <= _MAX_GROWTH * layout.buckets and len(layout.loads) < _MAX_LOADS:
+        if layout and len(layout.loads) < _MAX_LOADS:
             added = reader.parquet(*(literal_path(unquote(file)) for file in summary.new))
-            return _Change(summary.new, added, store.table(name), layout)
+            grown = _Change(added, store.table(name), layout)
+            if _bucket_count(spark, grown.rows.count()) <= _MAX_GROWTH * layout.buckets:
+                return grown
         everything = reader.parquet(f"{data_dir}/{name}.parquet")
-        return _Change(summary.new, everything, everything.limit(0), Layout(buckets, []))
+        layout = Layout(_bucket_count(spark, everything.count()), [])
+        return _Change(everything, everything.limit(0), layout)
 
-    return {name: change(name, row) for name, row in summaries.items() if row.new or row.has_lost}
+    changed = {name: row for name, row in summaries.items() if row.new or row.has_lost}
+    if changed:
+        check_files(spark, {name: row.new for name, row in changed.items()})
+    jobs = [partial(change, *each) for each in changed.items()]
+    return dict(zip(changed, run_together(spark, jobs)))
 
 
-def _bucket_count(spark: SparkSession, table_bytes: int) -> int:
-    wanted = max(spark.sparkContext.defaultParallelism, -(-table_bytes // BUCKET_BYTES))
+def _bucket_count(spark: SparkSession, table_rows: int) -> int:
+    wanted = max(spark.sparkContext.defaultParallelism, -(-table_rows // BUCKET_ROWS))
     return min(wanted, int(spark.conf.get(_MAX_BUCKETS_SETTING)))
 
 

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnoqc.operators.joins import join_on
-from limnoqc.operators.skew import key_array
+from limnoqc.operators.joins import join_on, union_all
+from limnoqc.operators.skew import find_hot_groups, key_array
 from limnoqc.period import Period
+from limnoqc.session import tasks_for
 
 # A key with more rows is listed by name, and a sample with more rows is crowded.
 LARGE_KEY_ROWS = 500
@@ -81,15 +82,39 @@ def _sizes(counts: DataFrame, name: str, keys: Sequence[tuple[str, Column]]) ->
     return keyed.groupBy("table_name", "key_level", "key").agg(F.sum("count").alias("size"))
 
 
+def _table_sizes(rows: DataFrame, name: str, tasks: int) -> DataFrame:
+    """`_sizes` of a table whose keys are mostly distinct, so that adding up early gains nothing.
+
+    Unless their sample is hot, the keys are shuffled as they are, to tasks of a bounded size.
+    """
+    key = MATCH_KEYS[name]
+    sample = key[:2]
+
+    def counted(part: DataFrame) -> DataFrame:
+        matches = part.groupBy(*key).count()
+        samples = matches.groupBy(*sample).agg(F.sum("count").alias("count"))
+        return union_all(
+            counts.select(F.lit(at), columns, "count").toDF("key_level", "key", "size")
+            for counts, (at, columns) in zip((samples, matches), _levels(key)[1:])
+        )
+
+    hot = find_hot_groups(rows, sample)
+    sizes = hot.route(rows, sample, lambda part: counted(part.repartition(tasks, *sample)), counted)
+    of_samples = sizes.where(F.col("key_level") == SAMPLE).withColumn("key", F.slice("key", 1, 1))
+    stations = of_samples.groupBy("key").agg(F.sum("size").alias("size"))
+    sizes = sizes.unionByName(stations.withColumn("key_level", F.lit(STATION)))
+    return sizes.withColumn("table_name", F.lit(name))
+
+
 def key_profile(rows: DataFrame, name: str) -> DataFrame:
-    """The statistics of a table's keys at all levels, from one pass over the key columns.
+    """The statistics of a table's keys at all levels, from one shuffle of the key columns.
 
     Each large or heavy `key` has a row of its own, and all others share one whose key is null.
     """
-    size, key = F.col("size"), F.col("key")
-    is_heavy = 100 * size > HEAVY_KEY_PERCENT * rows.count()
+    size, key, row_count = F.col("size"), F.col("key"), rows.count()
+    is_heavy = 100 * size > HEAVY_KEY_PERCENT * row_count
     listed = F.when(is_heavy | (size > LARGE_KEY_ROWS), key).alias("key")
-    sizes = _sizes(rows.groupBy(*MATCH_KEYS[name]).count(), name, _levels(MATCH_KEYS[name]))
+    sizes = _table_sizes(rows, name, tasks_for(rows.sparkSession, row_count))
     return sizes.groupBy("table_name", "key_level", listed).agg(
         F.sum(size).alias("row_count"),
         F.sum(F.when(F.exists(key, F.isnull), size).otherwise(0)).alias("null_key_rows"),

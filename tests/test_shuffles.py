@@ -76,3 +76,11 @@ def test_unmarked_rows_bypass_the_join_with_the_marks(spark, pair_dir, stored_pl
 def test_deviations_move_results_only_by_station(shuffles):
     moved = shuffles("sop_deviations", "loc_id", "storet_num")
     assert moved and all("_share" in columns for columns in moved)
+
+
+def test_buckets_follow_the_rows_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("limnoqc.plans.incremental.store_loading.BUCKET_ROWS", 2)
+    buckets = spark.sparkContext.defaultParallelism + 3
+    data_dir = save_tables(tmp_path / "data", {"field_results": [{}] * 2 * buckets})
+    store = load_store(spark, data_dir, str(tmp_path / "store"))
+    assert store.layouts["field_results"].buckets == buckets
