@@ -84,3 +84,7 @@ def test_buckets_follow_the_rows_however_well_they_compress(spark, tmp_path, mon
     data_dir = save_tables(tmp_path / "data", {"field_results": [{}] * 2 * buckets})
     store = load_store(spark, data_dir, str(tmp_path / "store"))
     assert store.layouts["field_results"].buckets == buckets
+
+
+def test_a_streamed_entry_moves_once_to_the_ledger_and_once_to_the_results(shuffles):
+    assert len(shuffles("stream_results_dedup", "text_value")) == 2
