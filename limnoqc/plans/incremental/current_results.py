@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from limnoqc.functions.dates import sample_quarter, utc_date
+from limnoqc.operators.stations import with_share
 from limnoqc.plans.chemistry.field_results import RESULT_KEY
 from limnoqc.plans.incremental.deliveries import DeliveryLog
 from limnoqc.sources.datasets import read_dataset, write_dataset
@@ -66,13 +67,14 @@ class CurrentResults:
 
 
 def _latest_per_key(entries: DataFrame) -> DataFrame:
+    key = with_share(entries, RESULT_KEY)
     return (
-        entries.groupBy(*RESULT_KEY)
+        entries.groupBy(*key)
         .agg(
             F.max(F.struct(*_PRECEDENCE)).alias("latest"),
             F.min("first_loaded_at").alias("first_loaded_at"),
         )
-        .select(*RESULT_KEY, "latest.*", "first_loaded_at")
+        .select(*key, "latest.*", "first_loaded_at")
     )
 
 

@@ -88,3 +88,8 @@ def test_buckets_follow_the_rows_however_well_they_compress(spark, tmp_path, mon
 
 def test_a_streamed_entry_moves_once_to_the_ledger_and_once_to_the_results(shuffles):
     assert len(shuffles("stream_results_dedup", "text_value")) == 2
+
+
+def test_an_upsert_moves_a_delivery_once(shuffles):
+    moved = shuffles("results_upsert", "storet_num")
+    assert sum(bool(columns & {"text_value", "max"}) for columns in moved) == 1
