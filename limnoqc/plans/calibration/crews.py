@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoqc.operators.as_of import with_previous_date
 from limnoqc.operators.lookups import salted_lookup
+from limnoqc.operators.stations import Stations, with_share
 from limnoqc.period import Period
 from limnoqc.plans.calibration.tracking import status_of_calibration
 from limnoqc.workspace import materialize
@@ -20,9 +23,10 @@ LOG = ("workbook", "instrument")
 
 def uses_by_workbook(readings: DataFrame, crews: DataFrame, period: Period) -> DataFrame:
     """The `readings` of each `PROBE_USE`, counted once for each distinct workbook of its sample."""
-    uses = readings.groupBy(*PROBE_USE, "sample_date").agg(F.count("*").alias("readings"))
+    uses = readings.groupBy(*with_share(readings, PROBE_USE), "sample_date")
+    uses = uses.agg(F.count("*").alias("readings"))
     workbooks = crews.where(period.spans("sample_num")).dropna().distinct()
-    return uses.join(workbooks, ["loc_id", "sample_num"])
+    return uses.join(workbooks, with_share(uses, ["loc_id", "sample_num"]))
 
 
 def days_by_calibration(uses: DataFrame, calibrations: DataFrame) -> DataFrame:
@@ -34,21 +38,27 @@ def days_by_calibration(uses: DataFrame, calibrations: DataFrame) -> DataFrame:
 
 
 def with_crew_calibration(
-    readings: DataFrame, crews: DataFrame, calibrations: DataFrame, period: Period
+    readings: DataFrame,
+    crews: DataFrame,
+    calibrations: DataFrame,
+    period: Period,
+    stations: Stations = Stations(),
 ) -> DataFrame:
     """Add to stored readings the latest calibration in their workbooks: where, when, how old.
 
     The new columns are `workbook`, `last_cal_date`, `age_days` and `status`, which is 'no_crew'
     for a reading without any workbook.
     """
-    uses = materialize(uses_by_workbook(readings, crews, period))
+    uses = materialize(stations.route(partial(uses_by_workbook, period=period), readings, crews))
     days = days_by_calibration(uses, calibrations).drop("readings")
-    latest = (
-        salted_lookup(uses, days, [*LOG, "sample_date"], "loc_id", "inner")
-        .groupBy(*PROBE_USE)
-        .agg(F.max(F.struct("last_cal_date", "workbook")).alias("latest"))
-        .select(*PROBE_USE, "latest.*")
-    )
+    dated = salted_lookup(uses, days, [*LOG, "sample_date"], "loc_id", "inner")
+    dated = materialize(dated.select(*PROBE_USE, "last_cal_date", "workbook"))
+
+    def with_latest(readings: DataFrame, dated: DataFrame) -> DataFrame:
+        use = with_share(readings, PROBE_USE)
+        latest = F.max(F.struct("last_cal_date", "workbook")).alias("latest")
+        return readings.join(dated.groupBy(*use).agg(latest).select(*use, "latest.*"), use, "left")
+
     status = F.when(F.isnull("workbook"), NO_CREW).otherwise(status_of_calibration())
     judged = {"age_days": F.datediff("sample_date", "last_cal_date"), "status": status}
-    return readings.join(latest, list(PROBE_USE), "left").withColumns(judged)
+    return stations.route(with_latest, readings, dated).withColumns(judged)

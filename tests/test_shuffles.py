@@ -93,3 +93,7 @@ def test_a_streamed_entry_moves_once_to_the_ledger_and_once_to_the_results(shuff
 def test_an_upsert_moves_a_delivery_once(shuffles):
     moved = shuffles("results_upsert", "storet_num")
     assert sum(bool(columns & {"text_value", "max"}) for columns in moved) == 1
+
+
+def test_once_deduplicated_probe_readings_move_only_by_station(shuffles):
+    assert sum("_share" not in each for each in shuffles("probe_fault_model", "value")) == 1
