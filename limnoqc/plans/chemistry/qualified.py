@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from limnoqc.codes import UNCHECKED
 from limnoqc.functions.criteria import is_replicate, worst_verdict
 from limnoqc.functions.dates import sample_year
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.joins import join_on, union_all
+from limnoqc.operators.stations import SHARE, Part, with_share
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.plans.chemistry.field_results import RESULT_KEY
+from limnoqc.plans.chemistry.field_results import RESULT_KEY, deduplicate
 from limnoqc.plans.chemistry.screening import Chemistry
 from limnoqc.sources.datasets import replace_years
 from limnoqc.workspace import new_folder
@@ -18,17 +19,18 @@ from limnoqc.workspace import new_folder
 
 def qualify(field_results: DataFrame, screened: DataFrame) -> DataFrame:
     """Add to each field result the number, greatest RPD and worst verdict of its replicates."""
+    key = with_share(field_results, RESULT_KEY)
     checks = (
         screened.where(is_replicate())
         .withColumnRenamed("assoc_samp", "sample_num")
-        .groupBy(*RESULT_KEY)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("replicate_count"),
             F.max("rpd").alias("max_rpd"),
             worst_verdict().alias("qc_verdict"),
         )
     )
-    qualified = join_on(field_results, checks, RESULT_KEY, "left")
+    qualified = join_on(field_results, checks, key, "left").drop(SHARE)
     return qualified.fillna({"replicate_count": 0, "qc_verdict": UNCHECKED})
 
 
@@ -44,7 +46,13 @@ def results_qualified(
     covers part of a year, the rows published for the rest of it are carried over.
     """
     chemistry = Chemistry.read(spark, data_dir, period)
-    qualified = qualify(chemistry.field_results, chemistry.screened)
+
+    def qualified_in(part: Part) -> DataFrame:
+        entries = part.of(chemistry.tables["field_results"])
+        results = deduplicate(entries, period, hot=chemistry.hot_results)
+        return qualify(results, chemistry.screened_in(part))
+
+    qualified = union_all(map(qualified_in, chemistry.stations.parts))
     path = output_dir or new_folder(spark, "results_qualified")
     is_replaced = period.spans("sample_num")
     kept = None if period == period.whole_years else ~is_replaced

@@ -97,3 +97,7 @@ def test_an_upsert_moves_a_delivery_once(shuffles):
 
 def test_once_deduplicated_probe_readings_move_only_by_station(shuffles):
     assert sum("_share" not in each for each in shuffles("probe_fault_model", "value")) == 1
+
+
+def test_published_results_move_once(shuffles):
+    assert len(shuffles("results_qualified", "sample_num", "text_value")) == 1
