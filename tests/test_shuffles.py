@@ -101,3 +101,22 @@ def test_once_deduplicated_probe_readings_move_only_by_station(shuffles):
 
 def test_published_results_move_once(shuffles):
     assert len(shuffles("results_qualified", "sample_num", "text_value")) == 1
+
+
+@pytest.fixture
+def split_columns(spark, monkeypatch):
+    """The columns by which batch writes are split into folders, and hence sorted first."""
+    writer_class, columns = type(spark.range(0).write), []
+    split = writer_class.partitionBy
+
+    def recorded(writer, *names):
+        columns.extend(names)
+        return split(writer, *names)
+
+    monkeypatch.setattr(writer_class, "partitionBy", recorded)
+    return columns
+
+
+def test_an_archive_is_ingested_without_sorting_it_into_deliveries(spark, pair_dir, split_columns):
+    assert QUERIES["stream_results_ingest"](spark, pair_dir).first().row_count == 1
+    assert split_columns == []
