@@ -120,3 +120,8 @@ def split_columns(spark, monkeypatch):
 def test_an_archive_is_ingested_without_sorting_it_into_deliveries(spark, pair_dir, split_columns):
     assert QUERIES["stream_results_ingest"](spark, pair_dir).first().row_count == 1
     assert split_columns == []
+
+
+def test_prepared_results_are_shuffled_by_sample(shuffles, stored_plans):
+    assert len(shuffles("prepare_tables", "sample_num", "text_value")) == 1
+    assert re.search(r"hashpartitioning\(loc_id#\d+, sample_num#\d+, \d+\)", "".join(stored_plans))
