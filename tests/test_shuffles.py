@@ -125,3 +125,8 @@ def test_an_archive_is_ingested_without_sorting_it_into_deliveries(spark, pair_d
 def test_prepared_results_are_shuffled_by_sample(shuffles, stored_plans):
     assert len(shuffles("prepare_tables", "sample_num", "text_value")) == 1
     assert re.search(r"hashpartitioning\(loc_id#\d+, sample_num#\d+, \d+\)", "".join(stored_plans))
+
+
+def test_two_archives_are_paired_without_sorting_either(spark, pair_dir, split_columns):
+    assert QUERIES["stream_replicate_pairs"](spark, pair_dir).count() == 1
+    assert set(split_columns) == {"part"}
