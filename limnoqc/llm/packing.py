@@ -99,6 +99,13 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def release_tokenizer() -> None:
+    """Free the tokenizer that this process keeps between tasks, and the words it remembers."""
+    _encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def cut_into_pieces(
     documents: DataFrame,
     tokenizer_path: str,
@@ -248,6 +255,8 @@ def pack_pieces(
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # The worker has tokenized before, and would hold on to that while the tokens are fetched.
+        release_tokenizer()
         # A task's shards come one after another, so only the latest packer is needed.
         packer = lru_cache(maxsize=1)(lambda shard: BestFit(capacity, max_open))
         for shard, lengths in batches:

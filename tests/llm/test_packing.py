@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import weakref
 import zlib
 from array import array
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -121,3 +123,12 @@ def test_a_flood_of_one_repeated_row_is_shared_by_all_packers(spark, doc_id):
 
 def test_no_documents_give_no_pieces(spark):
     assert rows_of(pack_documents(corpus(spark, []))) == []
+
+
+def test_a_released_tokenizer_is_freed_and_built_anew_when_needed():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, texts = weakref.ref(packing._encoder(definition)), pa.array(["two words"])
+    ids = encoder().word_by_word(texts)
+    packing.release_tokenizer()
+    assert encoder() is None and packing._encoder(definition).word_by_word(texts) == ids
