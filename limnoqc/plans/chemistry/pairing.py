@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from limnoqc.functions.measures import aligned_with_partner, filled_in, needs_conversion
 from limnoqc.operators.buckets import SLOT, join_within_slots, left_join, sides_to_join
 from limnoqc.operators.dedup import collapse_agreeing, collapse_hot_groups, collapse_ordinary_groups
-from limnoqc.operators.joins import join_on, salted_left_join, union_all
+from limnoqc.operators.joins import join_on, left_join_by_sample, salted_left_join, union_all
 from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups, Step, find_hot_groups, hot_join_keys
 from limnoqc.operators.stations import SHARE, with_share
 from limnoqc.plans.chemistry.field_results import ENTRY_ORDER
@@ -80,17 +80,20 @@ def link_samples(
     qc_samples: DataFrame,
     is_even: bool = False,
     crowded: HotGroups = NO_HOT_GROUPS,
+    by_sample: bool = False,
 ) -> DataFrame:
     """QC results under their pair names, with the sample each checks and its medium.
 
     Args:
         is_even: Whether it is already known that no link is hot.
         crowded: If a table is bucketed, the samples that lie outside their buckets.
+        by_sample: Unless `is_even`, whether to deal the rows out as `left_join_by_sample` does.
     """
     named = qc_results.withColumnsRenamed(QC_NAMES)
     if is_even:
         return left_join(named, qc_samples, with_share(named, LINK_KEY), crowded)
-    return salted_left_join(named.drop(SLOT), qc_samples.drop(SLOT), LINK_KEY)
+    join = left_join_by_sample if by_sample else salted_left_join
+    return join(named.drop(SLOT), qc_samples.drop(SLOT), LINK_KEY)
 
 
 def make_comparable(pairs: DataFrame) -> DataFrame:

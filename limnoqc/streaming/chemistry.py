@@ -134,7 +134,8 @@ class SampleVerdicts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, period: Period) -> None:
         super().__init__(spark, folder)
         self._field_results = tables["field_results"]
-        self.screening = CurrentScreening(folder, tables["qc_samples"], tables["analytes"], period)
+        lookups = tables["qc_samples"], tables["analytes"]
+        self.screening = CurrentScreening(folder, *lookups, period, with_readings=False)
         quarter = sample_quarter("qc_sample")
         self.tallies = VersionedTable(spark, f"{folder}/tallies", _TALLY, QC_SAMPLE_KEY, quarter)
 

@@ -112,6 +112,33 @@ def test_salted_join_spreads_exact_copies_on_either_side_over_tasks(spark):
     assert max(per_task) <= (200_000,)
 
 
+@pytest.mark.parametrize("analytes", [2, 30])
+def test_a_join_by_sample_is_a_null_safe_left_join(either_spark, analytes):
+    rng, columns = random.Random(2), "station string, sample string, analyte int"
+    keys = list(itertools.product(["L1", None], ["", None], [None, *range(analytes)]))
+    repeats = 30 // analytes
+    left = list(zip(keys * repeats, itertools.count()))
+    right = list(zip(rng.sample(keys, len(keys) // 2), itertools.count()))
+    expected = [
+        (*key, number, match)
+        for key, number in left
+        for match in [value for other, value in right if other == key] or [None]
+    ]
+    joined = joins.left_join_by_sample(
+        frame(either_spark, f"{columns}, a int", [(*key, number) for key, number in left]),
+        frame(either_spark, f"{columns}, b int", [(*key, number) for key, number in right]),
+        ["station", "sample", "analyte"],
+    )
+    assert_same_rows(rows_of(joined), expected)
+
+
+def test_a_join_by_sample_spreads_a_hot_sample_over_tasks(spark):
+    rows = spark.range(50_000).selectExpr("'L1' AS station", "'A' AS sample", "id AS analyte")
+    joined = joins.left_join_by_sample(rows, rows.withColumn("b", F.lit(1)), rows.columns)
+    per_task = rows_of(joined.groupBy("b", F.spark_partition_id()).count(), "count")
+    assert len(per_task) > 1 and sum(count for (count,) in per_task) == 50_000
+
+
 def test_on_large_data_a_key_that_one_side_suspects_by_chance_costs_no_scan(spark):
     def sizes(rows):
         return skew.GroupSizes(skew.NO_HOT_GROUPS, skew.HotGroups(rows), limit=1e6)

@@ -46,6 +46,11 @@ def test_streamed_verdicts_move_their_scored_pairs_once(shuffles):
     assert len(shuffles("stream_sample_verdicts", "rpd")) == 1
 
 
+def test_streamed_verdicts_move_no_readings_with_their_pairs(shuffles):
+    (moved,) = shuffles("stream_sample_verdicts", "rpd")
+    assert not moved & {"qc_value", "text_qc_value", "field_value", "text_field_value"}
+
+
 def test_screening_never_moves_a_pair(shuffles):
     assert shuffles("chem_screened", "qc_value", "field_value") == []
 

@@ -128,6 +128,12 @@ def open_table(spark, tmp_path):
     return lambda: VersionedTable(spark, str(tmp_path), schema, ["key"], partition)
 
 
+def test_writers_follow_the_rows_however_well_they_compress(spark, open_table):
+    rows = spark.range(5_000_000).select(F.col("id").cast("int").alias("key"), F.lit("same"))
+    placed = open_table().at_their_writers(rows.toDF("key", "text"))
+    assert placed.rdd.getNumPartitions() >= 19
+
+
 def entries(spark, *rows):
     return frame(spark, "key int, text string", rows)
 
