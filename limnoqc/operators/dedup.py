@@ -7,10 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from limnoqc.operators.joins import join_on
+from limnoqc.operators.joins import join_on, split_by_partners
 from limnoqc.operators.skew import HotGroups, find_hot_groups
+from limnoqc.session import tasks_for
 from limnoqc.workspace import materialize
 
+# The filter of repeated keys has room for one in so many rows. More only make it less selective.
+_ROWS_PER_REPEATED_KEY = 16
+
+
+def split_off_singles(
+    rows: DataFrame, keys: Sequence[str], row_count: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key probably repeats, and those that are surely alone with theirs.
+
+    Only a hash of each key is shuffled. The rows are read three times, and must have no hot group.
+
+    Args:
+        row_count: About how many rows there are.
+    """
+    key_hash = "_hash_of_key"
+    hashed = rows.withColumn(key_hash, F.xxhash64(*keys))
+    hashes = hashed.select(key_hash).repartition(tasks_for(rows.sparkSession, row_count), key_hash)
+    repeated = hashes.groupBy(key_hash).count().where(F.col("count") > 1)
+    room = row_count / _ROWS_PER_REPEATED_KEY
+    doubtful, singles = split_by_partners(hashed, repeated, [key_hash], room)
+    return doubtful.drop(key_hash), singles.drop(key_hash)
+
 
 def collapse_agreeing(
     rows: DataFrame,

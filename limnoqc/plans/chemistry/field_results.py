@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoqc.operators.dedup import collapse_agreeing
+from limnoqc.operators.dedup import collapse_agreeing, split_off_singles
 from limnoqc.operators.skew import NO_HOT_GROUPS, HotGroups
 from limnoqc.operators.stations import SHARE, with_share
 from limnoqc.period import ASSESSMENT_CYCLE, Period
-from limnoqc.sources.hot_keys import hot_groups_of_period
+from limnoqc.session import tasks_for
+from limnoqc.sources.hot_keys import group_sizes_of_period, hot_groups_of_period
 from limnoqc.sources.tables import read_table
 
 # What names one sample, one result, and a station's series of comparable results.
@@ -38,6 +39,7 @@ def deduplicate(
     period: Period,
     together: Sequence[str] = (),
     hot: HotGroups | None = None,
+    leave_singles: bool = False,
 ) -> DataFrame:
     """The period's results, with one row where all entries of a result have the same text.
 
@@ -48,16 +50,24 @@ def deduplicate(
         together: Some columns of `RESULT_KEY` that the caller groups by next. Unless they form a
             hot group, the rows are shuffled by them, and that grouping needs no second shuffle.
         hot: The hot results, if already known.
+        leave_singles: Keep nearly all results that were entered once out of the shuffle by
+            `together`, for a caller that doesn't need them grouped.
     """
-    entries = field_results.where(period.holds("sample_num"))
+    entries, singles = field_results.where(period.holds("sample_num")), None
     if SHARE in entries.columns:
         hot = NO_HOT_GROUPS
-    elif together and not hot_groups_of_period(field_results, together, period, "sample_num"):
-        entries, hot = entries.repartition(*together), NO_HOT_GROUPS
-    elif hot is None:
+    elif together:
+        sizes = group_sizes_of_period(field_results, together, period, "sample_num")
+        if not sizes.hot:
+            if leave_singles:
+                entries, singles = split_off_singles(entries, RESULT_KEY, sizes.rows)
+            tasks = tasks_for(entries.sparkSession, sizes.rows)
+            entries, hot = entries.repartition(tasks, *together), NO_HOT_GROUPS
+    if hot is None:
         hot = hot_results(field_results, period)
     key = with_share(entries, RESULT_KEY)
-    return collapse_agreeing(entries, key, ["text_value"], ENTRY_ORDER, hot).drop("loaded_at")
+    kept = collapse_agreeing(entries, key, ["text_value"], ENTRY_ORDER, hot)
+    return (kept if singles is None else kept.unionByName(singles)).drop("loaded_at")
 
 
 def entries_per_result(field_results: DataFrame, period: Period) -> DataFrame:
@@ -74,4 +84,5 @@ def results_dedup(
     spark: SparkSession, data_dir: str, period: Period = ASSESSMENT_CYCLE
 ) -> DataFrame:
     """The period's field results, with repeats removed and discrepancies kept."""
-    return deduplicate(read_table(spark, data_dir, "field_results"), period, together=SAMPLE_KEY)
+    entries = read_table(spark, data_dir, "field_results")
+    return deduplicate(entries, period, together=SAMPLE_KEY, leave_singles=True)

@@ -116,7 +116,8 @@ class Chemistry:
     @cached_property
     def field_results(self) -> DataFrame:
         """The field results of the period, without repeated entries."""
-        return deduplicate(self.tables["field_results"], self.period, together=SAMPLE_KEY)
+        entries = self.tables["field_results"]
+        return deduplicate(entries, self.period, together=SAMPLE_KEY, leave_singles=True)
 
     @cached_property
     def pairing(self) -> Pairing:

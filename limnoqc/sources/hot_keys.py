@@ -17,10 +17,10 @@ from limnoqc.operators.joins import join_on
 from limnoqc.operators.skew import (
     NO_HOT_GROUPS,
     Grouping,
+    GroupSizes,
     HotGroups,
     classify_groups,
     estimate_group_sizes,
-    find_hot_groups,
     hot_group_rule,
     hot_join_keys,
     may_be_hot_in_join,
@@ -70,13 +70,20 @@ def hot_keys(tables: Mapping[str, DataFrame], matching: Matching, period: Period
     return remembered(frames, (period, rule), partial(_from_samples, frames, matching, period))
 
 
+def group_sizes_of_period(
+    table: DataFrame, keys: Sequence[str], period: Period, sample_id: str
+) -> GroupSizes:
+    """About how many rows a period has, and its hot groups; kept for jobs on the same files."""
+    question = tuple(keys), period, sample_id, hot_group_rule(table.sparkSession)
+    grouping = Grouping(thin_sample(table.where(period.spans(sample_id))), keys, can_match=False)
+    return remembered([table], question, partial(estimate_group_sizes, grouping))[0]
+
+
 def hot_groups_of_period(
     table: DataFrame, keys: Sequence[str], period: Period, sample_id: str
 ) -> HotGroups:
     """`find_hot_groups` among the rows of a period, kept for later jobs on the same files."""
-    question = tuple(keys), period, sample_id, hot_group_rule(table.sparkSession)
-    in_period = table.where(period.spans(sample_id))
-    return remembered([table], question, partial(find_hot_groups, in_period, keys))
+    return group_sizes_of_period(table, keys, period, sample_id).hot
 
 
 def _from_samples(tables: Sequence[DataFrame], matching: Matching, period: Period) -> HotKeys:
