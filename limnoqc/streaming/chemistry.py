@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from limnoqc.codes import TOTAL_NITROGEN
 from limnoqc.functions.criteria import is_replicate, stated_verdict, verdict_counts
 from limnoqc.functions.dates import sample_quarter
 from limnoqc.functions.measures import relative_percent_difference
-from limnoqc.operators.joins import salted_left_join
+from limnoqc.operators.joins import left_join_by_sample, probable_matches, union_all
 from limnoqc.period import ASSESSMENT_CYCLE, Period
 from limnoqc.plans.chemistry.pairing import (
     FIELD_NAMES,
@@ -30,7 +31,7 @@ from limnoqc.sources.tables import Tables, read_tables
 from limnoqc.sources.versioned import VersionedTable
 from limnoqc.streaming.job import StreamJob
 from limnoqc.streaming.replay import replay
-from limnoqc.workspace import new_folder
+from limnoqc.workspace import materialize, new_folder
 
 _LINK = schema_of(**dict.fromkeys((*LINK_KEY, "assoc_samp"), TEXT))
 _SAMPLE = schema_of(loc_id=TEXT, assoc_samp=TEXT)
@@ -56,7 +57,8 @@ class ReplicatePairs(StreamJob):
     the state of a stream-stream join. Field results that no replicate links to are not kept.
 
     The links are stored at the first start, by the quarter of the QC sample and by that of the
-    sample checked. A batch then reads only those of its own quarters.
+    sample checked. A batch then reads only those of its own quarters. Its joins take more tasks
+    as it grows, not larger ones, and these write the joined rows themselves.
     """
 
     sources = ("qc_results", "field_results")
@@ -88,32 +90,42 @@ class ReplicatePairs(StreamJob):
         """A batch's replicates with the samples they check, and its field results that have any."""
         replicates, originals = batch.where("is_qc").drop("assoc_samp"), batch.where("NOT is_qc")
 
-        def needed(table: VersionedTable, rows: DataFrame) -> DataFrame:
-            return table.read(table.partitions_of(rows))
+        def link_replicates() -> DataFrame:
+            links = self.links.read(self.links.partitions_of(replicates))
+            return _matched(replicates, links, LINK_KEY)
 
-        jobs = partial(needed, self.links, replicates), partial(needed, self.checked, originals)
-        links, checked = run_together(self.spark, jobs)
-        originals = originals.join(checked, _SAMPLE.names, "left_semi")
-        return replicates.join(links, list(LINK_KEY)).unionByName(originals)
+        def select_originals() -> DataFrame:
+            checked, key = self.checked.read(self.checked.partitions_of(originals)), _SAMPLE.names
+            return _matched(probable_matches(originals, checked, key), checked, key)
+
+        return union_all(run_together(self.spark, [link_replicates, select_originals]))
 
     def _pair_up(self, batch: DataFrame, name: str) -> None:
-        self.ledger.append(self._linked(batch), name)
+        self.ledger.append(self._linked(batch), name, in_place=True)
         new = self.ledger.rows_written_by(name)
         earlier = self.ledger.read(self.ledger.partitions_changed_by(name), before=name)
-        pairs = _paired(new, earlier.union(new)).union(_paired(earlier, new))
+        samples = new.select(*_SAMPLE.names).distinct()
+        earlier = materialize(probable_matches(earlier, samples, _SAMPLE.names))
+        jobs = partial(_paired, new, earlier.union(new)), partial(_paired, earlier, new)
+        pairs = union_all(run_together(self.spark, jobs))
         rpd = relative_percent_difference("qc_value", "field_value")
-        self.pairs.append(make_comparable(pairs).withColumn("rpd", rpd), name)
+        self.pairs.append(make_comparable(pairs).withColumn("rpd", rpd), name, in_place=True)
 
     def result(self) -> DataFrame:
         """All pairs completed so far."""
         return self.pairs.read()
 
 
+def _matched(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with partners whose keys are never null."""
+    partners = partners.withColumn("is_matched", F.lit(True))
+    return left_join_by_sample(rows, partners, keys).where("is_matched").drop("is_matched")
+
+
 def _paired(qc_sides: DataFrame, field_sides: DataFrame) -> DataFrame:
     replicates = qc_sides.where("is_qc").withColumnsRenamed(QC_NAMES)
     originals = field_sides.where(~F.col("is_qc")).select(*PAIR_KEY, "value", "units", "pquant")
-    originals = originals.withColumnsRenamed(FIELD_NAMES).withColumn("is_paired", F.lit(True))
-    return salted_left_join(replicates, originals, PAIR_KEY).where("is_paired")
+    return _matched(replicates, originals.withColumnsRenamed(FIELD_NAMES), PAIR_KEY)
 
 
 def tally_samples(screened: DataFrame) -> DataFrame:
