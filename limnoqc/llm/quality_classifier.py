@@ -37,6 +37,8 @@ _ASCII = 128
 # A text's profile, one byte each: whether it has words, two measures of repetition, and the shares
 # of the ASCII characters and of all other bytes.
 _PROFILE_BYTES = 3 + _ASCII + 1
+_FEATURES_TYPE = "profile binary, words array<int>, metadata array<int>"
+_SCORES_TYPE = "content double, metadata double, both double"
 
 _DENSE_PENALTY = 0.01
 _SPARSE_PENALTIES = {"content": 0.3, "metadata": 6.0}
@@ -93,19 +95,22 @@ def _encode(texts: pa.Array) -> pa.Array:
     )
 
 
-def _features(settings: CoTraining) -> Column:
-    """Both views of a document: a profile, and four bytes per distinct word and metadata feature.
+def _both_views(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+    profile, words = _encode(texts).flatten()
+    return struct_of(profile=profile, words=words, metadata=metadata)
 
-    The metadata features are the value of each column, and of each pair of columns.
-    """
-    content = over_texts(_encode, "profile binary, words array<int>", "text")
+
+def _metadata(settings: CoTraining) -> Column:
+    """The buckets of the metadata features: the value of each column, and of each pair of them."""
     magnitudes = [F.floor(2 * F.log2(amount)) for amount in settings.amounts]
     values = [F.hash(F.lit(n), each) for n, each in enumerate([*settings.categories, *magnitudes])]
     values += [F.hash(*pair) for pair in combinations(values, 2)]
-    buckets = F.array(*(F.pmod(value, METADATA_BUCKETS) for value in values)).cast("array<int>")
-    return F.struct(
-        content.profile.alias("profile"), content.words.alias("words"), buckets.alias("metadata")
-    )
+    return F.array(*(F.pmod(value, METADATA_BUCKETS) for value in values)).cast("array<int>")
+
+
+def _features(settings: CoTraining) -> Column:
+    """Both views of a document: a profile, and four bytes per distinct word or metadata feature."""
+    return over_texts(_both_views, _FEATURES_TYPE, "text", _metadata(settings))
 
 
 def _profiles(features: pa.StructArray) -> np.ndarray:
@@ -170,21 +175,36 @@ class QualityClassifier:
     evidence: dict[str, np.ndarray]
     pseudo_labels: dict[str, int]
 
+    def _probabilities(self, encoded: pa.Array) -> pa.Array:
+        ratios = dict.fromkeys(VIEWS, np.zeros(len(encoded)))
+        for view, evidence in self.evidence.items():
+            ratios[view] = _design(encoded, view).margins(evidence)
+        ratios["both"] = sum(ratios.values())
+        has_words = _profiles(encoded)[:, 0] > 0
+        chances = {by: sigmoid(self.prior + each) * has_words for by, each in ratios.items()}
+        return struct_of(**chances)
+
     def scores(self, features: Column | str) -> Column:
         """The probability of being good by each view and by `both`; 0 for a text without words."""
 
-        @F.arrow_udf("content double, metadata double, both double")
+        @F.arrow_udf(_SCORES_TYPE)
         def probabilities(encoded: pa.Array) -> pa.Array:
-            ratios = dict.fromkeys(VIEWS, np.zeros(len(encoded)))
-            for view, evidence in self.evidence.items():
-                ratios[view] = _design(encoded, view).margins(evidence)
-            ratios["both"] = sum(ratios.values())
-            has_words = _profiles(encoded)[:, 0] > 0
-            chances = {by: sigmoid(self.prior + each) * has_words for by, each in ratios.items()}
-            return struct_of(**chances)
+            return self._probabilities(encoded)
 
         return probabilities(features)
 
+    def document_scores(self) -> Column:
+        """The `scores` of documents whose features aren't stored, encoded and scored in one step.
+
+        Spark starts a worker for each Python step of a task. It keeps them all and uses them in
+        turn, so each would come to hold whatever later jobs load, such as a tokenizer.
+        """
+
+        def probabilities(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+            return self._probabilities(_both_views(texts, metadata))
+
+        return over_texts(probabilities, _SCORES_TYPE, "text", _metadata(self.settings))
+
 
 def _with_features(sample: DataFrame, pool: DataFrame) -> pa.Table:
     """Fetch the features of a bounded sample of the pool's rows, so that none is ever shuffled."""
@@ -269,7 +289,7 @@ def classify_quality(
     metadata is a value like any other. Repeated rows get the same scores. No shuffle is needed.
     A long text is split piece by piece, and takes about 20 bytes of memory per word.
     """
-    scores = classifier.scores(_features(classifier.settings))
+    scores = classifier.document_scores()
     views = {f"{view}_score": scores[view] for view in VIEWS}
     return documents.withColumns({"score": scores.both, "kept": scores.both >= threshold, **views})
 
@@ -278,7 +298,7 @@ def good_documents(
     documents: DataFrame, classifier: QualityClassifier, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that `classify_quality` keeps, with their columns unchanged."""
-    return documents.where(classifier.scores(_features(classifier.settings)).both >= threshold)
+    return documents.where(classifier.document_scores().both >= threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from limnoqc.llm.quality_classifier import (
     train_quality_classifier,
 )
 from limnoqc.llm.tables import in_fold, read_corpus_table
-from tests.comparing import rows_of
+from tests.comparing import moved_columns, plan_of, rows_of
 from tests.llm.corpus import corpus, labels, odd_corpus, odd_rows, prose, words_of
 
 
@@ -114,6 +114,21 @@ def test_neither_view_sees_the_columns_of_the_other(spark):
     assert np.isclose(scores(source="s0", n_chars=1), before).all(axis=0).tolist() == [True, False]
 
 
+def test_one_python_worker_per_task_gives_texts_the_scores_of_their_features(spark):
+    documents, known = _noisy_sources(spark)
+    classifier = train_quality_classifier(documents, known, CoTraining(exchanges=0))
+    # The long odd text cuts the batch into slices, and each has to meet its own metadata.
+    documents = corpus(spark, [*odd_rows(), *rows_of(documents)]).coalesce(1)
+    scored = classify_quality(documents, classifier)
+    for result in (scored, good_documents(documents, classifier)):
+        assert len(moved_columns([plan_of(result)], "ArrowEvalPython")) == 1
+
+    features = quality_classifier._features(classifier.settings)
+    expected = documents.select(classifier.scores(features).alias("scores")).select("scores.*")
+    found = rows_of(scored, "content_score", "metadata_score", "score")
+    assert np.array(found) == pytest.approx(np.array(rows_of(expected)), abs=1e-12)
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     rng = random.Random(10)
     # Deliberately corrupted texts. Labels cover only the first two kinds of document.
